@@ -1,0 +1,47 @@
+"""Changing a stored table by key. Repeating any of these changes leaves the table as it is."""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.sources.scratch import stage
+from wardlens.sources.tables import SEGMENT, StoredTable
+
+
+def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], outranks: Callable[[str, str], Column]) -> None:
+    """Add the changes with new keys, and let the others replace the stored rows that they outrank.
+
+    ``changes`` has one row per key. ``outranks(new, old)`` compares the two rows, given the aliases
+    of their sides. Only the deciding columns of the table are scanned in full, and only segments
+    that lose a row are rewritten.
+    """
+    snapshot = table.snapshot()
+    paired = changes.alias("new").join(snapshot.rows().alias("old"), _same_key(keys), "left")
+    beaten = F.col(f"old.{SEGMENT}")
+    winners = stage(paired.where(beaten.isNull() | outranks("new", "old")).select("new.*", beaten))
+    found = [row[SEGMENT] for row in winners.select(SEGMENT).distinct().collect()]
+    if not found:
+        return
+    touched = [segment for segment in found if segment is not None]
+    survivors = snapshot.rows(touched).alias("old").join(winners.alias("new"), _same_key(keys), "left_anti")
+    snapshot.change(survivors.unionByName(winners), replacing=touched)
+
+
+def insert_new(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], parts: Callable[[str], bool] = lambda part: True
+) -> None:
+    """Append the rows whose key the table doesn't hold yet.
+
+    ``rows`` has one row per key. ``parts`` narrows the search to the partitions where a stored
+    twin of these rows could lie.
+    """
+    snapshot = table.snapshot()
+    known = snapshot.rows(snapshot.segments(parts))
+    snapshot.change(rows.alias("new").join(known.alias("old"), _same_key(keys), "left_anti"))
+
+
+def _same_key(keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in keys))
