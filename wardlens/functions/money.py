@@ -20,11 +20,6 @@ def exact_ratio(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast(TOTAL), count)
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of the non-null values, as in exact_ratio."""
-    return exact_ratio(F.sum(value), F.count(value))
-
-
 def half_up(value: Column, digits: int = 2) -> Column:
     """A decimal rounded as in accounting, halves away from zero, and given as a double."""
     return F.round(value, digits).cast("double")
@@ -35,9 +30,9 @@ def half_even(value: Column, digits: int) -> Column:
     return F.bround(value, digits).cast("double")
 
 
-def total_or_zero(value: Column | str) -> Column:
-    """Aggregate: the exact sum, 0 without values."""
-    return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL)
+def or_zero(total: Column | str) -> Column:
+    """An unrounded total as a double, 0 where there was nothing to add up."""
+    return F.coalesce(total, F.lit(0)).cast("double")
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -8,10 +8,18 @@ NO_INSURANCE = "None"
 EMERGENCY = "Emergency"
 RETURN_WINDOW_DAYS = 30
 
+# What the labels 0 and 1 are called in reports.
+OUTCOME_NAMES = ("Not Readmitted", "Readmitted")
 
-def month_of(day: Column | str) -> Column:
-    """The calendar month of a date as ``yyyy-MM``, whatever the session's time zone."""
-    return F.substring_index(F.col(day).cast("string") if isinstance(day, str) else day.cast("string"), "-", 2)
+
+def month_start() -> Column:
+    """The first day of the admission's month. Grouping by it is cheaper than formatting every date."""
+    return F.trunc("admission_date", "month").alias("month")
+
+
+def month_text(day: str = "month") -> Column:
+    """The month of a date column as ``yyyy-MM``, whatever the session's time zone."""
+    return F.substring_index(F.col(day).cast("string"), "-", 2).alias("month")
 
 
 def stay_length() -> Column:

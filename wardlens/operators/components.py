@@ -12,13 +12,14 @@ from wardlens.sources.scratch import stage
 
 
 def smallest_connected(links: DataFrame, one: str, other: str) -> DataFrame:
-    """For every linked ``node`` but the smallest of its component, that smallest node as ``root``."""
+    """For every ``node`` that is linked to another, the smallest node of its component as ``root``."""
     pairs = links.where(F.col(one) != F.col(other))
     edges = stage(pairs.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct())
     while not _only_stars(edges):
         hubs = find_heavy_keys(_ends(edges), "node")
         edges = stage(_small_star(_large_star(edges, hubs), hubs))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    roots = edges.select("low").distinct()
+    return edges.select("high", "low").union(roots.select("low", "low")).toDF("node", "root")
 
 
 def _ends(edges: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("smallest")).withColumnRenamed("_node", node)
+    return edges.groupBy("high").agg(F.min("low")).toDF(node, "smallest")
 
 
 def _large_star(edges: DataFrame, hubs: HeavyKeys) -> DataFrame:

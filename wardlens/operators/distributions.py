@@ -1,7 +1,7 @@
-"""The figures behind histograms, box plots and ranked bar charts.
+"""The figures behind histograms, box plots, pie charts and ranked bar charts.
 
-Each operator first adds up the rows' weights per distinct value, so its windows and percentiles
-see a table of value counts rather than the rows.
+Each operator first adds up the rows' weights per distinct value, so its later steps see a table
+of value counts rather than the rows.
 """
 
 from collections.abc import Sequence
@@ -14,24 +14,33 @@ from wardlens.functions.bands import equal_width_bin
 WHISKER_REACH = 1.5
 
 
+def with_group_figure(counts: DataFrame, by: Sequence[str], name: str, aggregate: Column) -> DataFrame:
+    """Add an aggregate of each row's group. Unlike a window, this gathers no group in one task.
+
+    ``counts`` should come out of an aggregation, whose shuffle Spark then reads twice.
+    """
+    if not by:
+        return counts.withColumn(name, counts.agg(aggregate).scalar())
+    keyed = counts.withColumn("_group", F.struct(*by))
+    return keyed.join(keyed.groupBy("_group").agg(aggregate.alias(name)), "_group").drop("_group")
+
+
 def histogram(rows: DataFrame, value: str, split: str, weight: Column, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Equal bins over each group's range of ``value``, with a ``count`` per ``split`` and bin.
 
-    Meant for values with few distinct levels, such as ages. Rows with a null value or split are
-    left out, and empty bins have no row.
+    Rows with a null value or split are left out, and empty bins have no row.
     """
     counts = rows.dropna(subset=[value, split]).groupBy(*by, split, value).agg(F.sum(weight).alias("count"))
-    group = Window.partitionBy(*by)
-    ranged = counts.withColumns({"lowest": F.min(value).over(group), "highest": F.max(value).over(group)})
-    lowest, span = F.col("lowest"), F.col("highest") - F.col("lowest")
-    binned = ranged.withColumn("bin", equal_width_bin(F.col(value), lowest, F.col("highest"), bins))
-    return binned.groupBy(
-        *by,
-        split,
-        "bin",
-        (lowest + F.col("bin") * span / bins).alias("bin_low"),
-        (lowest + (F.col("bin") + 1) * span / bins).alias("bin_high"),
-    ).agg(F.sum("count").alias("count"))
+    present = F.when(F.col("count") > 0, F.col(value))
+    ranged = with_group_figure(counts, by, "ends", F.struct(F.min(present).alias("low"), F.max(present).alias("high")))
+    lowest, highest = F.col("ends.low"), F.col("ends.high")
+
+    def edge(number: Column) -> Column:
+        return lowest + number * (highest - lowest) / bins
+
+    binned = ranged.withColumn("bin", equal_width_bin(F.col(value), lowest, highest, bins))
+    edges = (edge(F.col("bin")).alias("bin_low"), edge(F.col("bin") + 1).alias("bin_high"))
+    return binned.groupBy(*by, split, "bin", *edges).agg(F.sum("count").alias("count"))
 
 
 def box_summary(rows: DataFrame, value: str, weight: Column, by: Sequence[str]) -> DataFrame:

@@ -1,33 +1,46 @@
 """Changing a stored table by key. Repeating any of these changes leaves the table as it is."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.sources.scratch import stage
+from wardlens.sources.scratch import scratch_scope, stage
 from wardlens.sources.tables import SEGMENT, StoredTable
 
 
-def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], outranks: Callable[[str, str], Column]) -> None:
+def upsert(
+    table: StoredTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    outranks: Column,
+    derive: Mapping[str, Column] | None = None,
+    withdraws: Column | None = None,
+) -> None:
     """Add the changes with new keys, and let the others replace the stored rows that they outrank.
 
-    ``changes`` has one row per key. ``outranks(new, old)`` compares the two rows, given the aliases
-    of their sides. Only the deciding columns of the table are scanned in full, and only segments
-    that lose a row are rewritten.
+    ``changes`` has one row per key. ``outranks`` and the further columns in ``derive`` see a change
+    as ``new`` and the stored row as ``old``. A change that ``withdraws`` takes a row out and adds
+    none. Only the deciding columns of the table are scanned in full, and only segments that lose
+    a row are rewritten.
     """
+    adds = F.lit(True) if withdraws is None else ~withdraws
+    derived = [value.alias(name) for name, value in (derive or {}).items()]
     snapshot = table.snapshot()
-    paired = changes.alias("new").join(snapshot.rows().alias("old"), _same_key(keys), "left")
-    beaten = F.col(f"old.{SEGMENT}")
-    winners = stage(paired.where(beaten.isNull() | outranks("new", "old")).select("new.*", beaten))
-    found = [row[SEGMENT] for row in winners.select(SEGMENT).distinct().collect()]
-    if not found:
-        return
-    touched = [segment for segment in found if segment is not None]
-    survivors = snapshot.rows(touched).alias("old").join(winners.alias("new"), _same_key(keys), "left_anti")
-    snapshot.change(survivors.unionByName(winners), replacing=touched)
+    with scratch_scope():
+        new = stage(changes.withColumn("_adds", adds)).alias("new")
+        rivals = snapshot.rows().alias("old").join(new, _same_key(keys), "left_semi")
+        beaten = F.col(f"old.{SEGMENT}")
+        wins = F.when(beaten.isNull(), F.col("_adds")).otherwise(outranks)
+        winners = stage(new.join(rivals, _same_key(keys), "left").where(wins).select("new.*", beaten, *derived))
+        found = [row[SEGMENT] for row in winners.select(SEGMENT).distinct().collect()]
+        if not found:
+            return
+        touched = [segment for segment in found if segment is not None]
+        survivors = snapshot.rows(touched).alias("old").join(winners.alias("new"), _same_key(keys), "left_anti")
+        snapshot.change(survivors.unionByName(winners.where("_adds").drop("_adds")), replacing=touched)
 
 
 def insert_new(

@@ -15,20 +15,19 @@ def totals_from_top(
     grand total. ``order`` must be unique within a group, and ``band`` must not fall as it rises.
     Each band is summed by its own task, and only one row per band passes through a group's window.
     """
-    banded = rows.withColumn("_band", band)
+    banded = rows.withColumn("_band", F.struct(*by, band.alias("band")))
     counted = list(totals.values())
     to_here = (Window.unboundedPreceding, Window.currentRow)
 
-    bands = banded.groupBy(*by, "_band").agg(*(F.sum(name).alias(name) for name in counted))
-    across = Window.partitionBy(*by).orderBy(F.desc("_band"))
+    bands = banded.groupBy("_band").agg(*(F.sum(name).alias(name) for name in counted))
+    group = Window.partitionBy(*(f"_band.{name}" for name in by))
+    across = group.orderBy(F.desc("_band.band")).rowsBetween(*to_here)
     offsets = bands.select(
-        *by,
         "_band",
-        *((F.sum(name).over(across.rowsBetween(*to_here)) - F.col(name)).alias(f"_above_{name}") for name in counted),
-        *(F.sum(name).over(Window.partitionBy(*by)).alias(f"all_{name}") for name in counted),
+        *((F.sum(name).over(across) - F.col(name)).alias(f"_above_{name}") for name in counted),
+        *(F.sum(name).over(group).alias(f"all_{name}") for name in counted),
     )
 
-    within = Window.partitionBy(*by, "_band").orderBy(F.desc(order)).rowsBetween(*to_here)
+    within = Window.partitionBy("_band").orderBy(F.desc(order)).rowsBetween(*to_here)
     running = {total: F.sum(name).over(within) + F.col(f"_above_{name}") for total, name in totals.items()}
-    joined = banded.join(offsets, [*by, "_band"]).withColumns(running)
-    return joined.drop("_band", *(f"_above_{name}" for name in counted))
+    return banded.join(offsets, "_band").withColumns(running).drop("_band", *(f"_above_{name}" for name in counted))

@@ -1,75 +1,94 @@
 """Ordered windows per key, where one key may have far more rows than a task can sort.
 
-A heavy key's sequence is cut into consecutive slices. Windows run inside the slices, and a second
-window over only the slices' first and last rows joins them up again.
+A heavy key's sequence is cut into consecutive slices, and windows run inside the slices. As in a
+range partitioner, the cuts are randomly drawn rows, so slices are even however the values lie.
+
+The key and the order columns must be non-null whole numbers or dates, and the last order column
+must be unique.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField
 
 from wardlens import settings
 from wardlens.functions.draws import uniform
 from wardlens.operators.skew import HeavyKeys
+from wardlens.sources.literals import literal_table, literal_value
 
 SLICE = "_slice"
-SLICES_PER_PARTITION = 16
 
 
-def slice_heavy_keys(rows: DataFrame, key: str, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
-    """The rows of the heavy keys, with a ``_slice`` number that never falls along a key's order.
+def with_next(rows: DataFrame, key: str, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """Add the struct ``next`` with the order columns of the key's following row; null for its last.
 
-    The key and the order columns must be non-null whole numbers or dates. As in a range
-    partitioner, the cuts are randomly drawn rows, so slices are balanced however the values lie.
+    Each slice is lent the first row of the one after it, so one shuffle finds all neighbours. The
+    result keeps its ``_slice`` numbers, which are null for ordinary keys.
     """
-    place = F.array(*(_as_number(rows, name) for name in (key, *order)))
-    crowded = rows.where(heavy.include(key))
-    slices = SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
-    drawn = crowded.where(uniform(0, key, *order) < slices / max(heavy.rows, 1)).select(place.alias("place"))
-    cuts = sorted(row.place for row in drawn.limit(2 * slices).collect())
-    return crowded.withColumn("_place", place).withColumn(SLICE, _cuts_passed(cuts, F.col("_place"))).drop("_place")
-
+    fields = [rows.schema[name] for name in (key, *order)]
+    place = F.array(*(_as_number(field) for field in fields))
+    cuts = _draw_cuts(rows.where(heavy.include(key)), place, heavy.rows) if heavy else []
 
-def stitching_group(on_edge: Column, row_id: str) -> Column:
-    """A window partition that brings a key's edge rows together and leaves all others alone."""
-    return F.when(~on_edge, F.col(row_id))
+    sliced = _number_slices(rows.withColumn(SLICE, F.when(heavy.include(key), 0)), place, cuts)
+    lent = literal_table(rows.sparkSession, enumerate(cuts), f"{SLICE} int, cut array<bigint>").select(
+        SLICE, F.lit(True).alias("_lent"), *(_as_field(F.col("cut")[at], field) for at, field in enumerate(fields))
+    )
+    following = F.lead(F.struct(*order)).over(Window.partitionBy(key, SLICE).orderBy(*order))
+    paired = sliced.unionByName(lent, allowMissingColumns=True).withColumn("next", following)
+    return paired.where(F.isnull("_lent")).drop("_lent")
 
 
-def with_neighbour(
-    rows: DataFrame, key: str, order: Sequence[str], heavy: HeavyKeys, columns: Sequence[str], step: int, name: str
+def fold_runs(
+    rows: DataFrame, key: str, order: Sequence[str], ends: Column, folds: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
-    """Add the struct ``name`` with columns of the key's next (``step`` 1) or previous (-1) row.
+    """Reduce each run of consecutive rows to one, under the key and order columns of its first row.
 
-    It is null where there is no such row. The last order column must be unique.
+    ``rows`` come from with_next. A run lasts up to a row where ``ends`` is true. ``folds`` names
+    an aggregate per column that can be applied to its own results, such as ``sum`` or ``max``:
+    runs are folded inside their slice, and the at most two that touch its edges are folded again.
     """
-    if step not in (1, -1):
-        raise ValueError("step must be 1 or -1")
-
-    def look(offset: int, *partition: Column | str) -> Column:
-        return F.lead(F.struct(*columns), offset).over(Window.partitionBy(key, *partition).orderBy(*order))
-
-    if not heavy:
-        return rows.withColumn(name, look(step))
-    light = rows.where(~heavy.include(key)).withColumn(name, look(step))
-    sliced = slice_heavy_keys(rows, key, order, heavy).withColumns({name: look(step, SLICE), "_other": look(-step, SLICE)})
-    edges = sliced.withColumn("_group", stitching_group(F.isnull(name) | F.isnull("_other"), order[-1]))
-    stitched = edges.withColumn(name, F.coalesce(name, look(step, "_group")))
-    return light.unionByName(stitched.select(light.columns))
-
-
-def _as_number(rows: DataFrame, name: str) -> Column:
-    is_date = rows.schema[name].dataType.typeName() == "date"
-    return (F.unix_date(name) if is_date else F.col(name)).cast("long")
-
-
-def _cuts_passed(cuts: list[list[int]], place: Column) -> Column:
-    """How many of the sorted cuts are at most ``place``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.array(*(F.lit(2**bit) for bit in reversed(range(max(len(cuts).bit_length(), 1)))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.try_element_at(table, passed + stride) <= place, passed + stride).otherwise(passed),
-    )
+
+    def fold(pieces: DataFrame, *partition: str) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marked = pieces.withColumn("_after_end", F.lag("_ends").over(in_order))
+        opens = F.coalesce("_after_end", F.lit(True))
+        starts = {f"_first_{name}": F.last(F.when(opens, F.col(name)), ignorenulls=True).over(so_far) for name in order}
+        runs = marked.withColumns(starts).groupBy(*partition, *(F.col(f"_first_{name}").alias(name) for name in order))
+        return runs.agg(
+            F.bool_or(F.isnull("_after_end")).alias("_leads"),
+            F.bool_or("_ends").alias("_ends"),
+            *(aggregate(name).alias(name) for name, aggregate in folds.items()),
+        )
+
+    within = fold(rows.withColumn("_ends", ends), key, SLICE)
+    on_edge = F.isnotnull(SLICE) & (F.col("_leads") | ~F.col("_ends"))
+    columns = [key, *order, *folds]
+    return within.where(~on_edge).select(columns).unionByName(fold(within.where(on_edge), key).select(columns))
+
+
+def _draw_cuts(crowded: DataFrame, place: Column, size: int) -> list[list[int]]:
+    slices = settings.heavy_key_pieces(crowded.sparkSession)
+    drawn = crowded.select(place.alias("place")).withColumn("draw", uniform(0, "place"))
+    lowest = drawn.where(F.col("draw") < 2 * slices / size).orderBy("draw").limit(slices)
+    return sorted(row.place for row in lowest.collect())
+
+
+def _number_slices(rows: DataFrame, place: Column, cuts: list[list[int]]) -> DataFrame:
+    """Count the cuts at or before each row by binary search, which finds one bit of ``_slice`` per step."""
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = literal_value(cuts[2**bit - 1 :: 2 ** (bit + 1)], "array<array<bigint>>")
+        passed = F.when(F.get(middles, F.col(SLICE)) <= place, 1).otherwise(0)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
+    return rows
+
+
+def _as_number(field: StructField) -> Column:
+    return (F.unix_date(field.name) if isinstance(field.dataType, DateType) else F.col(field.name)).cast("long")
+
+
+def _as_field(number: Column, field: StructField) -> Column:
+    value = F.date_from_unix_date(number) if isinstance(field.dataType, DateType) else number.cast(field.dataType)
+    return value.alias(field.name)

@@ -1,30 +1,42 @@
 """Joins in which a few keys hold much of the large side."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import settings
+from wardlens.sources.literals import literal_value
 
 # A key outside the thousand most frequent holds at most a thousandth of the rows.
 MAX_HEAVY_KEYS = 1000
 SIGHTINGS_AT_THRESHOLD = 200
-SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The hashes of a column's most frequent values, and about how many rows they hold together."""
+    """About how many rows each of a column's most frequent values has, by the value's hash."""
 
-    hashes: tuple[int, ...] = ()
-    rows: int = 0
+    sizes: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
+
+    @property
+    def rows(self) -> int:
+        return sum(self.sizes.values())
 
     def include(self, key: str) -> Column:
-        return F.xxhash64(key).isin(*self.hashes)
+        return F.xxhash64(key).isin(*self.sizes)
+
+    def share_of(self, pieces: int, key: str) -> Column:
+        """A key's part of so many pieces, in proportion to its rows; 1 for an ordinary key."""
+        rows = self.rows
+        hashes = literal_value(list(self.sizes), "array<bigint>")
+        shares = literal_value([math.ceil(pieces * size / rows) for size in self.sizes.values()], "array<int>")
+        return F.when(self.include(key), F.map_from_arrays(hashes, shares)[F.xxhash64(key)]).otherwise(1)
 
 
 def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
@@ -36,12 +48,12 @@ def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
     fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / threshold)
     sightings = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
     frequent = sightings.where(F.col("count") >= threshold * fraction)
-    found = frequent.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
-    return HeavyKeys(tuple(row["hash"] for row in found), int(sum(row["count"] for row in found) / fraction))
+    found = frequent.orderBy(F.desc("count"), "hash").limit(MAX_HEAVY_KEYS).collect()
+    return HeavyKeys({row["hash"]: round(row["count"] / fraction) for row in found})
 
 
 def join_skewed(
-    large: DataFrame, other: DataFrame, key: str, heavy: HeavyKeys, spread_by: str, how: str = "inner"
+    large: DataFrame, other: DataFrame, key: str, heavy: HeavyKeys, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join on ``key`` as usual, with the rows of the large side's heavy keys spread over all tasks.
 
@@ -55,8 +67,7 @@ def join_skewed(
         raise TypeError(f"Both sides must have the same type of {key}")
     if not heavy:
         return large.join(other, key, how)
-    salts = SALTS_PER_PARTITION * settings.shuffle_partitions(large.sparkSession)
-    is_heavy = heavy.include(key)
-    salted = large.withColumn("_salt", F.when(is_heavy, F.pmod(F.xxhash64(spread_by), salts).cast("int")).otherwise(0))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
+    salts = heavy.share_of(settings.heavy_key_pieces(large.sparkSession), key)
+    salted = large.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ def side_by_side(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]
     Jobs that write many small tables would otherwise leave most of the cluster idle during
     each table's last stages. The first failure is raised once all actions have ended.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_ACTIONS) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
+        running = {key: pool.submit(copy_context().run, inheriting(action)) for key, action in actions.items()}
         return {key: future.result() for key, future in running.items()}

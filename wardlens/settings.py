@@ -5,9 +5,12 @@ from pyspark.sql import SparkSession
 LOOKUP_ROWS = "spark.wardlens.lookup.maxRows"
 HEAVY_KEY_ROWS = "spark.wardlens.heavyKey.minRows"
 
+PIECES_PER_PARTITION = 16
+MAX_PIECES = 2**16
+
 
 def lookup_rows(spark: SparkSession) -> int:
-    """The most rows that a derived table may have and still be broadcast."""
+    """The most rows that a table may have and still be broadcast."""
     return int(spark.conf.get(LOOKUP_ROWS, "100000"))
 
 
@@ -16,6 +19,6 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_ROWS, "20000"))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The width of a shuffle, which is how far spreading a key can help."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def heavy_key_pieces(spark: SparkSession) -> int:
+    """Into how many pieces the heavy keys are cut: enough to land evenly on a shuffle's partitions."""
+    return min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)

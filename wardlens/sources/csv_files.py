@@ -18,7 +18,10 @@ DIALECT = {
 
 # Spark reads a bare empty field as whatever stands for null. Naming a text that no value holds
 # (two Unicode non-characters) keeps the quoted empty field apart, as an empty text.
-_NO_VALUE = "﷐﷑"
+_NO_VALUE = "\ufdd0\ufdd1"
+
+# Values may hold line breaks, headers must match, and a record that doesn't fit stops the job.
+STRICT_READING = DIALECT | {"multiLine": True, "nullValue": _NO_VALUE, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,11 +35,8 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files whose headers match the schema. A record that doesn't fit stops the job."""
-    reader = spark.read.schema(schema).options(
-        **DIALECT, multiLine=True, nullValue=_NO_VALUE, enforceSchema=False, mode="FAILFAST"
-    )
-    return reader.csv(path)
+    """Read CSV files strictly. As values may span lines, each file is read by one task."""
+    return spark.read.schema(schema).options(**STRICT_READING).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -35,6 +35,9 @@ class Location:
         self.spark._jvm.java.util.Arrays.sort(entries)
         return entries[len(entries) - 1].getPath().getName()
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -53,9 +56,15 @@ class Location:
         if self.exists() or not self._fs.rename(pending._path, self._path):
             raise FileExistsError(self.uri)
 
-    def new_temporary_folder(self, prefix: str) -> "Location":
-        """Create a uniquely named folder inside this one that lasts until the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A folder of a new, unique name. It is removed when the application ends, if not before."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.uri.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.create_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

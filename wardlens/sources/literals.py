@@ -1,9 +1,11 @@
-"""DataFrames made of a few values that the application already holds."""
+"""Tables and constants made of a few values that the application already holds."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,3 +16,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_value(value: list, data_type: str) -> Column:
+    """A list as one constant. ``lit`` would build an expression for each of its elements."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlens.sources import schemas
-from wardlens.sources.csv_files import csv_header, number_in_file_order, read_csv
+from wardlens.sources.csv_files import STRICT_READING, csv_header, number_in_file_order, read_csv
 from wardlens.sources.filesystem import Location
 
 FORMATS = ("parquet", "csv")
+FILES_PER_BATCH = 10_000
 
 # Columns that a delivery may leave out: they then read as null.
 OPTIONAL_COLUMNS = {"admissions": {"length_of_stay", "readmitted_within_30_days", "received_at"}}
@@ -41,10 +42,20 @@ class RawTables:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.{self.file_format}"
 
-    def stream_path(self, name: str) -> str:
-        """The table's path as a file stream takes it: a folder, or a pattern that matches its one file."""
+    def arrivals(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table as a stream of the files that it has now and gets later."""
         path = self.path(name)
-        return path if Location(self.spark, path).is_folder() else f"{path}*"
+        if not Location(self.spark, path).is_folder():
+            # A file stream takes a folder or a pattern. This pattern matches just the one file.
+            path = f"{path[:-1]}[{path[-1]}]"
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.options(**STRICT_READING).csv(path) if self.file_format == "csv" else reader.parquet(path)
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes when a file of these tables is added, replaced or removed. No file is opened."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(self.path, names)))
+        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{count} files, digest {digest}"
 
     def require_columns(self, *names: str) -> None:
         """Raise MissingColumns, naming all that are missing, unless the tables are complete."""

@@ -1,20 +1,24 @@
 """Outputs that are replaced as a whole: the warehouse, report sets, exports and models."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.parallel import side_by_side
 from wardlens.sources.csv_files import read_csv, write_csv
 from wardlens.sources.filesystem import Location
+from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 
 class NotPublished(LookupError):
     """A job needs an output that no earlier job has published."""
@@ -28,38 +32,61 @@ class Release:
     root: str
     name: str
     facts: dict = field(default_factory=dict)
-    schemas: dict = field(default_factory=dict)
+    tables: dict = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
         return f"{self.root}/{self.name}"
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a Parquet table and return it as stored."""
-        even = rows.hint("rebalance", *partition_by) if partition_by else rows
-        even.write.partitionBy(*partition_by).parquet(self.path(name))
-        self.schemas[name] = rows.schema.jsonValue()
-        return self.table(name)
-
-    def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return side_by_side(self.spark, {name: partial(self.save, name, rows) for name, rows in tables.items()})
+    def __getitem__(self, table: str) -> DataFrame:
+        """A saved table by its name; that of a CSV table ends in ``.csv``."""
+        path = self.path(table)
+        schema = StructType.fromJson(self.tables[table]["schema"])
+        if table.endswith(".csv"):
+            return read_csv(self.spark, path, schema)
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+
+    def path(self, table: str) -> str:
+        if table not in self.tables:
+            raise NotPublished(f"{self.folder} has no table {table}.")
+        return f"{self.folder}/{self.tables[table]['folder']}"
+
+    def row_count(self, table: str) -> int:
+        return self.tables[table]["rows"]
+
+    def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a Parquet table and return it as stored. Large partitions are written by several tasks."""
+        with self._counted(table, rows.hint("rebalance", *partition_by) if partition_by else rows) as counted:
+            counted.write.partitionBy(*partition_by).parquet(f"{self.folder}/{table}")
+        return self[table]
+
+    def save_csv(self, table: str, rows: DataFrame) -> None:
+        """Write the CSV table ``<table>.csv``."""
+        with self._counted(f"{table}.csv", rows) as counted:
+            write_csv(counted, f"{self.folder}/{table}.csv")
+
+    def save_all(self, tables: Mapping[str, DataFrame]) -> None:
+        side_by_side(self.spark, {table: partial(self.save, table, rows) for table, rows in tables.items()})
+
+    def save_apart(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """In one pass, write each row to the table that ``destination`` names. ``columns`` lists each table's."""
+        written = Observation()
+        counts = (F.count_if(F.col("table") == table).alias(table) for table in columns)
+        routed = rows.withColumn("table", destination).observe(written, *counts)
+        routed.write.partitionBy("table").parquet(f"{self.folder}/rows")
+        for table, names in columns.items():
+            self._enter(table, f"rows/table={table}", rows.select(*names).schema, written.get[table])
+            Location(self.spark, self.path(table)).create_folder()
 
-    def save_csv(self, name: str, rows: DataFrame) -> int:
-        """Write a CSV table and return its number of rows."""
+    @contextmanager
+    def _counted(self, table: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Count rows as they are written. In that last stage, a task that is retried still counts once."""
         written = Observation()
-        write_csv(rows.observe(written, F.count("*").alias("rows")), self.path(f"{name}.csv"))
-        self.schemas[f"{name}.csv"] = rows.schema.jsonValue()
-        return written.get["rows"]
+        yield rows.observe(written, F.count("*").alias("rows"))
+        self._enter(table, table, rows.schema, written.get["rows"])
 
-    def table(self, name: str) -> DataFrame:
-        """A saved table by its name; that of a CSV table ends in ``.csv``."""
-        schema = StructType.fromJson(self.schemas[name])
-        if name.endswith(".csv"):
-            return read_csv(self.spark, self.path(name), schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+    def _enter(self, table: str, folder: str, schema: StructType, rows: int) -> None:
+        self.tables[table] = {"folder": folder, "schema": schema.jsonValue(), "rows": rows}
 
 
 class Output:
@@ -80,13 +107,20 @@ class Output:
             raise NotPublished(f"Nothing has been published in {self.root} yet.")
         return release
 
+    def made_from(self, source: str) -> Release | None:
+        """The current release, provided that it names this as its ``source``."""
+        release = self.latest()
+        return release if release and release.facts.get("source") == source else None
+
     @contextmanager
     def publish(self, **facts) -> Iterator[Release]:
         """Fill a new release. It replaces the current one only if the block ends without an error."""
         previous = self._versions.latest()
         release = Release(self.spark, self.root, f"release-{uuid.uuid4().hex[:16]}", facts)
-        yield release
-        self._versions.add({"name": release.name, "facts": release.facts, "schemas": release.schemas}, after=previous)
+        with scratch_scope():
+            yield release
+        self._versions.add({"name": release.name, "facts": release.facts, "tables": release.tables}, after=previous)
+        log.info("Published %s: %s", release.folder, release.facts)
 
     def unused(self) -> list[str]:
         """Folders of replaced and unfinished releases, for a retention job to remove."""

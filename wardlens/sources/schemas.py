@@ -1,9 +1,11 @@
 """Declared schemas of the input tables. Nothing is inferred from the data."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -13,7 +15,10 @@ from pyspark.sql.types import (
 )
 
 ID = LongType()
+COUNT = LongType()
 INT = IntegerType()
+FIGURE = DoubleType()
+YES_NO = BooleanType()
 TEXT = StringType()
 DATE = DateType()
 MOMENT = TimestampType()

@@ -1,10 +1,15 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.sources.filesystem import Location
+from wardlens.sources.filesystem import Location, TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +25,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage. It is removed when the application ends."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder(f"wardlens-{purpose}").uri
+    """A new, empty folder on shared storage. It lasts as long as the scratch_scope, or else the application."""
+    folder = TemporaryFolder(Location(spark, shared_folder(spark)), f"wardlens-{purpose}")
+    scope = _scope.get()
+    if scope is not None:
+        scope.callback(folder.remove)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so that a long stream piles up none."""
+    with ExitStack() as made_here:
+        made_here.callback(_scope.reset, _scope.set(made_here))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -49,6 +49,17 @@ class StoredTable:
         if snapshot.version is None:
             snapshot.change(rows())
 
+    def replace(self, rows: DataFrame, parts: Callable[[str], bool] = lambda part: True) -> None:
+        """Put the rows in the place of the whole table, or of the partitions that ``parts`` accepts."""
+        snapshot = self.snapshot()
+        snapshot.change(rows, replacing=snapshot.segments(parts))
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch, unless it is being replayed after a stop."""
+        snapshot = self.snapshot()
+        if snapshot.facts.get("last_batch", -1) < batch_id:
+            snapshot.change(rows, last_batch=batch_id)
+
 
 @dataclass(frozen=True)
 class Snapshot:
