@@ -27,14 +27,6 @@ class Location:
         """The names of the folder's entries, sorted."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def last_name(self) -> str | None:
-        """The greatest name in the folder, without fetching the others; None if there is none."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        if not len(entries):
-            return None
-        self.spark._jvm.java.util.Arrays.sort(entries)
-        return entries[len(entries) - 1].getPath().getName()
-
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,6 +1,7 @@
 """Numbered notes that say which files of an output are the current ones."""
 
 import json
+from bisect import bisect_left
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ class Version(NamedTuple):
 
 
 class Versions:
-    """The notes under ``<root>/_versions``; the highest number is in force.
+    """The notes under ``<root>/_versions``, numbered from 1 without gaps; the highest is in force.
 
     Jobs write new files first and add the note last, so a job that stops halfway changes
     nothing that readers can see.
@@ -28,15 +29,20 @@ class Versions:
         self._folder = Location(spark, root) / "_versions"
 
     def latest(self) -> Version | None:
-        name = self._folder.last_name()
-        if name is None or name.startswith("."):
-            return None
-        return Version(int(name.removesuffix(".json")), json.loads((self._folder / name).read_text()))
+        """Found by bisection, as a stream that has run for a year leaves too many notes to list."""
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda at: not self._file(at).exists()) - 1
+        return Version(number, json.loads(self._file(number).read_text())) if number else None
 
     def add(self, note: dict, after: Version | None) -> None:
         """Put the note in force, provided that ``after`` is still the latest version."""
         number = after.number + 1 if after else 1
         try:
-            (self._folder / f"{number:010d}.json").create_text(json.dumps(note, indent=1))
+            self._file(number).create_text(json.dumps(note, indent=1))
         except FileExistsError as taken:
             raise ConcurrentWrite(f"Version {number} already exists in {self._folder.uri}") from taken
+
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
