@@ -1,6 +1,6 @@
 """Exact sums and averages.
 
-Bills stay decimals until the last step. Sums of doubles depend on the order of addition, so
+Bills stay exact until the last step. Sums of doubles depend on the order of addition, so
 they would round differently from one run or cluster size to the next.
 """
 
@@ -15,6 +15,21 @@ AMOUNT = DecimalType(13, 3)
 TOTAL = DecimalType(23, 3)
 
 
+def units_and_mills(amount: Column) -> tuple[Column, Column]:
+    """An AMOUNT as whole units and remaining thousandths.
+
+    Spark adds up two bigints several times faster than one wide decimal, and thousandths alone
+    could outgrow a bigint. The way through a double loses nothing, as an amount has only 13 digits.
+    """
+    mills = F.rint(amount.cast("double") * 1000).cast("long")
+    return amount.cast("long"), mills % 1000
+
+
+def total_of(units: Column, mills: Column) -> Column:
+    """The decimal that sums of units_and_mills stand for."""
+    return (units.cast(TOTAL) + mills.cast(TOTAL) / 1000).cast(TOTAL)
+
+
 def exact_ratio(total: Column, count: Column) -> Column:
     """``total / count`` with enough decimals to round as the true fraction does; null if count is 0."""
     return F.try_divide(total.cast(TOTAL), count)

@@ -11,6 +11,17 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
+# Scripts that were written for SQLite format their dates with this function. Other codes stay as they are.
+_STRFTIME = """
+CREATE OR REPLACE TEMPORARY FUNCTION strftime(pattern STRING, day DATE) RETURNS STRING
+RETURN replace(replace(replace(replace(replace(pattern,
+    '%Y', date_format(day, 'yyyy')),
+    '%m', date_format(day, 'MM')),
+    '%d', date_format(day, 'dd')),
+    '%j', date_format(day, 'DDD')),
+    '%w', string(dayofweek(day) - 1))
+"""
+
 
 def statements(script: str) -> list[str]:
     """The script cut at its semicolons, apart from those in quotes and comments."""
@@ -23,4 +34,5 @@ def run_sql(workspace: Workspace, script: str) -> list[DataFrame]:
     warehouse = workspace.warehouse.current()
     for table in WAREHOUSE_TABLES:
         warehouse[table].createOrReplaceTempView(table)
+    workspace.spark.sql(_STRFTIME)
     return [workspace.spark.sql(statement) for statement in statements(script)]

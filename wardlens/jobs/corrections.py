@@ -3,55 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.stays import month_text
 from wardlens.jobs.workspace import Workspace
 from wardlens.operators.lookup import settle
-from wardlens.operators.merge import upsert
-from wardlens.plans.corrections import is_newer, latest_versions, restated_months
+from wardlens.plans.corrections import latest_versions, restated_months
 from wardlens.sources import schemas
-from wardlens.sources.tables import StoredTable
+from wardlens.sources.tables import KeyedTable, StoredTable
 
 # A stored stay keeps the stamp of its version, so that an older one that arrives later loses to it.
 VERSIONED_STAY = schemas.joined(
-    schemas.STAY, schemas.columns(origin=schemas.TEXT, update_id=schemas.ID, updated_at=schemas.MOMENT)
+    schemas.STAY, schemas.columns(update_id=schemas.ID, updated_at=schemas.MOMENT, in_first_load=schemas.YES_NO)
 )
+MONTHLY_FIGURES = schemas.columns(month=schemas.TEXT, admissions=schemas.COUNT, billed=schemas.FIGURE)
 
 
-def versioned_admissions(workspace: Workspace, admissions: DataFrame) -> StoredTable:
-    """The stored stays, by month of admission. On first use they are a copy of ``admissions``."""
-    stored = workspace.table("corrected_admissions", VERSIONED_STAY, month_text("admission_date"))
-    stamp = {
-        "origin": F.lit("unchanged"),
-        "update_id": F.lit(None).cast(schemas.ID),
-        "updated_at": F.lit(None).cast(schemas.MOMENT),
-    }
-    stored.start_from(lambda: admissions.withColumns(stamp))
+def corrected_admissions(workspace: Workspace) -> KeyedTable:
+    """The stored stays, each in its latest version."""
+
+    def winners(versions: DataFrame) -> DataFrame:
+        return latest_versions(versions, in_first_load=F.bool_or("in_first_load"))
+
+    return workspace.keyed_table("corrected_admissions", VERSIONED_STAY, ["admission_id"], winners)
+
+
+def start_corrections(workspace: Workspace, admissions: DataFrame) -> KeyedTable:
+    """The stored stays. On first use they are made as a copy of ``admissions``."""
+    stamp = {"update_id": F.lit(None).cast(schemas.ID), "updated_at": F.lit(None).cast(schemas.MOMENT)}
+    stored = corrected_admissions(workspace)
+    stored.start_from(admissions.withColumns(stamp | {"in_first_load": F.lit(True)}))
     return stored
 
 
-def apply_updates(stored: StoredTable, updates: DataFrame) -> None:
-    """Merge the updates in one step. In whatever batches and however often they come, the table ends the same.
+def as_changes(updates: DataFrame) -> DataFrame:
+    """The one version of each stay in the updates that may replace the stored one."""
+    return latest_versions(updates).withColumn("in_first_load", F.lit(False))
+
+
+def apply_updates(workspace: Workspace, admissions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge the updates in one step, and return the stays with their ``origin`` and ``update_id``.
 
-    A stay's ``origin`` is 'updated' if the table started with it and 'inserted' if it didn't.
+    In whatever batches and however often updates come, the table ends the same. Versions that it
+    already holds are left out, so ``updates`` may be all updates so far.
     """
-    origin = F.when(F.col("old.origin").isin("unchanged", "updated"), "updated").otherwise("inserted")
-    upsert(stored, latest_versions(updates), ["admission_id"], is_newer(), derive={"origin": origin})
+    stored = start_corrections(workspace, admissions)
+    merged = stored.all_versions().select("update_id").where(F.isnotnull("update_id"))
+    stored.merge(as_changes(updates).join(merged, "update_id", "left_anti"))
+    origin = F.when(F.isnull("update_id"), "unchanged").when(F.col("in_first_load"), "updated").otherwise("inserted")
+    return stored.read().select(*schemas.STAY.names, origin.alias("origin"), "update_id")
 
 
 def monthly_billing(workspace: Workspace) -> StoredTable:
-    schema = schemas.columns(month=schemas.TEXT, admissions=schemas.COUNT, billed=schemas.FIGURE)
-    return workspace.table("monthly_billing", schema, F.col("month"))
+    """The stored admissions and billed amount of each month, with one partition per month."""
+    return workspace.table("monthly_billing", MONTHLY_FIGURES, F.col("month"))
 
 
 def restate_billing(workspace: Workspace, admissions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace the stored figures of the months that the updates affect, and show these before and after.
+    """Replace the stored figures of the months that the updates change, and show all affected months.
 
-    ``updates`` are all updates so far. A first run stores every month.
+    ``updates`` are all updates so far. A first run starts from the figures without them.
     """
     months = settle(restated_months(admissions, updates))
+    before = months.select("month", "admissions_before", "billed_before").toDF(*MONTHLY_FIGURES.names)
+    after = months.select("month", "admissions_after", "billed_after").toDF(*MONTHLY_FIGURES.names)
     stored = monthly_billing(workspace)
-    restated = months.select("month", "admissions_after", "billed_after").toDF(*stored.schema.names)
-    outdated = {row.month for row in restated.subtract(stored.read()).collect()}
+    stored.start_from(before)
+    outdated = {row.month for row in after.subtract(stored.read()).collect()}
     if outdated:
-        stored.replace(restated.where(F.col("month").isin(outdated)), outdated.__contains__)
+        stored.replace(after.where(F.col("month").isin(outdated)), lambda month: month in outdated)
     return months.where("affected").drop("affected")

@@ -21,7 +21,8 @@ def kept_star(workspace: Workspace, warehouse: Release) -> DataFrame:
     release = output.made_from(warehouse.name)
     if release is None:
         with output.publish(source=warehouse.name) as release:
-            release.save("stays", dashboard.star(Hospital(warehouse)).select("*", month_start()), partition_by=["month"])
+            star = dashboard.star(Hospital(warehouse))
+            release.save("stays", star.select("*", month_start()), partition_by=["month"])
     return release["stays"]
 
 

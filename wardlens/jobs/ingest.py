@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.jobs.workspace import Workspace
-from wardlens.operators.merge import insert_new
-from wardlens.plans.cleaning import IDENTITY, first_per_person, registration_year
+from wardlens.operators.sizing import use_all_cores
+from wardlens.plans.cleaning import IDENTITY, first_per_person
 from wardlens.plans.deliveries import PATIENT_RECORDS, Layout, check_lines
 from wardlens.sources import schemas
 from wardlens.sources.releases import Release
@@ -16,13 +16,14 @@ REGISTER = schemas.joined(schemas.columns(source=schemas.TEXT, source_seq=schema
 def ingest(workspace: Workspace, lines: DataFrame, layout: Layout) -> Release:
     """Publish the ``accepted`` records, the ``quarantine`` of other lines and the ``file_counts`` of both."""
     sound = F.isnull("reason")
-    checked = check_lines(lines, layout).withColumn("line_text", F.when(~sound, F.col("line_text")))
+    checked = check_lines(use_all_cores(lines, "line_id"), layout)
+    columns = {
+        "accepted": ["line_id", "file_name", *layout.fields.names],
+        "quarantine": [*schemas.LINES.names, "reason"],
+    }
     with workspace.output(f"delivered_{layout.name}").publish() as release:
-        release.save_apart(
-            checked,
-            F.when(sound, "accepted").otherwise("quarantine"),
-            {"accepted": ["line_id", "file_name", *layout.fields.names], "quarantine": [*schemas.LINES.names, "reason"]},
-        )
+        stored = checked.withColumn("line_text", F.when(~sound, F.col("line_text")))
+        release.save_apart(stored, F.when(sound, "accepted").otherwise("quarantine"), columns)
         verdicts = (F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
         release.save("file_counts", line_outcomes(release).groupBy("file_name").agg(*verdicts))
     return release
@@ -38,13 +39,13 @@ def line_outcomes(delivery: Release) -> DataFrame:
 
 def append_patients(workspace: Workspace, register: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the delivered people whom the stored register lacks, and return it. ``register`` only starts it."""
-    stored = workspace.table("register", REGISTER, registration_year())
-    stored.start_from(lambda: _people(register, "register", "row_seq"))
+    stored = workspace.table("register", REGISTER)
+    stored.start_from(_people(register, "register", "row_seq"))
     delivered = ingest(workspace, lines, PATIENT_RECORDS)["accepted"]
-    insert_new(stored, _people(delivered, "delivery", "line_id"), IDENTITY)
+    stored.append_new(_people(delivered, "delivery", "line_id"), IDENTITY)
     return stored.read()
 
 
 def _people(rows: DataFrame, source: str, order: str) -> DataFrame:
     origin = (F.lit(source).alias("source"), F.col(order).alias("source_seq"))
-    return first_per_person(rows, order).select(*origin, *schemas.PERSON.names)
+    return first_per_person(rows, order=order).select(*origin, *schemas.PERSON.names)

@@ -3,22 +3,37 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlens.jobs.workspace import Workspace
+from wardlens.operators.sizing import use_all_cores
 from wardlens.parallel import side_by_side
 from wardlens.plans import cleaning, clinical_rule, history
 from wardlens.plans.hospital import RawHospital
+from wardlens.sources import schemas
 from wardlens.sources.literals import literal_table
 from wardlens.sources.raw import RawTables
 from wardlens.sources.releases import Release
-from wardlens.sources.schemas import WAREHOUSE_TABLES
+from wardlens.sources.schemas import COUNT, FIGURE, WAREHOUSE_TABLES
 
 LABEL = "readmitted_within_30_days"
 LABEL_SOURCES = ("recorded", "drawn", "history")
 CSV_COPIES = ("patients", "admissions")
 
+SUMMARY = schemas.columns(
+    departments_loaded=COUNT,
+    doctors_loaded=COUNT,
+    patients_raw=COUNT,
+    patients_loaded=COUNT,
+    duplicates_removed=COUNT,
+    ages_fixed=COUNT,
+    median_age=FIGURE,
+    admissions_loaded=COUNT,
+    bills_filled=COUNT,
+    readmission_rate=FIGURE,
+)
+
 
 def load_warehouse(
     raw: RawTables,
@@ -31,28 +46,29 @@ def load_warehouse(
 
     ``labels`` says where the readmission label comes from: the follow-up that was ``recorded``,
     a label ``drawn`` from the clinical rule where there was none, or the admission ``history``.
-    Bills are stored as decimals, so that any later sum of them is exact.
+    Bills are stored as decimals, so that any later sum of them is exact. Nothing is written if a
+    table lacks a needed column.
     """
     if labels not in LABEL_SOURCES:
         raise ValueError(f"labels must be one of {LABEL_SOURCES}, not {labels!r}")
-    raw.require_columns(*tables)
+    checks = {table: partial(raw.require_columns, table) for table in tables}
+    source = side_by_side(raw.spark, checks | {"source": partial(delivery_id, raw, labels, tables)})["source"]
 
-    with workspace.warehouse.publish(source=delivery_id(raw, labels, tables)) as warehouse:
+    with workspace.warehouse.publish(source=source) as warehouse:
+        delivered = RawHospital(side_by_side(raw.spark, {table: partial(raw.__getitem__, table) for table in tables}))
 
         def load(table: str) -> None:
-            rows = raw[table]
             if table == "patients":
-                ages = cleaning.age_profile(rows).first()
-                warehouse.facts.update(ages.asDict())
-                rows = cleaning.clean_patients(rows, F.lit(ages.median_age))
+                _load_patients(delivered, warehouse)
             elif table == "admissions":
-                rows = cleaning.fill_bills(cleaning.tidy_stays(_labelled(raw, labels)), cleaning.median_bills(rows))
-            stored = warehouse.save(table, rows)
+                _load_admissions(delivered, warehouse, labels)
+            else:
+                warehouse.save(table, delivered.table(table))
+            warehouse.facts[f"{table}_loaded"] = warehouse.row_count(table)
             if csv_copies and table in CSV_COPIES:
-                warehouse.save_csv(table, stored)
+                warehouse.save_csv(table, warehouse[table])
 
         side_by_side(raw.spark, {table: partial(load, table) for table in tables})
-        warehouse.facts["rows"] = warehouse.row_count("admissions")
     return warehouse
 
 
@@ -61,34 +77,44 @@ def delivery_id(raw: RawTables, labels: str, tables: Sequence[str] = WAREHOUSE_T
     return f"{raw.fingerprint(*tables)}, {labels} labels"
 
 
-def load_summary(raw: RawTables, warehouse: Release) -> DataFrame:
-    """One row on what a load stored and what it changed."""
+def load_summary(warehouse: Release) -> DataFrame:
+    """One row on what a load of all four tables stored and what it changed."""
+    return literal_table(warehouse.spark, [[warehouse.facts[name] for name in SUMMARY.names]], SUMMARY)
 
-    def bills(admissions: DataFrame) -> Column:
-        return admissions.agg(F.count("billing_amount")).scalar()
 
-    loaded = literal_table(
-        raw.spark,
-        [(*map(warehouse.row_count, WAREHOUSE_TABLES), warehouse.facts["ages_fixed"], warehouse.facts["median_age"])],
-        "".join(f"{table}_loaded bigint, " for table in WAREHOUSE_TABLES) + "ages_fixed bigint, median_age double",
+def _load_patients(delivered: RawHospital, warehouse: Release) -> None:
+    register = delivered.table("patients")
+    people = cleaning.first_per_person(register, F.count("*").alias("copies"))
+    changes = Observation()
+    observed = people.withColumn("median_age", cleaning.median_age(register)).observe(
+        changes,
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("patients_raw"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates_removed"),
+        F.count_if(F.col("age") < 0).alias("ages_fixed"),
+        F.max("median_age").alias("median_age"),
     )
-    return loaded.withColumn("patients_raw", raw["patients"].agg(F.count("*")).scalar()).select(
-        "departments_loaded",
-        "doctors_loaded",
-        "patients_raw",
-        "patients_loaded",
-        (F.col("patients_raw") - F.col("patients_loaded")).alias("duplicates_removed"),
-        "ages_fixed",
-        "median_age",
-        "admissions_loaded",
-        (bills(warehouse["admissions"]) - bills(raw["admissions"])).alias("bills_filled"),
-        warehouse["admissions"].agg(F.avg(LABEL)).scalar().alias("readmission_rate"),
+    warehouse.save("patients", cleaning.repair_people(observed, F.col("median_age")).drop("copies", "median_age"))
+    warehouse.facts.update(changes.get)
+
+
+def _load_admissions(delivered: RawHospital, warehouse: Release, labels: str) -> None:
+    admissions = delivered.table("admissions")
+    stays = cleaning.tidy_stays(use_all_cores(_labelled(delivered, labels), "admission_id", admissions))
+    marked = stays.withColumn("unbilled", F.isnull("billing_amount"))
+    changes = Observation()
+    observed = cleaning.fill_bills(marked, cleaning.median_bills(admissions)).observe(
+        changes,
+        F.count("*").alias("rows"),
+        F.count_if(F.col("unbilled") & F.isnotnull("billing_amount")).alias("bills_filled"),
+        F.avg(LABEL).alias("readmission_rate"),
     )
+    warehouse.save("admissions", observed.drop("unbilled"))
+    warehouse.facts.update(changes.get)
 
 
-def _labelled(raw: RawTables, labels: str) -> DataFrame:
+def _labelled(delivered: RawHospital, labels: str) -> DataFrame:
     if labels == "drawn":
-        return clinical_rule.with_drawn_label(RawHospital(raw)).withColumn(LABEL, F.col("drawn_label"))
+        return clinical_rule.with_drawn_label(delivered).withColumn(LABEL, F.col("drawn_label"))
     if labels == "history":
-        return history.with_next_stay(raw["admissions"]).withColumn(LABEL, history.has_return())
-    return raw["admissions"]
+        return history.with_next_stay(delivered.table("admissions")).withColumn(LABEL, history.has_return())
+    return delivered.table("admissions")

@@ -56,10 +56,9 @@ def score_stays(workspace: Workspace, examples: DataFrame) -> DataFrame:
     published = workspace.model.current()
     with workspace.output(STAY_SCORES).publish(source=published.name) as release:
         model = RiskModel.load(published)
-        risk_list = model.score(examples).select(
-            *features.EXAMPLE_KEY, "patient_id", "label", F.lit(model.name).alias("model_name"), "probability", high_risk()
-        )
-        return release.save("scores", risk_list)
+        scored = model.score(examples).withColumn("model_name", F.lit(model.name))
+        columns = (*features.EXAMPLE_KEY, "patient_id", "label", "model_name", "probability", high_risk())
+        return release.save("scores", scored.select(*columns))
 
 
 def answer_requests(workspace: Workspace, form_entries: DataFrame, departments: DataFrame) -> DataFrame:

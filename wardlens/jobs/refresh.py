@@ -14,7 +14,8 @@ def full_refresh(raw: RawTables, workspace: Workspace, labels: str = "recorded")
     There is no progress log to get out of step with the outputs. A stage is finished exactly if
     its published release names the present input as its source, and is then left alone.
     """
-    warehouse = workspace.warehouse.made_from(load.delivery_id(raw, labels)) or load.load_warehouse(raw, workspace, labels)
+    loaded = workspace.warehouse.made_from(load.delivery_id(raw, labels))
+    warehouse = loaded or load.load_warehouse(raw, workspace, labels)
     releases = {"load": warehouse}
     for stage, output, publish in (
         ("explore", workspace.output(reports.CHARTS), reports.publish_charts),

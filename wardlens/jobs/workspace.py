@@ -1,13 +1,16 @@
 """The folder in which the jobs keep their outputs and find each other's."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlens.sources.filesystem import Location
 from wardlens.sources.releases import Output
 from wardlens.sources.scratch import scratch_folder
-from wardlens.sources.tables import StoredTable
+from wardlens.sources.tables import KeyedTable, StoredTable
+from wardlens.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -28,9 +31,19 @@ class Workspace:
     def output(self, name: str) -> Output:
         return Output(self.spark, self.path(name))
 
-    def table(self, name: str, schema: StructType, partition: Column) -> StoredTable:
+    def table(self, name: str, schema: StructType, partition: Column | None = None) -> StoredTable:
         return StoredTable(self.spark, self.path(name), schema, partition)
 
+    def keyed_table(
+        self, name: str, schema: StructType, keys: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, keys=keys, winners=winners)
+
+    def unused(self) -> list[str]:
+        """The folders that no current version names, for a retention job. Those of running jobs are among them."""
+        outputs = Location(self.spark, self.root).names()
+        return [folder for name in outputs for folder in Versions(self.spark, self.path(name)).unused()]
+
     @property
     def warehouse(self) -> Output:
         return self.output("warehouse")

@@ -11,6 +11,8 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import DataFrame
 
 from wardlens.models.split import SEED
 
@@ -47,11 +49,23 @@ def random_forest() -> Estimator:
 class Candidate(NamedTuple):
     estimator: Callable[[int], Estimator]
     model_type: type[Model]
+    draws_samples: bool
+
+    def fit(self, rows: DataFrame, size: int) -> Model:
+        """The fitted model, without its training summary.
+
+        The summary holds the session. Spark 4.1 can't send that to the executors, and so can't
+        score with the model, once any job of the session has used an ``Observation``.
+        """
+        model = self.estimator(size).fit(rows)
+        if isinstance(model, HasTrainingSummary):
+            model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+        return model
 
 
 # Each estimator is made for a number of train rows. Of equally good models, the earlier one wins.
 CANDIDATES = {
-    LOGISTIC: Candidate(logistic_regression, LogisticRegressionModel),
-    TREE: Candidate(lambda train_rows: decision_tree(), DecisionTreeRegressionModel),
-    FOREST: Candidate(lambda train_rows: random_forest(), RandomForestClassificationModel),
+    LOGISTIC: Candidate(logistic_regression, LogisticRegressionModel, draws_samples=False),
+    TREE: Candidate(lambda train_rows: decision_tree(), DecisionTreeRegressionModel, draws_samples=True),
+    FOREST: Candidate(lambda train_rows: random_forest(), RandomForestClassificationModel, draws_samples=True),
 }

@@ -48,7 +48,7 @@ class Comparison:
 
 def measure(model: RiskModel, test: DataFrame) -> Row:
     """The four confusion counts and the exact ``roc_auc``, which is None unless both labels occur."""
-    scored = model.score(test.select("label", *FEATURES).hint("rebalance")).persist()
+    scored = model.score(test.select("label", *FEATURES)).persist()
     try:
         cells = scored.agg(*classification.confusion_cells(F.col("label"), flag(high_risk()))).first()
         both_labels = cells.tp + cells.fn and cells.fp + cells.tn

@@ -1,6 +1,6 @@
 """Answering entries of the prediction form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.stays import EMERGENCY, is_emergency
@@ -24,16 +24,18 @@ def answer(requests: DataFrame, departments: DataFrame, model: RiskModel) -> Dat
     ``departments`` comes from department_ids. Rows with one request_id are copies of each other.
     """
     distinct = requests.distinct().join(departments, "department_name", "left")
-    inputs = distinct.withColumns({"request": F.struct(*requests.columns, "department_id"), "is_emergency": is_emergency()})
-    scored = model.score(inputs.select("request", *FEATURES)).select("request.*", "probability")
+    request = F.struct(*requests.columns, "department_id").alias("request")
+    inputs = distinct.withColumn("is_emergency", is_emergency()).select(request, *FEATURES)
+    scored = model.score(inputs).select("request.*", "probability")
+    judged = scored.withColumn("reason", _first_complaint()).withColumn("valid", F.isnull("reason"))
+    answered = judged.withColumn("probability", F.when(F.col("valid"), F.col("probability")))
+    return answered.withColumns({"model_name": F.lit(model.name), "high_risk": high_risk()})
+
 
-    checks = {f"{name} must be {low} to {high}": F.col(name).between(low, high) for name, (low, high) in FORM_RANGES.items()}
+def _first_complaint() -> Column:
+    checks = {f"{name} must be {lo} to {hi}": F.col(name).between(lo, hi) for name, (lo, hi) in FORM_RANGES.items()}
     checks["billing_amount must be 0 or more"] = F.col("billing_amount") >= 0
     checks["unknown admission_type"] = F.col("admission_type").isin(*FORM_ADMISSION_TYPES)
     checks["unknown department_name"] = F.isnotnull("department_id")
     checks["unknown gender, insurance_type or discharge_status"] = F.isnotnull("probability")
-    reason = F.coalesce(*(F.when(passes, None).otherwise(complaint) for complaint, passes in checks.items()))
-
-    judged = scored.withColumn("reason", reason).withColumn("valid", F.isnull("reason"))
-    answered = judged.withColumn("probability", F.when(F.col("valid"), F.col("probability")))
-    return answered.withColumns({"model_name": F.lit(model.name), "high_risk": high_risk()})
+    return F.coalesce(*(F.when(passes, None).otherwise(complaint) for complaint, passes in checks.items()))

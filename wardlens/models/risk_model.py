@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.bands import clip
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import encode
 from wardlens.models.scaling import Scaling
@@ -42,7 +43,8 @@ class RiskModel:
         """
         features = self.scaling.features
         scored = self.classifier.transform(assemble(self.scaling.apply(encode(rows, self.codes)), features))
-        probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+        leaf_share = clip(F.col("prediction"), 0, 1)
+        probability = vector_to_array("probability")[1] if "probability" in scored.columns else leaf_share
         incomplete = F.greatest(*map(F.isnull, features))
         kept = [name for name in rows.columns if name not in features]
         return scored.select(*kept, F.when(~incomplete, probability).alias("probability"))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -13,17 +13,18 @@ from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.risk_model import RiskModel, assemble
 from wardlens.models.scaling import Scaling
 from wardlens.models.split import TEST, TRAIN, stratified_split
-from wardlens.operators.lookup import as_lookup
+from wardlens.operators.lookup import as_lookup, settle
+from wardlens.operators.sizing import use_all_cores
 from wardlens.parallel import side_by_side
 from wardlens.plans.hospital import Hospital
 from wardlens.sources.scratch import stage
 
 # A forest holds about 2 kB per row while it grows.
 ROWS_PER_TASK = 200_000
-MIN_TASKS = 8
+MIN_TASKS, MAX_TASKS = 8, 100_000
 
 # Rows that are alike take the same way through a tree. Next to each other they keep its counters in
-# the processor's cache, which halves the time that a forest takes.
+# the processor's cache.
 ALIKE = ("is_emergency", "discharge_status", "age", "length_of_stay")
 
 # Tells MLlib that there are two classes, even if the rows show only one.
@@ -38,11 +39,11 @@ class Examples:
     """The examples of one state of the tables, joined once, with their codes and their split."""
 
     def __init__(self, hospital: Hospital):
-        self.rows = stage(features.examples(hospital))
+        self.rows = stage(use_all_cores(features.examples(hospital), "admission_id", hospital.table("admissions")))
 
     @cached_property
     def codes(self) -> DataFrame:
-        return as_lookup(features.category_codes(self.rows))
+        return as_lookup(settle(features.category_codes(self.rows)))
 
     @cached_property
     def split(self) -> DataFrame:
@@ -64,9 +65,11 @@ class Examples:
         encoded, counts = self.encoded(rows), label_counts(rows)
         size = sum(counts.values())
         scaling = Scaling.fit(encoded)
-        with arranged(scaling.apply(encoded), size) as scaled:
-            prepared = balanced(scaled, counts)
-            fits = {name: partial(CANDIDATES[name].estimator(size).fit, prepared) for name in names}
+        scaled = scaling.apply(encoded)
+        order_matters = any(CANDIDATES[name].draws_samples for name in names)
+        with arranged(scaled, size) if order_matters else nullcontext(scaled) as ready:
+            prepared = balanced(ready, counts)
+            fits = {name: partial(CANDIDATES[name].fit, prepared, size) for name in names}
             fitted = side_by_side(rows.sparkSession, fits)
         return {name: RiskModel(name, self.codes, scaling, classifier) for name, classifier in fitted.items()}
 
@@ -82,19 +85,19 @@ def arranged(encoded: DataFrame, size: int) -> Iterator[DataFrame]:
     MLlib draws its samples by position. So the same examples give the same model on any cluster,
     and a partition that is lost with its executor comes back exactly as it was.
     """
-    if not size:
-        raise NoExamples("There are no stays with an age, a bill and a discharge date to train on.")
-    tasks = max(MIN_TASKS, math.ceil(size / ROWS_PER_TASK))
+    tasks = min(max(MIN_TASKS, math.ceil(size / ROWS_PER_TASK)), MAX_TASKS)
     needed = encoded.select(*features.EXAMPLE_KEY, *features.FEATURES, "label")
-    held = needed.repartition(tasks, *features.EXAMPLE_KEY).sortWithinPartitions(*ALIKE, *features.EXAMPLE_KEY).persist()
+    held = needed.repartition(tasks, *features.EXAMPLE_KEY).sortWithinPartitions(*ALIKE, *features.EXAMPLE_KEY)
     try:
-        yield held
+        yield held.persist()
     finally:
         held.unpersist()
 
 
 def balanced(encoded: DataFrame, counts: dict[int, int]) -> DataFrame:
     """The columns that MLlib reads, with a ``weight`` that gives each label the same total."""
+    if not counts:
+        raise NoExamples("There are too few stays with an age, a bill and a discharge date to train on.")
     per_label = sum(counts.values()) / len(counts)
     weights = F.create_map(*(F.lit(part) for label, count in counts.items() for part in (label, per_label / count)))
     return assemble(encoded, features.FEATURES).select(

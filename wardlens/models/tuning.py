@@ -15,7 +15,7 @@ from wardlens.models.classifiers import decision_tree
 from wardlens.models.features import FEATURES
 from wardlens.models.risk_model import assemble
 from wardlens.models.split import fold_number
-from wardlens.models.training import Examples, NoExamples, arranged, balanced, label_counts
+from wardlens.models.training import Examples, arranged, balanced, label_counts
 from wardlens.operators.classification import area_under_curve, roc_points
 from wardlens.parallel import side_by_side
 from wardlens.sources.literals import literal_table
@@ -59,10 +59,8 @@ def held_out_aucs(examples: Examples, depths: Sequence[int], folds: int) -> Data
 def _leaf_counts(folded: DataFrame, fold: int, depths: Sequence[int]) -> DataFrame:
     """Fit without the fold. Count the fitted and held-out rows per leaf, and name its ``node`` at each depth."""
     held_out, positive = F.col("fold") == fold, F.col("label") == 1
-    counts = label_counts(folded.where(~held_out))
-    if not counts:
-        raise NoExamples("There are too few train rows to divide them into folds.")
-    tree = decision_tree(max(depths)).setLeafCol("leaf").fit(balanced(folded.where(~held_out), counts))
+    others = folded.where(~held_out)
+    tree = decision_tree(max(depths)).setLeafCol("leaf").fit(balanced(others, label_counts(others)))
     per_leaf = tree.transform(assemble(folded, FEATURES)).groupBy(F.col("leaf").cast("int"))
     figures = (~held_out, ~held_out & positive, held_out & positive, held_out & ~positive)
     starts = list(_leaf_starts(tree))

@@ -7,7 +7,7 @@ grows with the logarithm of the longest chain, and no step increases the number
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.skew import HeavyKeys, find_heavy_keys, join_skewed
+from wardlens.operators.skew import HeavyKeys, join_skewed
 from wardlens.sources.scratch import stage
 
 
@@ -16,19 +16,15 @@ def smallest_connected(links: DataFrame, one: str, other: str) -> DataFrame:
     pairs = links.where(F.col(one) != F.col(other))
     edges = stage(pairs.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct())
     while not _only_stars(edges):
-        hubs = find_heavy_keys(_ends(edges), "node")
-        edges = stage(_small_star(_large_star(edges, hubs), hubs))
+        edges = stage(_small_star(_large_star(edges), HeavyKeys(edges, "high", spread_by="low")))
     roots = edges.select("low").distinct()
     return edges.select("high", "low").union(roots.select("low", "low")).toDF("node", "root")
 
 
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-
-
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _ends(edges).groupBy("node").agg(F.max("is_high").alias("has_smaller"), F.count("*").alias("degree"))
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("has_smaller"), F.count("*").alias("degree"))
     return nodes.where((F.col("has_smaller") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
@@ -36,14 +32,14 @@ def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(node, "smallest")
 
 
-def _large_star(edges: DataFrame, hubs: HeavyKeys) -> DataFrame:
-    """Hand each node's larger neighbours over to its smallest neighbour."""
-    joined = join_skewed(edges, _smallest_neighbours(edges, "low"), "low", hubs, spread_by="high", how="left")
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours over to its smallest neighbour. Every edge keeps its high end."""
+    joined = join_skewed(edges, _smallest_neighbours(edges, "low"), HeavyKeys(edges, "low", spread_by="high"), "left")
     return joined.select(F.coalesce("smallest", "low").alias("low"), "high")
 
 
 def _small_star(edges: DataFrame, hubs: HeavyKeys) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
-    joined = join_skewed(edges, _smallest_neighbours(edges, "high"), "high", hubs, spread_by="low")
+    joined = join_skewed(edges, _smallest_neighbours(edges, "high"), hubs)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(F.col("smallest").alias("low"), moved.alias("high")).distinct()

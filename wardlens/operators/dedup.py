@@ -20,8 +20,12 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column)
     return kept.select(*rows.columns, *kept.columns[len(rows.columns) :])
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that sorts last by the ``order`` columns."""
-    others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(rows.columns)
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **instead: Column) -> DataFrame:
+    """Per key, the row that sorts last by the ``order`` columns, nulls being lowest.
+
+    A column that is named in ``instead`` takes that aggregate of all the key's rows.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *instead)]
+    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
+    kept = rows.groupBy(*keys).agg(last, *(aggregate.alias(name) for name, aggregate in instead.items()))
+    return kept.select(*keys, "_last.*", *instead).select(rows.columns)

@@ -30,9 +30,9 @@ def histogram(rows: DataFrame, value: str, split: str, weight: Column, bins: int
 
     Rows with a null value or split are left out, and empty bins have no row.
     """
-    counts = rows.dropna(subset=[value, split]).groupBy(*by, split, value).agg(F.sum(weight).alias("count"))
-    present = F.when(F.col("count") > 0, F.col(value))
-    ranged = with_group_figure(counts, by, "ends", F.struct(F.min(present).alias("low"), F.max(present).alias("high")))
+    counted = F.when(F.isnotnull(value) & F.isnotnull(split), weight)
+    counts = rows.groupBy(*by, split, value).agg(F.sum(counted).alias("count")).where(F.col("count") > 0)
+    ranged = with_group_figure(counts, by, "ends", F.struct(F.min(value).alias("low"), F.max(value).alias("high")))
     lowest, highest = F.col("ends.low"), F.col("ends.high")
 
     def edge(number: Column) -> Column:

@@ -1,23 +1,15 @@
-"""Broadcasting a table only after its size has been measured."""
+"""Broadcasting a table only after its size has been checked."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import settings
+from wardlens.operators.sizing import fits_broadcast
 from wardlens.sources.scratch import stage
 
 MAX_LOOKUP_BYTES = 32 * 2**20
 
 
-def _as_local(rows: DataFrame) -> DataFrame | None:
-    spark = rows.sparkSession
-    limit = settings.lookup_rows(spark)
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > MAX_LOOKUP_BYTES:
-        return None
-    return spark.createDataFrame(head, rows.schema)
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Compute a result that is usually small, for use in several later steps.
 
@@ -28,10 +20,21 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Like settle, for the small side of a join: broadcast if it proves small, else shuffled.
+    """The side of a join that is usually small: broadcast if it is, else shuffled.
 
-    Left to adaptive execution, the large side would be shuffled before the small side's size
-    is known. Measuring first spares it that shuffle.
+    If its files don't already show that it fits, it is computed and measured first. Adaptive
+    execution would learn its size only after it had shuffled the large side.
     """
+    if fits_broadcast(rows):
+        return F.broadcast(rows)
     local = _as_local(rows)
     return stage(rows) if local is None else F.broadcast(local)
+
+
+def _as_local(rows: DataFrame) -> DataFrame | None:
+    spark = rows.sparkSession
+    limit = settings.lookup_rows(spark)
+    head = rows.limit(limit + 1).toArrow()
+    if head.num_rows > limit or head.nbytes > MAX_LOOKUP_BYTES:
+        return None
+    return spark.createDataFrame(head, rows.schema)

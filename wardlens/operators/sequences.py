@@ -3,8 +3,8 @@
 A heavy key's sequence is cut into consecutive slices, and windows run inside the slices. As in a
 range partitioner, the cuts are randomly drawn rows, so slices are even however the values lie.
 
-The key and the order columns must be non-null whole numbers or dates, and the last order column
-must be unique.
+The key and the order columns must be non-null whole numbers or dates, and no two rows may agree
+in all of them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,21 +21,21 @@ from wardlens.sources.literals import literal_table, literal_value
 SLICE = "_slice"
 
 
-def with_next(rows: DataFrame, key: str, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
-    """Add the struct ``next`` with the order columns of the key's following row; null for its last.
+def with_next(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """Add the struct ``next`` with the order columns of the following row of ``heavy.key``; null for its last.
 
     Each slice is lent the first row of the one after it, so one shuffle finds all neighbours. The
     result keeps its ``_slice`` numbers, which are null for ordinary keys.
     """
-    fields = [rows.schema[name] for name in (key, *order)]
+    fields = [rows.schema[name] for name in (heavy.key, *order)]
     place = F.array(*(_as_number(field) for field in fields))
-    cuts = _draw_cuts(rows.where(heavy.include(key)), place, heavy.rows) if heavy else []
+    cuts = _draw_cuts(rows.where(heavy.is_heavy()), place, heavy.total_size) if heavy.sizes else []
 
-    sliced = _number_slices(rows.withColumn(SLICE, F.when(heavy.include(key), 0)), place, cuts)
+    sliced = _number_slices(rows.withColumn(SLICE, F.when(heavy.is_heavy(), 0)), place, cuts)
     lent = literal_table(rows.sparkSession, enumerate(cuts), f"{SLICE} int, cut array<bigint>").select(
         SLICE, F.lit(True).alias("_lent"), *(_as_field(F.col("cut")[at], field) for at, field in enumerate(fields))
     )
-    following = F.lead(F.struct(*order)).over(Window.partitionBy(key, SLICE).orderBy(*order))
+    following = F.lead(F.struct(*order)).over(Window.partitionBy(heavy.key, SLICE).orderBy(*order))
     paired = sliced.unionByName(lent, allowMissingColumns=True).withColumn("next", following)
     return paired.where(F.isnull("_lent")).drop("_lent")
 

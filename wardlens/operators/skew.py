@@ -1,13 +1,14 @@
-"""Joins in which a few keys hold much of the large side."""
+"""Joins in which a few keys hold much of a side."""
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import settings
+from wardlens.operators.sizing import fits_broadcast
 from wardlens.sources.literals import literal_value
 
 # A key outside the thousand most frequent holds at most a thousandth of the rows.
@@ -17,57 +18,72 @@ SIGHTINGS_AT_THRESHOLD = 200
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """About how many rows each of a column's most frequent values has, by the value's hash."""
+    """The values of ``key``, null among them, that too many of these rows hold for one task.
 
-    sizes: Mapping[int, int]
-
-    def __bool__(self) -> bool:
-        return bool(self.sizes)
+    They are estimated from a sample when first needed. The estimate only steers how work is
+    spread; results are the same whatever it finds. ``spread_by`` tells the rows of one key apart.
+    """
 
-    @property
-    def rows(self) -> int:
+    rows: DataFrame
+    key: str
+    spread_by: str
+
+    @cached_property
+    def sizes(self) -> dict[int, int]:
+        """About how many rows each heavy key has, by the key's hash."""
+        threshold = settings.heavy_key_rows(self.rows.sparkSession)
+        fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / threshold)
+        sample = self.rows.select(self.key).sample(fraction, seed=0)
+        sightings = sample.groupBy(F.xxhash64(self.key).alias("hash")).count()
+        frequent = sightings.where(F.col("count") >= threshold * fraction)
+        found = frequent.orderBy(F.desc("count"), "hash").limit(MAX_HEAVY_KEYS).collect()
+        return {row["hash"]: round(row["count"] / fraction) for row in found}
+
+    @cached_property
+    def total_size(self) -> int:
         return sum(self.sizes.values())
 
-    def include(self, key: str) -> Column:
-        return F.xxhash64(key).isin(*self.sizes)
+    def is_heavy(self) -> Column:
+        return F.xxhash64(self.key).isin(*self.sizes)
 
-    def share_of(self, pieces: int, key: str) -> Column:
-        """A key's part of so many pieces, in proportion to its rows; 1 for an ordinary key."""
-        rows = self.rows
+    def pieces(self) -> Column:
+        """Into how many pieces a row's key is cut, in proportion to its size; 1 for an ordinary key."""
+        in_all = settings.heavy_key_pieces(self.rows.sparkSession)
+        shares = [math.ceil(in_all * size / self.total_size) for size in self.sizes.values()]
         hashes = literal_value(list(self.sizes), "array<bigint>")
-        shares = literal_value([math.ceil(pieces * size / rows) for size in self.sizes.values()], "array<int>")
-        return F.when(self.include(key), F.map_from_arrays(hashes, shares)[F.xxhash64(key)]).otherwise(1)
+        by_hash = F.map_from_arrays(hashes, literal_value(shares, "array<int>"))
+        return F.when(self.is_heavy(), by_hash[F.xxhash64(self.key)]).otherwise(1)
 
 
-def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
-    """Estimate which values of ``key``, null among them, are too frequent for one task.
+def join_skewed(large: DataFrame, other: DataFrame, heavy: HeavyKeys, how: str = "inner") -> DataFrame:
+    """Join on ``heavy.key`` as usual, with the rows of the large side's heavy keys spread over all tasks.
 
-    The estimate only steers how work is spread. Results are the same whatever it finds.
-    """
-    threshold = settings.heavy_key_rows(rows.sparkSession)
-    fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / threshold)
-    sightings = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    frequent = sightings.where(F.col("count") >= threshold * fraction)
-    found = frequent.orderBy(F.desc("count"), "hash").limit(MAX_HEAVY_KEYS).collect()
-    return HeavyKeys({row["hash"]: round(row["count"] / fraction) for row in found})
-
-
-def join_skewed(
-    large: DataFrame, other: DataFrame, key: str, heavy: HeavyKeys, spread_by: Column | str, how: str = "inner"
-) -> DataFrame:
-    """Join on ``key`` as usual, with the rows of the large side's heavy keys spread over all tasks.
-
-    Those rows are salted by a hash of ``spread_by``, and only their partners in ``other`` are
-    repeated for each salt. Adaptive execution can't do this when ``other`` comes straight out of
-    an aggregation. Spark still broadcasts ``other`` if it finds it small enough.
+    Those rows are salted, and only their partners in ``other`` are repeated for each salt. Adaptive
+    execution can't do this when ``other`` comes straight out of an aggregation. Nothing is salted
+    or sampled if ``other`` is so small that Spark broadcasts it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join can't be a {how} join")
-    if large.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
-        raise TypeError(f"Both sides must have the same type of {key}")
-    if not heavy:
-        return large.join(other, key, how)
-    salts = heavy.share_of(settings.heavy_key_pieces(large.sparkSession), key)
-    salted = large.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    if fits_broadcast(other) or not heavy.sizes:
+        return large.join(other, heavy.key, how)
+    large, other = _salt(large, other, heavy, "_salt")
+    return large.join(other, [heavy.key, "_salt"], how).drop("_salt")
+
+
+def join_both_skewed(large: DataFrame, other: DataFrame, heavy: HeavyKeys, heavy_in_other: HeavyKeys) -> DataFrame:
+    """Like an inner join_skewed, where ``other`` may have heavy keys too, the same or different ones."""
+    if fits_broadcast(other) or not heavy_in_other.sizes:
+        return join_skewed(large, other, heavy)
+    other, large = _salt(other, large, heavy_in_other, "_other_salt")
+    large, other = _salt(large, other, heavy, "_salt")
+    return large.join(other, [heavy.key, "_salt", "_other_salt"]).drop("_salt", "_other_salt")
+
+
+def _salt(crowded: DataFrame, partners: DataFrame, heavy: HeavyKeys, name: str) -> tuple[DataFrame, DataFrame]:
+    if len({side.schema[heavy.key].dataType.simpleString() for side in (crowded, partners)}) > 1:
+        raise TypeError(f"Both sides must have the same type of {heavy.key}, or its hashes would differ")
+    pieces = heavy.pieces()
+    return (
+        crowded.withColumn(name, F.pmod(F.hash(F.lit(name), heavy.spread_by), pieces)),
+        partners.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )

@@ -12,14 +12,14 @@ from wardlens.functions.money import exact_ratio, half_even, or_zero
 from wardlens.functions.stays import month_start, month_text
 from wardlens.operators.distributions import box_summary, histogram, with_group_figure
 from wardlens.plans.hospital import Hospital
-from wardlens.plans.tallies import add_up, headline_figures, readmission_figures, tally
+from wardlens.plans.tallies import add_up, billed, headline_figures, readmission_figures
 
 AGE_BINS = 20
 
 
 def explored(hospital: Hospital, stays: DataFrame) -> DataFrame:
     """The tallies that the exploratory report counts: stays of known departments, once per patient row."""
-    return hospital.with_department(hospital.per_patient_row(tally(stays)))
+    return hospital.with_department(hospital.tally_per_patient_row(stays))
 
 
 def condense(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -30,14 +30,14 @@ def condense(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def key_figures(tallies: DataFrame) -> DataFrame:
     """One row: revenue, average stay, readmission rate and the department that earns most."""
-    ranking = F.struct(-F.coalesce("billed", F.lit(0)), "department_name")
+    ranking = F.struct(-F.coalesce(billed(), F.lit(0)), "department_name")
     top_department = F.min_by("department_name", ranking).alias("top_department")
     overall = add_up(add_up(tallies, "department_name"), also=[top_department])
     return overall.select(*headline_figures(), "top_department").drop("total_admissions")
 
 
 def revenue_by_department(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    revenue = add_up(tallies, *by, "department_name").select(*by, "department_name", or_zero("billed").alias("revenue"))
+    revenue = add_up(tallies, *by, "department_name").select(*by, "department_name", or_zero(billed()).alias("revenue"))
     return revenue.orderBy(*by, F.desc("revenue"), "department_name")
 
 

@@ -19,9 +19,9 @@ IDENTITY = ("name", "age", "gender", "city")
 UNKNOWN_DETAILS = {"blood_group": "Unknown", "phone": "Unknown"}
 
 
-def first_per_person(register: DataFrame, order: str = "row_seq") -> DataFrame:
-    """Each person's earliest row. A patient_id may remain several times, or not at all."""
-    return keep_first(register, IDENTITY, order)
+def first_per_person(register: DataFrame, *extra: Column, order: str = "row_seq") -> DataFrame:
+    """Each person's earliest row, with any extra aggregates. A patient_id may remain several times, or not at all."""
+    return keep_first(register, IDENTITY, order, *extra)
 
 
 def first_per_id(register: DataFrame, *extra: Column) -> DataFrame:
@@ -29,26 +29,27 @@ def first_per_id(register: DataFrame, *extra: Column) -> DataFrame:
     return keep_first(register, ["patient_id"], "row_seq", *extra)
 
 
-def age_profile(register: DataFrame) -> DataFrame:
-    """One row about the distinct people: their ``median_age``, and the negative ages as ``ages_fixed``."""
+def median_age(register: DataFrame) -> Column:
+    """The exact median of the distinct people's non-negative ages.
+
+    It is a subquery, which Spark skips for readers that need no age. It counts people by the two
+    columns that joins to patients read, so that Spark finds their shuffle equal and reuses it.
+    """
     age = F.col("age")
-    people_per_age = register.select(*IDENTITY).distinct().groupBy("age").count()
-    return people_per_age.agg(
-        F.percentile(F.when(age >= 0, age), 0.5, F.col("count")).alias("median_age"),
-        F.coalesce(F.sum(F.when(age < 0, F.col("count"))), F.lit(0)).alias("ages_fixed"),
-    )
+    people = first_per_person(register.select("row_seq", "patient_id", *IDENTITY))
+    people_per_age = people.groupBy(age).agg(F.expr("count(row_seq, patient_id) AS people"))
+    return people_per_age.agg(F.percentile(F.when(age >= 0, age), 0.5, F.col("people"))).scalar()
 
 
-def clean_patients(register: DataFrame, median_age: Column | None = None) -> DataFrame:
-    """One row per person, with negative ages repaired, missing details filled and an age group.
+def repair_people(people: DataFrame, usual_age: Column) -> DataFrame:
+    """Put the usual age in the place of negative ones, fill missing details and add the age group."""
+    age = F.when(F.col("age") < 0, usual_age).otherwise(F.col("age")).cast("double")
+    return people.fillna(UNKNOWN_DETAILS).withColumn("age", age).withColumn("age_group", age_group(F.col("age")))
 
-    Unless it is given, the median age is a subquery, which Spark skips for readers that need no age.
-    """
-    if median_age is None:
-        median_age = age_profile(register).select("median_age").scalar()
-    age = F.when(F.col("age") < 0, median_age).otherwise(F.col("age")).cast("double")
-    people = first_per_person(register).fillna(UNKNOWN_DETAILS)
-    return people.withColumn("age", age).withColumn("age_group", age_group(F.col("age")))
+
+def clean_patients(register: DataFrame) -> DataFrame:
+    """One row per person, repaired with the median age."""
+    return repair_people(first_per_person(register), median_age(register))
 
 
 def tidy_stays(admissions: DataFrame) -> DataFrame:
@@ -80,8 +81,3 @@ def clean_admissions(admissions: DataFrame) -> DataFrame:
 def bills_as_doubles(rows: DataFrame) -> DataFrame:
     """Cleaned rows for a reader that won't add them up exactly."""
     return rows.withColumn("billing_amount", F.col("billing_amount").cast("double"))
-
-
-def registration_year() -> Column:
-    """The partition of a register row in a stored table."""
-    return F.coalesce(F.year("registration_date").cast("string"), F.lit("unknown"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.bands import root_band
+from wardlens.functions.bands import equal_width_bin, root_band
 from wardlens.functions.draws import uniform
 from wardlens.functions.risk_rule import POINTS_PER_UNIT, risk_points, risk_probability, usable_age
 from wardlens.functions.stays import OUTCOME_NAMES, flag, readmitted
@@ -11,6 +11,7 @@ from wardlens.operators import classification
 from wardlens.plans.hospital import RawHospital
 
 LABEL_SEED = 7
+RISK_BANDS = 10
 
 # The score of even odds, from which the rule predicts a readmission.
 CUT_OFF_POINTS = 0
@@ -52,6 +53,17 @@ def metrics(hospital: RawHospital) -> DataFrame:
     return classification.long_metrics(classification.with_scores(summary), [], "metric_value")
 
 
+def calibration(hospital: RawHospital) -> DataFrame:
+    """Per tenth of the range of probabilities, from 0: what the rule expects and what was recorded."""
+    band = equal_width_bin(F.col("risk_probability"), F.lit(0), F.lit(1), RISK_BANDS)
+    bands = with_risk(hospital).groupBy(band.alias("risk_band"))
+    return bands.agg(
+        F.count("*").alias("stay_count"),
+        F.avg("risk_probability").alias("expected_rate"),
+        F.avg(readmitted()).alias("observed_rate"),
+    ).orderBy("risk_band")
+
+
 def _cells(hospital: RawHospital) -> DataFrame:
     predicted = flag(F.col("points") >= CUT_OFF_POINTS)
     return with_risk(hospital).agg(*classification.confusion_cells(readmitted(), predicted))

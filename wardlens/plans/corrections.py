@@ -10,37 +10,35 @@ from wardlens.operators.dedup import keep_last
 VERSION_ORDER = ("updated_at", "update_id")
 
 
-def latest_versions(updates: DataFrame) -> DataFrame:
-    """Per stay, the update that was written last; of two written at once, the one that arrived last."""
-    return keep_last(updates, ["admission_id"], VERSION_ORDER)
+def latest_versions(updates: DataFrame, **instead: Column) -> DataFrame:
+    """Per stay, the version that was written last; of two written at once, the one that arrived last.
 
-
-def is_newer() -> Column:
-    """Whether the version aliased ``new`` replaces that aliased ``old``. Any update beats an original row."""
-    new, old = (F.struct(*(f"{side}.{name}" for name in VERSION_ORDER)) for side in ("new", "old"))
-    return F.isnull("old.update_id") | (new > old)
+    A row without a stamp, as in the first load, loses to every update.
+    """
+    return keep_last(updates, ["admission_id"], VERSION_ORDER, **instead)
 
 
 def restated_months(admissions: DataFrame, updates: DataFrame) -> DataFrame:
     """Every month's stays and bills before and after the updates, and whether any ``affected`` it.
 
-    As in a ledger, a corrected stay is booked out of its old month and into its new one.
+    A replaced row counts only before, its replacement only after, and any other row both times.
     """
-    needed = ("admission_id", "admission_date", "billing_amount")
-    replaced = admissions.join(updates.select("admission_id").distinct(), "admission_id", "left_semi")
-    winners = latest_versions(updates.select(*needed, *VERSION_ORDER))
+    corrected = updates.select("admission_id", F.lit(True).alias("replaced")).distinct()
+    originals = admissions.join(corrected, "admission_id", "left")
+    winners = latest_versions(updates.select("admission_id", "admission_date", "billing_amount", *VERSION_ORDER))
+
+    def book(stays: DataFrame, before: Column, after: Column) -> DataFrame:
+        months = stays.groupBy(month_start(), before.alias("before"), after.alias("after"))
+        return months.agg(F.count("*").alias("stays"), F.sum("billing_amount").alias("billed"))
 
-    def book(stays: DataFrame, sign: int, is_correction: bool) -> DataFrame:
-        months = stays.groupBy(month_start())
-        totals = months.agg((sign * F.count("*")).alias("stays"), (sign * F.sum("billing_amount")).alias("billed"))
-        return totals.withColumn("is_correction", F.lit(is_correction))
+    def total(figure: str, moment: str) -> Column:
+        return F.sum(F.when(F.col(moment), F.col(figure)).otherwise(0))
 
-    ledger = book(admissions, 1, False).union(book(replaced, -1, True)).union(book(winners, 1, True))
-    original = ~F.col("is_correction")
+    ledger = book(originals, F.lit(True), F.isnull("replaced")).union(book(winners, F.lit(False), F.lit(True)))
     return ledger.groupBy(month_text()).agg(
-        F.sum(F.when(original, F.col("stays")).otherwise(0)).alias("admissions_before"),
-        F.sum("stays").alias("admissions_after"),
-        or_zero(F.sum(F.when(original, F.col("billed")))).alias("billed_before"),
-        or_zero(F.sum("billed")).alias("billed_after"),
-        F.bool_or("is_correction").alias("affected"),
+        total("stays", "before").alias("admissions_before"),
+        total("stays", "after").alias("admissions_after"),
+        or_zero(total("billed", "before")).alias("billed_before"),
+        or_zero(total("billed", "after")).alias("billed_after"),
+        F.bool_or(F.col("before") != F.col("after")).alias("affected"),
     )

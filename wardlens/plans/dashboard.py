@@ -17,7 +17,7 @@ from wardlens.operators.lookup import as_lookup
 from wardlens.plans.charts import AGE_BINS
 from wardlens.plans.hospital import Hospital
 from wardlens.plans.reports import TOP_DIAGNOSES, TOP_PATIENTS
-from wardlens.plans.tallies import add_up, headline_figures, mean_bill, mean_stay, readmitted_pct, tally, weigh
+from wardlens.plans.tallies import add_up, billed, headline_figures, mean_bill, mean_stay, readmitted_pct, tally, weigh
 from wardlens.sources import schemas
 from wardlens.sources.literals import literal_table
 
@@ -50,7 +50,7 @@ def star(hospital: Hospital) -> DataFrame:
 
 def star_tallies(hospital: Hospital, stays: DataFrame, *patient_details: str) -> DataFrame:
     """Tallies that add up like those of the star, for one view that doesn't need the star itself."""
-    return hospital.with_department(hospital.per_patient_row(tally(hospital.with_doctor(stays)), *patient_details))
+    return hospital.with_department(hospital.tally_per_patient_row(hospital.with_doctor(stays), *patient_details))
 
 
 def apply_filters(stays: DataFrame, filters: DataFrame, departments: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def department_summary(selected: DataFrame) -> DataFrame:
         "filter_id",
         "department_name",
         F.col("stays").alias("total_admissions"),
-        or_zero(half_even(F.col("billed"), 0)).alias("total_revenue"),
+        or_zero(half_even(billed(), 0)).alias("total_revenue"),
         half_even(mean_stay(), 1).alias("avg_stay"),
         half_even(readmitted_pct(), 1).alias("readmission_rate"),
     )
@@ -144,5 +144,5 @@ def department_month_totals(hospital: Hospital) -> DataFrame:
         F.col("stays").alias("total_admissions"),
         "readmissions",
         "total_patients",
-        or_zero("billed").alias("total_revenue"),
+        or_zero(billed()).alias("total_revenue"),
     )

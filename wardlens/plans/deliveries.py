@@ -19,8 +19,10 @@ class Layout:
     required: tuple[str, ...]
 
 
-ADMISSION_RECORDS = Layout("admissions", schemas.STAY, ("admission_id", "patient_id", "department_id", "admission_date"))
-PATIENT_RECORDS = Layout("patients", schemas.PERSON, ("patient_id",))
+ADMISSION_RECORDS = Layout(
+    "admissions", schemas.STAY, required=("admission_id", "patient_id", "department_id", "admission_date")
+)
+PATIENT_RECORDS = Layout("patients", schemas.PERSON, required=("patient_id",))
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:

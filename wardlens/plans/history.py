@@ -10,15 +10,23 @@ from wardlens.functions.money import or_zero, percent
 from wardlens.functions.stays import RETURN_WINDOW_DAYS, flag, readmitted
 from wardlens.operators.classification import confusion_cells
 from wardlens.operators.sequences import fold_runs, with_next
-from wardlens.operators.skew import find_heavy_keys
+from wardlens.operators.skew import HeavyKeys
 
 STAY_ORDER = ("admission_date", "admission_id")
 
 
+def frequent_patients(stays: DataFrame) -> HeavyKeys:
+    return HeavyKeys(stays, "patient_id", spread_by="admission_id")
+
+
+def days_to_next() -> Column:
+    """Days from a stay's discharge to the start of the ``next``; negative if they overlap."""
+    return F.datediff("next.admission_date", "discharge_date")
+
+
 def with_next_stay(admissions: DataFrame) -> DataFrame:
-    """Add the patient's ``next`` stay and the ``gap_days`` from this discharge to its start."""
-    followed = with_next(admissions, "patient_id", STAY_ORDER, find_heavy_keys(admissions, "patient_id"))
-    return followed.withColumn("gap_days", F.datediff("next.admission_date", "discharge_date"))
+    """Add the patient's ``next`` stay and the ``gap_days`` until it."""
+    return with_next(admissions, STAY_ORDER, frequent_patients(admissions)).withColumn("gap_days", days_to_next())
 
 
 def has_return() -> Column:

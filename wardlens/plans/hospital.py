@@ -5,16 +5,16 @@ register entry, such as that for walk-ins without papers, may hold a large part
 joins to them are salted.
 """
 
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.lookup import as_lookup
-from wardlens.operators.skew import HeavyKeys, find_heavy_keys, join_skewed
+from wardlens.operators.skew import HeavyKeys, join_both_skewed, join_skewed
 from wardlens.plans import cleaning
-from wardlens.plans.tallies import weigh
+from wardlens.plans.tallies import tally, weigh
 from wardlens.sources.raw import RawTables
 
 
@@ -23,42 +23,46 @@ class Tables(Protocol):
 
 
 class Hospital:
-    """Tables that are already clean, such as a release of the warehouse."""
+    """Tables that are already clean, such as a release of the warehouse.
+
+    ``table(name)`` opens each of them once, so every step of a query sees the same files.
+    """
 
     def __init__(self, tables: Tables):
-        self.tables = tables
-        self._heavy: dict[tuple[str, str], HeavyKeys] = {}
+        self.table = cache(tables.__getitem__)
 
-    @cached_property
+    @property
     def departments(self) -> DataFrame:
-        return self.tables["departments"]
+        return self.table("departments")
 
-    @cached_property
+    @property
     def doctors(self) -> DataFrame:
-        return self.tables["doctors"]
+        return self.table("doctors")
 
     @cached_property
     def patients(self) -> DataFrame:
-        return self.tables["patients"]
+        return self.table("patients")
 
     @cached_property
     def admissions(self) -> DataFrame:
-        return self.tables["admissions"]
+        return self.table("admissions")
 
     @cached_property
     def stays(self) -> DataFrame:
         """The admissions without their bills, for figures that needn't wait for bills to be filled."""
         return self.admissions.drop("billing_amount")
 
-    def heavy(self, table: str, key: str) -> HeavyKeys:
-        """The very frequent values of a column, looked for once."""
-        if (table, key) not in self._heavy:
-            self._heavy[table, key] = find_heavy_keys(self.tables[table], key)
-        return self._heavy[table, key]
+    def busiest(self, key: str) -> HeavyKeys:
+        """The patient or doctor ids with very many stays."""
+        return HeavyKeys(self.table("admissions"), key, spread_by="admission_id")
+
+    def shared_ids(self) -> HeavyKeys:
+        """The patient ids that very many register rows share."""
+        return HeavyKeys(self.table("patients"), "patient_id", spread_by="row_seq")
 
     def join_stays(self, stays: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join single stays to a table about their patients or doctors."""
-        return join_skewed(stays, other, key, self.heavy("admissions", key), "admission_id", how)
+        """Join single stays to a table that has few rows for each of their patient or doctor ids."""
+        return join_skewed(stays, other, self.busiest(key), how)
 
     def with_department(self, stays: DataFrame) -> DataFrame:
         """The stays of known departments, with ``department_name``."""
@@ -70,20 +74,23 @@ class Hospital:
 
     def with_patient(self, stays: DataFrame, *details: str) -> DataFrame:
         """One row per stay and patient row with its id, with ``patient_row_seq`` and those details."""
-        people = self.patients.select("patient_id", F.col("row_seq").alias("patient_row_seq"), *details)
-        return self.join_stays(stays, people, "patient_id")
+        people = self.patients.select("patient_id", "row_seq", *details)
+        pairs = join_both_skewed(stays, people, self.busiest("patient_id"), self.shared_ids())
+        return pairs.withColumnRenamed("row_seq", "patient_row_seq")
 
     def patient_rows(self, *details: str) -> DataFrame:
-        """The number of ``patient_rows`` that share an id and those details."""
-        return self.patients.groupBy("patient_id", *details).agg(F.count("*").alias("patient_rows"))
+        """The number of ``patient_rows`` that share an id and those details, and the ``row_seq`` of the first."""
+        alike = self.patients.groupBy("patient_id", *details)
+        return alike.agg(F.count("row_seq").alias("patient_rows"), F.min("row_seq").alias("row_seq"))
 
-    def per_patient_row(self, tallies: DataFrame, *details: str) -> DataFrame:
-        """Like with_patient for the tallies of single stays, which are multiplied rather than repeated."""
-        return weigh(self.join_stays(tallies, self.patient_rows(*details), "patient_id"), "patient_rows")
+    def tally_per_patient_row(self, stays: DataFrame, *details: str) -> DataFrame:
+        """Tallies that add up like those of with_patient, but are multiplied rather than repeated."""
+        counted = self.join_stays(stays, self.patient_rows(*details).drop("row_seq"), "patient_id")
+        return weigh(tally(counted), "patient_rows")
 
 
 class RawHospital(Hospital):
-    """Delivered tables, cleaned as they are read. ``tables`` still gives them as they came."""
+    """Delivered tables, cleaned as they are read. ``table(name)`` still gives them as they came."""
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "RawHospital":
@@ -91,17 +98,17 @@ class RawHospital(Hospital):
 
     @cached_property
     def patients(self) -> DataFrame:
-        return cleaning.clean_patients(self.tables["patients"])
+        return cleaning.clean_patients(self.table("patients"))
 
     @cached_property
     def admissions(self) -> DataFrame:
-        return cleaning.clean_admissions(self.tables["admissions"])
+        return cleaning.clean_admissions(self.table("admissions"))
 
     @cached_property
     def stays(self) -> DataFrame:
-        return cleaning.tidy_stays(self.tables["admissions"]).drop("billing_amount")
+        return cleaning.tidy_stays(self.table("admissions")).drop("billing_amount")
 
     def with_recorded_age(self) -> DataFrame:
         """Every stay as delivered, once, with the ``age`` in the first register row of its patient_id."""
-        ages = cleaning.first_per_id(self.tables["patients"]).select("patient_id", "age")
-        return self.join_stays(self.tables["admissions"], ages, "patient_id", "left")
+        ages = cleaning.first_per_id(self.table("patients").select("row_seq", "patient_id", "age")).drop("row_seq")
+        return self.join_stays(self.table("admissions"), ages, "patient_id", "left")

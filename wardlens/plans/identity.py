@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.components import smallest_connected
-from wardlens.operators.skew import find_heavy_keys, join_skewed
+from wardlens.operators.skew import HeavyKeys, join_skewed
 from wardlens.plans.cleaning import IDENTITY, first_per_id
 from wardlens.sources import schemas
 
@@ -23,7 +23,7 @@ def id_links(register: DataFrame) -> DataFrame:
     entries = register.select(F.struct(*IDENTITY).alias("identity"), "patient_id", "row_seq")
     id_range = (F.min("patient_id").alias("lowest_id"), F.max("patient_id").alias("highest_id"))
     shared = entries.groupBy("identity").agg(*id_range).where(F.col("lowest_id") < F.col("highest_id"))
-    linked = join_skewed(entries, shared, "identity", find_heavy_keys(entries, "identity"), "row_seq")
+    linked = join_skewed(entries, shared, HeavyKeys(entries, "identity", spread_by="row_seq"))
     return linked.select("patient_id", "lowest_id")
 
 
@@ -40,7 +40,7 @@ def persons(register: DataFrame, admissions: DataFrame) -> DataFrame:
 
     totals = members.join(ids, "patient_id").groupBy("person_id")
     totals = totals.agg(F.count("*").alias("id_count"), F.sum("stays").alias("person_admissions"))
-    linked = join_skewed(members, totals, "person_id", find_heavy_keys(members, "person_id"), "patient_id")
+    linked = join_skewed(members, totals, HeavyKeys(members, "person_id", spread_by="patient_id"))
     return ids.join(linked, "patient_id", "left").select(
         "patient_id",
         F.coalesce("person_id", "patient_id").alias("person_id"),

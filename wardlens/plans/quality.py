@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, TimestampType
 
+from wardlens.functions.money import or_zero
+from wardlens.functions.stays import stay_length
 from wardlens.operators.lookup import as_lookup
-from wardlens.plans.cleaning import first_per_person
+from wardlens.plans.cleaning import first_per_person, median_bills
 from wardlens.plans.hospital import RawHospital
 from wardlens.sources import schemas
 from wardlens.sources.literals import literal_table
@@ -31,7 +33,8 @@ def table_profile(raw: RawTables) -> DataFrame:
 
     values = reduce(DataFrame.union, cells).toDF("column_no", "number", "text")
     is_null = F.isnull("number") & F.isnull("text")
-    counts = values.groupBy(values.columns).count().groupBy("column_no").agg(
+    per_value = values.groupBy(values.columns).count()
+    counts = per_value.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
         F.count_if(~is_null).alias("distinct_count"),
@@ -57,13 +60,13 @@ def _cell(column_no: int, field: StructField) -> tuple[Column, Column, Column]:
 
 def join_losses(hospital: RawHospital) -> DataFrame:
     """One row per stay and reason why a join drops or repeats it."""
-    register = hospital.tables["patients"]
+    register = hospital.table("patients")
     registered = register.select("patient_id", F.lit(0).alias("kept"))
     kept = first_per_person(register).select("patient_id", F.lit(1).alias("kept"))
     patients = registered.union(kept).groupBy("patient_id").agg(F.sum("kept").alias("kept"))
     doctors = hospital.doctors.select("doctor_id", F.col("department_id").alias("own_department"))
 
-    stays = hospital.join_stays(hospital.tables["admissions"], doctors, "doctor_id", "left")
+    stays = hospital.join_stays(hospital.table("admissions"), doctors, "doctor_id", "left")
     stays = hospital.join_stays(stays, patients, "patient_id", "left")
     stays = stays.join(as_lookup(hospital.departments), "department_id", "left")
 
@@ -78,3 +81,30 @@ def join_losses(hospital: RawHospital) -> DataFrame:
     )
     findings = F.explode(F.array(about_department, about_doctor, about_patient)).alias("finding")
     return stays.select("admission_id", findings, "billing_amount").where(F.isnotnull("finding"))
+
+
+def fill_values(admissions: DataFrame) -> DataFrame:
+    """Per department_id: its known and missing bills, the median that fills these and the revenue so added."""
+    missing = F.count_if(F.isnull("billing_amount")).alias("missing_bills")
+    counts = admissions.groupBy("department_id").agg(F.count("billing_amount").alias("known_bills"), missing)
+    return counts.join(median_bills(admissions), "department_id", "left").select(
+        *counts.columns,
+        F.col("median_bill").cast("double").alias("median_bill"),
+        or_zero(F.col("median_bill") * F.col("missing_bills")).alias("filled_revenue"),
+    )
+
+
+def length_findings(admissions: DataFrame) -> DataFrame:
+    """Per department_id, the stays by how their typed length compares with the one that their dates give."""
+    typed, days = F.col("length_of_stay"), F.datediff("discharge_date", "admission_date")
+    finding = (
+        F.when(days.isNull(), "open_stay")
+        .when(days < 0, "dates_reversed")
+        .when(typed.isNull(), "not_typed")
+        .when(typed > days, "typed_too_long")
+        .when(typed < days, "typed_too_short")
+        .otherwise("agrees")
+    )
+    return admissions.groupBy("department_id", finding.alias("finding")).agg(
+        F.count("*").alias("stay_count"), F.sum(typed).alias("typed_days"), F.sum(stay_length()).alias("cleaned_days")
+    )

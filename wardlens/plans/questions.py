@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.money import percent
-from wardlens.functions.stays import is_emergency
+from wardlens.functions.stays import is_emergency, month_start
 from wardlens.operators.distributions import with_group_figure
 from wardlens.plans.hospital import Hospital
 from wardlens.plans.reports import doctors_with_workload
-from wardlens.plans.tallies import add_up, readmission_figures, tally
+from wardlens.plans.tallies import add_up, readmission_figures
 
 
 def diagnosis_by_age_group(hospital: Hospital) -> DataFrame:
     """Every diagnosis's count and share within each age group. Null is a value in both."""
-    counts = add_up(hospital.per_patient_row(tally(hospital.stays), "age_group"), "age_group", "diagnosis")
+    counts = add_up(hospital.tally_per_patient_row(hospital.stays, "age_group"), "age_group", "diagnosis")
     return with_group_figure(counts, ["age_group"], "group_stays", F.sum("stays")).select(
         "age_group",
         "diagnosis",
@@ -24,10 +24,26 @@ def diagnosis_by_age_group(hospital: Hospital) -> DataFrame:
 
 def readmission_by_age_and_type(hospital: Hospital) -> DataFrame:
     """The readmission rate per age group, for emergencies and other admissions."""
-    counted = hospital.per_patient_row(tally(hospital.stays).withColumn("is_emergency", is_emergency()), "age_group")
+    counted = hospital.tally_per_patient_row(hospital.stays.withColumn("is_emergency", is_emergency()), "age_group")
     return add_up(counted, "age_group", "is_emergency").select("age_group", "is_emergency", *readmission_figures())
 
 
+def seasonality(stays: DataFrame) -> DataFrame:
+    """Per calendar month, its admissions per day and how they compare with those of all months.
+
+    Counting per day keeps short months and years that are only partly covered from looking quiet.
+    """
+    months = stays.groupBy(month_start()).count().withColumn("days", F.dayofmonth(F.last_day("month")))
+    seasons = months.groupBy(F.month("month").alias("calendar_month")).agg(
+        F.sum("count").alias("admissions"), F.sum("days").alias("days")
+    )
+    per_day = F.col("admissions") / F.col("days")
+    compared = with_group_figure(seasons, [], "usual", F.sum("admissions") / F.sum("days")).select(
+        "calendar_month", "admissions", per_day.alias("admissions_per_day"), (per_day / F.col("usual")).alias("index")
+    )
+    return compared.withColumnRenamed("index", "seasonal_index").orderBy("calendar_month")
+
+
 def experience_vs_workload(hospital: Hospital) -> DataFrame:
     """Per department, how its doctors' experience and workload correlate; null if either never varies."""
     experience, workload = F.col("years_experience"), F.col("workload")

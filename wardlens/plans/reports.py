@@ -11,7 +11,7 @@ from wardlens.functions.money import half_up
 from wardlens.functions.stays import month_start, month_text
 from wardlens.operators.skew import join_skewed
 from wardlens.plans.hospital import Hospital
-from wardlens.plans.tallies import add_up, mean_bill, mean_stay, readmitted_pct, tally, weigh
+from wardlens.plans.tallies import add_up, billed, mean_bill, mean_stay, readmitted_pct, tally, weigh
 
 TOP_DOCTORS = 10
 TOP_DIAGNOSES = 10
@@ -20,12 +20,11 @@ TOP_PATIENTS = 15
 
 def overview_kpis(hospital: Hospital) -> DataFrame:
     """One row over all stays, also those whose patient, doctor or department is unknown."""
-    tallies = tally(hospital.admissions)
-    patients = tallies.agg(F.count_distinct("patient_id")).scalar()
-    return add_up(tallies).select(
+    patients = hospital.table("admissions").agg(F.count_distinct("patient_id")).scalar()
+    return add_up(tally(hospital.admissions)).select(
         patients.alias("total_patients"),
         F.coalesce("stays", F.lit(0)).alias("total_admissions"),
-        half_up(F.col("billed")).alias("total_revenue"),
+        half_up(billed()).alias("total_revenue"),
         half_up(mean_bill()).alias("avg_bill_per_admission"),
         half_up(mean_stay()).alias("avg_length_of_stay"),
     )
@@ -37,7 +36,7 @@ def department_performance(hospital: Hospital) -> DataFrame:
     report = add_up(per_id.join(hospital.departments, "department_id"), "department_name").select(
         "department_name",
         F.col("stays").alias("total_admissions"),
-        half_up(F.col("billed")).alias("total_revenue"),
+        half_up(billed()).alias("total_revenue"),
         half_up(mean_stay()).alias("avg_length_of_stay"),
         half_up(readmitted_pct()).alias("readmission_rate_pct"),
     )
@@ -71,9 +70,7 @@ def top_diagnoses(hospital: Hospital) -> DataFrame:
 def monthly_trend(hospital: Hospital) -> DataFrame:
     """By month of admission. A month without stays has no row."""
     months = add_up(tally(hospital.admissions), month_start()).orderBy("month")
-    return months.select(
-        month_text(), F.col("stays").alias("admissions_count"), half_up(F.col("billed")).alias("revenue")
-    )
+    return months.select(month_text(), F.col("stays").alias("admissions_count"), half_up(billed()).alias("revenue"))
 
 
 def age_group_burden(hospital: Hospital) -> DataFrame:
@@ -92,7 +89,7 @@ def insurance_billing(hospital: Hospital) -> DataFrame:
         "insurance_type",
         F.col("stays").alias("admissions_count"),
         half_up(mean_bill()).alias("avg_bill"),
-        half_up(F.col("billed")).alias("total_revenue"),
+        half_up(billed()).alias("total_revenue"),
     )
     return report.orderBy(F.desc("total_revenue"), "insurance_type")
 
@@ -100,8 +97,7 @@ def insurance_billing(hospital: Hospital) -> DataFrame:
 def high_risk_patients(hospital: Hospital) -> DataFrame:
     """Among patients with more than one stay: most readmissions first, then most stays."""
     per_id = add_up(tally(hospital.stays), "patient_id")
-    shared_ids = hospital.heavy("patients", "patient_id")
-    people = join_skewed(hospital.patient_rows("name", "age"), per_id, "patient_id", shared_ids, F.struct("name", "age"))
+    people = join_skewed(hospital.patient_rows("name", "age"), per_id, hospital.shared_ids())
     returning = weigh(people, "patient_rows").where(F.col("stays") > 1)
     top = returning.orderBy(F.desc("readmissions"), F.desc("stays"), "patient_id", "name", "age").limit(TOP_PATIENTS)
     counts = (F.col("stays").alias("total_admissions"), F.col("readmissions").alias("readmission_count"))

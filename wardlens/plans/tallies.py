@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.money import exact_ratio, or_zero, percent
+from wardlens.functions.money import exact_ratio, or_zero, percent, total_of, units_and_mills
 from wardlens.functions.stays import flag
 
-TALLIES = ("stays", "readmissions", "closed_stays", "days", "bills", "billed")
+TALLIES = ("stays", "readmissions", "closed_stays", "days", "bills", "billed_units", "billed_mills")
 
 
 def tally(stays: DataFrame) -> DataFrame:
-    """Add each cleaned stay's tallies. Stays read without their bills get no ``bills`` and ``billed``."""
+    """Add each cleaned stay's tallies. Stays read without their bills get none about bills."""
     figures = {
         "stays": F.lit(1),
         "readmissions": F.col("readmitted_within_30_days"),
@@ -24,7 +24,8 @@ def tally(stays: DataFrame) -> DataFrame:
         "days": F.col("length_of_stay"),
     }
     if "billing_amount" in stays.columns:
-        figures |= {"bills": flag(F.isnotnull("billing_amount")), "billed": F.col("billing_amount")}
+        units, mills = units_and_mills(F.col("billing_amount"))
+        figures |= {"bills": flag(F.isnotnull("billing_amount")), "billed_units": units, "billed_mills": mills}
     return stays.withColumns(figures)
 
 
@@ -35,11 +36,16 @@ def add_up(tallies: DataFrame, *by: Column | str, also: Sequence[Column] = ()) -
 
 def weigh(tallies: DataFrame, times: str) -> DataFrame:
     """Let each row count as often as the column ``times`` says."""
-    return tallies.withColumns({name: F.col(name) * F.col(times) for name in _present(tallies)}).drop(times)
+    return tallies.withColumns({name: F.expr(f"{name} * {times}") for name in _present(tallies)}).drop(times)
+
+
+def billed() -> Column:
+    """The exact sum of the bills; null without any."""
+    return total_of(F.col("billed_units"), F.col("billed_mills"))
 
 
 def mean_bill() -> Column:
-    return exact_ratio(F.col("billed"), F.col("bills"))
+    return exact_ratio(billed(), F.col("bills"))
 
 
 def mean_stay() -> Column:
@@ -54,7 +60,7 @@ def headline_figures() -> list[Column]:
     """Admissions, revenue, average stay and readmission rate, unrounded. Null tallies mean no stays."""
     return [
         F.coalesce("stays", F.lit(0)).alias("total_admissions"),
-        or_zero("billed").alias("total_revenue"),
+        or_zero(billed()).alias("total_revenue"),
         F.try_divide("days", "closed_stays").alias("avg_length_of_stay"),
         percent(F.col("readmissions"), F.col("stays")).alias("readmission_rate_pct"),
     ]

@@ -28,6 +28,12 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.filter_options(dashboard.star_tallies(hospital, hospital.stays))
 
 
+def filtered_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The four headline figures of every saved filter, without refreshing the tabs."""
+    hospital = RawHospital.at(spark, folder)
+    return dashboard.headline(_selected(hospital, hospital.admissions), hospital.table("saved_filters"))
+
+
 def filtered_monthly_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions month by month, for every saved filter."""
     hospital = RawHospital.at(spark, folder)
@@ -89,4 +95,4 @@ def department_month_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _selected(hospital: RawHospital, stays: DataFrame, *patient_details: str) -> DataFrame:
     tallies = dashboard.star_tallies(hospital, stays, *patient_details)
-    return dashboard.apply_filters(tallies, hospital.tables["saved_filters"], hospital.departments)
+    return dashboard.apply_filters(tallies, hospital.table("saved_filters"), hospital.departments)

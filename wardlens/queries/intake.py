@@ -31,9 +31,7 @@ def append_patient_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_admission_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored stays after merging corrections and late reports; the latest version of each wins."""
     raw = RawTables(spark, folder)
-    stored = corrections.versioned_admissions(Workspace.temporary(spark), raw["admissions"])
-    corrections.apply_updates(stored, raw["admission_updates"])
-    return stored.read().drop("updated_at")
+    return corrections.apply_updates(Workspace.temporary(spark), raw["admissions"], raw["admission_updates"])
 
 
 def restate_monthly_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +50,16 @@ def join_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.join_losses(RawHospital.at(spark, folder))
 
 
+def bill_fill_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department's median bill, and how much of its revenue is filled in with it rather than billed."""
+    return quality.fill_values(RawTables(spark, folder)["admissions"])
+
+
+def stay_length_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the lengths that wards typed disagree with the dates, so that cleaning overwrites them."""
+    return quality.length_findings(RawTables(spark, folder)["admissions"])
+
+
 def dedup_patients_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The first register row of each patient id, and how many conflicting variants the id has."""
     return identity.one_row_per_id(RawTables(spark, folder)["patients"])

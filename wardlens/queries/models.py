@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.functions.stays import flag
 from wardlens.jobs import modelling
 from wardlens.jobs.workspace import Workspace
-from wardlens.models import evaluation, features, tuning
+from wardlens.models import evaluation, features, split, tuning
 from wardlens.models.classifiers import CANDIDATES, FOREST, LOGISTIC, TREE
 from wardlens.models.features import EXAMPLE_KEY, FEATURES
 from wardlens.models.risk_model import high_risk
@@ -13,6 +13,7 @@ from wardlens.models.scaling import Scaling
 from wardlens.models.training import Examples
 from wardlens.plans.hospital import RawHospital
 from wardlens.queries.staging import loaded_workspace
+from wardlens.sources.scratch import stage
 
 
 def readmission_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +24,9 @@ def readmission_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the codes that turn gender, insurance type and discharge status into numbers."""
+    codes = features.category_codes(features.examples(RawHospital.at(spark, folder)))
     with Workspace.temporary(spark).output("encoding").publish() as release:
-        return release.save("category_codes", features.category_codes(features.examples(RawHospital.at(spark, folder))))
+        return release.save("category_codes", codes)
 
 
 def class_balance_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +36,8 @@ def class_balance_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random split into 80% train and 20% test, with equal label shares in both."""
-    return Examples(RawHospital.at(spark, folder)).split.select(*EXAMPLE_KEY, "label", "split")
+    labelled = stage(features.examples(RawHospital.at(spark, folder)).select(*EXAMPLE_KEY, "label"))
+    return labelled.withColumn("split", split.stratified_split(labelled))
 
 
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +104,7 @@ def score_risk_requests(spark: SparkSession, folder: str) -> DataFrame:
     examples = Examples(hospital)
     comparison = evaluation.Comparison(examples.fit(examples.train, CANDIDATES), examples.test)
     modelling.publish_model(workspace, comparison.best)
-    answers = modelling.answer_requests(workspace, hospital.tables["risk_requests"], hospital.departments)
+    answers = modelling.answer_requests(workspace, hospital.table("risk_requests"), hospital.departments)
     return answers.select("request_id", "valid", "department_id", "model_name", "probability", "high_risk")
 
 

@@ -38,6 +38,11 @@ def rule_score_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return clinical_rule.roc_curve(RawHospital.at(spark, folder))
 
 
+def rule_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rule's probabilities can be taken at face value: expected beside recorded readmission rates."""
+    return clinical_rule.calibration(RawHospital.at(spark, folder))
+
+
 def history_readmission_flag(spark: SparkSession, folder: str) -> DataFrame:
     """For every stay, whether the patient's next one began within 30 days of the discharge."""
     return history.history_flags(RawTables(spark, folder)["admissions"])

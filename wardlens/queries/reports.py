@@ -101,6 +101,11 @@ def readmission_by_age_and_type(spark: SparkSession, folder: str) -> DataFrame:
     return questions.readmission_by_age_and_type(RawHospital.at(spark, folder))
 
 
+def admission_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """How much busier or quieter than usual each calendar month is, over all years."""
+    return questions.seasonality(RawHospital.at(spark, folder).table("admissions"))
+
+
 def experience_vs_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a department's senior doctors handle more stays than its junior ones."""
     return questions.experience_vs_workload(RawHospital.at(spark, folder))

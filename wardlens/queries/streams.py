@@ -13,39 +13,33 @@ from wardlens.streaming import admissions, alerts, patients, requests
 
 def stream_admission_load(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving stays, tidied and appended exactly once with their department's name."""
-    raw = RawTables(spark, folder)
-    return admissions.load_stays(Workspace.temporary(spark), raw.arrivals("admissions"), raw["departments"]).catch_up()
+    return admissions.load_stays(Workspace.temporary(spark), RawTables(spark, folder)).catch_up()
 
 
 def stream_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Running admissions and bills per month, in which a late report counts in its own month."""
-    arrivals = RawTables(spark, folder).arrivals("admissions")
-    return admissions.monthly_trend(Workspace.temporary(spark), arrivals).catch_up()
+    return admissions.monthly_trend(Workspace.temporary(spark), RawTables(spark, folder)).catch_up()
 
 
 def stream_department_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Each department's running admissions, bills, average stay and readmission rate."""
-    raw, workspace = RawTables(spark, folder), Workspace.temporary(spark)
-    return admissions.department_kpis(workspace, raw.arrivals("admissions"), raw["departments"]).catch_up()
+    return admissions.department_kpis(Workspace.temporary(spark), RawTables(spark, folder)).catch_up()
 
 
 def stream_patient_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """A register without duplicate people, kept current as rows arrive in any order."""
-    arrivals = RawTables(spark, folder).arrivals("patients")
-    return patients.distinct_people(Workspace.temporary(spark), arrivals).catch_up()
+    return patients.distinct_people(Workspace.temporary(spark), RawTables(spark, folder)).catch_up()
 
 
 def stream_admission_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored stays under arriving corrections, of which repeated and outdated ones are ignored."""
-    raw = RawTables(spark, folder)
-    stream = admissions.apply_updates(Workspace.temporary(spark), raw.arrivals("admission_updates"), raw["admissions"])
-    return stream.catch_up().drop("origin", "updated_at")
+    stream = admissions.apply_updates(Workspace.temporary(spark), RawTables(spark, folder))
+    return stream.catch_up().drop("updated_at", "in_first_load")
 
 
 def stream_readmission_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The stays that are 30-day returns, revised whenever a late report changes a patient's history."""
-    arrivals = RawTables(spark, folder).arrivals("admissions")
-    return alerts.readmission_alerts(Workspace.temporary(spark), arrivals).catch_up()
+    return alerts.readmission_alerts(Workspace.temporary(spark), RawTables(spark, folder)).catch_up()
 
 
 def stream_score_requests(spark: SparkSession, folder: str, model_name: str = LOGISTIC) -> DataFrame:
@@ -53,5 +47,4 @@ def stream_score_requests(spark: SparkSession, folder: str, model_name: str = LO
     raw, workspace = RawTables(spark, folder), Workspace.temporary(spark)
     examples = Examples(RawHospital(raw))
     publish_model(workspace, examples.fit(examples.train, [model_name])[model_name])
-    stream = requests.answer_requests(workspace, raw.arrivals("risk_requests"), raw["departments"])
-    return stream.catch_up().drop("requested_at")
+    return requests.answer_requests(workspace, raw).catch_up().drop("requested_at")

@@ -32,8 +32,7 @@ def clean_admissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_and_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Store the four cleaned tables and the CSV copies, and say in one row what cleaning changed."""
-    raw = RawTables(spark, folder)
-    return load.load_summary(raw, load.load_warehouse(raw, Workspace.temporary(spark)))
+    return load.load_summary(load.load_warehouse(RawTables(spark, folder), Workspace.temporary(spark)))
 
 
 def run_sql_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The Spark session that the command line works with."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.
@@ -10,11 +9,18 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Unattended jobs serve no web page, whose plans could show patient data, and don't record the
+# Python line of every column expression, which takes longer than building the expression.
+FIXED = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def open_session(name: str) -> SparkSession:
-    """The running session, or a new one. Master, memory and shuffle width come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
+    """The running session as it is, or a new one. Master, memory and shuffle width come from ``spark-submit``."""
+    running = SparkSession.getActiveSession()
+    if running:
+        return running
+    spark = SparkSession.builder.appName(name).config(map=FIXED).getOrCreate()
+    chosen = spark.sparkContext.getConf()
     for key, value in DEFAULTS.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)

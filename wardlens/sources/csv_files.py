@@ -41,24 +41,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``line_id``, ``file_name`` and ``line_text``, in file order."""
-    lines = spark.read.text(path).select(
-        "_metadata", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), "value"
-    )
-    return number_in_file_order(lines, "line_id").select("line_id", "file_name", F.col("value").alias("line_text"))
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    return number_in_file_order(lines, "line_id")
 
 
 def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a plain file scan from 1: files by path, then rows as they lie in the file.
 
-    Each split of a file is counted by its own task; only one row per split is sorted.
+    Each split of a file is counted by its own task; only one row per split is sorted. The files are
+    read just once, because Spark may split them differently after the cluster has changed its size.
     """
-    located = rows.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_block": F.col("_metadata.file_block_start"),
-            "_position": F.monotonically_increasing_id(),
-        }
-    )
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_position": F.monotonically_increasing_id(),
+    }
+    located = stage(rows.withColumns(place))
     splits = located.groupBy("_file", "_block").agg(F.min("_position").alias("first"), F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.orderBy("_file", "_block")) - F.col("size")
     shifts = splits.select("_file", "_block", (rows_before + 1 - F.col("first")).alias("_shift"))

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,18 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @cached_property
+    def _path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -24,8 +31,14 @@ class Location:
         return self._fs.getFileStatus(self._path).isDirectory()
 
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        """The names of the folder's entries, sorted, without those that Spark hides. A missing folder has none."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -53,7 +66,7 @@ class TemporaryFolder(Location):
     """A folder of a new, unique name. It is removed when the application ends, if not before."""
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.uri.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").uri)
         self.create_folder()
         self._fs.deleteOnExit(self._path)
 

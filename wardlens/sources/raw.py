@@ -9,9 +9,9 @@ from pyspark.sql.types import StructField, StructType
 from wardlens.sources import schemas
 from wardlens.sources.csv_files import STRICT_READING, csv_header, number_in_file_order, read_csv
 from wardlens.sources.filesystem import Location
+from wardlens.sources.scratch import stage
 
 FORMATS = ("parquet", "csv")
-FILES_PER_BATCH = 10_000
 
 # Columns that a delivery may leave out: they then read as null.
 OPTIONAL_COLUMNS = {"admissions": {"length_of_stay", "readmitted_within_30_days", "received_at"}}
@@ -23,11 +23,15 @@ class MissingColumns(ValueError):
 
 @dataclass(frozen=True)
 class RawTables:
-    """The tables ``<folder>/<name>.<file_format>``, each a file or a folder of files."""
+    """The tables ``<folder>/<name>.<file_format>``, each a file or a folder of files.
+
+    A stream over one of them takes at most ``files_per_batch`` files at a time.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    files_per_batch: int = 10_000
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
@@ -42,47 +46,41 @@ class RawTables:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.{self.file_format}"
 
-    def arrivals(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def arrivals(self, name: str) -> DataFrame:
         """The table as a stream of the files that it has now and gets later."""
         path = self.path(name)
         if not Location(self.spark, path).is_folder():
             # A file stream takes a folder or a pattern. This pattern matches just the one file.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.options(**STRICT_READING).csv(path) if self.file_format == "csv" else reader.parquet(path)
 
     def fingerprint(self, *names: str) -> str:
         """A text that changes when a file of these tables is added, replaced or removed. No file is opened."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(self.path, names)))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.path(name) for name in names])
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{count} files, digest {digest}"
 
-    def require_columns(self, *names: str) -> None:
-        """Raise MissingColumns, naming all that are missing, unless the tables are complete."""
-        missing = [f"{name}.{column}" for name in names for column in self._missing(name, self._delivered(name))]
-        if missing:
-            raise MissingColumns(f"Missing in {self.folder}: {', '.join(missing)}")
-
-    def _delivered(self, name: str) -> list[str]:
+    def require_columns(self, name: str) -> list[str]:
+        """The table's columns as delivered. Raises MissingColumns, naming them all, if needed ones are absent."""
+        optional = OPTIONAL_COLUMNS.get(name, set())
         if self.file_format == "csv":
-            return csv_header(self.spark, self.path(name))
-        return self.spark.read.parquet(self.path(name)).columns
-
-    def _missing(self, name: str, delivered: list[str]) -> list[str]:
-        present = set(delivered) | OPTIONAL_COLUMNS.get(name, set())
-        if self.file_format == "csv":
-            present.add("row_seq")
-        return [column for column in schemas.TABLES[name].names if column not in present]
+            delivered, optional = csv_header(self.spark, self.path(name)), optional | {"row_seq"}
+        else:
+            delivered = self.spark.read.parquet(self.path(name)).columns
+        missing = [column for column in schemas.TABLES[name].names if column not in {*delivered, *optional}]
+        if missing:
+            raise MissingColumns(f"{self.path(name)} lacks {', '.join(missing)}")
+        return delivered
 
     def _read_csv(self, name: str) -> DataFrame:
-        """Match columns by header name. A register without ``row_seq`` is numbered in file order."""
-        declared = schemas.TABLES[name]
-        header = self._delivered(name)
-        if self._missing(name, header):
-            self.require_columns(name)
-        layout = [declared[column] if column in declared.names else StructField(column, schemas.TEXT) for column in header]
-        rows = read_csv(self.spark, self.path(name), StructType(layout))
-        if "row_seq" in declared.names and "row_seq" not in header:
-            rows = number_in_file_order(rows, "row_seq")
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in rows.columns}
+        """Parse the files once, matching columns by name. A register without ``row_seq`` is numbered in file order."""
+        declared, header = schemas.TABLES[name], self.require_columns(name)
+        types = {field.name: field.dataType for field in declared}
+        layout = StructType([StructField(column, types.get(column, schemas.TEXT)) for column in header])
+        rows = read_csv(self.spark, self.path(name), layout)
+        unnumbered = "row_seq" in types and "row_seq" not in header
+        rows = number_in_file_order(rows, "row_seq") if unnumbered else stage(rows)
+        absent = {column: F.lit(None).cast(types[column]) for column in types if column not in rows.columns}
         return rows.withColumns(absent).select(declared.names)

@@ -40,19 +40,19 @@ class Release:
 
     def __getitem__(self, table: str) -> DataFrame:
         """A saved table by its name; that of a CSV table ends in ``.csv``."""
-        path = self.path(table)
-        schema = StructType.fromJson(self.tables[table]["schema"])
+        path, schema = self.path(table), self.schema(table)
         if table.endswith(".csv"):
             return read_csv(self.spark, path, schema)
         return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
     def path(self, table: str) -> str:
-        if table not in self.tables:
-            raise NotPublished(f"{self.folder} has no table {table}.")
-        return f"{self.folder}/{self.tables[table]['folder']}"
+        return f"{self.folder}/{self._entry(table)['folder']}"
+
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def row_count(self, table: str) -> int:
-        return self.tables[table]["rows"]
+        return self._entry(table)["rows"]
 
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored. Large partitions are written by several tasks."""
@@ -85,6 +85,11 @@ class Release:
         yield rows.observe(written, F.count("*").alias("rows"))
         self._enter(table, table, rows.schema, written.get["rows"])
 
+    def _entry(self, table: str) -> dict:
+        if table not in self.tables:
+            raise NotPublished(f"{self.folder} has no table {table}, only {', '.join(sorted(self.tables))}.")
+        return self.tables[table]
+
     def _enter(self, table: str, folder: str, schema: StructType, rows: int) -> None:
         self.tables[table] = {"folder": folder, "schema": schema.jsonValue(), "rows": rows}
 
@@ -99,7 +104,10 @@ class Output:
 
     def latest(self) -> Release | None:
         version = self._versions.latest()
-        return Release(self.spark, self.root, **version.note) if version else None
+        if not version.number:
+            return None
+        ((name, tables),) = version.folders.items()
+        return Release(self.spark, self.root, name, version.facts, tables)
 
     def current(self) -> Release:
         release = self.latest()
@@ -119,12 +127,5 @@ class Output:
         release = Release(self.spark, self.root, f"release-{uuid.uuid4().hex[:16]}", facts)
         with scratch_scope():
             yield release
-        self._versions.add({"name": release.name, "facts": release.facts, "tables": release.tables}, after=previous)
+        self._versions.add({release.name: release.tables}, release.facts, after=previous)
         log.info("Published %s: %s", release.folder, release.facts)
-
-    def unused(self) -> list[str]:
-        """Folders of replaced and unfinished releases, for a retention job to remove."""
-        root, current = Location(self.spark, self.root), self.latest()
-        names = root.names() if root.exists() else []
-        in_use = current.name if current else None
-        return [f"{self.root}/{name}" for name in names if name.startswith("release-") and name != in_use]

@@ -1,107 +1,163 @@
-"""Tables that change a little at a time: by appended rows and by rewritten partitions."""
+"""Parquet tables that change a little at a time. Each change shows completely or not at all."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.sources import schemas
 from wardlens.sources.filesystem import Location
 from wardlens.sources.literals import literal_table
 from wardlens.sources.versions import Version, Versions
 
-SEGMENT = "_segment"
-_FOLDER_COLUMNS = schemas.columns(write=schemas.TEXT, part=schemas.TEXT)
-
-
-def part_of(segment: str) -> str:
-    """The partition that a segment belongs to."""
-    return segment.rpartition("=")[2]
+Parts = Callable[[str], bool]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table under ``root`` whose changes show completely or not at all.
+    """A table under ``root`` that is appended to, or replaced as a whole or by partition.
 
-    Each write adds one folder, a segment, for each partition that it has rows for. A version
-    lists the segments that make up the table, so a change costs only the segments it touches.
-    ``partition`` gives a row's partition as plain, non-null text with few values, such as a month.
+    Every write adds folders, and a version lists those that make up the table, oldest first.
+    ``partition``, if any, gives a row's partition as plain, non-null text with few values, such as
+    a month. Where a method takes ``parts``, that picks partitions by this text; the default is all.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
-    partition: Column
+    partition: Column | None = None
 
-    def snapshot(self) -> "Snapshot":
-        """The table as it is now; it is empty until its first change."""
-        return Snapshot(self, Versions(self.spark, self.root).latest())
+    # A folder is rewritten together with the later ones once they are so many times its size.
+    # That keeps folders few, and rewrites a row a number of times that grows only logarithmically.
+    FOLD_AT: ClassVar[float] = 8
 
-    def read(self) -> DataFrame:
-        return self.snapshot().rows().drop(SEGMENT)
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        return self._combine(_folders(self._versions.latest(), parts))
 
-    def start_from(self, rows: Callable[[], DataFrame]) -> None:
-        """Fill the table with ``rows()`` unless an earlier run has already created it."""
-        snapshot = self.snapshot()
-        if snapshot.version is None:
-            snapshot.change(rows())
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill the table with the rows, unless an earlier run has already created it."""
+        version = self._versions.latest()
+        if not version.number:
+            self._change(version, rows)
 
-    def replace(self, rows: DataFrame, parts: Callable[[str], bool] = lambda part: True) -> None:
-        """Put the rows in the place of the whole table, or of the partitions that ``parts`` accepts."""
-        snapshot = self.snapshot()
-        snapshot.change(rows, replacing=snapshot.segments(parts))
+    def replace(self, rows: DataFrame, parts: Parts | None = None) -> None:
+        version = self._versions.latest()
+        self._change(version, rows, replacing=_folders(version, parts))
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch, unless it is being replayed after a stop."""
-        snapshot = self.snapshot()
-        if snapshot.facts.get("last_batch", -1) < batch_id:
-            snapshot.change(rows, last_batch=batch_id)
+        version = self._versions.latest()
+        if version.facts.get("last_batch", -1) < batch_id:
+            self._append(version, rows, last_batch=batch_id)
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str], parts: Parts | None = None) -> None:
+        """Add the rows, one per key, whose key the table lacks. Only the ``parts`` are searched for it."""
+        version = self._versions.latest()
+        self._append(version, _match(rows, self._scan(_folders(version, parts)), keys, "left_anti"))
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a stored table, to read from and to base the next change on."""
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.root)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _append(self, version: Version, rows: DataFrame, **facts) -> None:
+        added = self._write(rows)
+        if self._scan(list(added)).isEmpty():
+            return
+        version = self._versions.add(version.folders | added, version.facts | facts, after=version)
+        outgrown = _outgrown(version, self.FOLD_AT)
+        if outgrown:
+            self._change(version, self._combine(outgrown), replacing=outgrown)
+
+    def _change(self, version: Version, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        kept = {folder: size for folder, size in version.folders.items() if folder not in replacing}
+        self._versions.add(kept | self._write(rows), version.facts, after=version)
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write the rows to new folders, one per partition, and return these with their sizes."""
+        root, name = Location(self.spark, self.root), f"write-{uuid.uuid4().hex[:16]}"
+        rows = rows.select(self.schema.names)
+        if self.partition is None:
+            rows.write.parquet((root / name).uri)
+            folders = [name]
+        else:
+            placed = rows.withColumn("part", self.partition).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet((root / name).uri)
+            folders = [f"{name}/{part}" for part in (root / name).names()]
+        return {folder: (root / folder).size() for folder in folders}
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(StoredTable):
+    """An unpartitioned table of one row per key, into which other versions of rows are merged.
+
+    Corrections fall all over a table, so rewriting the files that they touch would rewrite it
+    whole for every batch. Instead a merge stores only its own rows, and reading lets them compete
+    with the rows they concern. The table is rewritten once the changes reach a quarter of it.
+
+    ``winners`` reduces versions to one row per key. It must not care about their order, about
+    repeats, or whether some were reduced before. Then a merge can be repeated without harm.
+    """
 
-    table: StoredTable
-    version: Version | None
+    keys: Sequence[str]
+    winners: Callable[[DataFrame], DataFrame]
 
-    @property
-    def facts(self) -> dict:
-        return self.version.note["facts"] if self.version else {}
-
-    def segments(self, parts: Callable[[str], bool] = lambda part: True) -> list[str]:
-        """The table's segments, or those of the partitions that ``parts`` accepts."""
-        listed = self.version.note["segments"] if self.version else []
-        return [segment for segment in listed if parts(part_of(segment))]
-
-    def rows(self, segments: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or of the given segments, each with its segment in ``_segment``."""
-        table = self.table
-        chosen = self.segments() if segments is None else segments
-        if not chosen:
-            return literal_table(table.spark, [], table.schema).withColumn(SEGMENT, F.lit(""))
-        reader = table.spark.read.schema(schemas.joined(table.schema, _FOLDER_COLUMNS))
-        stored = reader.option("basePath", self._data).parquet(*(f"{self._data}/{segment}" for segment in chosen))
-        segment = F.concat(F.lit("write="), F.col("write"), F.lit("/part="), F.col("part"))
-        return stored.select(*table.schema.names, segment.alias(SEGMENT))
-
-    def change(self, rows: DataFrame, replacing: Collection[str] = (), **facts) -> None:
-        """Add the rows and take out the segments in ``replacing``, in one step.
-
-        Raises ConcurrentWrite, and changes nothing, if the table has moved on since this snapshot.
-        """
-        table = self.table
-        write = f"write=w{uuid.uuid4().hex[:16]}"
-        folder = Location(table.spark, f"{self._data}/{write}")
-        placed = rows.select(*table.schema.names).withColumn("part", table.partition)
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder.uri)
-        added = [f"{write}/{name}" for name in folder.names() if name.startswith("part=")]
-        segments = sorted(set(self.segments()).difference(replacing).union(added))
-        Versions(table.spark, table.root).add({"segments": segments, "facts": self.facts | facts}, after=self.version)
+    FOLD_AT: ClassVar[float] = 0.25
 
-    @property
-    def _data(self) -> str:
-        return f"{self.table.root}/data"
+    def merge(self, changes: DataFrame) -> None:
+        """Merge rows, at most one per key."""
+        self._append(self._versions.latest(), changes)
+
+    def compact(self) -> None:
+        """Fold all changes in now, which makes reading the table a plain scan again."""
+        version = self._versions.latest()
+        if len(version.folders) > 1:
+            self._change(version, self._combine(list(version.folders)), replacing=version.folders)
+
+    def all_versions(self) -> DataFrame:
+        """The rows as they are stored, with those that have lost but aren't folded away yet."""
+        return self._scan(list(self._versions.latest().folders))
+
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        if len(folders) < 2:
+            return self._scan(folders)
+        oldest, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        contested = _match(oldest, changes, self.keys, "left_semi").unionByName(changes)
+        return _match(oldest, changes, self.keys, "left_anti").unionByName(self.winners(contested))
+
+
+def _part(folder: str) -> str:
+    return folder.partition("/part=")[2]
+
+
+def _folders(version: Version, parts: Parts | None) -> list[str]:
+    return [folder for folder in version.folders if parts is None or parts(_part(folder))]
+
+
+def _outgrown(version: Version, factor: float) -> list[str]:
+    """Per partition, the folders from the oldest one that the later ones have outgrown by the factor."""
+    found = []
+    for part in sorted(set(map(_part, version.folders))):
+        folders = _folders(version, part.__eq__)
+        sizes = [version.folders[folder] for folder in folders]
+        starts = (at for at, size in enumerate(sizes[:-1]) if sum(sizes[at + 1 :]) >= factor * size)
+        found += folders[next(starts, len(folders)) :]
+    return found
+
+
+def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys equal each other."""
+    same_key = reduce(and_, (F.col(f"one.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys))
+    return rows.alias("one").join(others.alias("other"), same_key, how)

@@ -1,4 +1,4 @@
-"""Numbered notes that say which files of an output are the current ones."""
+"""Numbered notes that say which folders of an output are the current ones."""
 
 import json
 from bisect import bisect_left
@@ -14,35 +14,49 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Version(NamedTuple):
+    """The ``folders`` in use, relative to the output and each with a description. Version 0 has none."""
+
     number: int
-    note: dict
+    folders: dict
+    facts: dict
 
 
 class Versions:
     """The notes under ``<root>/_versions``, numbered from 1 without gaps; the highest is in force.
 
-    Jobs write new files first and add the note last, so a job that stops halfway changes
-    nothing that readers can see.
+    Jobs write new folders first and add the note last, so a job that stops halfway changes
+    nothing that readers can see. Spark's own overwrite deletes the old files before it writes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._folder = Location(spark, root) / "_versions"
+        self._root = Location(spark, root)
 
-    def latest(self) -> Version | None:
+    def latest(self) -> Version:
         """Found by bisection, as a stream that has run for a year leaves too many notes to list."""
         beyond = 1
-        while self._file(beyond).exists():
+        while self._note(beyond).exists():
             beyond *= 2
-        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda at: not self._file(at).exists()) - 1
-        return Version(number, json.loads(self._file(number).read_text())) if number else None
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda at: not self._note(at).exists()) - 1
+        return Version(**json.loads(self._note(number).read_text())) if number else Version(0, {}, {})
 
-    def add(self, note: dict, after: Version | None) -> None:
-        """Put the note in force, provided that ``after`` is still the latest version."""
-        number = after.number + 1 if after else 1
+    def add(self, folders: dict, facts: dict, after: Version) -> Version:
+        """Put the folders in force, provided that ``after`` is still the latest version."""
+        version = Version(after.number + 1, folders, facts)
         try:
-            self._file(number).create_text(json.dumps(note, indent=1))
+            self._note(version.number).create_text(json.dumps(version._asdict(), indent=1))
         except FileExistsError as taken:
-            raise ConcurrentWrite(f"Version {number} already exists in {self._folder.uri}") from taken
-
-    def _file(self, number: int) -> Location:
-        return self._folder / f"{number:010d}.json"
+            raise ConcurrentWrite(f"Version {version.number} of {self._root.uri} already exists") from taken
+        return version
+
+    def unused(self) -> list[str]:
+        """The folders that have been replaced or were never finished. Without any version there are none."""
+        version = self.latest()
+        if not version.number:
+            return []
+        partly_used = {folder.partition("/")[0] for folder in version.folders if "/" in folder}
+        written = [name for name in self._root.names() if name not in partly_used]
+        written += [f"{name}/{part}" for name in partly_used for part in (self._root / name).names()]
+        return sorted((self._root / folder).uri for folder in written if folder not in version.folders)
+
+    def _note(self, number: int) -> Location:
+        return self._root / f"_versions/{number:010d}.json"

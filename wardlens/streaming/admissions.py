@@ -9,46 +9,49 @@ from wardlens.jobs import corrections
 from wardlens.jobs.workspace import Workspace
 from wardlens.operators.lookup import as_lookup
 from wardlens.plans.cleaning import tidy_stays
-from wardlens.plans.tallies import add_up, headline_figures, tally
+from wardlens.plans.tallies import add_up, billed, headline_figures, tally
 from wardlens.sources import schemas
+from wardlens.sources.raw import RawTables
 from wardlens.streaming.stream import Stream, for_each_batch
 
 
-def load_stays(workspace: Workspace, arrivals: DataFrame, departments: DataFrame) -> Stream:
+def load_stays(workspace: Workspace, raw: RawTables) -> Stream:
     """Tidy each stay and append it with its department's name. The file sink's log makes that happen once."""
-    named = tidy_stays(arrivals).join(as_lookup(departments), "department_id", "left")
+    named = tidy_stays(raw.arrivals("admissions")).join(as_lookup(raw["departments"]), "department_id", "left")
     stays = named.select(*schemas.STAY.names, "department_name")
     path = workspace.path("arrived_admissions")
     writer = stays.writeStream.format("parquet").option("path", path)
-    return Stream(workspace, "arrived_admissions", writer, lambda: workspace.spark.read.schema(stays.schema).parquet(path))
+    reader = workspace.spark.read.schema(stays.schema)
+    return Stream(workspace, "arrived_admissions", writer, lambda: reader.parquet(path))
 
 
-def monthly_trend(workspace: Workspace, arrivals: DataFrame) -> Stream:
+def monthly_trend(workspace: Workspace, raw: RawTables) -> Stream:
     """Stays and delivered bills per month of admission. The state is one row per month."""
-    months = add_up(tally(arrivals), month_start()).select(
+    months = add_up(tally(raw.arrivals("admissions")), month_start()).select(
         month_text(),
         F.col("stays").alias("admissions_count"),
-        or_zero("billed").alias("billed"),
+        or_zero(billed()).alias("billed"),
         (F.col("stays") - F.col("bills")).alias("unbilled_count"),
     )
     return _running_totals(workspace, "live_monthly_trend", months)
 
 
-def department_kpis(workspace: Workspace, arrivals: DataFrame, departments: DataFrame) -> Stream:
+def department_kpis(workspace: Workspace, raw: RawTables) -> Stream:
     """The headline figures of each known department. The state is one row per department name."""
-    named = tally(tidy_stays(arrivals)).join(as_lookup(departments), "department_id")
+    named = tally(tidy_stays(raw.arrivals("admissions"))).join(as_lookup(raw["departments"]), "department_id")
     figures = add_up(named, "department_name").select("department_name", *headline_figures())
     return _running_totals(workspace, "live_department_kpis", figures.withColumnRenamed("total_revenue", "billed"))
 
 
-def apply_updates(workspace: Workspace, arrivals: DataFrame, admissions: DataFrame) -> Stream:
+def apply_updates(workspace: Workspace, raw: RawTables) -> Stream:
     """Merge each batch of corrections into the same stored stays as the batch job does."""
-    stored = corrections.versioned_admissions(workspace, admissions)
-    writer = for_each_batch(arrivals, lambda updates, batch_id: corrections.apply_updates(stored, updates))
+    stored = corrections.start_corrections(workspace, raw["admissions"])
+    arrivals = raw.arrivals("admission_updates")
+    writer = for_each_batch(arrivals, lambda updates, _: stored.merge(corrections.as_changes(updates)))
     return Stream(workspace, "corrected_admissions", writer, stored.read)
 
 
 def _running_totals(workspace: Workspace, name: str, totals: DataFrame) -> Stream:
-    stored = workspace.table(name, totals.schema, F.lit("all"))
-    writer = for_each_batch(totals, lambda current, batch_id: stored.replace(current)).outputMode("complete")
+    stored = workspace.table(name, totals.schema)
+    writer = for_each_batch(totals, lambda current, _: stored.replace(current)).outputMode("complete")
     return Stream(workspace, name, writer, stored.read)

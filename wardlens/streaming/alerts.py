@@ -1,49 +1,105 @@
-"""Alerts for stays that are returns within 30 days, revised when late reports change a history."""
+"""Alerts for stays that are returns within 30 days, revised when late reports change a history.
+
+Per-key stream state would put the whole history of the walk-in record into one task. So the dates
+of all stays are kept in a table, of which a batch reads only the periods that can matter to it.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.stays import RETURN_WINDOW_DAYS
 from wardlens.jobs.workspace import Workspace
-from wardlens.operators.merge import upsert
-from wardlens.operators.skew import find_heavy_keys, join_skewed
-from wardlens.plans.history import STAY_ORDER, has_return, with_next_stay
+from wardlens.operators.dedup import keep_last
+from wardlens.operators.sequences import with_next
+from wardlens.operators.skew import join_skewed
+from wardlens.parallel import side_by_side
+from wardlens.plans.history import STAY_ORDER, days_to_next, frequent_patients, has_return
 from wardlens.sources import schemas
-from wardlens.sources.scratch import stage
+from wardlens.sources.raw import RawTables
+from wardlens.sources.tables import KeyedTable, StoredTable
 from wardlens.streaming.stream import Stream, for_each_batch
 
-ALERT = schemas.columns(
-    admission_id=schemas.ID, patient_id=schemas.ID, previous_admission_id=schemas.ID, gap_days=schemas.INT
+PERIOD_DAYS = 90
+
+STAY_DATES = schemas.columns(
+    patient_id=schemas.ID,
+    admission_date=schemas.DATE,
+    admission_id=schemas.ID,
+    discharge_date=schemas.DATE,
+    batch_id=schemas.ID,
+)
+
+# A stay, and the stay directly before it.
+LINK = schemas.columns(
+    admission_id=schemas.ID,
+    patient_id=schemas.ID,
+    previous_admission_id=schemas.ID,
+    gap_days=schemas.INT,
+    previous_admission_date=schemas.DATE,
 )
 
 
-def readmission_alerts(workspace: Workspace, arrivals: DataFrame) -> Stream:
-    """Keep the dates of all stays in a table, and judge again only the stays around each arrival.
+def current_alerts(workspace: Workspace) -> DataFrame:
+    """The stored alerts: each return with the stay before it and the days between the two."""
+    return _links(workspace).read().where(has_return() == 1).drop("previous_admission_date")
+
+
+def readmission_alerts(workspace: Workspace, raw: RawTables) -> Stream:
+    """Keep current_alerts up to date. A batch writes only the alerts that it raises, revises or withdraws."""
+    last_day = F.unix_date(F.greatest("admission_date", "discharge_date"))
+    history = workspace.table("stay_history", STAY_DATES, F.floor(last_day / PERIOD_DAYS).cast("string"))
+    links = _links(workspace)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        earlier = _within_reach(history, arrived).where(F.col("batch_id") < batch_id)
+        steps = {
+            "history": partial(history.append_once, arrived, batch_id),
+            "links": lambda: links.merge(_changed_links(arrived, earlier, batch_id)),
+        }
+        side_by_side(workspace.spark, steps)
+
+    writer = for_each_batch(raw.arrivals("admissions").select("patient_id", *STAY_ORDER, "discharge_date"), revise)
+    return Stream(workspace, "readmission_alerts", writer, partial(current_alerts, workspace))
 
-    Per-key stream state would put the whole history of the walk-in record into one task.
+
+def _links(workspace: Workspace) -> KeyedTable:
+    """A late report can only put a later stay in front of another, so the latest predecessor wins."""
+    winners = partial(keep_last, keys=["admission_id"], order=["previous_admission_date", "previous_admission_id"])
+    return workspace.keyed_table("readmission_alerts", LINK, ["admission_id"], winners)
+
+
+def _within_reach(history: StoredTable, arrived: DataFrame) -> DataFrame:
+    """All stored stays from the earliest on whose return window is still open when the first arrival begins.
+
+    Whatever began before that stay neither follows an arrival nor raises an alert for one.
     """
-    dates = arrivals.select("patient_id", *STAY_ORDER, "discharge_date")
-    history = workspace.table("stay_history", dates.schema, F.year("admission_date").cast("string"))
-    alerts = workspace.table("readmission_alerts", ALERT, F.lit("all"))
-
-    def revise(arrived: DataFrame, batch_id: int) -> None:
-        history.append_once(arrived, batch_id)
-        followed = with_next_stay(stage(_stays_around(arrived, history.read()))).where(F.isnotnull("next"))
-        links = followed.select("next.admission_id", "patient_id", "admission_id", "gap_days").toDF(*ALERT.names)
-        has_new_predecessor = F.col("new.previous_admission_id") != F.col("old.previous_admission_id")
-        upsert(alerts, links, ["admission_id"], outranks=has_new_predecessor, withdraws=has_return() == 0)
-
-    return Stream(workspace, "readmission_alerts", for_each_batch(dates, revise), alerts.read)
-
-
-def _stays_around(arrived: DataFrame, history: DataFrame) -> DataFrame:
-    """Per patient, the stays in the span of days that the arrivals cover, and the nearest one on either side."""
-    day = F.col("admission_date")
-    spans = arrived.groupBy("patient_id").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-    theirs = join_skewed(history, spans, "patient_id", find_heavy_keys(history, "patient_id"), "admission_id")
-
-    before, after = day < F.col("first_day"), day > F.col("last_day")
-    groups = theirs.groupBy("patient_id", before.alias("before"), F.when(~before & ~after, F.col("admission_id")))
-    stay = F.struct(*STAY_ORDER, "discharge_date")
-    ends = groups.agg(F.min(stay).alias("first"), F.max(stay).alias("last"))
-    nearest = F.when(F.col("before"), F.col("last")).otherwise(F.col("first"))
-    return ends.select("patient_id", nearest.alias("stay")).select("patient_id", "stay.*")
+    begins, ends = F.unix_date("admission_date"), F.unix_date("discharge_date")
+
+    def first_day(stays: DataFrame) -> int | None:
+        return stays.agg(F.min(begins)).first()[0]
+
+    def lasting_until(day: int) -> DataFrame:
+        return history.read(lambda period: int(period) >= day // PERIOD_DAYS)
+
+    first_arrival = first_day(arrived)
+    if first_arrival is None:
+        return history.read(lambda period: False)
+    open_from = first_arrival - RETURN_WINDOW_DAYS
+    first_open = first_day(lasting_until(open_from).where((ends >= open_from) & (begins < first_arrival)))
+    reach = first_arrival if first_open is None else first_open
+    return lasting_until(reach).where(begins >= reach)
+
+
+def _changed_links(arrived: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+    """The links of arrivals that are returns, and of stored stays that now follow an arrival, returns or not."""
+    frequent = frequent_patients(arrived.unionByName(earlier))
+    theirs = join_skewed(earlier, arrived.select("patient_id").distinct(), frequent, "left_semi")
+    followed = with_next(arrived.unionByName(theirs), [*STAY_ORDER, "batch_id"], frequent)
+    raises = (F.col("next.batch_id") == batch_id) & (has_return() == 1)
+    revises = (F.col("next.batch_id") < batch_id) & (F.col("batch_id") == batch_id)
+    changed = followed.withColumn("gap_days", days_to_next()).where(raises | revises)
+    links = changed.select("next.admission_id", "patient_id", "admission_id", "gap_days", "admission_date")
+    return links.toDF(*LINK.names)

@@ -1,21 +1,20 @@
 """The stream of arriving register rows."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from wardlens.jobs.workspace import Workspace
-from wardlens.operators.merge import upsert
-from wardlens.plans.cleaning import IDENTITY, UNKNOWN_DETAILS, first_per_person, registration_year
+from wardlens.plans.cleaning import IDENTITY, UNKNOWN_DETAILS, first_per_person
 from wardlens.sources import schemas
+from wardlens.sources.raw import RawTables
+from wardlens.sources.tables import KeyedTable
 from wardlens.streaming.stream import Stream, for_each_batch
 
 
-def distinct_people(workspace: Workspace, arrivals: DataFrame) -> Stream:
-    """Keep each person's row with the lowest row_seq. ``dropDuplicates`` would keep the first to arrive."""
-    stored = workspace.table("live_patients", schemas.TABLES["patients"], registration_year())
+def live_patients(workspace: Workspace) -> KeyedTable:
+    """The stored register with each person's row of the lowest row_seq."""
+    return workspace.keyed_table("live_patients", schemas.TABLES["patients"], IDENTITY, first_per_person)
 
-    def merge(rows: DataFrame, batch_id: int) -> None:
-        people = first_per_person(rows).fillna(UNKNOWN_DETAILS)
-        upsert(stored, people, IDENTITY, outranks=F.col("new.row_seq") < F.col("old.row_seq"))
 
-    return Stream(workspace, "live_patients", for_each_batch(arrivals, merge), stored.read)
+def distinct_people(workspace: Workspace, raw: RawTables) -> Stream:
+    """Merge each batch into live_patients. ``dropDuplicates`` would keep whichever row arrives first."""
+    stored, arrivals = live_patients(workspace), raw.arrivals("patients")
+    writer = for_each_batch(arrivals, lambda rows, _: stored.merge(first_per_person(rows).fillna(UNKNOWN_DETAILS)))
+    return Stream(workspace, "live_patients", writer, stored.read)

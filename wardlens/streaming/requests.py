@@ -1,14 +1,18 @@
 """The stream of entries of the prediction form."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.jobs.workspace import Workspace
 from wardlens.models import requests
 from wardlens.models.risk_model import RiskModel
-from wardlens.operators.merge import insert_new
+from wardlens.parallel import side_by_side
 from wardlens.sources import schemas
+from wardlens.sources.raw import RawTables
 from wardlens.sources.scratch import stage
+from wardlens.sources.tables import StoredTable
 from wardlens.streaming.stream import Stream, for_each_batch
 
 ANSWER = schemas.columns(
@@ -24,23 +28,34 @@ SET_ASIDE = schemas.joined(schemas.TABLES["risk_requests"], schemas.columns(reas
 PERIOD_SECONDS = 90 * 24 * 60 * 60
 
 
-def answer_requests(workspace: Workspace, arrivals: DataFrame, departments: DataFrame) -> Stream:
+def live_answers(workspace: Workspace) -> StoredTable:
+    return workspace.table("live_answers", ANSWER, _period())
+
+
+def invalid_requests(workspace: Workspace) -> StoredTable:
+    return workspace.table("invalid_requests", SET_ASIDE, _period())
+
+
+def answer_requests(workspace: Workspace, raw: RawTables) -> Stream:
     """Answer each valid request once with the model published at the start, and set the others aside.
 
     A request that is submitted again keeps its time, so only its own period is searched for an earlier answer.
     """
     model = RiskModel.load(workspace.model.current())
-    known_departments = requests.department_ids(departments)
-    answers = workspace.table("live_answers", ANSWER, _period())
-    set_aside = workspace.table("invalid_requests", SET_ASIDE, _period())
+    known_departments = requests.department_ids(raw["departments"])
+    answers, set_aside = live_answers(workspace), invalid_requests(workspace)
 
     def answer(entries: DataFrame, batch_id: int) -> None:
         judged = stage(requests.answer(entries, known_departments, model))
         periods = {period for (period,) in judged.select(_period()).distinct().collect()}
-        insert_new(answers, judged.where(F.col("valid")), ["request_id"], periods.__contains__)
-        insert_new(set_aside, judged.where(~F.col("valid")), ["request_id"], periods.__contains__)
 
-    return Stream(workspace, "live_answers", for_each_batch(arrivals, answer), answers.read)
+        def store(table: StoredTable, valid: bool) -> None:
+            table.append_new(judged.where(F.col("valid") == valid), ["request_id"], lambda period: period in periods)
+
+        steps = {"valid": partial(store, answers, True), "invalid": partial(store, set_aside, False)}
+        side_by_side(workspace.spark, steps)
+
+    return Stream(workspace, "live_answers", for_each_batch(raw.arrivals("risk_requests"), answer), answers.read)
 
 
 def _period() -> Column:
