@@ -30,9 +30,9 @@ def examples(hospital: Hospital) -> DataFrame:
 
 def category_codes(rows: DataFrame) -> DataFrame:
     """Each ``feature``'s categories, numbered from 0 in code point order, with their ``row_count``."""
-    texts = rows.unpivot([], list(CATEGORIES), "feature", "category")
+    texts = rows.unpivot("patient_row_seq", list(CATEGORIES), "feature", "category")
     code = F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1
-    counts = texts.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
+    counts = texts.groupBy("feature", "category").agg(F.count("patient_row_seq").alias("row_count"))
     return counts.select("feature", "category", code.alias("code"), "row_count")
 
 
@@ -47,7 +47,7 @@ def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 def class_balance(rows: DataFrame) -> DataFrame:
     """Each label's ``row_count`` and ``share``, and the ``weight`` that makes all labels count alike."""
-    counts = rows.groupBy("label").agg(F.count("*").alias("row_count"))
+    counts = rows.groupBy("label").agg(F.count("patient_row_seq").alias("row_count"))
     overall = F.struct(F.sum("row_count").alias("rows"), F.count("*").alias("labels"))
     return with_group_figure(counts, [], "all", overall).select(
         "label",

@@ -43,11 +43,9 @@ class RiskModel:
         """
         features = self.scaling.features
         scored = self.classifier.transform(assemble(self.scaling.apply(encode(rows, self.codes)), features))
-        leaf_share = clip(F.col("prediction"), 0, 1)
-        probability = vector_to_array("probability")[1] if "probability" in scored.columns else leaf_share
         incomplete = F.greatest(*map(F.isnull, features))
         kept = [name for name in rows.columns if name not in features]
-        return scored.select(*kept, F.when(~incomplete, probability).alias("probability"))
+        return scored.select(*kept, F.when(~incomplete, _chance_of_readmission(scored)).alias("probability"))
 
     def save(self, release: Release) -> None:
         release.facts["model_name"] = self.name
@@ -59,3 +57,10 @@ class RiskModel:
         name = release.facts["model_name"]
         classifier = CANDIDATES[name].model_type.load(f"{release.folder}/classifier")
         return cls(name, as_lookup(release["category_codes"]), Scaling.from_table(release["scaling"]), classifier)
+
+
+def _chance_of_readmission(scored: DataFrame) -> Column:
+    """A tree predicts its leaf's share itself. A forest that has never seen label 1 has no entry for it."""
+    if "probability" not in scored.columns:
+        return clip(F.col("prediction"), 0, 1)
+    return F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))

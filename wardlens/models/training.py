@@ -27,7 +27,7 @@ MIN_TASKS, MAX_TASKS = 8, 100_000
 # the processor's cache.
 ALIKE = ("is_emergency", "discharge_status", "age", "length_of_stay")
 
-# Tells MLlib that there are two classes, even if the rows show only one.
+# Saves MLlib a pass over the rows to count the classes.
 BINARY_LABEL = {"ml_attr": {"type": "binary"}}
 
 
@@ -100,6 +100,5 @@ def balanced(encoded: DataFrame, counts: dict[int, int]) -> DataFrame:
         raise NoExamples("There are too few stays with an age, a bill and a discharge date to train on.")
     per_label = sum(counts.values()) / len(counts)
     weights = F.create_map(*(F.lit(part) for label, count in counts.items() for part in (label, per_label / count)))
-    return assemble(encoded, features.FEATURES).select(
-        "features", F.col("label").alias("label", metadata=BINARY_LABEL), weights[F.col("label")].alias("weight")
-    )
+    label = F.col("label").alias("label", metadata=BINARY_LABEL if len(counts) == 2 else {})
+    return assemble(encoded, features.FEATURES).select("features", label, weights[F.col("label")].alias("weight"))

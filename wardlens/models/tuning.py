@@ -4,8 +4,9 @@ A tree grows greedily from the root, so a shallow tree is the top of a deeper on
 therefore fits only the deepest tree. The others are judged by merging that tree's leaves.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
@@ -63,7 +64,7 @@ def _leaf_counts(folded: DataFrame, fold: int, depths: Sequence[int]) -> DataFra
     tree = decision_tree(max(depths)).setLeafCol("leaf").fit(balanced(others, label_counts(others)))
     per_leaf = tree.transform(assemble(folded, FEATURES)).groupBy(F.col("leaf").cast("int"))
     figures = (~held_out, ~held_out & positive, held_out & positive, held_out & ~positive)
-    starts = list(_leaf_starts(tree))
+    starts = _leaf_starts(tree)
     rows = [
         (fold, depth, int(starts[leaf] * 2**depth), *leaf_figures)
         for leaf, *leaf_figures in per_leaf.agg(*map(F.count_if, figures)).collect()
@@ -73,11 +74,14 @@ def _leaf_counts(folded: DataFrame, fold: int, depths: Sequence[int]) -> DataFra
     return literal_table(folded.sparkSession, rows, schema)
 
 
-def _leaf_starts(tree: DecisionTreeRegressionModel) -> Iterator[float]:
-    """Where each leaf begins, left to right, if the root spans 0 to 1 and every split halves its node."""
-    start = 0.0
-    for line in tree.toDebugString.splitlines():
-        indent, is_leaf, _ = line.partition(" Predict: ")
-        if is_leaf:
-            yield start
-            start += 0.5 ** len(indent)
+def _leaf_starts(tree: DecisionTreeRegressionModel) -> list[float]:
+    """Where each leaf begins, left to right, if the root spans 0 to 1 and every split halves its node.
+
+    PySpark shows a tree's shape only as an outline: a title, then the nodes, indented by their depth.
+    """
+    lines = tree.toDebugString.splitlines()[1:]
+    indents = [len(line) - len(line.lstrip()) for line in lines]
+    widths = [0.5 ** (indent - indents[0]) for indent, line in zip(indents, lines) if "Predict:" in line]
+    if sum(widths) != 1:
+        raise RuntimeError("The outline of the tree has an unknown layout.")
+    return list(accumulate(widths[:-1], initial=0.0))
