@@ -10,21 +10,19 @@ from pyspark.sql import SparkSession
 from tests import made_up
 from wardlens import settings
 from wardlens.jobs.workspace import Workspace
+from wardlens.session import AT_START
 from wardlens.sources import schemas
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
-    options = {
-        "spark.ui.enabled": "false",
+    options = AT_START | {
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

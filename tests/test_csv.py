@@ -64,8 +64,8 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, workspace):
         "6,Flo,three,,,,,": "age is not a valid int",
         "7,Gus,3,,,,,2023-02-30": "registration_date is not a valid date",
     }
-    lines = made_up.as_frame(spark, "patient_lines", made_up.lines([HEADER, '1," Ál, ""A""",-1,None,,,007,', "", *reasons]))
-    delivery = ingest.ingest(workspace, lines, PATIENT_RECORDS)
+    lines = made_up.lines([HEADER, '1," Ál, ""A""",-1,None,,,007,', "", *reasons])
+    delivery = ingest.ingest(workspace, made_up.as_frame(spark, "patient_lines", lines), PATIENT_RECORDS)
     assert rows_of(delivery["accepted"]) == [(1, "file-0.csv", 1, ' Ál, "A"', -1, None, None, None, "007", None)]
     assert dict(delivery["quarantine"].select("line_text", "reason").collect()) == reasons
     assert rows_of(delivery["file_counts"]) == [("file-0.csv", 1, 6)]

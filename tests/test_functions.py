@@ -78,7 +78,7 @@ def test_rule_adds_up_its_terms(spark):
     risky = {"diagnosis": "COPD", "admission_type": "Emergency", "discharge_status": "Left Against Advice"}
     misspelt = {name: text.lower() for name, text in risky.items()}
     rows = as_frame(spark, "admissions", [stay(1, length_of_stay=5, **risky), stay(2, **misspelt)])
-    points = risk_rule.risk_points(risk_rule.usable_age(F.lit(-1)))
+    points = risk_rule.stay_points() + risk_rule.age_points(risk_rule.usable_age(F.lit(-1)))
     assert [row[0] for row in rows.select(points).collect()] == [-3600 + 990 + 400 + 1100 + 700 + 1300, -3600 + 990]
 
 

@@ -64,7 +64,8 @@ def test_load_from_csv_files_equals_the_load_from_parquet(spark, loaded, odd_fol
             writer = csv.DictWriter(file, table.column_names, quoting=csv.QUOTE_NOTNULL)
             writer.writeheader()
             writer.writerows(table.to_pylist())
-    from_csv, from_parquet = load.load_warehouse(RawTables(spark, tmp_path, "csv"), workspace), loaded.warehouse.current()
+    from_csv = load.load_warehouse(RawTables(spark, tmp_path, "csv"), workspace)
+    from_parquet = loaded.warehouse.current()
     for name in WAREHOUSE_TABLES:
         assert_same(from_csv[name].drop("row_seq"), from_parquet[name].drop("row_seq"))
     assert_same(load.load_summary(from_csv), load.load_summary(from_parquet))

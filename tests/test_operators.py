@@ -98,8 +98,9 @@ def test_runs_are_folded_across_slices(large_spark, usual_length):
         expected[-1][2] += 1
         is_open = not row.stops
 
-    followed = sequences.with_next(rows, ["id"], skew.HeavyKeys(rows, "key", "id"))
-    runs = sequences.fold_runs(followed, "key", ["id"], F.col("stops") | F.isnull("next"), {"size": F.sum})
+    heavy = skew.HeavyKeys(rows, "key", "id")
+    followed = sequences.with_next(rows, ["id"], heavy)
+    runs = sequences.fold_runs(followed, ["id"], heavy, F.col("stops") | F.isnull("next"), {"size": F.sum})
     assert rows_of(runs) == [tuple(run) for run in expected]
 
 

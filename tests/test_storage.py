@@ -30,7 +30,7 @@ def keyed(workspace):
 
 
 def many_pairs(spark, size, value):
-    return spark.range(size, numPartitions=1).select(F.xxhash64("id").alias("key"), F.lit(value).cast("long").alias("value"))
+    return spark.range(size, numPartitions=1).selectExpr("xxhash64(id) AS key", f"{value}L AS value")
 
 
 def test_latest_version_is_found_however_many_there_are(spark, tmp_path):

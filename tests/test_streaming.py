@@ -7,6 +7,7 @@ import pytest
 from tests import made_up
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import stay
+from wardlens.jobs.workspace import Workspace
 from wardlens.sources.raw import RawTables
 from wardlens.streaming import alerts
 from wardlens.streaming.catalog import STREAMS
@@ -61,7 +62,7 @@ def test_late_stays_replace_and_withdraw_alerts(spark, workspace, tmp_path):
 
 
 def test_alerts_of_a_crowded_patient_need_only_recent_history(large_spark, tmp_path):
-    workspace = alerts.Workspace(large_spark, str(tmp_path / "workspace"))
+    workspace = Workspace(large_spark, str(tmp_path / "workspace"))
     stays = sorted(made_up.odd_tables()["admissions"], key=lambda row: row["admission_date"])
     raw = RawTables(large_spark, made_up.deliver(tmp_path / "input", admissions=stays[:700] + stays[700::2]))
     alerts.readmission_alerts(workspace, raw).catch_up()

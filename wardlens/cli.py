@@ -142,7 +142,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def add(method: Callable[[Commands], None], reads_input: bool = False, workspace: bool = True) -> ArgumentParser:
-        command = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
+        name = method.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
         command.set_defaults(run=method)
         if reads_input:
             command.add_argument("--input", required=True, help="folder of the delivered tables")

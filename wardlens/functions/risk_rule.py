@@ -39,12 +39,16 @@ def usable_age(age: Column) -> Column:
     return F.when(age >= 0, age).otherwise(ASSUMED_AGE)
 
 
-def risk_points(age: Column) -> Column:
-    """A stay's score in thousandths. A missing length or text adds nothing."""
-    days = F.coalesce("length_of_stay", F.lit(0))
+def stay_points() -> Column:
+    """The part of a score that the stay itself gives. A missing length or text adds nothing."""
+    days = F.coalesce("length_of_stay", F.lit(0)).cast("long")
     extras = (F.when(F.col(name).isin(*texts), points).otherwise(0) for name, texts, points in EXTRA_POINTS)
-    linear = age.cast("long") * POINTS_PER_YEAR_OF_AGE + days.cast("long") * POINTS_PER_DAY_OF_STAY
-    return sum(extras, linear + BASE_POINTS)
+    return sum(extras, days * POINTS_PER_DAY_OF_STAY + BASE_POINTS)
+
+
+def age_points(age: Column) -> Column:
+    """The rest of a score."""
+    return age.cast("long") * POINTS_PER_YEAR_OF_AGE
 
 
 def risk_probability(points: Column) -> Column:

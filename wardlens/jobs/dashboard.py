@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.stays import month_start
 from wardlens.jobs.workspace import Workspace
 from wardlens.plans import charts, dashboard
 from wardlens.plans.dashboard import PER_FILTER, Selection
@@ -16,31 +15,37 @@ STAR, DASHBOARD, SELECTION = "star", "dashboard", "dashboard_selection"
 
 
 def kept_star(workspace: Workspace, warehouse: Release) -> DataFrame:
-    """The wide table of this state of the warehouse. It is joined on first use and stored by ``month``."""
+    """The wide table of this state of the warehouse. It is joined on first use and then reused.
+
+    It is partitioned by ``year`` and sorted by date inside each file, so a range of dates skips
+    folders and Parquet pages. Partitions by month would need another shuffle to avoid tiny files.
+    """
     output = workspace.output(STAR)
     release = output.made_from(warehouse.name)
     if release is None:
         with output.publish(source=warehouse.name) as release:
-            star = dashboard.star(Hospital(warehouse))
-            release.save("stays", star.select("*", month_start()), partition_by=["month"])
+            star = dashboard.star(Hospital(warehouse)).withColumn("year", F.year("admission_date"))
+            release.save("stays", star.sortWithinPartitions("year", "admission_date"), partition_by=["year"])
     return release["stays"]
 
 
 def refresh_dashboard(workspace: Workspace, filters: DataFrame | Selection) -> Release:
     """Publish ``headline``, ``filter_options`` and every tab's tables, for saved filters or one selection.
 
-    A single selection has an output of its own, and its tabs read only its months of the wide table.
+    A single selection has an output of its own, and its tabs read only its dates of the wide table.
     """
     warehouse = workspace.warehouse.current()
     star = in_reach = kept_star(workspace, warehouse)
     output = workspace.output(DASHBOARD)
     if isinstance(filters, Selection):
-        if filters.date_from and filters.date_to:
-            in_reach = star.where(F.col("month").between(filters.date_from.replace(day=1), filters.date_to))
+        first, last = filters.date_from, filters.date_to
+        if first and last:
+            in_years = star.where(F.col("year").between(first.year, last.year))
+            in_reach = in_years.where(F.col("admission_date").between(first, last))
         output, filters = workspace.output(SELECTION), filters.as_filters(workspace.spark)
 
     with output.publish(source=warehouse.name) as release:
-        selected = dashboard.apply_filters(tally(in_reach.drop("month")), filters, warehouse["departments"])
+        selected = dashboard.apply_filters(tally(in_reach), filters, warehouse["departments"])
         condensed = stage(charts.condense(selected, PER_FILTER))
         release.save_all(
             {

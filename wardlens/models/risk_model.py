@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +25,9 @@ def high_risk() -> Column:
 
 
 def assemble(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector column ``features``, in which a missing value is NaN."""
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(scaled)
+    """Add the vector column ``features``, in which a missing value is 0."""
+    values = (F.expr(f"coalesce(double({name}), 0)") for name in features)
+    return scaled.withColumn("features", array_to_vector(F.array(*values)))
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,10 @@ class RiskModel:
         It is null for a row with a missing feature or a category that training never saw.
         """
         features = self.scaling.features
-        scored = self.classifier.transform(assemble(self.scaling.apply(encode(rows, self.codes)), features))
+        scored = self._with_chance(self.scaling.apply(encode(rows, self.codes)))
         incomplete = F.greatest(*map(F.isnull, features))
         kept = [name for name in rows.columns if name not in features]
-        return scored.select(*kept, F.when(~incomplete, _chance_of_readmission(scored)).alias("probability"))
+        return scored.select(*kept, F.when(~incomplete, F.col("chance")).alias("probability"))
 
     def save(self, release: Release) -> None:
         release.facts["model_name"] = self.name
@@ -58,9 +59,16 @@ class RiskModel:
         classifier = CANDIDATES[name].model_type.load(f"{release.folder}/classifier")
         return cls(name, as_lookup(release["category_codes"]), Scaling.from_table(release["scaling"]), classifier)
 
+    def _with_chance(self, scaled: DataFrame) -> DataFrame:
+        """The logistic model is written out as an expression, which is many times faster than its ``transform``.
 
-def _chance_of_readmission(scored: DataFrame) -> Column:
-    """A tree predicts its leaf's share itself. A forest that has never seen label 1 has no entry for it."""
-    if "probability" not in scored.columns:
-        return clip(F.col("prediction"), 0, 1)
-    return F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+        A tree predicts its leaf's share itself. A forest that has never seen label 1 has no entry for it.
+        """
+        model, features = self.classifier, self.scaling.features
+        if isinstance(model, LogisticRegressionModel):
+            terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
+            return scaled.withColumn("chance", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+        scored = model.transform(assemble(scaled, features))
+        if "probability" in scored.columns:
+            return scored.withColumn("chance", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
+        return scored.withColumn("chance", clip(F.col("prediction"), 0, 1))

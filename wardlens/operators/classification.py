@@ -89,12 +89,11 @@ def score_counts(rows: DataFrame, score: Column, actual: Column, by: Sequence[st
 def roc_points(counts: DataFrame, band: Column, by: Sequence[str] = ()) -> DataFrame:
     """Add to score_counts what a cut-off at each score catches: ``true_positives``, ``tpr`` and so on.
 
-    ``band`` splits the scores among tasks and must not fall as the score rises.
+    ``band`` splits the scores among tasks and must not fall as the score rises. The counts are read twice.
     """
     caught = totals_from_top(counts, by, "score", band, {"true_positives": "positives", "false_positives": "negatives"})
-    return caught.withColumns(
-        {"tpr": F.try_divide("true_positives", "all_positives"), "fpr": F.try_divide("false_positives", "all_negatives")}
-    )
+    tpr, fpr = F.try_divide("true_positives", "all_positives"), F.try_divide("false_positives", "all_negatives")
+    return caught.withColumns({"tpr": tpr, "fpr": fpr})
 
 
 def area_under_curve() -> Column:

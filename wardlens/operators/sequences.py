@@ -41,32 +41,31 @@ def with_next(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFr
 
 
 def fold_runs(
-    rows: DataFrame, key: str, order: Sequence[str], ends: Column, folds: Mapping[str, Callable[[str], Column]]
+    rows: DataFrame, order: Sequence[str], heavy: HeavyKeys, ends: Column, folds: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
     """Reduce each run of consecutive rows to one, under the key and order columns of its first row.
 
-    ``rows`` come from with_next. A run lasts up to a row where ``ends`` is true. ``folds`` names
-    an aggregate per column that can be applied to its own results, such as ``sum`` or ``max``:
-    runs are folded inside their slice, and the at most two that touch its edges are folded again.
+    ``rows`` come from with_next, whose shuffle is reused. A run lasts up to a row where ``ends`` is
+    true. ``folds`` names an aggregate per column that can be applied to its own results, such as
+    ``sum`` or ``max``: runs are folded inside their slice, and the at most two that touch its edges
+    then meet those of the key's other slices to be folded again.
     """
 
-    def fold(pieces: DataFrame, *partition: str) -> DataFrame:
-        in_order = Window.partitionBy(*partition).orderBy(*order)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        marked = pieces.withColumn("_after_end", F.lag("_ends").over(in_order))
-        opens = F.coalesce("_after_end", F.lit(True))
-        starts = {f"_first_{name}": F.last(F.when(opens, F.col(name)), ignorenulls=True).over(so_far) for name in order}
-        runs = marked.withColumns(starts).groupBy(*partition, *(F.col(f"_first_{name}").alias(name) for name in order))
-        return runs.agg(
-            F.bool_or(F.isnull("_after_end")).alias("_leads"),
+    def fold(pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(heavy.key, SLICE).orderBy(*order)
+        ends_before = F.count_if("_ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        numbered = pieces.withColumns({"_run": ends_before, "_place": F.row_number().over(in_order)})
+        return numbered.groupBy(heavy.key, SLICE, "_run").agg(
             F.bool_or("_ends").alias("_ends"),
+            *(F.min_by(name, "_place").alias(name) for name in order),
             *(aggregate(name).alias(name) for name, aggregate in folds.items()),
         )
 
-    within = fold(rows.withColumn("_ends", ends), key, SLICE)
-    on_edge = F.isnotnull(SLICE) & (F.col("_leads") | ~F.col("_ends"))
-    columns = [key, *order, *folds]
-    return within.where(~on_edge).select(columns).unionByName(fold(within.where(on_edge), key).select(columns))
+    marked = rows.withColumn("_ends", ends)
+    whole, sliced = fold(marked.where(~heavy.is_heavy())), fold(marked.where(heavy.is_heavy()))
+    inside_slice = (F.col("_run") > 0) & F.col("_ends")
+    rejoined = fold(sliced.withColumn(SLICE, F.when(inside_slice, F.col(SLICE))))
+    return whole.unionByName(rejoined).select(heavy.key, *order, *folds)
 
 
 def _draw_cuts(crowded: DataFrame, place: Column, size: int) -> list[list[int]]:

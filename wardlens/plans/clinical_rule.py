@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.bands import equal_width_bin, root_band
 from wardlens.functions.draws import uniform
-from wardlens.functions.risk_rule import POINTS_PER_UNIT, risk_points, risk_probability, usable_age
+from wardlens.functions.risk_rule import POINTS_PER_UNIT, age_points, risk_probability, stay_points, usable_age
 from wardlens.functions.stays import OUTCOME_NAMES, flag, readmitted
 from wardlens.operators import classification
 from wardlens.plans.hospital import RawHospital
+from wardlens.sources.scratch import stage
 
 LABEL_SEED = 7
 RISK_BANDS = 10
@@ -19,8 +20,9 @@ CUT_OFF_POINTS = 0
 
 def with_risk(hospital: RawHospital) -> DataFrame:
     """Every stay with ``age_used``, its score in ``points`` and its ``risk_probability``."""
-    aged = hospital.with_recorded_age().withColumn("age_used", usable_age(F.col("age")))
-    scored = aged.withColumn("points", risk_points(F.col("age_used")))
+    stays = hospital.table("admissions").withColumn("points", stay_points())
+    aged = hospital.with_recorded_age(stays).withColumn("age_used", usable_age(F.col("age")))
+    scored = aged.withColumn("points", F.col("points") + age_points(F.col("age_used")))
     return scored.withColumn("risk_probability", risk_probability(F.col("points")))
 
 
@@ -70,5 +72,5 @@ def _cells(hospital: RawHospital) -> DataFrame:
 
 
 def _roc_points(hospital: RawHospital) -> DataFrame:
-    counts = classification.score_counts(with_risk(hospital), F.col("points"), readmitted())
+    counts = stage(classification.score_counts(with_risk(hospital), F.col("points"), readmitted()))
     return classification.roc_points(counts, root_band(F.col("score")))

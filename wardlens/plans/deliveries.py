@@ -1,10 +1,11 @@
 """Checking delivered CSV lines against the declared layout of their records."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from wardlens.functions.csv_fields import field_text, split_fields, typed_value, well_quoted
 from wardlens.sources import schemas
@@ -32,24 +33,20 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     line = F.col("line_text")
     records = lines.where((line != "") & ~line.startswith(f"{layout.fields.names[0]},"))
-    split = records.withColumn("_fields", F.when(well_quoted(line), split_fields(line)))
-    texts = {_text(field): field_text(F.get("_fields", at)) for at, field in enumerate(layout.fields)}
-    values = {field.name: typed_value(F.col(_text(field)), field.dataType) for field in layout.fields}
-    typed = split.withColumns(texts).withColumns(values)
-    return typed.select(*schemas.LINES.names, _first_fault(layout).alias("reason"), *layout.fields.names)
+    split = records.withColumn("_texts", F.when(well_quoted(line), F.transform(split_fields(line), field_text)))
+    texts = {field.name: F.get("_texts", at) for at, field in enumerate(layout.fields)}
+    typed = split.withColumns({field.name: typed_value(texts[field.name], field.dataType) for field in layout.fields})
+    return typed.select(*schemas.LINES.names, _first_fault(layout, texts).alias("reason"), *layout.fields.names)
 
 
-def _text(field: StructField) -> str:
-    return f"_{field.name}_text"
-
-
-def _first_fault(layout: Layout) -> Column:
-    expected, found = len(layout.fields), F.array_size("_fields")
-    fault = F.when(F.isnull("_fields"), "stray double quote")
+def _first_fault(layout: Layout, texts: Mapping[str, Column]) -> Column:
+    expected, found = len(layout.fields), F.array_size("_texts")
+    fault = F.when(F.isnull("_texts"), "stray double quote")
     fault = fault.when(found < expected, "too few fields").when(found > expected, "too many fields")
     for field in layout.fields:
-        unreadable = F.isnull(field.name) & F.isnotnull(_text(field))
-        fault = fault.when(unreadable, f"{field.name} is not a valid {field.dataType.simpleString()}")
+        if field.dataType != schemas.TEXT:
+            unreadable = F.isnull(field.name) & F.isnotnull(texts[field.name])
+            fault = fault.when(unreadable, f"{field.name} is not a valid {field.dataType.simpleString()}")
         if field.name in layout.required:
             fault = fault.when(F.isnull(field.name), f"{field.name} is missing")
     return fault

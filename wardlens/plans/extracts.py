@@ -32,7 +32,7 @@ def flat_table(hospital: Hospital) -> DataFrame:
 
 def clipped_stays(hospital: RawHospital) -> DataFrame:
     """Recorded ages and lengths held within plausible limits, and bills rounded to the even hundred."""
-    return hospital.with_recorded_age().select(
+    return hospital.with_recorded_age(hospital.table("admissions")).select(
         "admission_id",
         clip(F.col("age"), 0, OLDEST_PLAUSIBLE_AGE).alias("age"),
         clip(F.col("length_of_stay"), lowest=1).alias("length_of_stay"),

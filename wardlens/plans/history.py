@@ -61,9 +61,11 @@ def label_agreement(admissions: DataFrame) -> DataFrame:
 
 def episodes(admissions: DataFrame) -> DataFrame:
     """One row per chain of a stay and its returns, however long. Every stay is in exactly one."""
-    stays = with_next_stay(admissions).withColumn("stay_count", F.lit(1))
+    frequent = frequent_patients(admissions)
+    followed = with_next(admissions, STAY_ORDER, frequent)
+    stays = followed.withColumns({"gap_days": days_to_next(), "stay_count": F.lit(1)})
     folds = {"discharge_date": F.max, "stay_count": F.sum, "billing_amount": F.sum}
-    return fold_runs(stays, "patient_id", STAY_ORDER, has_return() == 0, folds).select(
+    return fold_runs(stays, STAY_ORDER, frequent, has_return() == 0, folds).select(
         F.col("admission_id").alias("first_admission_id"),
         "patient_id",
         F.col("admission_date").alias("start_date"),

@@ -74,7 +74,7 @@ class Hospital:
 
     def with_patient(self, stays: DataFrame, *details: str) -> DataFrame:
         """One row per stay and patient row with its id, with ``patient_row_seq`` and those details."""
-        people = self.patients.select("patient_id", "row_seq", *details)
+        people = self.patients.select("row_seq", "patient_id", *details)
         pairs = join_both_skewed(stays, people, self.busiest("patient_id"), self.shared_ids())
         return pairs.withColumnRenamed("row_seq", "patient_row_seq")
 
@@ -108,7 +108,7 @@ class RawHospital(Hospital):
     def stays(self) -> DataFrame:
         return cleaning.tidy_stays(self.table("admissions")).drop("billing_amount")
 
-    def with_recorded_age(self) -> DataFrame:
-        """Every stay as delivered, once, with the ``age`` in the first register row of its patient_id."""
+    def with_recorded_age(self, stays: DataFrame) -> DataFrame:
+        """Every stay once, with the ``age`` in the first register row of its patient_id."""
         ages = cleaning.first_per_id(self.table("patients").select("row_seq", "patient_id", "age")).drop("row_seq")
-        return self.join_stays(self.table("admissions"), ages, "patient_id", "left")
+        return self.join_stays(stays, ages, "patient_id", "left")

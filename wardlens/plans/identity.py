@@ -7,12 +7,14 @@ from wardlens.operators.components import smallest_connected
 from wardlens.operators.skew import HeavyKeys, join_skewed
 from wardlens.plans.cleaning import IDENTITY, first_per_id
 from wardlens.sources import schemas
+from wardlens.sources.scratch import stage
 
 
 def one_row_per_id(register: DataFrame) -> DataFrame:
     """Each id's first row as delivered, with its number of rows and of differing identities."""
-    counts = (F.count("*").alias("row_count"), F.count_distinct(F.struct(*IDENTITY)).alias("variant_count"))
-    return first_per_id(register, *counts).select(*schemas.PERSON.names, "row_seq", "row_count", "variant_count")
+    variants = register.groupBy("patient_id", *IDENTITY).count()
+    counts = variants.groupBy("patient_id").agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
+    return first_per_id(register).select(*schemas.PERSON.names, "row_seq").join(counts, "patient_id")
 
 
 def id_links(register: DataFrame) -> DataFrame:
@@ -36,14 +38,10 @@ def persons(register: DataFrame, admissions: DataFrame) -> DataFrame:
 
     mentions = register.select("patient_id", F.lit(0).alias("is_stay")).union(admissions.select("patient_id", F.lit(1)))
     per_id = mentions.groupBy("patient_id").agg(F.sum("is_stay").alias("stays"), F.min("is_stay").alias("unregistered"))
-    ids = per_id.where(F.col("unregistered") == 0)
-
-    totals = members.join(ids, "patient_id").groupBy("person_id")
-    totals = totals.agg(F.count("*").alias("id_count"), F.sum("stays").alias("person_admissions"))
-    linked = join_skewed(members, totals, HeavyKeys(members, "person_id", spread_by="patient_id"))
-    return ids.join(linked, "patient_id", "left").select(
-        "patient_id",
-        F.coalesce("person_id", "patient_id").alias("person_id"),
-        F.coalesce("id_count", F.lit(1)).alias("id_count"),
-        F.coalesce("person_admissions", "stays").alias("person_admissions"),
-    )
+    ids = stage(per_id.where(F.col("unregistered") == 0).drop("unregistered").join(members, "patient_id", "left"))
+
+    single, linked = ids.where(F.isnull("person_id")), ids.where(F.isnotnull("person_id"))
+    totals = linked.groupBy("person_id").agg(F.count("*").alias("id_count"), F.sum("stays").alias("person_admissions"))
+    grouped = join_skewed(linked, totals, HeavyKeys(linked, "person_id", spread_by="patient_id"))
+    alone = single.select("patient_id", "patient_id", F.lit(1), "stays")
+    return grouped.select("patient_id", *totals.columns).union(alone)

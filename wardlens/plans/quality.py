@@ -22,7 +22,8 @@ def table_profile(raw: RawTables) -> DataFrame:
     """Rows, nulls and the exact number of distinct values in every column of the four tables.
 
     Each table is read once and turned into narrow cells. Equal cells are counted before the
-    shuffle, so only distinct values travel, and they spread over all tasks.
+    shuffle, so only distinct values travel, and they spread over all tasks. Numbers travel as
+    bits, 64 neighbours to a word, which shrinks the columns of ids.
     """
     columns, cells = [], []
     for name in schemas.WAREHOUSE_TABLES:
@@ -32,12 +33,13 @@ def table_profile(raw: RawTables) -> DataFrame:
         cells.append(table.select(F.stack(F.lit(len(numbered)), *(part for at in numbered for part in _cell(*at)))))
 
     values = reduce(DataFrame.union, cells).toDF("column_no", "number", "text")
-    is_null = F.isnull("number") & F.isnull("text")
-    per_value = values.groupBy(values.columns).count()
-    counts = per_value.groupBy("column_no").agg(
+    word, bit = F.shiftright("number", 6).alias("word"), F.expr("shiftleft(1L, int(coalesce(number & 63, 0)))")
+    words = values.groupBy("column_no", word, "text").agg(F.count("*").alias("count"), F.bit_or(bit).alias("bits"))
+    is_null = F.isnull("word") & F.isnull("text")
+    counts = words.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
+        F.sum(F.when(~is_null, F.bit_count("bits"))).alias("distinct_count"),
     )
     names = literal_table(raw.spark, columns, "column_no int, table_name string, column_name string")
     return names.join(counts, "column_no", "left").fillna(0, PROFILE_COUNTS).drop("column_no")

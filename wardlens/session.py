@@ -1,4 +1,4 @@
-"""The Spark session that the command line works with."""
+"""The Spark session that the command line works with. The library itself runs in any session."""
 
 from pyspark.sql import SparkSession
 
@@ -9,9 +9,15 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Unattended jobs serve no web page, whose plans could show patient data, and don't record the
-# Python line of every column expression, which takes longer than building the expression.
-FIXED = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Settings that must be made before the session starts. An unattended job serves no web page. It
+# needn't record the Python line of each expression, which takes longer than building it. And as it
+# has the application to itself, its streams can share generated code instead of compiling it anew.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def open_session(name: str) -> SparkSession:
@@ -19,7 +25,7 @@ def open_session(name: str) -> SparkSession:
     running = SparkSession.getActiveSession()
     if running:
         return running
-    spark = SparkSession.builder.appName(name).config(map=FIXED).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=AT_START).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in DEFAULTS.items():
         if not chosen.contains(key):

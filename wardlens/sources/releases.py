@@ -55,8 +55,8 @@ class Release:
         return self._entry(table)["rows"]
 
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a Parquet table and return it as stored. Large partitions are written by several tasks."""
-        with self._counted(table, rows.hint("rebalance", *partition_by) if partition_by else rows) as counted:
+        """Write a Parquet table and return it as stored."""
+        with self._counted(table, rows) as counted:
             counted.write.partitionBy(*partition_by).parquet(f"{self.folder}/{table}")
         return self[table]
 
