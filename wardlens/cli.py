@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.jobs import adhoc, corrections, dashboard, ingest, load, modelling, refresh, reports
 from wardlens.jobs.workspace import Workspace
+from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import examples
 from wardlens.models.training import NoExamples
 from wardlens.plans.dashboard import ALL_DEPARTMENTS, Selection
@@ -51,8 +53,8 @@ class Commands:
         self._print_release(reports.publish_charts(self.workspace), "key_figures")
 
     def train(self) -> None:
-        """Compare the three readmission models and save the best."""
-        self._print_release(modelling.train_and_publish(self.workspace), "comparison")
+        """Compare the readmission models and save the best."""
+        self._print_release(modelling.train_and_publish(self.workspace, self.args.models), "comparison")
 
     def export(self) -> None:
         """Write the flat CSV table for BI tools."""
@@ -98,7 +100,7 @@ class Commands:
 
     def stream(self) -> None:
         """Work off the files that have arrived since the last run, or keep following them."""
-        stream = STREAMS[self.args.name](self.workspace, self.raw)
+        stream = STREAMS[self.args.name](self.workspace, replace(self.raw, files_per_batch=self.args.files_per_batch))
         if self.args.every:
             stream.follow(self.args.every).awaitTermination()
         else:
@@ -156,11 +158,14 @@ def build_parser() -> ArgumentParser:
     for method in (Commands.refresh, Commands.load):
         command = add(method, reads_input=True)
         command.add_argument("--labels", choices=load.LABEL_SOURCES, default="recorded", help="source of the label")
-    for method in (Commands.reports, Commands.explore, Commands.train, Commands.export, Commands.score_stays):
+    for method in (Commands.reports, Commands.explore, Commands.export, Commands.score_stays):
         add(method)
     for method in (Commands.score_requests, Commands.dashboard, Commands.restate):
         add(method, reads_input=True)
 
+    command = add(Commands.train)
+    command.add_argument("--models", nargs="+", choices=CANDIDATES, default=list(CANDIDATES), help="the candidates")
+
     command = add(Commands.select)
     command.add_argument("--department", default=ALL_DEPARTMENTS)
     command.add_argument("--from", dest="date_from", type=date.fromisoformat, help="first day; needs --to to count")
@@ -179,6 +184,7 @@ def build_parser() -> ArgumentParser:
     command = add(Commands.stream, reads_input=True)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="keep running, and look for files at this interval, such as '5 minutes'")
+    command.add_argument("--files-per-batch", type=int, default=RawTables.files_per_batch, help="at most so many")
 
     script = add(Commands.sql).add_mutually_exclusive_group(required=True)
     script.add_argument("--text", help="statements, separated by semicolons")

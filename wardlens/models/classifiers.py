@@ -1,7 +1,10 @@
-"""The three candidate models. All read the columns ``features``, ``label`` and ``weight``."""
+"""The three candidate models: how each is fitted, and how it gives a probability.
 
-from collections.abc import Callable
-from typing import NamedTuple
+Estimators read the columns ``features``, ``label`` and ``weight``.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -10,62 +13,101 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardlens.functions.bands import clip
+from wardlens.models.features import assemble
 from wardlens.models.split import SEED
 
 LOGISTIC, TREE, FOREST = "Logistic Regression", "Decision Tree", "Random Forest"
 
 
-def logistic_regression(train_rows: int) -> Estimator:
-    """Minimises the weighted sum of losses plus half the sum of squared coefficients.
+class Candidate(ABC):
+    """A kind of model. It may take its features ``standardized``, and its fit may draw samples of the rows."""
 
-    MLlib averages the losses over the total weight, which balanced weights make the number of rows.
-    """
-    return LogisticRegression(
-        weightCol="weight", maxIter=1000, tol=1e-10, regParam=1 / train_rows, standardization=False
-    )
+    model_type: type[Model]
+    standardized = False
+    draws_samples = True
+
+    @abstractmethod
+    def estimator(self, train_rows: int) -> Estimator: ...
+
+    @abstractmethod
+    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add the ``probability`` of label 1 to rows that have the features as numbers."""
+
+    def fit(self, rows: DataFrame, size: int) -> Model:
+        return self.estimator(size).fit(rows)
+
+
+class Logistic(Candidate):
+    """Minimises the weighted sum of losses plus half the sum of squared coefficients."""
 
+    model_type = LogisticRegressionModel
+    standardized = True
+    draws_samples = False
 
-def decision_tree(max_depth: int = 6) -> Estimator:
+    def estimator(self, train_rows: int) -> Estimator:
+        """MLlib averages the losses over the total weight, which balanced weights make the number of rows."""
+        return LogisticRegression(
+            weightCol="weight", maxIter=1000, tol=1e-10, regParam=1 / train_rows, standardization=False
+        )
+
+    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Written out as an expression, which runs in generated code and builds no vectors."""
+        terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
+        return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+
+class Tree(Candidate):
     """A Gini tree whose leaves give their weighted share of label 1.
 
     The variance of 0/1 labels is half their Gini impurity, so a regression tree makes the same
     splits. MLlib's classification tree would go on to merge sibling leaves that predict the same
     class, and with them the difference between, say, a 55% and a 90% risk.
     """
-    return DecisionTreeRegressor(weightCol="weight", maxDepth=max_depth, seed=SEED)
 
+    model_type = DecisionTreeRegressionModel
 
-def random_forest() -> Estimator:
-    """Caching each row's place in the trees saves walking them from the root at every level."""
-    return RandomForestClassifier(
-        weightCol="weight", numTrees=200, maxDepth=8, featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True
-    )
+    def __init__(self, max_depth: int = 6):
+        self.max_depth = max_depth
 
+    def estimator(self, train_rows: int) -> Estimator:
+        return DecisionTreeRegressor(weightCol="weight", maxDepth=self.max_depth, seed=SEED)
+
+    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        return model.transform(assemble(rows, features)).withColumn("probability", clip(F.col("prediction"), 0, 1))
 
-class Candidate(NamedTuple):
-    estimator: Callable[[int], Estimator]
-    model_type: type[Model]
-    draws_samples: bool
+
+class Forest(Candidate):
+    """The mean of 200 Gini trees, which try three of the nine features at each split."""
+
+    model_type = RandomForestClassificationModel
+
+    def estimator(self, train_rows: int) -> Estimator:
+        """Caching each row's place in the trees saves walking them from the root at every level."""
+        return RandomForestClassifier(
+            weightCol="weight", numTrees=200, maxDepth=8, featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True
+        )
 
     def fit(self, rows: DataFrame, size: int) -> Model:
-        """The fitted model, without its training summary.
+        """The model is parted from its training summary, which holds the session.
 
-        The summary holds the session. Spark 4.1 can't send that to the executors, and so can't
-        score with the model, once any job of the session has used an ``Observation``.
+        Spark 4.1 can't send that to the executors, and so can't score with the model, once any
+        job of the session has used an ``Observation``.
         """
-        model = self.estimator(size).fit(rows)
-        if isinstance(model, HasTrainingSummary):
-            model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+        model = super().fit(rows, size)
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
         return model
 
+    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """A forest that has never seen label 1 has no entry for it."""
+        of_label_one = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+        return model.transform(assemble(rows, features)).withColumn("probability", of_label_one)
+
 
-# Each estimator is made for a number of train rows. Of equally good models, the earlier one wins.
-CANDIDATES = {
-    LOGISTIC: Candidate(logistic_regression, LogisticRegressionModel, draws_samples=False),
-    TREE: Candidate(lambda train_rows: decision_tree(), DecisionTreeRegressionModel, draws_samples=True),
-    FOREST: Candidate(lambda train_rows: random_forest(), RandomForestClassificationModel, draws_samples=True),
-}
+# Of equally good models, the earlier one wins.
+CANDIDATES: dict[str, Candidate] = {LOGISTIC: Logistic(), TREE: Tree(), FOREST: Forest()}

@@ -1,5 +1,8 @@
 """The nine features that the models see, and the codes that turn three of them from text into numbers."""
 
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +48,12 @@ def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return encoded.select(rows.columns)
 
 
+def assemble(encoded: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the vector column ``features``, in which a missing value is 0."""
+    values = (F.expr(f"coalesce(double({name}), 0)") for name in features)
+    return encoded.withColumn("features", array_to_vector(F.array(*values)))
+
+
 def class_balance(rows: DataFrame) -> DataFrame:
     """Each label's ``row_count`` and ``share``, and the ``weight`` that makes all labels count alike."""
     counts = rows.groupBy("label").agg(F.count("patient_row_seq").alias("row_count"))

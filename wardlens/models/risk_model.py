@@ -1,19 +1,16 @@
 """A fitted classifier together with all that it takes to score new rows."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.bands import clip
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import encode
 from wardlens.models.scaling import Scaling
 from wardlens.operators.lookup import as_lookup
+from wardlens.parallel import side_by_side
 from wardlens.sources.releases import Release
 
 HIGH_RISK_FROM = 0.5
@@ -24,14 +21,10 @@ def high_risk() -> Column:
     return (F.col("probability") >= HIGH_RISK_FROM).alias("high_risk")
 
 
-def assemble(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector column ``features``, in which a missing value is 0."""
-    values = (F.expr(f"coalesce(double({name}), 0)") for name in features)
-    return scaled.withColumn("features", array_to_vector(F.array(*values)))
-
-
 @dataclass(frozen=True)
 class RiskModel:
+    """``name`` is the candidate's, and ``scaling`` also gives the order of the features."""
+
     name: str
     codes: DataFrame
     scaling: Scaling
@@ -42,33 +35,25 @@ class RiskModel:
 
         It is null for a row with a missing feature or a category that training never saw.
         """
-        features = self.scaling.features
-        scored = self._with_chance(self.scaling.apply(encode(rows, self.codes)))
+        candidate, features = CANDIDATES[self.name], self.scaling.features
+        encoded = encode(rows, self.codes)
+        inputs = self.scaling.apply(encoded) if candidate.standardized else encoded
+        scored = candidate.predict(self.classifier, inputs, features)
         incomplete = F.greatest(*map(F.isnull, features))
         kept = [name for name in rows.columns if name not in features]
-        return scored.select(*kept, F.when(~incomplete, F.col("chance")).alias("probability"))
+        return scored.select(*kept, F.when(~incomplete, F.col("probability")).alias("probability"))
 
     def save(self, release: Release) -> None:
         release.facts["model_name"] = self.name
-        release.save_all({"category_codes": self.codes, "scaling": self.scaling.to_table(release.spark)})
-        self.classifier.save(f"{release.folder}/classifier")
+        parts = {
+            "codes": lambda: release.save("category_codes", self.codes.coalesce(1)),
+            "scaling": lambda: release.save("scaling", self.scaling.to_table(release.spark)),
+            "classifier": lambda: self.classifier.save(f"{release.folder}/classifier"),
+        }
+        side_by_side(release.spark, parts)
 
     @classmethod
     def load(cls, release: Release) -> "RiskModel":
         name = release.facts["model_name"]
         classifier = CANDIDATES[name].model_type.load(f"{release.folder}/classifier")
         return cls(name, as_lookup(release["category_codes"]), Scaling.from_table(release["scaling"]), classifier)
-
-    def _with_chance(self, scaled: DataFrame) -> DataFrame:
-        """The logistic model is written out as an expression, which is many times faster than its ``transform``.
-
-        A tree predicts its leaf's share itself. A forest that has never seen label 1 has no entry for it.
-        """
-        model, features = self.classifier, self.scaling.features
-        if isinstance(model, LogisticRegressionModel):
-            terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
-            return scaled.withColumn("chance", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
-        scored = model.transform(assemble(scaled, features))
-        if "probability" in scored.columns:
-            return scored.withColumn("chance", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
-        return scored.withColumn("chance", clip(F.col("prediction"), 0, 1))

@@ -35,7 +35,7 @@ class Scaling:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(position, feature, *self.moments[feature]) for position, feature in enumerate(self.moments)]
-        return literal_table(spark, rows, "position int, feature string, mean double, deviation double")
+        return literal_table(spark, rows, "position int, feature string, mean double, deviation double").coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaling":

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.models import features
 from wardlens.models.classifiers import CANDIDATES
-from wardlens.models.risk_model import RiskModel, assemble
+from wardlens.models.risk_model import RiskModel
 from wardlens.models.scaling import Scaling
 from wardlens.models.split import TEST, TRAIN, stratified_split
 from wardlens.operators.lookup import as_lookup, settle
@@ -62,16 +62,19 @@ class Examples:
 
     def fit(self, rows: DataFrame, names: Collection[str]) -> dict[str, RiskModel]:
         """Fit the scaling and the named candidates, side by side, on some of the examples."""
-        encoded, counts = self.encoded(rows), label_counts(rows)
+        spark, encoded = rows.sparkSession, self.encoded(rows)
+        summaries = {"counts": partial(label_counts, rows), "scaling": partial(Scaling.fit, encoded)}
+        counts, scaling = side_by_side(spark, summaries).values()
         size = sum(counts.values())
-        scaling = Scaling.fit(encoded)
-        scaled = scaling.apply(encoded)
+
+        def fit_one(name: str, inputs: DataFrame) -> RiskModel:
+            candidate = CANDIDATES[name]
+            prepared = balanced(scaling.apply(inputs) if candidate.standardized else inputs, counts)
+            return RiskModel(name, self.codes, scaling, candidate.fit(prepared, size))
+
         order_matters = any(CANDIDATES[name].draws_samples for name in names)
-        with arranged(scaled, size) if order_matters else nullcontext(scaled) as ready:
-            prepared = balanced(ready, counts)
-            fits = {name: partial(CANDIDATES[name].fit, prepared, size) for name in names}
-            fitted = side_by_side(rows.sparkSession, fits)
-        return {name: RiskModel(name, self.codes, scaling, classifier) for name, classifier in fitted.items()}
+        with arranged(encoded, size) if order_matters else nullcontext(encoded) as inputs:
+            return side_by_side(spark, {name: partial(fit_one, name, inputs) for name in names})
 
 
 def label_counts(rows: DataFrame) -> dict[int, int]:
@@ -101,4 +104,4 @@ def balanced(encoded: DataFrame, counts: dict[int, int]) -> DataFrame:
     per_label = sum(counts.values()) / len(counts)
     weights = F.create_map(*(F.lit(part) for label, count in counts.items() for part in (label, per_label / count)))
     label = F.col("label").alias("label", metadata=BINARY_LABEL if len(counts) == 2 else {})
-    return assemble(encoded, features.FEATURES).select("features", label, weights[F.col("label")].alias("weight"))
+    return features.assemble(encoded).select("features", label, weights[F.col("label")].alias("weight"))

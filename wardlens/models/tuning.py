@@ -12,9 +12,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.models.classifiers import decision_tree
-from wardlens.models.features import FEATURES
-from wardlens.models.risk_model import assemble
+from wardlens.models.classifiers import Tree
+from wardlens.models.features import assemble
 from wardlens.models.split import fold_number
 from wardlens.models.training import Examples, arranged, balanced, label_counts
 from wardlens.operators.classification import area_under_curve, roc_points
@@ -61,8 +60,9 @@ def _leaf_counts(folded: DataFrame, fold: int, depths: Sequence[int]) -> DataFra
     """Fit without the fold. Count the fitted and held-out rows per leaf, and name its ``node`` at each depth."""
     held_out, positive = F.col("fold") == fold, F.col("label") == 1
     others = folded.where(~held_out)
-    tree = decision_tree(max(depths)).setLeafCol("leaf").fit(balanced(others, label_counts(others)))
-    per_leaf = tree.transform(assemble(folded, FEATURES)).groupBy(F.col("leaf").cast("int"))
+    counts = label_counts(others)
+    tree = Tree(max(depths)).fit(balanced(others, counts), sum(counts.values())).setLeafCol("leaf")
+    per_leaf = tree.transform(assemble(folded)).groupBy(F.col("leaf").cast("int"))
     figures = (~held_out, ~held_out & positive, held_out & positive, held_out & ~positive)
     starts = _leaf_starts(tree)
     rows = [

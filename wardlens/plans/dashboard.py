@@ -133,7 +133,7 @@ def department_month_totals(hospital: Hospital) -> DataFrame:
     to one row per department and month, and gets their subtotals in the task that joins them.
     """
     stays = tally(hospital.with_doctor(hospital.admissions))
-    visits = add_up(stays, "patient_id", "department_id", month_start())
+    visits = add_up(stays, "patient_id", "department_id", month_start()).repartition("patient_id")
     counted = hospital.with_department(weigh(visits.join(hospital.patient_rows(), "patient_id"), "patient_rows"))
     for dimension in ("department_name", "month"):
         counted = counted.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
