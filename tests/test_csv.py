@@ -12,6 +12,7 @@ from wardlens.plans.deliveries import PATIENT_RECORDS
 from wardlens.sources import csv_files, schemas
 from wardlens.sources.literals import literal_table
 from wardlens.sources.raw import MissingColumns, RawTables
+from wardlens.streaming import patients
 
 HEADER = ",".join(schemas.PERSON.names)
 
@@ -45,6 +46,16 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert rows_of(RawTables(spark, str(tmp_path), "csv")["departments"]) == [(2, "Lung, Chest")]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_may_end_with_either_line_break_in_tables_and_streams(spark, workspace, tmp_path, end):
+    records = [f"row_seq,{HEADER}", '1,1,"Al\r\nA\nB",,,,,,', '2,1,Bo,,,,,,"2020-01-31"']
+    (tmp_path / "patients.csv").write_text(end.join(records) + end, newline="")
+    raw = RawTables(spark, str(tmp_path), "csv")
+    assert [row[2] for row in rows_of(raw["patients"])] == ["Al\r\nA\nB", "Bo"]
+    streamed = patients.distinct_people(workspace, raw).catch_up()
+    assert_same(streamed, raw["patients"].fillna("Unknown", ["blood_group", "phone"]))
+
+
 def test_csv_table_that_does_not_fit_is_refused(spark, tmp_path):
     (tmp_path / "doctors.csv").write_text("doctor_id,doctor_name,department_id\n1,Dr. One,1\n")
     (tmp_path / "departments.csv").write_text("department_id,department_name\ntwo,Heart\n")

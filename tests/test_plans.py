@@ -32,8 +32,10 @@ def test_cleaning_never_shuffles_the_stays(large_spark, small_folder):
     assert "Exchange hashpartitioning" not in final_plan(large_spark, small_folder, "clean_admissions")
 
 
-@pytest.mark.parametrize("name", ["age_group_burden", "class_balance_weights", "filtered_age_histogram"])
-def test_register_is_deduplicated_once_for_the_join_and_the_median(large_spark, small_folder, name):
+@pytest.mark.parametrize(
+    "name", ["clean_patients", "age_group_burden", "class_balance_weights", "filtered_age_histogram"]
+)
+def test_register_is_deduplicated_once_for_the_rows_and_the_median(large_spark, small_folder, name):
     plan = final_plan(large_spark, small_folder, name)
     assert re.search(r"ReusedExchange .* Exchange hashpartitioning\(name#", plan)
 

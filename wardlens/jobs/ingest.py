@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.jobs.workspace import Workspace
 from wardlens.operators.sizing import use_all_cores
-from wardlens.plans.cleaning import IDENTITY, first_per_person
+from wardlens.plans.cleaning import IDENTITY, first_per_person_whole
 from wardlens.plans.deliveries import PATIENT_RECORDS, Layout, check_lines
 from wardlens.sources import schemas
 from wardlens.sources.releases import Release
@@ -48,4 +48,4 @@ def append_patients(workspace: Workspace, register: DataFrame, lines: DataFrame)
 
 def _people(rows: DataFrame, source: str, order: str) -> DataFrame:
     origin = (F.lit(source).alias("source"), F.col(order).alias("source_seq"))
-    return first_per_person(rows, order=order).select(*origin, *schemas.PERSON.names)
+    return first_per_person_whole(rows, order).select(*origin, *schemas.PERSON.names)

@@ -84,17 +84,13 @@ def load_summary(warehouse: Release) -> DataFrame:
 
 def _load_patients(delivered: RawHospital, warehouse: Release) -> None:
     register = delivered.table("patients")
-    people = cleaning.first_per_person(register, F.count("*").alias("copies"))
-    changes = Observation()
-    observed = people.withColumn("median_age", cleaning.median_age(register)).observe(
-        changes,
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("patients_raw"),
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates_removed"),
-        F.count_if(F.col("age") < 0).alias("ages_fixed"),
-        F.max("median_age").alias("median_age"),
-    )
-    warehouse.save("patients", cleaning.repair_people(observed, F.col("median_age")).drop("copies", "median_age"))
-    warehouse.facts.update(changes.get)
+    people = cleaning.first_per_person_whole(register).withColumn("median_age", cleaning.median_age(register))
+    changes, rows_before = Observation(), register.count()
+    figures = (F.count_if(F.col("age") < 0).alias("ages_fixed"), F.max("median_age").alias("median_age"))
+    repaired = cleaning.repair_people(people.observe(changes, *figures), F.col("median_age"))
+    warehouse.save("patients", repaired.drop("median_age"))
+    removed = rows_before - warehouse.row_count("patients")
+    warehouse.facts.update(changes.get, patients_raw=rows_before, duplicates_removed=removed)
 
 
 def _load_admissions(delivered: RawHospital, warehouse: Release, labels: str) -> None:

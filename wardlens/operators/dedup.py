@@ -10,14 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
-    """Per key, the row with the lowest value of the unique column ``order``, and any extra aggregates.
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the row with the lowest value of ``order``, in which only identical rows may tie.
 
     Columns are picked one by one, which lets the optimizer drop those that nobody reads.
     """
     picked = [F.min_by(name, order).alias(name) for name in rows.columns if name not in (*keys, order)]
-    kept = rows.groupBy(*keys).agg(F.min(order).alias(order), *picked, *extra)
-    return kept.select(*rows.columns, *kept.columns[len(rows.columns) :])
+    return rows.groupBy(*keys).agg(F.min(order).alias(order), *picked).select(rows.columns)
+
+
+def keep_first_whole(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Like keep_first, for a unique ``order`` and readers that need texts other than the keys.
+
+    To aggregate a text, Spark sorts all rows by their keys twice. Finding only the winning
+    numbers and then fetching their rows is cheaper.
+    """
+    winners = keep_first(rows.select(order, *keys), keys, order)
+    return rows.join(winners.select(order), order, "left_semi").select(rows.columns)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **instead: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """The cleaning rules for the patient register and the stays."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.bands import age_group, root_band
 from wardlens.functions.money import AMOUNT
 from wardlens.functions.stays import insurer, readmitted, stay_length
-from wardlens.operators.dedup import keep_first
+from wardlens.operators.dedup import keep_first, keep_first_whole
 from wardlens.operators.lookup import as_lookup
 from wardlens.operators.quantiles import quantile_neighbours
 from wardlens.sources import schemas
@@ -19,25 +20,30 @@ IDENTITY = ("name", "age", "gender", "city")
 UNKNOWN_DETAILS = {"blood_group": "Unknown", "phone": "Unknown"}
 
 
-def first_per_person(register: DataFrame, *extra: Column, order: str = "row_seq") -> DataFrame:
-    """Each person's earliest row, with any extra aggregates. A patient_id may remain several times, or not at all."""
-    return keep_first(register, IDENTITY, order, *extra)
+def first_per_person(register: DataFrame) -> DataFrame:
+    """Each person's earliest row. A patient_id may remain several times, or not at all."""
+    return keep_first(register, IDENTITY, "row_seq")
 
 
-def first_per_id(register: DataFrame, *extra: Column) -> DataFrame:
-    """Each patient_id's earliest row, with any extra aggregates over all of its rows."""
-    return keep_first(register, ["patient_id"], "row_seq", *extra)
+def first_per_person_whole(register: DataFrame, order: str = "row_seq") -> DataFrame:
+    """The rows of first_per_person, for readers of all their columns."""
+    return keep_first_whole(register, IDENTITY, order)
 
 
-def median_age(register: DataFrame) -> Column:
+def first_per_id(register: DataFrame) -> DataFrame:
+    """Each patient_id's earliest row."""
+    return keep_first(register, ["patient_id"], "row_seq")
+
+
+def median_age(register: DataFrame, counted_by: Sequence[str] = ("row_seq",)) -> Column:
     """The exact median of the distinct people's non-negative ages.
 
-    It is a subquery, which Spark skips for readers that need no age. It counts people by the two
-    columns that joins to patients read, so that Spark finds their shuffle equal and reuses it.
+    It is a subquery, which Spark skips for readers that need no age. If people are ``counted_by``
+    the columns that the main query takes from its own removal of duplicates, the two share one shuffle.
     """
     age = F.col("age")
-    people = first_per_person(register.select("row_seq", "patient_id", *IDENTITY))
-    people_per_age = people.groupBy(age).agg(F.expr("count(row_seq, patient_id) AS people"))
+    people = first_per_person(register.select(*counted_by, *IDENTITY))
+    people_per_age = people.groupBy(age).agg(F.call_function("count", *counted_by).alias("people"))
     return people_per_age.agg(F.percentile(F.when(age >= 0, age), 0.5, F.col("people"))).scalar()
 
 
@@ -49,7 +55,12 @@ def repair_people(people: DataFrame, usual_age: Column) -> DataFrame:
 
 def clean_patients(register: DataFrame) -> DataFrame:
     """One row per person, repaired with the median age."""
-    return repair_people(first_per_person(register), median_age(register))
+    return repair_people(first_per_person_whole(register), median_age(register))
+
+
+def clean_patients_for_joins(register: DataFrame) -> DataFrame:
+    """The rows of clean_patients, by a plan that is cheaper for readers of only their ids and identities."""
+    return repair_people(first_per_person(register), median_age(register, counted_by=["row_seq", "patient_id"]))
 
 
 def tidy_stays(admissions: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ class RawHospital(Hospital):
 
     @cached_property
     def patients(self) -> DataFrame:
-        return cleaning.clean_patients(self.table("patients"))
+        return cleaning.clean_patients_for_joins(self.table("patients"))
 
     @cached_property
     def admissions(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, Ti
 from wardlens.functions.money import or_zero
 from wardlens.functions.stays import stay_length
 from wardlens.operators.lookup import as_lookup
+from wardlens.operators.sizing import use_all_cores
 from wardlens.plans.cleaning import first_per_person, median_bills
 from wardlens.plans.hospital import RawHospital
 from wardlens.sources import schemas
@@ -27,7 +28,7 @@ def table_profile(raw: RawTables) -> DataFrame:
     """
     columns, cells = [], []
     for name in schemas.WAREHOUSE_TABLES:
-        table = raw[name]
+        table = use_all_cores(raw[name], key=schemas.TABLES[name].names[0])
         numbered = list(enumerate(table.schema, start=len(columns)))
         columns += [(number, name, field.name) for number, field in numbered]
         cells.append(table.select(F.stack(F.lit(len(numbered)), *(part for at in numbered for part in _cell(*at)))))

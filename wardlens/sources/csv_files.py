@@ -35,9 +35,18 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**DIALECT).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def line_end_option(spark: SparkSession, path: str) -> dict[str, str]:
+    """The reader's option for files whose header ends with CRLF; all files of the folder must then do so.
+
+    Left to detect that by itself, Spark would also turn a CRLF inside a quoted value into LF.
+    """
+    header = spark.read.text(path, lineSep="\n").first()
+    return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Read CSV files strictly. As values may span lines, each file is read by one task."""
-    return spark.read.schema(schema).options(**STRICT_READING).csv(path)
+    return spark.read.schema(schema).options(**STRICT_READING, **options).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

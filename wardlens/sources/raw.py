@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlens.sources import schemas
-from wardlens.sources.csv_files import STRICT_READING, csv_header, number_in_file_order, read_csv
+from wardlens.sources.csv_files import STRICT_READING, csv_header, line_end_option, number_in_file_order, read_csv
 from wardlens.sources.filesystem import Location
 from wardlens.sources.scratch import stage
 
@@ -47,13 +47,15 @@ class RawTables:
         return f"{str(self.folder).rstrip('/')}/{name}.{self.file_format}"
 
     def arrivals(self, name: str) -> DataFrame:
-        """The table as a stream of the files that it has now and gets later."""
+        """The table as a stream of the files that it has now and gets later. CSV files need all columns, in order."""
         path = self.path(name)
         if not Location(self.spark, path).is_folder():
             # A file stream takes a folder or a pattern. This pattern matches just the one file.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.options(**STRICT_READING).csv(path) if self.file_format == "csv" else reader.parquet(path)
+        if self.file_format == "csv":
+            return reader.options(**STRICT_READING, **line_end_option(self.spark, path)).csv(path)
+        return reader.parquet(path)
 
     def fingerprint(self, *names: str) -> str:
         """A text that changes when a file of these tables is added, replaced or removed. No file is opened."""
@@ -79,7 +81,7 @@ class RawTables:
         declared, header = schemas.TABLES[name], self.require_columns(name)
         types = {field.name: field.dataType for field in declared}
         layout = StructType([StructField(column, types.get(column, schemas.TEXT)) for column in header])
-        rows = read_csv(self.spark, self.path(name), layout)
+        rows = read_csv(self.spark, self.path(name), layout, **line_end_option(self.spark, self.path(name)))
         unnumbered = "row_seq" in types and "row_seq" not in header
         rows = number_in_file_order(rows, "row_seq") if unnumbered else stage(rows)
         absent = {column: F.lit(None).cast(types[column]) for column in types if column not in rows.columns}

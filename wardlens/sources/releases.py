@@ -118,7 +118,10 @@ class Output:
     def made_from(self, source: str) -> Release | None:
         """The current release, provided that it names this as its ``source``."""
         release = self.latest()
-        return release if release and release.facts.get("source") == source else None
+        if release is None or release.facts.get("source") != source:
+            return None
+        log.info("%s is up to date", release.folder)
+        return release
 
     @contextmanager
     def publish(self, **facts) -> Iterator[Release]:

@@ -15,6 +15,6 @@ def live_patients(workspace: Workspace) -> KeyedTable:
 
 def distinct_people(workspace: Workspace, raw: RawTables) -> Stream:
     """Merge each batch into live_patients. ``dropDuplicates`` would keep whichever row arrives first."""
-    stored, arrivals = live_patients(workspace), raw.arrivals("patients")
-    writer = for_each_batch(arrivals, lambda rows, _: stored.merge(first_per_person(rows).fillna(UNKNOWN_DETAILS)))
+    stored, arrivals = live_patients(workspace), raw.arrivals("patients").fillna(UNKNOWN_DETAILS)
+    writer = for_each_batch(arrivals, lambda rows, _: stored.merge(first_per_person(rows)))
     return Stream(workspace, "live_patients", writer, stored.read)
