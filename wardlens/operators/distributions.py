@@ -15,7 +15,7 @@ WHISKER_REACH = 1.5
 
 
 def with_group_figure(counts: DataFrame, by: Sequence[str], name: str, aggregate: Column) -> DataFrame:
-    """Add an aggregate of each row's group. Unlike a window, this gathers no group in one task.
+    """Add an aggregate of each row's group to the counts of a column with few levels, such as ages.
 
     ``counts`` should come out of an aggregation, whose shuffle Spark then reads twice.
     """

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from wardlens.functions.money import percent
 from wardlens.functions.stays import is_emergency, month_start
 from wardlens.operators.distributions import with_group_figure
+from wardlens.operators.lookup import as_lookup
 from wardlens.plans.hospital import Hospital
 from wardlens.plans.reports import doctors_with_workload
 from wardlens.plans.tallies import add_up, readmission_figures
+from wardlens.sources.scratch import stage
 
 
 def diagnosis_by_age_group(hospital: Hospital) -> DataFrame:
-    """Every diagnosis's count and share within each age group. Null is a value in both."""
-    counts = add_up(hospital.tally_per_patient_row(hospital.stays, "age_group"), "age_group", "diagnosis")
-    return with_group_figure(counts, ["age_group"], "group_stays", F.sum("stays")).select(
+    """Every diagnosis's count and share within each age group. Null is a value in both.
+
+    Diagnoses are free text, so one age group may have very many. The groups' totals travel to them.
+    """
+    tallies = hospital.tally_per_patient_row(hospital.stays, "age_group")
+    counts = stage(add_up(tallies, "age_group", "diagnosis").select("age_group", "diagnosis", "stays"))
+    totals = counts.groupBy(F.col("age_group").alias("group")).agg(F.sum("stays").alias("group_stays"))
+    return counts.join(as_lookup(totals), F.col("age_group").eqNullSafe(F.col("group"))).select(
         "age_group",
         "diagnosis",
         F.col("stays").alias("admissions_count"),
@@ -32,6 +39,7 @@ def seasonality(stays: DataFrame) -> DataFrame:
     """Per calendar month, its admissions per day and how they compare with those of all months.
 
     Counting per day keeps short months and years that are only partly covered from looking quiet.
+    A month counts with all its days if it has any stay.
     """
     months = stays.groupBy(month_start()).count().withColumn("days", F.dayofmonth(F.last_day("month")))
     seasons = months.groupBy(F.month("month").alias("calendar_month")).agg(
@@ -39,9 +47,12 @@ def seasonality(stays: DataFrame) -> DataFrame:
     )
     per_day = F.col("admissions") / F.col("days")
     compared = with_group_figure(seasons, [], "usual", F.sum("admissions") / F.sum("days")).select(
-        "calendar_month", "admissions", per_day.alias("admissions_per_day"), (per_day / F.col("usual")).alias("index")
+        "calendar_month",
+        "admissions",
+        per_day.alias("admissions_per_day"),
+        (per_day / F.col("usual")).alias("seasonal_index"),
     )
-    return compared.withColumnRenamed("index", "seasonal_index").orderBy("calendar_month")
+    return compared.orderBy("calendar_month")
 
 
 def experience_vs_workload(hospital: Hospital) -> DataFrame:

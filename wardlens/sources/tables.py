@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.operators.sizing import fits_broadcast
 from wardlens.sources.filesystem import Location
 from wardlens.sources.literals import literal_table
 from wardlens.sources.versions import Version, Versions
@@ -93,8 +94,7 @@ class StoredTable:
             rows.write.parquet((root / name).uri)
             folders = [name]
         else:
-            placed = rows.withColumn("part", self.partition).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet((root / name).uri)
+            rows.withColumn("part", self.partition).write.partitionBy("part").parquet((root / name).uri)
             folders = [f"{name}/{part}" for part in (root / name).names()]
         return {folder: (root / folder).size() for folder in folders}
 
@@ -131,9 +131,12 @@ class KeyedTable(StoredTable):
         return self._scan(list(self._versions.latest().folders))
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
+        """While the changed keys can be broadcast, the other rows pass by unshuffled. Beyond that, one shuffle does."""
         if len(folders) < 2:
             return self._scan(folders)
         oldest, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        if not fits_broadcast(changes.select(*self.keys)):
+            return self.winners(oldest.unionByName(changes))
         contested = _match(oldest, changes, self.keys, "left_semi").unionByName(changes)
         return _match(oldest, changes, self.keys, "left_anti").unionByName(self.winners(contested))
 
