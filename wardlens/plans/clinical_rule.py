@@ -8,6 +8,7 @@ from wardlens.functions.draws import uniform
 from wardlens.functions.risk_rule import POINTS_PER_UNIT, age_points, risk_probability, stay_points, usable_age
 from wardlens.functions.stays import OUTCOME_NAMES, flag, readmitted
 from wardlens.operators import classification
+from wardlens.operators.distributions import with_group_figure
 from wardlens.plans.hospital import RawHospital
 from wardlens.sources.scratch import stage
 
@@ -66,6 +67,19 @@ def calibration(hospital: RawHospital) -> DataFrame:
     ).orderBy("risk_band")
 
 
+def observed_over_expected(hospital: RawHospital) -> DataFrame:
+    """Per known department, its recorded readmissions over those that the rule expects of its stays.
+
+    Expectations are scaled to add up to the recorded total, so a ``ratio`` of 1 is the hospital's average.
+    """
+    figures = (F.count("*").alias("stay_count"), F.sum(readmitted()).alias("observed"))
+    per_id = with_risk(hospital).groupBy("department_id").agg(*figures, F.sum("risk_probability").alias("risk"))
+    known = stage(hospital.departments.join(per_id, "department_id"))
+    scaled = with_group_figure(known, [], "scale", F.try_divide(F.sum("observed"), F.sum("risk")))
+    expected = scaled.withColumn("expected", F.col("risk") * F.col("scale")).drop("risk", "scale")
+    return expected.withColumn("ratio", F.try_divide("observed", "expected"))
+
+
 def _cells(hospital: RawHospital) -> DataFrame:
     predicted = flag(F.col("points") >= CUT_OFF_POINTS)
     return with_risk(hospital).agg(*classification.confusion_cells(readmitted(), predicted))

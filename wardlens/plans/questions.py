@@ -1,6 +1,6 @@
-"""Questions that go beyond the standing reports: who falls ill with what, who returns, who works most."""
+"""Questions that go beyond the standing reports: who falls ill with what and when, who returns, who works most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.money import percent
@@ -55,6 +55,20 @@ def seasonality(stays: DataFrame) -> DataFrame:
     return compared.orderBy("calendar_month")
 
 
+def bed_census(stays: DataFrame) -> DataFrame:
+    """Per department_id and day on which someone came or left: how many did, and the beds taken that night.
+
+    A cleaned stay is one arrival and one departure rather than a row per night, and only the daily
+    counts are accumulated. An open stay keeps its bed.
+    """
+    departure = F.date_add("admission_date", "length_of_stay")
+    moves = stays.select("department_id", F.posexplode(F.array("admission_date", departure)).alias("leaves", "day"))
+    days = moves.where(F.isnotnull("day")).groupBy("department_id", "day")
+    counts = days.agg(F.count_if(F.col("leaves") == 0).alias("admitted"), F.sum("leaves").alias("discharged"))
+    so_far = Window.partitionBy("department_id").orderBy("day")
+    return counts.withColumn("occupied_beds", F.sum(F.col("admitted") - F.col("discharged")).over(so_far))
+
+
 def experience_vs_workload(hospital: Hospital) -> DataFrame:
     """Per department, how its doctors' experience and workload correlate; null if either never varies."""
     experience, workload = F.col("years_experience"), F.col("workload")

@@ -43,6 +43,11 @@ def rule_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return clinical_rule.calibration(RawHospital.at(spark, folder))
 
 
+def risk_adjusted_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which departments have more readmissions than the age and illness of their patients explain."""
+    return clinical_rule.observed_over_expected(RawHospital.at(spark, folder))
+
+
 def history_readmission_flag(spark: SparkSession, folder: str) -> DataFrame:
     """For every stay, whether the patient's next one began within 30 days of the discharge."""
     return history.history_flags(RawTables(spark, folder)["admissions"])

@@ -106,6 +106,11 @@ def admission_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     return questions.seasonality(RawHospital.at(spark, folder).table("admissions"))
 
 
+def daily_bed_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department's admissions, discharges and occupied beds day by day, for planning capacity."""
+    return questions.bed_census(RawHospital.at(spark, folder).stays)
+
+
 def experience_vs_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a department's senior doctors handle more stays than its junior ones."""
     return questions.experience_vs_workload(RawHospital.at(spark, folder))
