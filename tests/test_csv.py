@@ -41,6 +41,15 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert found == [(number, *line) for number, line in enumerate(expected, start=1)]
 
 
+def test_register_of_single_lines_is_split_and_still_numbered_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    (tmp_path / "patients.csv").write_text("\n".join([HEADER, *(f"{at},Person {at},,,,,," for at in range(1, 201))]))
+    register = RawTables(session, str(tmp_path), "csv", single_line_records=True)["patients"]
+    assert len(register.inputFiles()) > 1
+    assert rows_of(register.select("row_seq", "patient_id")) == [(at, at) for at in range(1, 201)]
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "departments.csv").write_text('floor,department_name,department_id\n3,"Lung, Chest",2\n')
     assert rows_of(RawTables(spark, str(tmp_path), "csv")["departments"]) == [(2, "Lung, Chest")]

@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.jobs import adhoc, corrections, dashboard, ingest, load, modelling, refresh, reports
@@ -33,7 +34,7 @@ class Commands:
 
     def __init__(self, spark: SparkSession, args: Namespace):
         self.spark, self.args = spark, args
-        self.raw = RawTables(spark, args.input, args.format) if "format" in args else None
+        self.raw = RawTables(spark, args.input, args.format, args.single_line_records) if "format" in args else None
         self.workspace = Workspace(spark, args.workspace) if "workspace" in args else None
 
     def refresh(self) -> None:
@@ -150,6 +151,9 @@ def build_parser() -> ArgumentParser:
         if reads_input:
             command.add_argument("--input", required=True, help="folder of the delivered tables")
             command.add_argument("--format", choices=FORMATS, default="parquet", help="their file format")
+            command.add_argument(
+                "--single-line-records", action="store_true", help="no CSV value holds a line break, so files may split"
+            )
         if workspace:
             command.add_argument("--workspace", required=True, help="folder in which the jobs keep their outputs")
         command.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
@@ -209,5 +213,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wardlens").setLevel(logging.INFO)
     try:
         args.run(Commands(open_session(f"wardlens {args.command}"), args))
-    except (MissingColumns, NotPublished, NoExamples, ConcurrentWrite) as problem:
+    except (AnalysisException, MissingColumns, NotPublished, NoExamples, ConcurrentWrite) as problem:
         raise SystemExit(f"wardlens {args.command}: {problem}") from problem

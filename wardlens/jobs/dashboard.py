@@ -1,9 +1,12 @@
 """Keep the dashboard's wide table and publish the tables behind its tabs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.jobs.workspace import Workspace
+from wardlens.parallel import side_by_side
 from wardlens.plans import charts, dashboard
 from wardlens.plans.dashboard import PER_FILTER, Selection
 from wardlens.plans.hospital import Hospital
@@ -46,20 +49,37 @@ def refresh_dashboard(workspace: Workspace, filters: DataFrame | Selection) -> R
 
     with output.publish(source=warehouse.name) as release:
         selected = dashboard.apply_filters(tally(in_reach), filters, warehouse["departments"])
-        condensed = stage(charts.condense(selected, PER_FILTER))
-        release.save_all(
-            {
-                "filter_options": dashboard.filter_options(star),
-                "headline": dashboard.headline(condensed, filters),
-                "monthly_admissions": charts.monthly_admissions(condensed, PER_FILTER),
-                "revenue_by_department": charts.revenue_by_department(condensed, PER_FILTER),
-                "insurance_share": charts.insurance_share(condensed, PER_FILTER),
-                "department_summary": dashboard.department_summary(condensed),
-                "stay_box": charts.stay_box(condensed, PER_FILTER),
-                "top_diagnoses": dashboard.top_diagnoses(selected),
-                "age_histogram": dashboard.age_histogram(selected),
-                "age_groups": dashboard.age_groups(selected),
-                "high_risk_patients": dashboard.high_risk_patients(selected, warehouse["patients"]),
-            }
-        )
+        steps = {
+            "totals": partial(_save_totals, release, selected, filters),
+            "case mix": partial(_save_case_mix, release, selected, filters, warehouse["patients"]),
+            "menu": partial(release.save, "filter_options", dashboard.filter_options(star)),
+        }
+        side_by_side(workspace.spark, steps)
     return release
+
+
+def _save_totals(release: Release, selected: DataFrame, filters: DataFrame) -> None:
+    """The tables by department, month, length and insurer, from one pass over the stays."""
+    condensed = stage(charts.condense(selected, PER_FILTER))
+    release.save_all(
+        {
+            "headline": dashboard.headline(condensed, filters),
+            "monthly_admissions": charts.monthly_admissions(condensed, PER_FILTER),
+            "revenue_by_department": charts.revenue_by_department(condensed, PER_FILTER),
+            "insurance_share": charts.insurance_share(condensed, PER_FILTER),
+            "department_summary": dashboard.department_summary(condensed),
+            "stay_box": charts.stay_box(condensed, PER_FILTER),
+        }
+    )
+
+
+def _save_case_mix(release: Release, selected: DataFrame, filters: DataFrame, patients: DataFrame) -> None:
+    """The tables by diagnosis, age and patient. Each reads its own few columns of the stays."""
+    release.save_all(
+        {
+            "top_diagnoses": dashboard.top_diagnoses(selected),
+            "age_histogram": dashboard.age_histogram(selected),
+            "age_groups": dashboard.age_groups(selected),
+            "high_risk_patients": dashboard.high_risk_patients(selected, filters, patients),
+        }
+    )

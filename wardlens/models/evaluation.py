@@ -1,4 +1,4 @@
-"""Judging fitted models on held-out stays, and reading what they have learnt."""
+"""Measuring fitted models on held-out stays, and reading what they have learnt."""
 
 import math
 from collections.abc import Mapping

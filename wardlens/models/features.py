@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.stays import is_emergency
 from wardlens.operators.distributions import with_group_figure
+from wardlens.operators.lookup import as_lookup
 from wardlens.plans.hospital import Hospital
 
 CATEGORIES = ("gender", "insurance_type", "discharge_status")
@@ -41,7 +42,7 @@ def category_codes(rows: DataFrame) -> DataFrame:
 
 def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace the categories by their codes. One that has no code becomes null."""
-    encoded = rows
+    encoded, codes = rows, as_lookup(codes)
     for feature in CATEGORIES:
         own = codes.where(F.col("feature") == feature).select(F.col("category").alias(feature), "code")
         encoded = encoded.join(own, feature, "left").drop(feature).withColumnRenamed("code", feature)

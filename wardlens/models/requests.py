@@ -27,8 +27,8 @@ def answer(requests: DataFrame, departments: DataFrame, model: RiskModel) -> Dat
     request = F.struct(*requests.columns, "department_id").alias("request")
     inputs = distinct.withColumn("is_emergency", is_emergency()).select(request, *FEATURES)
     scored = model.score(inputs).select("request.*", "probability")
-    judged = scored.withColumn("reason", _first_complaint()).withColumn("valid", F.isnull("reason"))
-    answered = judged.withColumn("probability", F.when(F.col("valid"), F.col("probability")))
+    checked = scored.withColumn("reason", _first_complaint()).withColumn("valid", F.isnull("reason"))
+    answered = checked.withColumn("probability", F.when(F.col("valid"), F.col("probability")))
     return answered.withColumns({"model_name": F.lit(model.name), "high_risk": high_risk()})
 
 

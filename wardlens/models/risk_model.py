@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import encode
 from wardlens.models.scaling import Scaling
-from wardlens.operators.lookup import as_lookup
+from wardlens.operators.lookup import settle
 from wardlens.parallel import side_by_side
 from wardlens.sources.releases import Release
 
@@ -56,4 +56,4 @@ class RiskModel:
     def load(cls, release: Release) -> "RiskModel":
         name = release.facts["model_name"]
         classifier = CANDIDATES[name].model_type.load(f"{release.folder}/classifier")
-        return cls(name, as_lookup(release["category_codes"]), Scaling.from_table(release["scaling"]), classifier)
+        return cls(name, settle(release["category_codes"]), Scaling.from_table(release["scaling"]), classifier)

@@ -13,7 +13,7 @@ from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.scaling import Scaling
 from wardlens.models.split import TEST, TRAIN, stratified_split
-from wardlens.operators.lookup import as_lookup, settle
+from wardlens.operators.lookup import settle
 from wardlens.operators.sizing import use_all_cores
 from wardlens.parallel import side_by_side
 from wardlens.plans.hospital import Hospital
@@ -43,7 +43,7 @@ class Examples:
 
     @cached_property
     def codes(self) -> DataFrame:
-        return as_lookup(settle(features.category_codes(self.rows)))
+        return settle(features.category_codes(self.rows))
 
     @cached_property
     def split(self) -> DataFrame:

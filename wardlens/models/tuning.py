@@ -1,7 +1,7 @@
 """Choosing the decision tree's depth by cross-validation.
 
 A tree grows greedily from the root, so a shallow tree is the top of a deeper one. Each fold
-therefore fits only the deepest tree. The others are judged by merging that tree's leaves.
+therefore fits only the deepest tree. The others are measured by merging that tree's leaves.
 """
 
 from collections.abc import Sequence

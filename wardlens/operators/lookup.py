@@ -1,5 +1,7 @@
 """Broadcasting a table only after its size has been checked."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,14 @@ def settle(rows: DataFrame) -> DataFrame:
     return stage(rows) if local is None else local
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
     """The side of a join that is usually small: broadcast if it is, else shuffled.
 
-    If its files don't already show that it fits, it is computed and measured first. Adaptive
-    execution would learn its size only after it had shuffled the large side.
+    Its files may show that it fits, or the caller may know that it has ``at_most`` so many rows.
+    Otherwise it is computed and measured first. Adaptive execution would learn its size only after
+    it had shuffled the large side.
     """
-    if fits_broadcast(rows):
+    if at_most <= settings.lookup_rows(rows.sparkSession) or fits_broadcast(rows):
         return F.broadcast(rows)
     local = _as_local(rows)
     return stage(rows) if local is None else F.broadcast(local)

@@ -1,4 +1,4 @@
-"""The additive clinical rule applied to the stays as delivered, and judged against their labels."""
+"""The additive clinical rule applied to the stays as delivered, and measured against their labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

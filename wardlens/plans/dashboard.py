@@ -111,7 +111,7 @@ def age_histogram(selected: DataFrame) -> DataFrame:
     return bars.withColumnRenamed("count", "admissions")
 
 
-def high_risk_patients(selected: DataFrame, patients: DataFrame) -> DataFrame:
+def high_risk_patients(selected: DataFrame, filters: DataFrame, patients: DataFrame) -> DataFrame:
     """Each filter's most often readmitted ids. Names are looked up last, one row per patient row."""
     returning = add_up(selected, "filter_id", "patient_id").where(F.col("stays") > 1)
     top = top_per_group(returning, PER_FILTER, [F.desc("readmissions"), "patient_id"], TOP_PATIENTS).select(
@@ -121,7 +121,7 @@ def high_risk_patients(selected: DataFrame, patients: DataFrame) -> DataFrame:
         "readmissions",
         half_even(mean_bill(), 0).alias("avg_bill"),
     )
-    return patients.join(as_lookup(top), "patient_id").select(
+    return patients.join(as_lookup(top, at_most=TOP_PATIENTS * filters.count()), "patient_id").select(
         "filter_id", "row_seq", "patient_id", "name", "age", "total_admissions", "readmissions", "avg_bill"
     )
 

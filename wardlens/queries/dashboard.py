@@ -85,7 +85,8 @@ def filtered_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def filtered_high_risk_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen most often readmitted patients with name, age and average bill, for every saved filter."""
     hospital = RawHospital.at(spark, folder)
-    return dashboard.high_risk_patients(_selected(hospital, hospital.admissions), hospital.patients)
+    selected = _selected(hospital, hospital.admissions)
+    return dashboard.high_risk_patients(selected, hospital.table("saved_filters"), hospital.patients)
 
 
 def department_month_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlens.sources import schemas
-from wardlens.sources.csv_files import STRICT_READING, csv_header, line_end_option, number_in_file_order, read_csv
+from wardlens.sources.csv_files import STRICT_READING, csv_header, line_end_option, number_in_file_order
 from wardlens.sources.filesystem import Location
 from wardlens.sources.scratch import stage
 
@@ -25,12 +25,14 @@ class MissingColumns(ValueError):
 class RawTables:
     """The tables ``<folder>/<name>.<file_format>``, each a file or a folder of files.
 
-    A stream over one of them takes at most ``files_per_batch`` files at a time.
+    A CSV file whose values may hold line breaks has to be read by one task; promising
+    ``single_line_records`` lets many tasks share it. A stream takes at most ``files_per_batch`` at a time.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    single_line_records: bool = False
     files_per_batch: int = 10_000
 
     def __post_init__(self) -> None:
@@ -54,7 +56,7 @@ class RawTables:
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "csv":
-            return reader.options(**STRICT_READING, **line_end_option(self.spark, path)).csv(path)
+            return reader.options(**self._csv_options(name)).csv(path)
         return reader.parquet(path)
 
     def fingerprint(self, *names: str) -> str:
@@ -76,12 +78,17 @@ class RawTables:
             raise MissingColumns(f"{self.path(name)} lacks {', '.join(missing)}")
         return delivered
 
+    def _csv_options(self, name: str) -> dict:
+        if self.single_line_records:
+            return STRICT_READING | {"multiLine": False}
+        return STRICT_READING | line_end_option(self.spark, self.path(name))
+
     def _read_csv(self, name: str) -> DataFrame:
         """Parse the files once, matching columns by name. A register without ``row_seq`` is numbered in file order."""
         declared, header = schemas.TABLES[name], self.require_columns(name)
         types = {field.name: field.dataType for field in declared}
         layout = StructType([StructField(column, types.get(column, schemas.TEXT)) for column in header])
-        rows = read_csv(self.spark, self.path(name), layout, **line_end_option(self.spark, self.path(name)))
+        rows = self.spark.read.schema(layout).options(**self._csv_options(name)).csv(self.path(name))
         unnumbered = "row_seq" in types and "row_seq" not in header
         rows = number_in_file_order(rows, "row_seq") if unnumbered else stage(rows)
         absent = {column: F.lit(None).cast(types[column]) for column in types if column not in rows.columns}

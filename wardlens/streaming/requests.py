@@ -46,11 +46,11 @@ def answer_requests(workspace: Workspace, raw: RawTables) -> Stream:
     answers, set_aside = live_answers(workspace), invalid_requests(workspace)
 
     def answer(entries: DataFrame, batch_id: int) -> None:
-        judged = stage(requests.answer(entries, known_departments, model))
-        periods = {period for (period,) in judged.select(_period()).distinct().collect()}
+        checked = stage(requests.answer(entries, known_departments, model))
+        periods = {period for (period,) in checked.select(_period()).distinct().collect()}
 
         def store(table: StoredTable, valid: bool) -> None:
-            table.append_new(judged.where(F.col("valid") == valid), ["request_id"], lambda period: period in periods)
+            table.append_new(checked.where(F.col("valid") == valid), ["request_id"], lambda period: period in periods)
 
         steps = {"valid": partial(store, answers, True), "invalid": partial(store, set_aside, False)}
         side_by_side(workspace.spark, steps)
