@@ -1,20 +1,25 @@
 """The three candidate models: how each is fitted, and how it gives a probability.
 
+The tree and the forest split by Gini impurity, but use MLlib's regression estimators. The variance
+of 0/1 labels is exactly half their Gini impurity, so the splits and importances are the same, and a
+leaf's mean is its weighted share of label 1. The classification estimators would go on to merge
+sibling leaves that predict the same class, and so lose the difference between a 55% and a 90% risk.
+
 Estimators read the columns ``features``, ``label`` and ``weight``.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,29 +31,25 @@ LOGISTIC, TREE, FOREST = "Logistic Regression", "Decision Tree", "Random Forest"
 
 
 class Candidate(ABC):
-    """A kind of model. It may take its features ``standardized``, and its fit may draw samples of the rows."""
+    """A kind of model. One that ``grows_trees`` takes its features coarsened, any other standardized."""
 
     model_type: type[Model]
-    standardized = False
-    draws_samples = True
+    grows_trees: bool
 
     @abstractmethod
-    def estimator(self, train_rows: int) -> Estimator: ...
+    def estimator(self, train_rows: int) -> Estimator:
+        """The estimator for so many train rows."""
 
     @abstractmethod
     def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add the ``probability`` of label 1 to rows that have the features as numbers."""
 
-    def fit(self, rows: DataFrame, size: int) -> Model:
-        return self.estimator(size).fit(rows)
-
 
 class Logistic(Candidate):
     """Minimises the weighted sum of losses plus half the sum of squared coefficients."""
 
     model_type = LogisticRegressionModel
-    standardized = True
-    draws_samples = False
+    grows_trees = False
 
     def estimator(self, train_rows: int) -> Estimator:
         """MLlib averages the losses over the total weight, which balanced weights make the number of rows."""
@@ -57,57 +58,55 @@ class Logistic(Candidate):
         )
 
     def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Written out as an expression, which runs in generated code and builds no vectors."""
+        """Written out as an expression, which runs in generated code and builds no vectors.
+
+        ``transform`` would also send the model's training summary to the executors, which fails
+        in Spark 4.1 once any job of the session has used an ``Observation``.
+        """
         terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
         return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
+@dataclass(frozen=True)
 class Tree(Candidate):
-    """A Gini tree whose leaves give their weighted share of label 1.
+    """One Gini tree."""
 
-    The variance of 0/1 labels is half their Gini impurity, so a regression tree makes the same
-    splits. MLlib's classification tree would go on to merge sibling leaves that predict the same
-    class, and with them the difference between, say, a 55% and a 90% risk.
-    """
+    max_depth: int
 
     model_type = DecisionTreeRegressionModel
-
-    def __init__(self, max_depth: int = 6):
-        self.max_depth = max_depth
+    grows_trees = True
 
     def estimator(self, train_rows: int) -> Estimator:
         return DecisionTreeRegressor(weightCol="weight", maxDepth=self.max_depth, seed=SEED)
 
     def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Rounding can leave the share of a pure leaf just outside 0 to 1."""
         return model.transform(assemble(rows, features)).withColumn("probability", clip(F.col("prediction"), 0, 1))
 
 
-class Forest(Candidate):
-    """The mean of 200 Gini trees, which try three of the nine features at each split."""
+@dataclass(frozen=True)
+class Forest(Tree):
+    """The mean of many Gini trees, which try three of the nine features at each split."""
 
-    model_type = RandomForestClassificationModel
+    trees: int
+
+    model_type = RandomForestRegressionModel
 
     def estimator(self, train_rows: int) -> Estimator:
         """Caching each row's place in the trees saves walking them from the root at every level."""
-        return RandomForestClassifier(
-            weightCol="weight", numTrees=200, maxDepth=8, featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True
+        return RandomForestRegressor(
+            weightCol="weight",
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy="sqrt",
+            seed=SEED,
+            cacheNodeIds=True,
         )
 
-    def fit(self, rows: DataFrame, size: int) -> Model:
-        """The model is parted from its training summary, which holds the session.
-
-        Spark 4.1 can't send that to the executors, and so can't score with the model, once any
-        job of the session has used an ``Observation``.
-        """
-        model = super().fit(rows, size)
-        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-        return model
-
-    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        """A forest that has never seen label 1 has no entry for it."""
-        of_label_one = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-        return model.transform(assemble(rows, features)).withColumn("probability", of_label_one)
-
 
 # Of equally good models, the earlier one wins.
-CANDIDATES: dict[str, Candidate] = {LOGISTIC: Logistic(), TREE: Tree(), FOREST: Forest()}
+CANDIDATES: dict[str, Candidate] = {
+    LOGISTIC: Logistic(),
+    TREE: Tree(max_depth=6),
+    FOREST: Forest(max_depth=8, trees=200),
+}

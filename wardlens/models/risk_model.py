@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import encode
 from wardlens.models.scaling import Scaling
+from wardlens.models.tree_rows import coarsen
 from wardlens.operators.lookup import settle
 from wardlens.parallel import side_by_side
 from wardlens.sources.releases import Release
@@ -37,7 +38,7 @@ class RiskModel:
         """
         candidate, features = CANDIDATES[self.name], self.scaling.features
         encoded = encode(rows, self.codes)
-        inputs = self.scaling.apply(encoded) if candidate.standardized else encoded
+        inputs = coarsen(encoded) if candidate.grows_trees else self.scaling.apply(encoded)
         scored = candidate.predict(self.classifier, inputs, features)
         incomplete = F.greatest(*map(F.isnull, features))
         kept = [name for name in rows.columns if name not in features]

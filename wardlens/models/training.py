@@ -1,11 +1,10 @@
 """From the cleaned tables to fitted models."""
 
-import math
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Collection
+from contextlib import nullcontext
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models import features
@@ -13,23 +12,13 @@ from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.scaling import Scaling
 from wardlens.models.split import TEST, TRAIN, stratified_split
+from wardlens.models.tree_rows import tree_rows
 from wardlens.operators.lookup import settle
 from wardlens.operators.sizing import use_all_cores
 from wardlens.parallel import side_by_side
 from wardlens.plans.hospital import Hospital
 from wardlens.sources.scratch import stage
 
-# A forest holds about 2 kB per row while it grows.
-ROWS_PER_TASK = 200_000
-MIN_TASKS, MAX_TASKS = 8, 100_000
-
-# Rows that are alike take the same way through a tree. Next to each other they keep its counters in
-# the processor's cache.
-ALIKE = ("is_emergency", "discharge_status", "age", "length_of_stay")
-
-# Saves MLlib a pass over the rows to count the classes.
-BINARY_LABEL = {"ml_attr": {"type": "binary"}}
-
 
 class NoExamples(ValueError):
     """No stay has all that a model needs to learn from it."""
@@ -67,34 +56,19 @@ class Examples:
         counts, scaling = side_by_side(spark, summaries).values()
         size = sum(counts.values())
 
-        def fit_one(name: str, inputs: DataFrame) -> RiskModel:
+        def fit_one(name: str, for_trees: DataFrame | None) -> RiskModel:
             candidate = CANDIDATES[name]
-            prepared = balanced(scaling.apply(inputs) if candidate.standardized else inputs, counts)
-            return RiskModel(name, self.codes, scaling, candidate.fit(prepared, size))
+            weighted = balanced(for_trees if candidate.grows_trees else scaling.apply(encoded), counts)
+            return RiskModel(name, self.codes, scaling, candidate.estimator(size).fit(weighted))
 
-        order_matters = any(CANDIDATES[name].draws_samples for name in names)
-        with arranged(encoded, size) if order_matters else nullcontext(encoded) as inputs:
-            return side_by_side(spark, {name: partial(fit_one, name, inputs) for name in names})
+        needs_tree_rows = any(CANDIDATES[name].grows_trees for name in names)
+        with tree_rows(encoded, size) if needs_tree_rows else nullcontext() as for_trees:
+            return side_by_side(spark, {name: partial(fit_one, name, for_trees) for name in names})
 
 
 def label_counts(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("label").count().collect())
-
-
-@contextmanager
-def arranged(encoded: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Hold the rows in partitions and in an order that depend on the rows alone.
-
-    MLlib draws its samples by position. So the same examples give the same model on any cluster,
-    and a partition that is lost with its executor comes back exactly as it was.
-    """
-    tasks = min(max(MIN_TASKS, math.ceil(size / ROWS_PER_TASK)), MAX_TASKS)
-    needed = encoded.select(*features.EXAMPLE_KEY, *features.FEATURES, "label")
-    held = needed.repartition(tasks, *features.EXAMPLE_KEY).sortWithinPartitions(*ALIKE, *features.EXAMPLE_KEY)
-    try:
-        yield held.persist()
-    finally:
-        held.unpersist()
+    """The number of examples with each label."""
+    return dict(rows.groupBy("label").agg(F.sum(_copies(rows))).collect())
 
 
 def balanced(encoded: DataFrame, counts: dict[int, int]) -> DataFrame:
@@ -103,5 +77,9 @@ def balanced(encoded: DataFrame, counts: dict[int, int]) -> DataFrame:
         raise NoExamples("There are too few stays with an age, a bill and a discharge date to train on.")
     per_label = sum(counts.values()) / len(counts)
     weights = F.create_map(*(F.lit(part) for label, count in counts.items() for part in (label, per_label / count)))
-    label = F.col("label").alias("label", metadata=BINARY_LABEL if len(counts) == 2 else {})
-    return features.assemble(encoded).select("features", label, weights[F.col("label")].alias("weight"))
+    weight = weights[F.col("label")] * _copies(encoded)
+    return features.assemble(encoded).select("features", "label", weight.alias("weight"))
+
+
+def _copies(rows: DataFrame) -> Column:
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wardlens.models.classifiers import Tree
 from wardlens.models.features import assemble
 from wardlens.models.split import fold_number
-from wardlens.models.training import Examples, arranged, balanced, label_counts
+from wardlens.models.training import Examples, balanced, label_counts
+from wardlens.models.tree_rows import tree_rows
 from wardlens.operators.classification import area_under_curve, roc_points
 from wardlens.parallel import side_by_side
 from wardlens.sources.literals import literal_table
@@ -39,8 +40,8 @@ def tune_depth(examples: Examples, depths: Sequence[int] = DEPTHS, folds: int =
 def held_out_aucs(examples: Examples, depths: Sequence[int], folds: int) -> DataFrame:
     """The ``auc`` on each ``fold`` of the train rows, of a tree of each ``max_depth`` fitted on the other folds."""
     spark = examples.rows.sparkSession
-    with arranged(examples.encoded(examples.train), examples.train.count()) as train:
-        folded = train.withColumn("fold", fold_number(folds))
+    train = examples.encoded(examples.train).withColumn("fold", fold_number(folds))
+    with tree_rows(train, examples.train.count(), also=["fold"]) as folded:
         trials = {fold: partial(_leaf_counts, folded, fold, depths) for fold in range(1, folds + 1)}
         leaves = reduce(DataFrame.unionByName, side_by_side(spark, trials).values())
 
@@ -61,13 +62,14 @@ def _leaf_counts(folded: DataFrame, fold: int, depths: Sequence[int]) -> DataFra
     held_out, positive = F.col("fold") == fold, F.col("label") == 1
     others = folded.where(~held_out)
     counts = label_counts(others)
-    tree = Tree(max(depths)).fit(balanced(others, counts), sum(counts.values())).setLeafCol("leaf")
+    tree = Tree(max(depths)).estimator(sum(counts.values())).fit(balanced(others, counts)).setLeafCol("leaf")
     per_leaf = tree.transform(assemble(folded)).groupBy(F.col("leaf").cast("int"))
-    figures = (~held_out, ~held_out & positive, held_out & positive, held_out & ~positive)
+    kinds = (~held_out, ~held_out & positive, held_out & positive, held_out & ~positive)
+    figures = (F.sum(F.when(kind, F.col("copies")).otherwise(0)) for kind in kinds)
     starts = _leaf_starts(tree)
     rows = [
         (fold, depth, int(starts[leaf] * 2**depth), *leaf_figures)
-        for leaf, *leaf_figures in per_leaf.agg(*map(F.count_if, figures)).collect()
+        for leaf, *leaf_figures in per_leaf.agg(*figures).collect()
         for depth in depths
     ]
     schema = "fold int, max_depth int, node int, fitted long, fitted_positives long, positives long, negatives long"
