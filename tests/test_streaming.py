@@ -1,5 +1,6 @@
 """The streams end with the same tables however their input is cut into batches, ordered and interrupted."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tests.made_up import stay
 from wardlens.jobs.workspace import Workspace
 from wardlens.sources.raw import RawTables
 from wardlens.streaming import alerts
+from wardlens.streaming.admissions import STATE_PARTITIONS
 from wardlens.streaming.catalog import STREAMS
 
 # Each stream's arriving table, and the entry point whose SQL states its final table.
@@ -75,6 +77,17 @@ def test_alerts_of_a_crowded_patient_need_only_recent_history(large_spark, tmp_p
     assert_matches_sql(alerts.readmission_alerts(workspace, raw).catch_up(), "stream_readmission_alerts", raw.folder)
 
 
+def test_file_with_an_old_date_still_counts_and_state_stays_small(spark, workspace, tmp_path):
+    raw = RawTables(spark, made_up.deliver(tmp_path / "input", admissions=[stay(1)]))
+    STREAMS["live_monthly_trend"](workspace, raw).catch_up()
+    made_up.deliver(tmp_path / "input", admissions=[stay(2)])
+    os.utime(max(Path(raw.path("admissions")).iterdir()), (10**9, 10**9))
+    assert rows_of(STREAMS["live_monthly_trend"](workspace, raw).catch_up()) == [("2023-01", 2, 200, 0)]
+
+    state = Path(workspace.path("checkpoints/live_monthly_trend/state/0"))
+    assert len(list(state.glob("[0-9]*"))) == STATE_PARTITIONS < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_following_stream_picks_up_new_files(spark, workspace, tmp_path):
     raw = RawTables(spark, made_up.deliver(tmp_path / "input", admissions=[stay(1)]))
     stream = STREAMS["live_monthly_trend"](workspace, raw)

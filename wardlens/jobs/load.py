@@ -95,7 +95,7 @@ def _load_patients(delivered: RawHospital, warehouse: Release) -> None:
 
 def _load_admissions(delivered: RawHospital, warehouse: Release, labels: str) -> None:
     admissions = delivered.table("admissions")
-    stays = cleaning.tidy_stays(use_all_cores(_labelled(delivered, labels), "admission_id", admissions))
+    stays = cleaning.tidy_stays(use_all_cores(_labelled(delivered, labels), "admission_id", source=admissions))
     marked = stays.withColumn("unbilled", F.isnull("billing_amount"))
     changes = Observation()
     observed = cleaning.fill_bills(marked, cleaning.median_bills(admissions)).observe(

@@ -45,16 +45,19 @@ class Candidate(ABC):
         """Add the ``probability`` of label 1 to rows that have the features as numbers."""
 
 
+@dataclass(frozen=True)
 class Logistic(Candidate):
     """Minimises the weighted sum of losses plus half the sum of squared coefficients."""
 
+    tolerance: float
+
     model_type = LogisticRegressionModel
     grows_trees = False
 
     def estimator(self, train_rows: int) -> Estimator:
         """MLlib averages the losses over the total weight, which balanced weights make the number of rows."""
         return LogisticRegression(
-            weightCol="weight", maxIter=1000, tol=1e-10, regParam=1 / train_rows, standardization=False
+            weightCol="weight", maxIter=1000, tol=self.tolerance, regParam=1 / train_rows, standardization=False
         )
 
     def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -106,7 +109,7 @@ class Forest(Tree):
 
 # Of equally good models, the earlier one wins.
 CANDIDATES: dict[str, Candidate] = {
-    LOGISTIC: Logistic(),
+    LOGISTIC: Logistic(tolerance=1e-7),
     TREE: Tree(max_depth=6),
     FOREST: Forest(max_depth=8, trees=200),
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.stays import OUTCOME_NAMES, flag
-from wardlens.models.classifiers import LOGISTIC
+from wardlens.models.classifiers import LOGISTIC, Logistic
 from wardlens.models.features import FEATURES
 from wardlens.models.risk_model import RiskModel, high_risk
 from wardlens.models.training import Examples, label_counts
@@ -17,6 +17,9 @@ from wardlens.operators import classification
 from wardlens.parallel import side_by_side
 from wardlens.sources.literals import literal_table
 
+# Coefficients that people read deserve all the digits that doubles allow. For scores, those passes are wasted.
+TO_CONVERGENCE = Logistic(tolerance=1e-10)
+
 
 class Comparison:
     """How several models did on the same test rows. ``best`` is the first with the highest ROC-AUC."""
@@ -73,7 +76,7 @@ def odds_ratios(examples: Examples) -> DataFrame:
     """
     terms = {}
     if len(label_counts(examples.rows)) == 2:
-        fitted = examples.fit(examples.rows, [LOGISTIC])[LOGISTIC].classifier
+        fitted = examples.fit(examples.rows, [LOGISTIC], {LOGISTIC: TO_CONVERGENCE})[LOGISTIC].classifier
         terms = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray()))}
     rows = [(term, math.exp(coefficient)) for term, coefficient in terms.items()]
     return literal_table(examples.rows.sparkSession, rows, "term string, odds_ratio double")

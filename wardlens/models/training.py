@@ -1,6 +1,6 @@
 """From the cleaned tables to fitted models."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from contextlib import nullcontext
 from functools import cached_property, partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models import features
-from wardlens.models.classifiers import CANDIDATES
+from wardlens.models.classifiers import CANDIDATES, Candidate
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.scaling import Scaling
 from wardlens.models.split import TEST, TRAIN, stratified_split
@@ -28,7 +28,8 @@ class Examples:
     """The examples of one state of the tables, joined once, with their codes and their split."""
 
     def __init__(self, hospital: Hospital):
-        self.rows = stage(use_all_cores(features.examples(hospital), "admission_id", hospital.table("admissions")))
+        joined = features.examples(hospital)
+        self.rows = stage(use_all_cores(joined, *features.EXAMPLE_KEY, source=hospital.table("admissions")))
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -49,7 +50,9 @@ class Examples:
     def encoded(self, rows: DataFrame) -> DataFrame:
         return features.encode(rows, self.codes)
 
-    def fit(self, rows: DataFrame, names: Collection[str]) -> dict[str, RiskModel]:
+    def fit(
+        self, rows: DataFrame, names: Collection[str], candidates: Mapping[str, Candidate] = CANDIDATES
+    ) -> dict[str, RiskModel]:
         """Fit the scaling and the named candidates, side by side, on some of the examples."""
         spark, encoded = rows.sparkSession, self.encoded(rows)
         summaries = {"counts": partial(label_counts, rows), "scaling": partial(Scaling.fit, encoded)}
@@ -57,11 +60,11 @@ class Examples:
         size = sum(counts.values())
 
         def fit_one(name: str, for_trees: DataFrame | None) -> RiskModel:
-            candidate = CANDIDATES[name]
+            candidate = candidates[name]
             weighted = balanced(for_trees if candidate.grows_trees else scaling.apply(encoded), counts)
             return RiskModel(name, self.codes, scaling, candidate.estimator(size).fit(weighted))
 
-        needs_tree_rows = any(CANDIDATES[name].grows_trees for name in names)
+        needs_tree_rows = any(candidates[name].grows_trees for name in names)
         with tree_rows(encoded, size) if needs_tree_rows else nullcontext() as for_trees:
             return side_by_side(spark, {name: partial(fit_one, name, for_trees) for name in names})
 

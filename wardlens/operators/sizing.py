@@ -17,7 +17,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+def use_all_cores(rows: DataFrame, *key: str, source: DataFrame | None = None) -> DataFrame:
     """Before costly work per row, spread the rows by their unique ``key`` if their scan would leave cores idle.
 
     That is so if they come from a few small files, as one task reads each Parquet row group.
@@ -28,4 +28,4 @@ def use_all_cores(rows: DataFrame, key: str, source: DataFrame | None = None) ->
     tasks = min(cores, size // MIN_TASK_BYTES)
     if tasks < 2 or size > cores * SPLITTABLE_BYTES_PER_CORE or len(scan.inputFiles()) >= tasks:
         return rows
-    return rows.repartition(tasks, key)
+    return rows.repartition(tasks, *key)

@@ -28,7 +28,7 @@ def table_profile(raw: RawTables) -> DataFrame:
     """
     columns, cells = [], []
     for name in schemas.WAREHOUSE_TABLES:
-        table = use_all_cores(raw[name], key=schemas.TABLES[name].names[0])
+        table = use_all_cores(raw[name], schemas.TABLES[name].names[0])
         numbered = list(enumerate(table.schema, start=len(columns)))
         columns += [(number, name, field.name) for number, field in numbered]
         cells.append(table.select(F.stack(F.lit(len(numbered)), *(part for at in numbered for part in _cell(*at)))))

@@ -13,6 +13,9 @@ from wardlens.sources.scratch import stage
 
 FORMATS = ("parquet", "csv")
 
+# By default a stream silently skips a file that is moved in with a date a week behind the newest.
+ANY_FILE_AGE = "36500d"
+
 # Columns that a delivery may leave out: they then read as null.
 OPTIONAL_COLUMNS = {"admissions": {"length_of_stay", "readmitted_within_30_days", "received_at"}}
 
@@ -54,7 +57,8 @@ class RawTables:
         if not Location(self.spark, path).is_folder():
             # A file stream takes a folder or a pattern. This pattern matches just the one file.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
         if self.file_format == "csv":
             return reader.options(**self._csv_options(name)).csv(path)
         return reader.parquet(path)

@@ -57,9 +57,15 @@ class StoredTable:
             self._append(version, rows, last_batch=batch_id)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], parts: Parts | None = None) -> None:
-        """Add the rows, one per key, whose key the table lacks. Only the ``parts`` are searched for it."""
+        """Add the rows, one per key, whose key the table lacks. Only the ``parts`` are searched for it.
+
+        An anti join can't broadcast its left side, so a few rows first pick their twins out of the table.
+        """
         version = self._versions.latest()
-        self._append(version, _match(rows, self._scan(_folders(version, parts)), keys, "left_anti"))
+        known = self._scan(_folders(version, parts))
+        if fits_broadcast(rows.select(*keys)):
+            known = _match(known, rows, keys, "left_semi")
+        self._append(version, _match(rows, known, keys, "left_anti"))
 
     @property
     def _versions(self) -> Versions:

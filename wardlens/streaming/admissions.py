@@ -14,6 +14,9 @@ from wardlens.sources import schemas
 from wardlens.sources.raw import RawTables
 from wardlens.streaming.stream import Stream, for_each_batch
 
+# Every batch commits a file per partition of the state. A few dozen running totals don't need thousands.
+STATE_PARTITIONS = 4
+
 
 def load_stays(workspace: Workspace, raw: RawTables) -> Stream:
     """Tidy each stay and append it with its department's name. The file sink's log makes that happen once."""
@@ -54,4 +57,4 @@ def apply_updates(workspace: Workspace, raw: RawTables) -> Stream:
 def _running_totals(workspace: Workspace, name: str, totals: DataFrame) -> Stream:
     stored = workspace.table(name, totals.schema)
     writer = for_each_batch(totals, lambda current, _: stored.replace(current)).outputMode("complete")
-    return Stream(workspace, name, writer, stored.read)
+    return Stream(workspace, name, writer, stored.read, STATE_PARTITIONS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardlens.jobs.workspace import Workspace
 from wardlens.sources.scratch import scratch_scope
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -18,6 +23,7 @@ class Stream:
     name: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    shuffle_partitions: int | None = None
 
     def catch_up(self) -> DataFrame:
         """Work off all that has arrived, stop, and return the table."""
@@ -29,8 +35,17 @@ class Stream:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so its own need to be in force only for that moment."""
         checkpoint = self.workspace.path(f"checkpoints/{self.name}")
-        return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = self.writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+        conf = self.workspace.spark.conf
+        with _starting:
+            usual = conf.get(SHUFFLE_PARTITIONS)
+            conf.set(SHUFFLE_PARTITIONS, self.shuffle_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def for_each_batch(arrivals: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
