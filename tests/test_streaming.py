@@ -8,6 +8,7 @@ import pytest
 from tests import made_up
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import stay
+from tests.mishaps import forget_last_commit
 from wardlens.jobs.workspace import Workspace
 from wardlens.sources.raw import RawTables
 from wardlens.streaming import alerts
@@ -25,14 +26,6 @@ CASES = {
 }
 
 
-def forget_last_commit(workspace, name: str) -> None:
-    """Leave the checkpoint as a stop does that comes after a batch was written and before it was noted."""
-    commits = Path(workspace.path(f"checkpoints/{name}/commits"))
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", CASES)
 def test_batches_and_restarts_do_not_matter(spark, workspace, tmp_path, name):
     arriving, statement = CASES[name]

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.jobs.dashboard import kept_star, refresh_dashboard
 from wardlens.plans import charts, dashboard
 from wardlens.plans.cleaning import bills_as_doubles
-from wardlens.plans.dashboard import PER_FILTER
+from wardlens.plans.dashboard import PER_FILTER, Selection
 from wardlens.plans.hospital import RawHospital
 from wardlens.queries.staging import loaded_workspace
 from wardlens.sources.raw import RawTables
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the tables behind all tabs, and give the four headline figures of every saved filter."""
-    return refresh_dashboard(loaded_workspace(spark, folder), RawTables(spark, folder)["saved_filters"])["headline"]
+def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection | None = None) -> DataFrame:
+    """Save the tables behind all tabs, and give the four headline figures of every saved filter or one selection."""
+    filters = selection or RawTables(spark, folder)["saved_filters"]
+    return refresh_dashboard(loaded_workspace(spark, folder), filters)["headline"]
 
 
 def dashboard_star(spark: SparkSession, folder: str) -> DataFrame:
