@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from wardlens.cli import Commands, build_parser, main
+from wardlens.jobs.corrections import corrected_admissions
 
 
 @pytest.fixture
@@ -25,20 +26,34 @@ def test_later_commands_work_on_what_the_load_stored(run, odd_folder):
     assert "|900 " in run("sql", "--text", "SELECT count(*) AS stays FROM admissions")
     assert "26 columns" in run("export")
     assert "Lung, Chest" in run("show", "warehouse", "departments")
+    assert "top_department" in run("explore")
+    assert "Random Forest" not in run("train", "--models", "Decision Tree")
+    assert "|Decision Tree|" in run("score-stays")
+    assert "|Decision Tree|" in run("score-requests", "--input", odd_folder)
+    assert "headline: 10 rows" in run("dashboard", "--input", odd_folder)
     assert run("unused") == ""
     run("export")
     assert "/export/release-" in run("unused")
 
 
+def test_corrections_are_merged_by_the_job_and_the_stream_alike(run, workspace, odd_folder):
+    assert "inserted" in run("correct", "--input", odd_folder, "--compact")
+    run("stream", "corrected_admissions", "--input", odd_folder, "--files-per-batch", "1")
+    stored = corrected_admissions(workspace).read().drop("updated_at", "in_first_load")
+    assert_matches_sql(stored, "stream_admission_upserts", odd_folder)
+    assert "billed_after" in run("restate", "--input", odd_folder)
+
+
 def test_command_that_comes_too_early_says_what_is_missing(run):
     with pytest.raises(SystemExit, match="Nothing has been published in .*warehouse"):
         run("reports")
 
 
-def test_delivered_files_are_counted_by_name(run, tmp_path):
+def test_delivered_files_are_counted_by_name_and_appended(run, odd_folder, tmp_path):
     # Two made-up records, the second broken on purpose.
     (tmp_path / "monday.csv").write_text("1,Al,40,,,,,\n2,Bo\n")
     assert "|monday.csv|1       |1       |" in run("ingest", "patients", str(tmp_path / "monday.csv"))
+    assert "|delivery|1    |" in run("append-patients", str(tmp_path / "*.csv"), "--input", odd_folder)
 
 
 def test_query_writes_its_result(spark, odd_folder, tmp_path):

@@ -44,8 +44,8 @@ def load_warehouse(
 ) -> Release:
     """Replace the warehouse with the cleaned tables, all at once, and write the cleaned ones as CSV too.
 
-    ``labels`` says where the readmission label comes from: the follow-up that was ``recorded``,
-    a label ``drawn`` from the clinical rule where there was none, or the admission ``history``.
+    ``labels`` says where every stay's readmission label comes from: the ``recorded`` follow-up or, for
+    a hospital without one, the admission ``history`` or a label ``drawn`` from the clinical rule.
     Bills are stored as decimals, so that any later sum of them is exact. Nothing is written if a
     table lacks a needed column.
     """
