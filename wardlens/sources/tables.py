@@ -38,6 +38,7 @@ class StoredTable:
     FOLD_AT: ClassVar[float] = 8
 
     def read(self, parts: Parts | None = None) -> DataFrame:
+        """The table as it is now, unaffected by later changes. It is empty until its first change."""
         return self._combine(_folders(self._versions.latest(), parts))
 
     def start_from(self, rows: DataFrame) -> None:
@@ -47,6 +48,7 @@ class StoredTable:
             self._change(version, rows)
 
     def replace(self, rows: DataFrame, parts: Parts | None = None) -> None:
+        """Put the rows in the place of the whole table, or of the ``parts``."""
         version = self._versions.latest()
         self._change(version, rows, replacing=_folders(version, parts))
 
