@@ -51,11 +51,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make this file appear with all of its text or not at all. It must not exist yet."""
+        self.create_file(text.encode("utf-8"))
+
+    def create_file(self, content: bytes) -> None:
+        """Make this file appear with all of its content or not at all. It must not exist yet."""
         pending = Location(self.spark, f"{self._path.getParent().toString()}/.pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(pending._path, self._path):
