@@ -35,11 +35,6 @@ def test_highest_value_falls_into_the_last_bin(spark):
     assert apply(spark, lambda x: bands.equal_width_bin(x, x, x, 20), [7], "int") == {7: 0}
 
 
-def test_leading_digits_keep_sign_and_size(spark):
-    expected = {None: None, 0: 0, 0.014: 0.014, 99.6: 100, 1000: 1000, -12345.67: -12000, 9999999999.99: 1e10}
-    assert apply(spark, lambda x: bands.leading_digits(x, 2), expected, "double") == pytest.approx(expected)
-
-
 def test_root_bands_never_fall(spark):
     values = [-(2**63), -10, -9, -1, 0, 1, 3, 4, 10**12, 2**63 - 1]
     found = list(apply(spark, bands.root_band, values, "bigint").values())

@@ -134,7 +134,7 @@ def test_refresh_resumes_after_a_stop_and_notices_new_input(spark, odd_folder, w
         return [release.name for release in latest if release]
 
     def run_until(module, job):
-        def stop(workspace):
+        def stop(workspace, **options):
             raise KeyboardInterrupt
 
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -150,6 +150,11 @@ def test_refresh_resumes_after_a_stop_and_notices_new_input(spark, odd_folder, w
     assert_matches_sql(refresh.full_refresh(raw, workspace), "full_refresh_with_restart", odd_folder)
     assert releases() == finished
 
+    modelling.train_and_publish(workspace, ["Decision Tree"])
+    refresh.full_refresh(raw, workspace)
+    assert workspace.model.current().row_count("comparison") == 3
+    assert releases()[:2] == finished[:2] and releases()[3] == finished[3]
+
     made_up.deliver(tmp_path / "input", admissions=[made_up.stay(5000)])
     run_until(reports, "publish_charts")
     assert workspace.warehouse.current()["admissions"].count() == 901

@@ -15,6 +15,7 @@ from wardlens.jobs.workspace import Workspace
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import examples
 from wardlens.models.training import NoExamples
+from wardlens.models.tree_rows import MAX_FIT_ROWS
 from wardlens.plans.dashboard import ALL_DEPARTMENTS, Selection
 from wardlens.plans.deliveries import ADMISSION_RECORDS, PATIENT_RECORDS
 from wardlens.plans.hospital import Hospital
@@ -39,7 +40,7 @@ class Commands:
 
     def refresh(self) -> None:
         """Load, explore, train and export, skipping what is already done for this input."""
-        self._print(refresh.full_refresh(self.raw, self.workspace, self.args.labels))
+        self._print(refresh.full_refresh(self.raw, self.workspace, self.args.labels, self.args.max_fit_rows))
 
     def load(self) -> None:
         """Clean the four delivered tables and replace the warehouse with them."""
@@ -55,7 +56,8 @@ class Commands:
 
     def train(self) -> None:
         """Compare the readmission models and save the best."""
-        self._print_release(modelling.train_and_publish(self.workspace, self.args.models), "comparison")
+        release = modelling.train_and_publish(self.workspace, self.args.models, self.args.max_fit_rows)
+        self._print_release(release, "comparison")
 
     def export(self) -> None:
         """Write the flat CSV table for BI tools."""
@@ -156,6 +158,8 @@ def build_parser() -> ArgumentParser:
             )
         if workspace:
             command.add_argument("--workspace", required=True, help="folder in which the jobs keep their outputs")
+        if method in (Commands.refresh, Commands.train):
+            command.add_argument("--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="grow trees from so many rows")
         command.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
         return command
 

@@ -26,12 +26,6 @@ def equal_width_bin(value: Column, lowest: Column, highest: Column, bins: int) -
     return F.least(F.coalesce(position, F.lit(0)), F.lit(bins - 1)).cast("int")
 
 
-def leading_digits(value: Column, digits: int) -> Column:
-    """A double rounded to so many significant digits."""
-    step = F.pow(F.lit(10), F.floor(F.log10(F.abs(value))) + 1 - digits)
-    return F.coalesce(F.rint(value / step) * step, value)
-
-
 def root_band(steps: Column) -> Column:
     """A band that rises with a whole number of steps, such as cents: its signed square root.
 

@@ -11,22 +11,26 @@ from wardlens.models.classifiers import CANDIDATES, FOREST
 from wardlens.models.evaluation import Comparison, feature_importance
 from wardlens.models.risk_model import RiskModel, high_risk
 from wardlens.models.training import Examples
+from wardlens.models.tree_rows import MAX_FIT_ROWS
 from wardlens.plans.hospital import Hospital
 from wardlens.sources.releases import Release
 
 STAY_SCORES, REQUEST_ANSWERS = "stay_scores", "request_answers"
 
 
-def train_and_publish(workspace: Workspace, candidates: Collection[str] = tuple(CANDIDATES)) -> Release:
+def train_and_publish(
+    workspace: Workspace, candidates: Collection[str] = tuple(CANDIDATES), max_fit_rows: int = MAX_FIT_ROWS
+) -> Release:
     """Fit the candidates on the warehouse's train rows and publish the best on its test rows.
 
     The release also holds the ``comparison``, in wide, long and CSV form, the class balance,
     the forest's feature importances and the best model's confusion matrix and class report.
+    Trees are grown from at most ``max_fit_rows`` train rows; all test rows are measured.
     """
     warehouse = workspace.warehouse.current()
-    with workspace.model.publish(source=warehouse.name) as release:
+    with workspace.model.publish(source=training_id(warehouse, candidates, max_fit_rows)) as release:
         examples = Examples(Hospital(warehouse))
-        models = examples.fit(examples.train, candidates)
+        models = examples.fit(examples.train, candidates, max_fit_rows=max_fit_rows)
         comparison = Comparison(models, examples.test)
         tables = {
             "class_balance": features.class_balance(examples.rows),
@@ -44,6 +48,11 @@ def train_and_publish(workspace: Workspace, candidates: Collection[str] = tuple(
     return release
 
 
+def training_id(warehouse: Release, candidates: Collection[str], max_fit_rows: int) -> str:
+    """A text that is the same for two trainings only if they would compare the same models."""
+    return f"{warehouse.name}: {', '.join(sorted(candidates))}; trees from {max_fit_rows} rows at most"
+
+
 def publish_model(workspace: Workspace, model: RiskModel) -> Release:
     """Make a model that was fitted or chosen by hand the one that the scoring jobs use."""
     with workspace.model.publish() as release:

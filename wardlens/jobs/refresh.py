@@ -1,14 +1,20 @@
 """The whole chain from delivered tables to charts, model and export, resumable after a stop."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from wardlens.jobs import load, modelling, reports
 from wardlens.jobs.workspace import Workspace
+from wardlens.models.classifiers import CANDIDATES
+from wardlens.models.tree_rows import MAX_FIT_ROWS
 from wardlens.sources.literals import literal_table
 from wardlens.sources.raw import RawTables
 
 
-def full_refresh(raw: RawTables, workspace: Workspace, labels: str = "recorded") -> DataFrame:
+def full_refresh(
+    raw: RawTables, workspace: Workspace, labels: str = "recorded", max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Run load, explore, train and export in order, and list the rows that each worked on.
 
     There is no progress log to get out of step with the outputs. A stage is finished exactly if
@@ -17,11 +23,12 @@ def full_refresh(raw: RawTables, workspace: Workspace, labels: str = "recorded")
     loaded = workspace.warehouse.made_from(load.delivery_id(raw, labels))
     warehouse = loaded or load.load_warehouse(raw, workspace, labels)
     releases = {"load": warehouse}
-    for stage, output, publish in (
-        ("explore", workspace.output(reports.CHARTS), reports.publish_charts),
-        ("train", workspace.model, modelling.train_and_publish),
-        ("export", workspace.output(reports.EXPORT), reports.publish_export),
+    train = partial(modelling.train_and_publish, max_fit_rows=max_fit_rows)
+    for stage, output, source, publish in (
+        ("explore", workspace.output(reports.CHARTS), warehouse.name, reports.publish_charts),
+        ("train", workspace.model, modelling.training_id(warehouse, CANDIDATES, max_fit_rows), train),
+        ("export", workspace.output(reports.EXPORT), warehouse.name, reports.publish_export),
     ):
-        releases[stage] = output.made_from(warehouse.name) or publish(workspace)
+        releases[stage] = output.made_from(source) or publish(workspace)
     listing = [(number, stage, releases[stage].facts["rows"]) for number, stage in enumerate(releases, start=1)]
     return literal_table(raw.spark, listing, "stage_no int, stage string, row_count bigint")

@@ -8,6 +8,7 @@ sibling leaves that predict the same class, and so lose the difference between a
 Estimators read the columns ``features``, ``label`` and ``weight``.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,28 +21,54 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.bands import clip
 from wardlens.models.features import assemble
 from wardlens.models.split import SEED
+from wardlens.sources.filesystem import Location
+from wardlens.sources.literals import literal_value
 
 LOGISTIC, TREE, FOREST = "Logistic Regression", "Decision Tree", "Random Forest"
 
 
+@dataclass(frozen=True)
+class CountedTree:
+    """A tree's ``splits``, and each leaf's weighted share of label 1 among all train rows, from left to right."""
+
+    splits: DecisionTreeRegressionModel
+    shares: list[float]
+
+    def save(self, path: str) -> None:
+        self.splits.save(f"{path}/splits")
+        Location(SparkSession.active(), f"{path}/shares.json").create_text(json.dumps(self.shares))
+
+    @classmethod
+    def load(cls, path: str) -> "CountedTree":
+        shares = Location(SparkSession.active(), f"{path}/shares.json").read_text()
+        return cls(DecisionTreeRegressionModel.load(f"{path}/splits"), json.loads(shares))
+
+
+Classifier = Model | CountedTree
+
+
 class Candidate(ABC):
-    """A kind of model. One that ``grows_trees`` takes its features coarsened, any other standardized."""
+    """A kind of model. One that ``grows_trees`` takes its features as they are, any other standardized."""
 
-    model_type: type[Model]
+    model_type: type[Classifier]
     grows_trees: bool
 
     @abstractmethod
     def estimator(self, train_rows: int) -> Estimator:
         """The estimator for so many train rows."""
 
+    def finish(self, model: Model, weighted: DataFrame) -> Classifier:
+        """The classifier, from what the estimator fitted and all the train rows."""
+        return model
+
     @abstractmethod
-    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    def predict(self, model: Classifier, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add the ``probability`` of label 1 to rows that have the features as numbers."""
 
 
@@ -76,24 +103,32 @@ class Tree(Candidate):
 
     max_depth: int
 
-    model_type = DecisionTreeRegressionModel
+    model_type = CountedTree
     grows_trees = True
 
     def estimator(self, train_rows: int) -> Estimator:
-        return DecisionTreeRegressor(weightCol="weight", maxDepth=self.max_depth, seed=SEED)
+        return DecisionTreeRegressor(weightCol="weight", leafCol="leaf", maxDepth=self.max_depth, seed=SEED)
 
-    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Rounding can leave the share of a pure leaf just outside 0 to 1."""
-        return model.transform(assemble(rows, features)).withColumn("probability", clip(F.col("prediction"), 0, 1))
+    def finish(self, model: Model, weighted: DataFrame) -> CountedTree:
+        """The splits may come from a sample, but the leaves count every train row."""
+        share = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
+        leaves = model.transform(weighted).groupBy("leaf").agg(share).collect()
+        return CountedTree(model, [share for _, share in sorted(leaves)])
+
+    def predict(self, model: CountedTree, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        share = literal_value(model.shares, "array<double>")[F.col("leaf").cast("int")]
+        return model.splits.transform(assemble(rows, features)).withColumn("probability", share)
 
 
 @dataclass(frozen=True)
-class Forest(Tree):
+class Forest(Candidate):
     """The mean of many Gini trees, which try three of the nine features at each split."""
 
+    max_depth: int
     trees: int
 
     model_type = RandomForestRegressionModel
+    grows_trees = True
 
     def estimator(self, train_rows: int) -> Estimator:
         """Caching each row's place in the trees saves walking them from the root at every level."""
@@ -106,6 +141,10 @@ class Forest(Tree):
             cacheNodeIds=True,
         )
 
+    def predict(self, model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Rounding can leave the share of a pure leaf just outside 0 to 1."""
+        return model.transform(assemble(rows, features)).withColumn("probability", clip(F.col("prediction"), 0, 1))
+
 
 # Of equally good models, the earlier one wins.
 CANDIDATES: dict[str, Candidate] = {

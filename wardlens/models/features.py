@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.stays import is_emergency
 from wardlens.operators.distributions import with_group_figure
 from wardlens.operators.lookup import as_lookup
+from wardlens.operators.running import totals_from_top
 from wardlens.plans.hospital import Hospital
 
 CATEGORIES = ("gender", "insurance_type", "discharge_status")
@@ -33,11 +34,15 @@ def examples(hospital: Hospital) -> DataFrame:
 
 
 def category_codes(rows: DataFrame) -> DataFrame:
-    """Each ``feature``'s categories, numbered from 0 in code point order, with their ``row_count``."""
+    """Each ``feature``'s categories, numbered from 0 in code point order, with their ``row_count``.
+
+    They are free text, so they are numbered in bands of equal first letters rather than by one task.
+    """
     texts = rows.unpivot("patient_row_seq", list(CATEGORIES), "feature", "category")
-    code = F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1
     counts = texts.groupBy("feature", "category").agg(F.count("patient_row_seq").alias("row_count"))
-    return counts.select("feature", "category", code.alias("code"), "row_count")
+    band = F.left("category", F.lit(3))
+    ranked = totals_from_top(counts.withColumn("texts", F.lit(1)), ["feature"], "category", band, {"rest": "texts"})
+    return ranked.selectExpr("feature", "category", "int(all_texts - rest) AS code", "row_count")
 
 
 def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:

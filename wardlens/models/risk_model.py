@@ -2,14 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.models.classifiers import CANDIDATES
+from wardlens.models.classifiers import CANDIDATES, Classifier
 from wardlens.models.features import encode
 from wardlens.models.scaling import Scaling
-from wardlens.models.tree_rows import coarsen
 from wardlens.operators.lookup import settle
 from wardlens.parallel import side_by_side
 from wardlens.sources.releases import Release
@@ -29,7 +27,7 @@ class RiskModel:
     name: str
     codes: DataFrame
     scaling: Scaling
-    classifier: Model
+    classifier: Classifier
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Put the ``probability`` of readmission in the place of the features, whose categories are text.
@@ -38,7 +36,7 @@ class RiskModel:
         """
         candidate, features = CANDIDATES[self.name], self.scaling.features
         encoded = encode(rows, self.codes)
-        inputs = coarsen(encoded) if candidate.grows_trees else self.scaling.apply(encoded)
+        inputs = encoded if candidate.grows_trees else self.scaling.apply(encoded)
         scored = candidate.predict(self.classifier, inputs, features)
         incomplete = F.greatest(*map(F.isnull, features))
         kept = [name for name in rows.columns if name not in features]
@@ -47,7 +45,7 @@ class RiskModel:
     def save(self, release: Release) -> None:
         release.facts["model_name"] = self.name
         parts = {
-            "codes": lambda: release.save("category_codes", self.codes.coalesce(1)),
+            "codes": lambda: release.save("category_codes", self.codes.hint("rebalance")),
             "scaling": lambda: release.save("scaling", self.scaling.to_table(release.spark)),
             "classifier": lambda: self.classifier.save(f"{release.folder}/classifier"),
         }

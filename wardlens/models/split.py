@@ -18,17 +18,24 @@ BAND_BITS = 12
 
 
 def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Column:
-    """A column that calls these rows 'train' or 'test', with each label's test share right to one row.
+    """A column that calls these rows 'train' or 'test', with each label's test share right to one row."""
+    return F.when(stratified_draw(rows, test_share, seed), TEST).otherwise(TRAIN).alias("split")
+
+
+def stratified_draw(rows: DataFrame, share: Fraction, seed: int, at_most: bool = False) -> Column:
+    """A condition that holds for this share of each label's rows, to one row, or for ``at_most`` this share.
 
     A fixed threshold on the draws would meet the share only on average, and ranking a label's
     rows would sort them in one task. So each label's threshold is the exact quantile of its draws.
     """
+    if share >= 1:
+        return F.lit(True)
     draw = random_bits(DRAW_BITS, seed, *EXAMPLE_KEY)
-    thresholds = quantile_neighbours(rows, ["label"], draw, F.shiftright(draw, DRAW_BITS - BAND_BITS), test_share)
-    held_out = F.lit(False)
+    thresholds = quantile_neighbours(rows, ["label"], draw, F.shiftright(draw, DRAW_BITS - BAND_BITS), share)
+    drawn = F.lit(False)
     for stratum in thresholds.collect():
-        held_out |= (F.col("label") == stratum.label) & (draw < stratum.high)
-    return F.when(held_out, TEST).otherwise(TRAIN).alias("split")
+        drawn |= (F.col("label") == stratum.label) & (draw < (stratum.low if at_most else stratum.high))
+    return drawn
 
 
 def fold_number(folds: int, seed: int = SEED) -> Column:

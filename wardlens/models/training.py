@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from contextlib import nullcontext
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models import features
@@ -12,7 +12,7 @@ from wardlens.models.classifiers import CANDIDATES, Candidate
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.scaling import Scaling
 from wardlens.models.split import TEST, TRAIN, stratified_split
-from wardlens.models.tree_rows import tree_rows
+from wardlens.models.tree_rows import MAX_FIT_ROWS, tree_rows
 from wardlens.operators.lookup import settle
 from wardlens.operators.sizing import use_all_cores
 from wardlens.parallel import side_by_side
@@ -51,9 +51,17 @@ class Examples:
         return features.encode(rows, self.codes)
 
     def fit(
-        self, rows: DataFrame, names: Collection[str], candidates: Mapping[str, Candidate] = CANDIDATES
+        self,
+        rows: DataFrame,
+        names: Collection[str],
+        candidates: Mapping[str, Candidate] = CANDIDATES,
+        max_fit_rows: int = MAX_FIT_ROWS,
     ) -> dict[str, RiskModel]:
-        """Fit the scaling and the named candidates, side by side, on some of the examples."""
+        """Fit the scaling and the named candidates, side by side, on some of the examples.
+
+        The tree's splits and the forest come from at most ``max_fit_rows`` of them. The scaling, the
+        class weights, the logistic model and the shares in the tree's leaves always come from all.
+        """
         spark, encoded = rows.sparkSession, self.encoded(rows)
         summaries = {"counts": partial(label_counts, rows), "scaling": partial(Scaling.fit, encoded)}
         counts, scaling = side_by_side(spark, summaries).values()
@@ -61,17 +69,18 @@ class Examples:
 
         def fit_one(name: str, for_trees: DataFrame | None) -> RiskModel:
             candidate = candidates[name]
-            weighted = balanced(for_trees if candidate.grows_trees else scaling.apply(encoded), counts)
-            return RiskModel(name, self.codes, scaling, candidate.estimator(size).fit(weighted))
+            weighted = balanced(encoded if candidate.grows_trees else scaling.apply(encoded), counts)
+            fitted = candidate.estimator(size).fit(balanced(for_trees, counts) if candidate.grows_trees else weighted)
+            return RiskModel(name, self.codes, scaling, candidate.finish(fitted, weighted))
 
         needs_tree_rows = any(candidates[name].grows_trees for name in names)
-        with tree_rows(encoded, size) if needs_tree_rows else nullcontext() as for_trees:
+        with tree_rows(encoded, size, max_fit_rows) if needs_tree_rows else nullcontext() as for_trees:
             return side_by_side(spark, {name: partial(fit_one, name, for_trees) for name in names})
 
 
 def label_counts(rows: DataFrame) -> dict[int, int]:
     """The number of examples with each label."""
-    return dict(rows.groupBy("label").agg(F.sum(_copies(rows))).collect())
+    return dict(rows.groupBy("label").count().collect())
 
 
 def balanced(encoded: DataFrame, counts: dict[int, int]) -> DataFrame:
@@ -80,9 +89,4 @@ def balanced(encoded: DataFrame, counts: dict[int, int]) -> DataFrame:
         raise NoExamples("There are too few stays with an age, a bill and a discharge date to train on.")
     per_label = sum(counts.values()) / len(counts)
     weights = F.create_map(*(F.lit(part) for label, count in counts.items() for part in (label, per_label / count)))
-    weight = weights[F.col("label")] * _copies(encoded)
-    return features.assemble(encoded).select("features", "label", weight.alias("weight"))
-
-
-def _copies(rows: DataFrame) -> Column:
-    return F.col("copies") if "copies" in rows.columns else F.lit(1)
+    return features.assemble(encoded).select("features", "label", weights[F.col("label")].alias("weight"))

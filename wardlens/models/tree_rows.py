@@ -1,61 +1,45 @@
-"""Laying out train rows for MLlib's trees, whose time and memory grow with every row that they get."""
+"""The train rows from which MLlib's trees choose their splits. Their time and memory grow with every row."""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlens import settings
-from wardlens.functions.bands import leading_digits
 from wardlens.models.features import EXAMPLE_KEY, FEATURES
-from wardlens.sources.scratch import stage
+from wardlens.models.split import SEED, stratified_draw
 
-# MLlib tries only 32 cut points per feature, so a bill's further digits tell it next to nothing.
-BILL_DIGITS = 2
+# A forest holds about 2 kB per row while it grows, so this is 4 GB over the cluster.
+# A tree of depth 8 still has some 8,000 rows for each leaf.
+MAX_FIT_ROWS = 2_000_000
 
-# A forest holds about 2 kB per row while it grows. Tasks come in multiples that fill whole machines.
-ROWS_PER_TASK = 200_000
-TASK_STEP, MAX_TASKS = 8, 100_000
+# Tasks come in multiples that fill whole machines.
+ROWS_PER_TASK, TASK_STEP = 50_000, 8
 
 # Rows that agree in these take the same way through a tree. Next to each other they keep its
 # counters in the processor's cache.
 SORT_FIRST = ("is_emergency", "discharge_status", "age", "length_of_stay")
 
 
-def coarsen(encoded: DataFrame) -> DataFrame:
-    """The features as trees see them. Without the exact bill, each has at most a few hundred values."""
-    return encoded.withColumn("billing_amount", leading_digits(F.col("billing_amount"), BILL_DIGITS))
-
-
 @contextmanager
-def tree_rows(encoded: DataFrame, size: int, also: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Hold the ``size`` examples' coarse features, ``label`` and ``also`` columns, with their ``copies``.
+def tree_rows(
+    encoded: DataFrame, size: int, max_fit_rows: int = MAX_FIT_ROWS, also: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """Hold at most ``max_fit_rows`` of the ``size`` examples, with their features, ``label`` and ``also`` columns.
 
-    Very many examples are merged where they are equal, so the rows are bounded by the combinations
-    of values, not by the stays. Every example still counts, and a single tree's leaves stay exact.
+    They are drawn by a seeded hash, the same share of either label.
 
-    MLlib draws its samples by position. Partitions and order here depend on the rows alone, so the
+    MLlib draws its own samples by position. Partitions and order here depend on the rows alone, so the
     same examples give the same model on any cluster, and a lost partition comes back as it was.
     """
-    rows = coarsen(encoded).select(*EXAMPLE_KEY, *FEATURES, "label", *also)
-    most_copies = size // settings.tree_rows(encoded.sparkSession)
-    if most_copies > 1:
-        rows = stage(_merge_equal(rows.drop(*EXAMPLE_KEY), most_copies))
-        size = rows.count()
-    else:
-        rows = rows.withColumn("copies", F.lit(1))
-    tasks = min(TASK_STEP * max(1, math.ceil(size / ROWS_PER_TASK / TASK_STEP)), MAX_TASKS)
-    held = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*SORT_FIRST, *rows.columns)
+    if max_fit_rows < 10:
+        raise ValueError("max_fit_rows must be at least 10")
+    drawn = stratified_draw(encoded, Fraction(max_fit_rows, max(size, 1)), SEED + 1, at_most=True)
+    rows = encoded.where(drawn).select(*EXAMPLE_KEY, *FEATURES, "label", *also)
+    tasks = TASK_STEP * max(1, math.ceil(min(size, max_fit_rows) / ROWS_PER_TASK / TASK_STEP))
+    held = rows.repartition(tasks, *EXAMPLE_KEY).sortWithinPartitions(*SORT_FIRST, *EXAMPLE_KEY)
     try:
         yield held.persist()
     finally:
         held.unpersist()
-
-
-def _merge_equal(rows: DataFrame, most_copies: int) -> DataFrame:
-    """A forest leaves each row out of a third of its trees, so a very common example is kept as several rows."""
-    counts = rows.groupBy(rows.columns).count()
-    pieces = counts.withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-most_copies))))
-    return pieces.withColumn("copies", F.least("remaining", F.lit(most_copies))).drop("count")

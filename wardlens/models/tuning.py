@@ -4,30 +4,32 @@ A tree grows greedily from the root, so a shallow tree is the top of a deeper on
 therefore fits only the deepest tree. The others are measured by merging that tree's leaves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import accumulate
 
 from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.models.classifiers import Tree
 from wardlens.models.features import assemble
 from wardlens.models.split import fold_number
 from wardlens.models.training import Examples, balanced, label_counts
-from wardlens.models.tree_rows import tree_rows
+from wardlens.models.tree_rows import MAX_FIT_ROWS, tree_rows
 from wardlens.operators.classification import area_under_curve, roc_points
 from wardlens.parallel import side_by_side
 from wardlens.sources.literals import literal_table
+from wardlens.sources.scratch import scratch_folder
 
 DEPTHS = (2, 4, 6, 8, 10)
 FOLDS = 3
 
 
-def tune_depth(examples: Examples, depths: Sequence[int] = DEPTHS, folds: int = FOLDS) -> DataFrame:
+def tune_depth(
+    examples: Examples, depths: Sequence[int] = DEPTHS, folds: int = FOLDS, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Per ``max_depth``, the mean, lowest and highest held-out ROC-AUC. The shallowest of the best ``is_best``."""
-    per_depth = held_out_aucs(examples, depths, folds).groupBy("max_depth")
+    per_depth = held_out_aucs(examples, depths, folds, max_fit_rows).groupBy("max_depth")
     results = sorted(per_depth.agg(F.avg("auc").alias("mean_auc"), F.min("auc"), F.max("auc")).collect())
     best = max(results, key=lambda result: result.mean_auc or 0.0)
     return literal_table(
@@ -37,12 +39,15 @@ def tune_depth(examples: Examples, depths: Sequence[int] = DEPTHS, folds: int =
     )
 
 
-def held_out_aucs(examples: Examples, depths: Sequence[int], folds: int) -> DataFrame:
-    """The ``auc`` on each ``fold`` of the train rows, of a tree of each ``max_depth`` fitted on the other folds."""
+def held_out_aucs(examples: Examples, depths: Sequence[int], folds: int, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """The ``auc`` on each ``fold`` of the train rows, of a tree of each ``max_depth`` fitted on the other folds.
+
+    The splits come from at most ``max_fit_rows`` train rows. Every train row counts in the leaves and the ``auc``.
+    """
     spark = examples.rows.sparkSession
     train = examples.encoded(examples.train).withColumn("fold", fold_number(folds))
-    with tree_rows(train, examples.train.count(), also=["fold"]) as folded:
-        trials = {fold: partial(_leaf_counts, folded, fold, depths) for fold in range(1, folds + 1)}
+    with tree_rows(train, examples.train.count(), max_fit_rows, also=["fold"]) as drawn:
+        trials = {fold: partial(_leaf_counts, train, drawn, fold, depths) for fold in range(1, folds + 1)}
         leaves = reduce(DataFrame.unionByName, side_by_side(spark, trials).values())
 
     trial = ("fold", "max_depth")
@@ -57,33 +62,35 @@ def held_out_aucs(examples: Examples, depths: Sequence[int], folds: int) -> Data
     return roc_points(scores, F.lit(0), trial).groupBy(*trial).agg(area_under_curve().alias("auc"))
 
 
-def _leaf_counts(folded: DataFrame, fold: int, depths: Sequence[int]) -> DataFrame:
+def _leaf_counts(train: DataFrame, drawn: DataFrame, fold: int, depths: Sequence[int]) -> DataFrame:
     """Fit without the fold. Count the fitted and held-out rows per leaf, and name its ``node`` at each depth."""
     held_out, positive = F.col("fold") == fold, F.col("label") == 1
-    others = folded.where(~held_out)
+    others = drawn.where(~held_out)
     counts = label_counts(others)
-    tree = Tree(max(depths)).estimator(sum(counts.values())).fit(balanced(others, counts)).setLeafCol("leaf")
-    per_leaf = tree.transform(assemble(folded)).groupBy(F.col("leaf").cast("int"))
+    tree = Tree(max(depths)).estimator(sum(counts.values())).fit(balanced(others, counts))
+    per_leaf = tree.transform(assemble(train)).groupBy(F.col("leaf").cast("int"))
     kinds = (~held_out, ~held_out & positive, held_out & positive, held_out & ~positive)
-    figures = (F.sum(F.when(kind, F.col("copies")).otherwise(0)) for kind in kinds)
-    starts = _leaf_starts(tree)
+    paths = _leaf_paths(train.sparkSession, tree)
     rows = [
-        (fold, depth, int(starts[leaf] * 2**depth), *leaf_figures)
-        for leaf, *leaf_figures in per_leaf.agg(*figures).collect()
+        (fold, depth, paths[leaf][: depth + 1][-1], *leaf_figures)
+        for leaf, *leaf_figures in per_leaf.agg(*map(F.count_if, kinds)).collect()
         for depth in depths
     ]
     schema = "fold int, max_depth int, node int, fitted long, fitted_positives long, positives long, negatives long"
-    return literal_table(folded.sparkSession, rows, schema)
+    return literal_table(train.sparkSession, rows, schema)
 
 
-def _leaf_starts(tree: DecisionTreeRegressionModel) -> list[float]:
-    """Where each leaf begins, left to right, if the root spans 0 to 1 and every split halves its node.
+def _leaf_paths(spark: SparkSession, tree: DecisionTreeRegressionModel) -> list[list[int]]:
+    """The nodes from the root to each leaf, left to right. PySpark shows a tree's shape only in its saved form."""
+    saved = f"{scratch_folder(spark, 'tree')}/model"
+    tree.save(saved)
+    nodes = spark.read.schema("id int, leftChild int, rightChild int").parquet(f"{saved}/data")
+    children = {node: (left, right) for node, left, right in nodes.collect() if left >= 0}
 
-    PySpark shows a tree's shape only as an outline: a title, then the nodes, indented by their depth.
-    """
-    lines = tree.toDebugString.splitlines()[1:]
-    indents = [len(line) - len(line.lstrip()) for line in lines]
-    widths = [0.5 ** (indent - indents[0]) for indent, line in zip(indents, lines) if "Predict:" in line]
-    if sum(widths) != 1:
-        raise RuntimeError("The outline of the tree has an unknown layout.")
-    return list(accumulate(widths[:-1], initial=0.0))
+    def below(path: list[int]) -> Iterator[list[int]]:
+        if path[-1] not in children:
+            yield path
+        for child in children.get(path[-1], ()):
+            yield from below([*path, child])
+
+    return list(below([0]))

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 LOOKUP_ROWS = "spark.wardlens.lookup.maxRows"
 HEAVY_KEY_ROWS = "spark.wardlens.heavyKey.minRows"
-TREE_ROWS = "spark.wardlens.trees.minRows"
 
 PIECES_PER_PARTITION = 16
 MAX_PIECES = 2**16
@@ -20,11 +19,6 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_ROWS, "20000"))
 
 
-def tree_rows(spark: SparkSession) -> int:
-    """The fewest rows that merging equal train rows may leave."""
-    return int(spark.conf.get(TREE_ROWS, "10000000"))
-
-
 def heavy_key_pieces(spark: SparkSession) -> int:
     """Into how many pieces the heavy keys are cut: enough to land evenly on a shuffle's partitions."""
     return min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
