@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.money import percent
-from wardlens.functions.stays import is_emergency, month_start
+from wardlens.functions.stays import is_emergency
 from wardlens.operators.distributions import with_group_figure
 from wardlens.operators.lookup import as_lookup
 from wardlens.plans.hospital import Hospital
@@ -38,12 +38,14 @@ def readmission_by_age_and_type(hospital: Hospital) -> DataFrame:
 def seasonality(stays: DataFrame) -> DataFrame:
     """Per calendar month, its admissions per day and how they compare with those of all months.
 
-    Counting per day keeps short months and years that are only partly covered from looking quiet.
-    A month counts with all its days if it has any stay.
+    Counting per day keeps short and partly covered months from looking quiet. Every day from the
+    first admission to the last counts, also in a month without any stay.
     """
-    months = stays.groupBy(month_start()).count().withColumn("days", F.dayofmonth(F.last_day("month")))
-    seasons = months.groupBy(F.month("month").alias("calendar_month")).agg(
-        F.sum("count").alias("admissions"), F.sum("days").alias("days")
+    dates = stays.groupBy("admission_date").count()
+    covered = dates.agg(F.sequence(F.min("admission_date"), F.max("admission_date")).alias("dates"))
+    days = covered.select(F.explode("dates").alias("admission_date")).join(dates, "admission_date", "left")
+    seasons = days.groupBy(F.month("admission_date").alias("calendar_month")).agg(
+        F.sum(F.coalesce("count", F.lit(0))).alias("admissions"), F.count("*").alias("days")
     )
     per_day = F.col("admissions") / F.col("days")
     compared = with_group_figure(seasons, [], "usual", F.sum("admissions") / F.sum("days")).select(
@@ -56,17 +58,35 @@ def seasonality(stays: DataFrame) -> DataFrame:
 
 
 def bed_census(stays: DataFrame) -> DataFrame:
-    """Per department_id and day on which someone came or left: how many did, and the beds taken that night.
+    """Per department_id and day: how many came and left, and the beds taken that night.
 
-    A cleaned stay is one arrival and one departure rather than a row per night, and only the daily
-    counts are accumulated. An open stay keeps its bed.
+    A department has a row for every day from its first admission to its last discharge, or to the
+    hospital's last admission if that is later. ``open_stays`` says how many of the occupied beds
+    belong to stays without a discharge date, which may only never have been closed.
+
+    A cleaned stay is one arrival and one departure rather than a row per night. Only the daily
+    counts are accumulated, and the quiet days are filled in afterwards.
     """
     departure = F.date_add("admission_date", "length_of_stay")
-    moves = stays.select("department_id", F.posexplode(F.array("admission_date", departure)).alias("leaves", "day"))
-    days = moves.where(F.isnotnull("day")).groupBy("department_id", "day")
-    counts = days.agg(F.count_if(F.col("leaves") == 0).alias("admitted"), F.sum("leaves").alias("discharged"))
-    so_far = Window.partitionBy("department_id").orderBy("day")
-    return counts.withColumn("occupied_beds", F.sum(F.col("admitted") - F.col("discharged")).over(so_far))
+    both_ends = F.posexplode(F.array("admission_date", departure)).alias("leaves", "day")
+    moves = stays.select("department_id", departure.isNull().alias("open"), both_ends).where(F.isnotnull("day"))
+    counts = moves.groupBy("department_id", "day").agg(
+        F.count_if(F.col("leaves") == 0).alias("admitted"),
+        F.sum("leaves").alias("discharged"),
+        F.count_if("open").alias("opened"),
+    )
+    counts, so_far = stage(counts), Window.partitionBy("department_id").orderBy("day")
+    last_admission = counts.where(F.col("admitted") > 0).agg(F.max("day")).scalar()
+    levels = {
+        "occupied_beds": F.sum(F.col("admitted") - F.col("discharged")).over(so_far),
+        "open_stays": F.sum("opened").over(so_far),
+    }
+    stretches = counts.withColumns(levels | {"next_move": F.lead("day").over(so_far)})
+    until = F.coalesce(F.date_sub("next_move", 1), F.greatest("day", last_admission))
+    days = stretches.withColumn("length", F.datediff(until, "day"))
+    days = days.withColumn("later", F.explode(F.sequence(F.lit(0), "length")))
+    moved = (F.when(F.col("later") == 0, F.col(name)).otherwise(0).alias(name) for name in ("admitted", "discharged"))
+    return days.select("department_id", F.date_add("day", "later").alias("day"), *moved, *levels)
 
 
 def experience_vs_workload(hospital: Hospital) -> DataFrame:

@@ -1,9 +1,13 @@
+WITH calendar AS (
+    SELECT first_day + unnest(range(last_day - first_day + 1))::INT AS day
+    FROM (SELECT min(admission_date) AS first_day, max(admission_date) AS last_day FROM admissions)
+)
 SELECT calendar_month, admissions,
        admissions / days AS admissions_per_day,
        admissions / days / (sum(admissions) OVER () / sum(days) OVER ()) AS seasonal_index
 FROM (
-    SELECT month(month_end)::INT AS calendar_month, sum(stays)::BIGINT AS admissions, sum(day(month_end)) AS days
-    FROM (SELECT last_day(admission_date) AS month_end, count(*) AS stays FROM admissions GROUP BY ALL)
+    SELECT month(day)::INT AS calendar_month, count(admission_id) AS admissions, count(DISTINCT day) AS days
+    FROM calendar LEFT JOIN admissions ON admission_date = day
     GROUP BY ALL
 )
 ORDER BY calendar_month
