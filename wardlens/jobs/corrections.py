@@ -42,11 +42,13 @@ def apply_updates(workspace: Workspace, admissions: DataFrame, updates: DataFram
     """Merge the updates in one step, and return the stays with their ``origin`` and ``update_id``.
 
     In whatever batches and however often updates come, the table ends the same. Versions that it
-    already holds are left out, so ``updates`` may be all updates so far.
+    already holds are left out, so ``updates`` may be all updates so far. The changes, also those that
+    the stream has left pending, are folded in right away, so that readers scan a plain table.
     """
     stored = start_corrections(workspace, admissions)
     merged = stored.all_versions().select("update_id").where(F.isnotnull("update_id"))
     stored.merge(as_changes(updates).join(merged, "update_id", "left_anti"))
+    stored.compact()
     origin = F.when(F.isnull("update_id"), "unchanged").when(F.col("in_first_load"), "updated").otherwise("inserted")
     return stored.read().select(*schemas.STAY.names, origin.alias("origin"), "update_id")
 

@@ -37,6 +37,11 @@ class StoredTable:
     # That keeps folders few, and rewrites a row a number of times that grows only logarithmically.
     FOLD_AT: ClassVar[float] = 8
 
+    @property
+    def version(self) -> int:
+        """A number that rises with every change, from 0 for a table that was never written."""
+        return self._versions.latest().number
+
     def read(self, parts: Parts | None = None) -> DataFrame:
         """The table as it is now, unaffected by later changes. It is empty until its first change."""
         return self._combine(_folders(self._versions.latest(), parts))
@@ -113,7 +118,8 @@ class KeyedTable(StoredTable):
 
     Corrections fall all over a table, so rewriting the files that they touch would rewrite it
     whole for every batch. Instead a merge stores only its own rows, and reading lets them compete
-    with the rows they concern. The table is rewritten once the changes reach a quarter of it.
+    with the rows they concern. The table is rewritten once the changes reach a quarter of it,
+    or when it is told to ``compact``.
 
     ``winners`` reduces versions to one row per key. It must not care about their order, about
     repeats, or whether some were reduced before. Then a merge can be repeated without harm.
@@ -139,12 +145,10 @@ class KeyedTable(StoredTable):
         return self._scan(list(self._versions.latest().folders))
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
-        """While the changed keys can be broadcast, the other rows pass by unshuffled. Beyond that, one shuffle does."""
+        """Only rows with a changed key compete. The others pass by in an anti join on the keys."""
         if len(folders) < 2:
             return self._scan(folders)
         oldest, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        if not fits_broadcast(changes.select(*self.keys)):
-            return self.winners(oldest.unionByName(changes))
         contested = _match(oldest, changes, self.keys, "left_semi").unionByName(changes)
         return _match(oldest, changes, self.keys, "left_anti").unionByName(self.winners(contested))
 
