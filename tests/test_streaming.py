@@ -70,6 +70,34 @@ def test_alerts_of_a_crowded_patient_need_only_recent_history(large_spark, tmp_p
     assert_matches_sql(alerts.readmission_alerts(workspace, raw).catch_up(), "stream_readmission_alerts", raw.folder)
 
 
+def test_a_discharge_in_the_far_future_opens_no_old_period_for_others(large_spark, tmp_path):
+    workspace, folder = Workspace(large_spark, str(tmp_path / "workspace")), tmp_path / "input"
+    mistyped = [stay(1, 3, 7000, patient_id=1), stay(2, 4, 7000, patient_id=2)]
+    regular = [stay(10 + at, 20 * at, 20 * at + 2, patient_id=2 + at % 2) for at in range(40)]
+    raw = RawTables(large_spark, made_up.deliver(folder, admissions=mistyped + regular))
+    alerts.readmission_alerts(workspace, raw).catch_up()
+
+    # All but the two latest periods and that of the far future are corrupted on purpose.
+    for period in sorted(Path(workspace.path("stay_history")).glob("*/part=*"))[:-3]:
+        for file in period.glob("*.parquet"):
+            file.write_text("not Parquet")
+    made_up.deliver(folder, admissions=[stay(100 + patient, 790, 791, patient_id=patient) for patient in (2, 3, 4)])
+    assert_matches_sql(alerts.readmission_alerts(workspace, raw).catch_up(), "stream_readmission_alerts", raw.folder)
+
+
+def test_an_old_stay_between_a_long_one_and_an_arrival_prevents_the_alert(spark, workspace, tmp_path):
+    for batch in ([stay(1, 0, 7000), stay(2, 100, 101), stay(3, 0, 7000, patient_id=2)], [stay(4, 900, 901)]):
+        raw = RawTables(spark, made_up.deliver(tmp_path / "input", admissions=batch))
+        found = alerts.readmission_alerts(workspace, raw).catch_up()
+    assert rows_of(found) == [(2, 1, 1, -6900)]
+
+
+def test_running_totals_never_change_the_callers_settings(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
+    raw = RawTables(spark, made_up.deliver(tmp_path / "input", admissions=[stay(1)]))
+    assert STREAMS["live_monthly_trend"](workspace, raw).catch_up().sparkSession is spark
+
+
 def test_file_with_an_old_date_still_counts_and_state_stays_small(spark, workspace, tmp_path):
     raw = RawTables(spark, made_up.deliver(tmp_path / "input", admissions=[stay(1)]))
     STREAMS["live_monthly_trend"](workspace, raw).catch_up()

@@ -1,5 +1,7 @@
 """The Spark session that the command line works with. The library itself runs in any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.
@@ -31,3 +33,11 @@ def open_session(name: str) -> SparkSession:
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def session_like(spark: SparkSession, changes: Mapping[str, str | int]) -> SparkSession:
+    """Another session of the application, with this one's present settings but for the changes."""
+    other = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - other.conf.getAll.items()) | dict(changes)).items():
+        other.conf.set(key, value)
+    return other

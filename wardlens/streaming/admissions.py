@@ -1,5 +1,7 @@
 """Streams of arriving stays and of their corrections."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from wardlens.jobs.workspace import Workspace
 from wardlens.operators.lookup import as_lookup
 from wardlens.plans.cleaning import tidy_stays
 from wardlens.plans.tallies import add_up, billed, headline_figures, tally
+from wardlens.session import session_like
 from wardlens.sources import schemas
 from wardlens.sources.raw import RawTables
 from wardlens.streaming.stream import Stream, for_each_batch
@@ -30,6 +33,7 @@ def load_stays(workspace: Workspace, raw: RawTables) -> Stream:
 
 def monthly_trend(workspace: Workspace, raw: RawTables) -> Stream:
     """Stays and delivered bills per month of admission. The state is one row per month."""
+    raw = _with_small_state(raw)
     months = add_up(tally(raw.arrivals("admissions")), month_start()).select(
         month_text(),
         F.col("stays").alias("admissions_count"),
@@ -41,6 +45,7 @@ def monthly_trend(workspace: Workspace, raw: RawTables) -> Stream:
 
 def department_kpis(workspace: Workspace, raw: RawTables) -> Stream:
     """The headline figures of each known department. The state is one row per department name."""
+    raw = _with_small_state(raw)
     named = tally(tidy_stays(raw.arrivals("admissions"))).join(as_lookup(raw["departments"]), "department_id")
     figures = add_up(named, "department_name").select("department_name", *headline_figures())
     return _running_totals(workspace, "live_department_kpis", figures.withColumnRenamed("total_revenue", "billed"))
@@ -54,7 +59,12 @@ def apply_updates(workspace: Workspace, raw: RawTables) -> Stream:
     return Stream(workspace, "corrected_admissions", writer, stored.read)
 
 
+def _with_small_state(raw: RawTables) -> RawTables:
+    """The same tables in a session of their own, as a stream's state has its session's shuffle partitions."""
+    return replace(raw, spark=session_like(raw.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}))
+
+
 def _running_totals(workspace: Workspace, name: str, totals: DataFrame) -> Stream:
     stored = workspace.table(name, totals.schema)
     writer = for_each_batch(totals, lambda current, _: stored.replace(current)).outputMode("complete")
-    return Stream(workspace, name, writer, stored.read, STATE_PARTITIONS)
+    return Stream(workspace, name, writer, stored.read)

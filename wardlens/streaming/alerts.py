@@ -2,6 +2,7 @@
 
 Per-key stream state would put the whole history of the walk-in record into one task. So the dates
 of all stays are kept in a table, of which a batch reads only the periods that can matter to it.
+A stay lies in the period of its last day, so one that runs far into the future has a partition of its own.
 """
 
 from functools import partial
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from wardlens.functions.stays import RETURN_WINDOW_DAYS
 from wardlens.jobs.workspace import Workspace
 from wardlens.operators.dedup import keep_last
+from wardlens.operators.lookup import as_lookup
 from wardlens.operators.sequences import with_next
 from wardlens.operators.skew import join_skewed
 from wardlens.parallel import side_by_side
 from wardlens.plans.history import STAY_ORDER, days_to_next, frequent_patients, has_return
 from wardlens.sources import schemas
 from wardlens.sources.raw import RawTables
+from wardlens.sources.scratch import stage
 from wardlens.sources.tables import KeyedTable, StoredTable
 from wardlens.streaming.stream import Stream, for_each_batch
 
@@ -54,7 +57,7 @@ def readmission_alerts(workspace: Workspace, raw: RawTables) -> Stream:
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        earlier = _within_reach(history, arrived).where(F.col("batch_id") < batch_id)
+        earlier = _neighbours(history, arrived).where(F.col("batch_id") < batch_id)
         steps = {
             "history": partial(history.append_once, arrived, batch_id),
             "links": lambda: links.merge(_changed_links(arrived, earlier, batch_id)),
@@ -71,33 +74,41 @@ def _links(workspace: Workspace) -> KeyedTable:
     return workspace.keyed_table("readmission_alerts", LINK, ["admission_id"], winners)
 
 
-def _within_reach(history: StoredTable, arrived: DataFrame) -> DataFrame:
-    """All stored stays from the earliest on whose return window is still open when the first arrival begins.
+def _neighbours(history: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The stored stays of the batch's own patients that can follow an arrival or raise an alert for one.
 
-    Whatever began before that stay neither follows an arrival nor raises an alert for one.
+    Nearly all lie in the periods from one return window before the first arrival. Older periods are
+    opened only if the last of these stays before a patient's arrivals began in them, as another may
+    lie in between. So a long stay costs nothing until its own patient's next one arrives.
     """
+    if not history.version:
+        return history.read()
     begins, ends = F.unix_date("admission_date"), F.unix_date("discharge_date")
-
-    def first_day(stays: DataFrame) -> int | None:
-        return stays.agg(F.min(begins)).first()[0]
-
-    def lasting_until(day: int) -> DataFrame:
-        return history.read(lambda period: int(period) >= day // PERIOD_DAYS)
-
-    first_arrival = first_day(arrived)
+    patients = stage(arrived.groupBy("patient_id").agg(F.min(begins).alias("first_arrival")))
+    first_arrival = patients.agg(F.min("first_arrival")).first()[0]
     if first_arrival is None:
         return history.read(lambda period: False)
-    open_from = first_arrival - RETURN_WINDOW_DAYS
-    first_open = first_day(lasting_until(open_from).where((ends >= open_from) & (begins < first_arrival)))
-    reach = first_arrival if first_open is None else first_open
-    return lasting_until(reach).where(begins >= reach)
+
+    recent_from = (first_arrival - RETURN_WINDOW_DAYS) // PERIOD_DAYS
+    in_reach, frequent = history.read(lambda period: int(period) >= recent_from), frequent_patients(arrived)
+    recent = stage(join_skewed(in_reach, as_lookup(patients), frequent))
+
+    before = recent.where(begins < F.col("first_arrival")).groupBy("patient_id", "first_arrival")
+    last = before.agg(F.max(begins).alias("began"), F.max_by(ends, F.struct(*STAY_ORDER)).alias("ended"))
+    alerting = F.col("ended") >= F.col("first_arrival") - RETURN_WINDOW_DAYS
+    doubtful = last.where(alerting & (F.col("began") < recent_from * PERIOD_DAYS))
+    reach = doubtful.agg(F.min("began")).first()[0]
+    if reach is None:
+        return recent.drop("first_arrival")
+    older = history.read(lambda period: reach // PERIOD_DAYS <= int(period) < recent_from)
+    theirs = stage(join_skewed(older, as_lookup(doubtful), frequent, "left_semi"))
+    return recent.drop("first_arrival").unionByName(theirs)
 
 
 def _changed_links(arrived: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
     """The links of arrivals that are returns, and of stored stays that now follow an arrival, returns or not."""
-    frequent = frequent_patients(arrived.unionByName(earlier))
-    theirs = join_skewed(earlier, arrived.select("patient_id").distinct(), frequent, "left_semi")
-    followed = with_next(arrived.unionByName(theirs), [*STAY_ORDER, "batch_id"], frequent)
+    stays = arrived.unionByName(earlier)
+    followed = with_next(stays, [*STAY_ORDER, "batch_id"], frequent_patients(stays))
     raises = (F.col("next.batch_id") == batch_id) & (has_return() == 1)
     revises = (F.col("next.batch_id") < batch_id) & (F.col("batch_id") == batch_id)
     changed = followed.withColumn("gap_days", days_to_next()).where(raises | revises)
