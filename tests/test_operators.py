@@ -169,6 +169,23 @@ def test_lookups_are_broadcast_only_within_the_limit(spark):
     assert lookup.as_lookup(session.range(500)).count() == lookup.settle(session.range(500)).count() == 500
 
 
+def test_a_lookup_with_a_very_wide_row_is_stored_rather_than_fetched(large_spark):
+    wide = large_spark.range(3).withColumn("note", F.repeat(F.lit("x"), F.col("id").cast("int") * 1000))
+    assert lookup.settle(wide).inputFiles() and not lookup.settle(wide.where("id = 0")).inputFiles()
+
+
+def test_a_costly_lookup_is_computed_once(large_spark, monkeypatch):
+    monkeypatch.setattr(lookup, "CHEAP_INPUT_BYTES", 0)
+    seen = large_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert lookup.as_lookup(large_spark.range(150_000).mapInArrow(counted, "id long")).count() == seen.value == 150_000
+
+
 def test_only_a_few_small_files_are_spread_over_the_cores(spark, tmp_path):
     if spark.sparkContext.defaultParallelism < 2:
         pytest.skip("needs several cores")

@@ -2,23 +2,26 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import settings
-from wardlens.operators.sizing import fits_broadcast
+from wardlens.operators.sizing import fits_broadcast, input_bytes
 from wardlens.sources.scratch import stage
 
 MAX_LOOKUP_BYTES = 32 * 2**20
 
+# Rows that come from more input than this are stored before they are measured, so that they are computed once.
+CHEAP_INPUT_BYTES = 64 * 2**20
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute a result that is usually small, for use in several later steps.
 
     It is held in memory if it proves small, and as a table on shared storage otherwise.
     """
-    local = _as_local(rows)
-    return stage(rows) if local is None else local
+    return _computed(rows)[0]
 
 
 def as_lookup(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
@@ -30,14 +33,26 @@ def as_lookup(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
     """
     if at_most <= settings.lookup_rows(rows.sparkSession) or fits_broadcast(rows):
         return F.broadcast(rows)
+    computed, is_small = _computed(rows)
+    return F.broadcast(computed) if is_small else computed
+
+
+def _computed(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows in memory or on shared storage, and whether it is the first."""
+    costly = input_bytes(rows) > CHEAP_INPUT_BYTES
+    rows = stage(rows) if costly else rows
     local = _as_local(rows)
-    return stage(rows) if local is None else F.broadcast(local)
+    if local is not None:
+        return local, True
+    return rows if costly else stage(rows), False
 
 
 def _as_local(rows: DataFrame) -> DataFrame | None:
+    """A row that is wider than its share of the bytes is never fetched: it comes as null."""
     spark = rows.sparkSession
-    limit = settings.lookup_rows(spark)
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > MAX_LOOKUP_BYTES:
+    limit, row = settings.lookup_rows(spark), F.struct("*")
+    narrow = F.when(F.octet_length(row.cast("string")) <= MAX_LOOKUP_BYTES // (limit + 1), row)
+    (head,) = rows.select(narrow).limit(limit + 1).toArrow().columns
+    if len(head) > limit or head.null_count:
         return None
-    return spark.createDataFrame(head, rows.schema)
+    return spark.createDataFrame(pa.table(head.flatten(), rows.columns), rows.schema)

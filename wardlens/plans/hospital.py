@@ -26,10 +26,12 @@ class Hospital:
     """Tables that are already clean, such as a release of the warehouse.
 
     ``table(name)`` opens each of them once, so every step of a query sees the same files.
+    Likewise the heavy values of each key are sampled once.
     """
 
     def __init__(self, tables: Tables):
         self.table = cache(tables.__getitem__)
+        self._heavy = cache(lambda table, key, spread_by: HeavyKeys(self.table(table), key, spread_by))
 
     @property
     def departments(self) -> DataFrame:
@@ -54,11 +56,11 @@ class Hospital:
 
     def busiest(self, key: str) -> HeavyKeys:
         """The patient or doctor ids with very many stays."""
-        return HeavyKeys(self.table("admissions"), key, spread_by="admission_id")
+        return self._heavy("admissions", key, "admission_id")
 
     def shared_ids(self) -> HeavyKeys:
         """The patient ids that very many register rows share."""
-        return HeavyKeys(self.table("patients"), "patient_id", spread_by="row_seq")
+        return self._heavy("patients", "patient_id", "row_seq")
 
     def join_stays(self, stays: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join single stays to a table that has few rows for each of their patient or doctor ids."""
