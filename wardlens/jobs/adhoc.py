@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame
 from wardlens.jobs.workspace import Workspace
 from wardlens.sources.schemas import WAREHOUSE_TABLES
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+# The pieces of Spark SQL in which a semicolon ends nothing, but for block comments, which nest.
+# In a raw string, a backslash escapes nothing.
+_TOKEN = re.compile(
+    r"""(?P<blank> \s+ | --(?:\\\n|[^\r\n])* | /\*(?!\+) )
+        | [rR]'[^']*' | [rR]"[^"]*" | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | \w+ | . """,
+    re.DOTALL | re.VERBOSE,
+)
+_COMMENT_MARK = re.compile(r"/\*(?!\+)|\*/")
 
 # Scripts that were written for SQLite format their dates with this function. Other codes stay as they are.
 _STRFTIME = """
@@ -25,8 +30,15 @@ RETURN replace(replace(replace(replace(replace(pattern,
 
 def statements(script: str) -> list[str]:
     """The script cut at its semicolons, apart from those in quotes and comments."""
-    parts = _STATEMENT.findall(script)
-    return [part.strip() for part in parts if re.sub(_COMMENT, "", part, flags=re.DOTALL).strip()]
+    found, start, position, has_code = [], 0, 0, False
+    while token := _TOKEN.match(script, position):
+        position = _end_of_comment(script, position) if token[0] == "/*" else token.end()
+        if token[0] == ";":
+            found += [script[start : token.start()]] * has_code
+            start, has_code = position, False
+        elif not token["blank"]:
+            has_code = True
+    return [statement.strip() for statement in found + [script[start:]] * has_code]
 
 
 def run_sql(workspace: Workspace, script: str) -> list[DataFrame]:
@@ -36,3 +48,13 @@ def run_sql(workspace: Workspace, script: str) -> list[DataFrame]:
         warehouse[table].createOrReplaceTempView(table)
     workspace.spark.sql(_STRFTIME)
     return [workspace.spark.sql(statement) for statement in statements(script)]
+
+
+def _end_of_comment(script: str, start: int) -> int:
+    """Where the block comment that begins here ends. If it never does, its text is left for Spark to refuse."""
+    depth = 0
+    for mark in _COMMENT_MARK.finditer(script, start):
+        depth += 1 if mark[0] == "/*" else -1
+        if not depth:
+            return mark.end()
+    return start + 1

@@ -1,4 +1,8 @@
-SELECT department_name, age_group, count(*) AS stays, max(years_experience) AS longest_experience
+SELECT department_id, department_name, age_group, count(*) AS stays, any_value(longest_experience) AS longest_experience
 FROM explored_stays
-JOIN doctors USING (doctor_id)
+LEFT JOIN (
+    SELECT admissions.department_id, max(years_experience) AS longest_experience
+    FROM admissions JOIN doctors USING (doctor_id)
+    GROUP BY ALL
+) USING (department_id)
 GROUP BY ALL

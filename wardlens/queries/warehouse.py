@@ -8,15 +8,24 @@ from wardlens.plans import cleaning
 from wardlens.queries.staging import loaded_workspace
 from wardlens.sources.raw import RawTables
 
-# The statement that adhoc_sql_query runs unless it is given another.
+# The statement that adhoc_sql_query runs unless it is given another. Stays are added up per patient
+# and per doctor before these are joined, so a busy one is a few rows like any other.
 CASE_MIX_SQL = """
-SELECT departments.department_name, patients.age_group,
-       count(*) AS stays, max(doctors.years_experience) AS longest_experience
-FROM admissions
-JOIN departments ON departments.department_id = admissions.department_id
-JOIN doctors ON doctors.doctor_id = admissions.doctor_id
-JOIN patients ON patients.patient_id = admissions.patient_id
-GROUP BY departments.department_name, patients.age_group
+WITH case_mix AS (
+    SELECT department_id, age_group, sum(stays) AS stays
+    FROM (SELECT department_id, patient_id, count(*) AS stays FROM admissions GROUP BY department_id, patient_id)
+    JOIN patients USING (patient_id)
+    GROUP BY department_id, age_group
+), staff AS (
+    SELECT treated.department_id, max(years_experience) AS longest_experience
+    FROM (SELECT DISTINCT department_id, doctor_id FROM admissions) AS treated
+    JOIN doctors USING (doctor_id)
+    GROUP BY treated.department_id
+)
+SELECT department_id, department_name, age_group, stays, longest_experience
+FROM case_mix
+JOIN departments USING (department_id)
+LEFT JOIN staff USING (department_id)
 """
 
 
