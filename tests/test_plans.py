@@ -1,10 +1,17 @@
 """The properties of the physical plans on which the cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from wardlens.jobs import dashboard
+from wardlens.operators import lookup
+from wardlens.plans.dashboard import Selection
+from wardlens.plans.hospital import RawHospital
 from wardlens.queries.catalog import entry_points
+from wardlens.queries.staging import loaded_workspace
 
 
 def final_plan(spark, folder: str, name: str) -> str:
@@ -46,3 +53,39 @@ def test_saved_filters_meet_the_stays_in_hash_joins_and_one_scan(large_spark, sm
     assert plan.count("admissions.parquet") == 1
     assert re.search(r"hashpartitioning\(patient_id#\w+, _salt", plan)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_merged_stays_are_read_by_a_plain_scan(large_spark, medium_folder):
+    assert not re.search("Exchange|Aggregate|Join", final_plan(large_spark, medium_folder, "upsert_admission_updates"))
+
+
+def test_untouched_rows_of_a_streams_table_pass_no_aggregate(large_spark, medium_folder):
+    stays = entry_points()["stream_admission_upserts"](large_spark, medium_folder)
+    branches = stays._jdf.queryExecution().optimizedPlan().children()
+    untouched, contested = (branches.apply(at).toString() for at in range(branches.size()))
+    assert "LeftAnti" in untouched and "Aggregate" not in untouched
+    assert re.search("Aggregate.*LeftSemi", contested, re.DOTALL)
+
+
+def test_heavy_keys_are_sampled_once(large_spark, small_folder):
+    hospital = RawHospital.at(large_spark, small_folder)
+    assert hospital.busiest("patient_id").sizes is hospital.busiest("patient_id").sizes
+    assert hospital.shared_ids().sizes is hospital.shared_ids().sizes
+
+
+def test_a_selection_reaches_the_scan_of_the_star_and_takes_four_passes(spark, small_folder, monkeypatch):
+    workspace, scans = loaded_workspace(spark, small_folder), []
+    dashboard.kept_star(workspace, workspace.warehouse.current())
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    write = DataFrameWriter.parquet
+
+    def noting_scans(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        scans.extend(re.findall(r"/star/release-\w+/stays\].*PushedFilters: (.*)", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_scans)
+    monkeypatch.setattr(lookup, "CHEAP_INPUT_BYTES", 0)
+    dashboard.refresh_dashboard(workspace, Selection("Oncology", date(2023, 1, 1), date(2023, 6, 30)))
+    assert len(scans) == 4
+    assert all("EqualTo(department_name,Oncology)" in scan and "(admission_date,2023-06-30)" in scan for scan in scans)

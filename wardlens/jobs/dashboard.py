@@ -10,49 +10,50 @@ from wardlens.parallel import side_by_side
 from wardlens.plans import charts, dashboard
 from wardlens.plans.dashboard import PER_FILTER, Selection
 from wardlens.plans.hospital import Hospital
-from wardlens.plans.tallies import tally
+from wardlens.plans.tallies import add_up, tally
 from wardlens.sources.releases import Release
 from wardlens.sources.scratch import stage
 
 STAR, DASHBOARD, SELECTION = "star", "dashboard", "dashboard_selection"
+AGE_DETAILS = ("age", "age_group", "gender")
 
 
-def kept_star(workspace: Workspace, warehouse: Release) -> DataFrame:
-    """The wide table of this state of the warehouse. It is joined on first use and then reused.
+def kept_star(workspace: Workspace, warehouse: Release) -> Release:
+    """The wide table ``stays`` of this state of the warehouse, and its ``filter_options``. Both are made once.
 
     It is partitioned by ``year`` and sorted by date inside each file, so a range of dates skips
     folders and Parquet pages. Partitions by month would need another shuffle to avoid tiny files.
     """
     output = workspace.output(STAR)
     release = output.made_from(warehouse.name)
-    if release is None:
+    if release is None or "filter_options" not in release.tables:
         with output.publish(source=warehouse.name) as release:
             star = dashboard.star(Hospital(warehouse)).withColumn("year", F.year("admission_date"))
-            release.save("stays", star.sortWithinPartitions("year", "admission_date"), partition_by=["year"])
-    return release["stays"]
+            stays = release.save("stays", star.sortWithinPartitions("year", "admission_date"), partition_by=["year"])
+            release.save("filter_options", dashboard.filter_options(stays))
+    return release
 
 
 def refresh_dashboard(workspace: Workspace, filters: DataFrame | Selection) -> Release:
     """Publish ``headline``, ``filter_options`` and every tab's tables, for saved filters or one selection.
 
-    A single selection has an output of its own, and its tabs read only its dates of the wide table.
+    A single selection has an output of its own, and its tabs read only its part of the wide table.
     """
     warehouse = workspace.warehouse.current()
-    star = in_reach = kept_star(workspace, warehouse)
-    output = workspace.output(DASHBOARD)
+    star = kept_star(workspace, warehouse)
+    output, stays = workspace.output(DASHBOARD), star["stays"]
     if isinstance(filters, Selection):
-        first, last = filters.date_from, filters.date_to
-        if first and last:
-            in_years = star.where(F.col("year").between(first.year, last.year))
-            in_reach = in_years.where(F.col("admission_date").between(first, last))
-        output, filters = workspace.output(SELECTION), filters.as_filters(workspace.spark)
+        output, stays, filters = workspace.output(SELECTION), filters.narrow(stays), filters.as_filters(workspace.spark)
 
     with output.publish(source=warehouse.name) as release:
-        selected = dashboard.apply_filters(tally(in_reach), filters, warehouse["departments"])
+        selected = dashboard.apply_filters(tally(stays), filters, warehouse["departments"])
+        # Each of the four passes reads its own few columns of the stays.
         steps = {
             "totals": partial(_save_totals, release, selected, filters),
-            "case mix": partial(_save_case_mix, release, selected, filters, warehouse["patients"]),
-            "menu": partial(release.save, "filter_options", dashboard.filter_options(star)),
+            "ages": partial(_save_ages, release, selected),
+            "diagnoses": partial(release.save, "top_diagnoses", dashboard.top_diagnoses(selected)),
+            "patients": partial(_save_patients, release, selected, filters, warehouse["patients"]),
+            "menu": partial(release.save, "filter_options", star["filter_options"]),
         }
         side_by_side(workspace.spark, steps)
     return release
@@ -73,13 +74,10 @@ def _save_totals(release: Release, selected: DataFrame, filters: DataFrame) -> N
     )
 
 
-def _save_case_mix(release: Release, selected: DataFrame, filters: DataFrame, patients: DataFrame) -> None:
-    """The tables by diagnosis, age and patient. Each reads its own few columns of the stays."""
-    release.save_all(
-        {
-            "top_diagnoses": dashboard.top_diagnoses(selected),
-            "age_histogram": dashboard.age_histogram(selected),
-            "age_groups": dashboard.age_groups(selected),
-            "high_risk_patients": dashboard.high_risk_patients(selected, filters, patients),
-        }
-    )
+def _save_ages(release: Release, selected: DataFrame) -> None:
+    ages = stage(add_up(selected.select("filter_id", *AGE_DETAILS, "stays"), "filter_id", *AGE_DETAILS))
+    release.save_all({"age_histogram": dashboard.age_histogram(ages), "age_groups": dashboard.age_groups(ages)})
+
+
+def _save_patients(release: Release, selected: DataFrame, filters: DataFrame, patients: DataFrame) -> None:
+    release.save("high_risk_patients", dashboard.high_risk_patients(selected, filters, patients))

@@ -22,15 +22,16 @@ TO_CONVERGENCE = Logistic(tolerance=1e-10)
 
 
 class Comparison:
-    """How several models did on the same test rows. ``best`` is the first with the highest ROC-AUC."""
+    """How several models did on the same test rows, by falling ROC-AUC. Of equals, the earlier is ``best``."""
 
     def __init__(self, models: Mapping[str, RiskModel], test: DataFrame):
         spark = test.sparkSession
         results = side_by_side(spark, {name: partial(measure, model, test) for name, model in models.items()})
-        self.best = models[max(results, key=lambda name: results[name].roc_auc or 0.0)]
+        ranking = sorted(results, key=lambda name: -(results[name].roc_auc or 0.0))
+        self.best = models[ranking[0]]
         self._results = literal_table(
             spark,
-            [(name, *result, name == self.best.name) for name, result in results.items()],
+            [(name, *results[name], name == self.best.name) for name in ranking],
             "model string, tp bigint, fp bigint, fn bigint, tn bigint, roc_auc double, is_best boolean",
         )
 

@@ -42,7 +42,8 @@ def revenue_by_department(tallies: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 
 def monthly_admissions(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return add_up(tallies, *by, month_start()).select(*by, month_text(), F.col("stays").alias("admissions"))
+    months = add_up(tallies, *by, month_start()).orderBy(*by, "month")
+    return months.select(*by, month_text(), F.col("stays").alias("admissions"))
 
 
 def readmission_by_department(tallies: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.money import half_even, or_zero
 from wardlens.functions.stays import month_start, month_text
 from wardlens.operators.distributions import histogram, top_per_group
-from wardlens.operators.lookup import as_lookup
+from wardlens.operators.lookup import as_lookup, settle
 from wardlens.plans.charts import AGE_BINS
 from wardlens.plans.hospital import Hospital
 from wardlens.plans.reports import TOP_DIAGNOSES, TOP_PATIENTS
@@ -39,6 +39,15 @@ class Selection:
         row = (1, self.department_name, self.date_from, self.date_to)
         return literal_table(spark, [row], schemas.TABLES["saved_filters"])
 
+    def narrow(self, kept_star: DataFrame) -> DataFrame:
+        """The selected rows of the stored wide table, by conditions that reach its scan."""
+        if self.department_name != ALL_DEPARTMENTS:
+            kept_star = kept_star.where(F.col("department_name") == self.department_name)
+        if self.date_from and self.date_to:
+            in_years = F.col("year").between(self.date_from.year, self.date_to.year)
+            kept_star = kept_star.where(in_years & F.col("admission_date").between(self.date_from, self.date_to))
+        return kept_star
+
 
 def star(hospital: Hospital) -> DataFrame:
     """One row per stay of a known department and doctor and per patient row with its id."""
@@ -83,7 +92,9 @@ def headline(selected: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def department_summary(selected: DataFrame) -> DataFrame:
-    return add_up(selected, "filter_id", "department_name").select(
+    """Departments come by their unrounded revenue, the highest first."""
+    departments = add_up(selected, "filter_id", "department_name")
+    return departments.orderBy("filter_id", F.coalesce(billed(), F.lit(0)).desc(), "department_name").select(
         "filter_id",
         "department_name",
         F.col("stays").alias("total_admissions"),
@@ -97,12 +108,14 @@ def top_diagnoses(selected: DataFrame) -> DataFrame:
     """Unlike the business report, this leaves out stays without a diagnosis."""
     counts = add_up(selected.where(F.isnotnull("diagnosis")), "filter_id", "diagnosis")
     top = top_per_group(counts, PER_FILTER, [F.desc("stays"), "diagnosis"], TOP_DIAGNOSES)
-    return top.select("filter_id", "place", "diagnosis", F.col("stays").alias("diagnosis_count"))
+    ranked = top.select("filter_id", "place", "diagnosis", F.col("stays").alias("diagnosis_count"))
+    return ranked.orderBy("filter_id", "place")
 
 
 def age_groups(selected: DataFrame) -> DataFrame:
     counts = add_up(selected.where(F.isnotnull("age_group")), "filter_id", "age_group")
-    return counts.select("filter_id", "age_group", F.col("stays").alias("admissions"))
+    busiest_first = counts.orderBy("filter_id", F.desc("stays"), "age_group")
+    return busiest_first.select("filter_id", "age_group", F.col("stays").alias("admissions"))
 
 
 def age_histogram(selected: DataFrame) -> DataFrame:
@@ -121,9 +134,11 @@ def high_risk_patients(selected: DataFrame, filters: DataFrame, patients: DataFr
         "readmissions",
         half_even(mean_bill(), 0).alias("avg_bill"),
     )
-    return patients.join(as_lookup(top, at_most=TOP_PATIENTS * filters.count()), "patient_id").select(
+    named = patients.join(as_lookup(top, at_most=TOP_PATIENTS * filters.count()), "patient_id").select(
         "filter_id", "row_seq", "patient_id", "name", "age", "total_admissions", "readmissions", "avg_bill"
     )
+    # A sort reads its input twice, which shouldn't scan the patients again.
+    return settle(named).orderBy("filter_id", F.desc("readmissions"), "patient_id", "row_seq")
 
 
 def department_month_totals(hospital: Hospital) -> DataFrame:

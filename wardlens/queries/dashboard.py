@@ -20,7 +20,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection | N
 def dashboard_star(spark: SparkSession, folder: str) -> DataFrame:
     """The stored wide table of stays with department, doctor and patient that all tabs share."""
     workspace = loaded_workspace(spark, folder)
-    return bills_as_doubles(kept_star(workspace, workspace.warehouse.current()).drop("year"))
+    return bills_as_doubles(kept_star(workspace, workspace.warehouse.current())["stays"].drop("year"))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
