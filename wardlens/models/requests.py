@@ -7,6 +7,7 @@ from wardlens.functions.stays import EMERGENCY, is_emergency
 from wardlens.models.features import FEATURES
 from wardlens.models.risk_model import RiskModel, high_risk
 from wardlens.operators.lookup import as_lookup
+from wardlens.sources.literals import literal_table
 
 # What the form lets a user enter.
 FORM_RANGES = {"age": (0, 100), "length_of_stay": (1, 30), "admission_month": (1, 12)}
@@ -18,6 +19,14 @@ def department_ids(departments: DataFrame) -> DataFrame:
     return as_lookup(departments.groupBy("department_name").agg(F.min("department_id").alias("department_id")))
 
 
+def form_choices(departments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each ``choice`` that the form accepts for each ``field``: departments, admission types and known categories."""
+    kinds = [("admission_type", kind) for kind in FORM_ADMISSION_TYPES]
+    fixed = literal_table(departments.sparkSession, kinds, "field string, choice string")
+    names = departments.select(F.lit("department_name"), "department_name").distinct()
+    return fixed.union(names).union(codes.select("feature", "category")).orderBy("field", "choice")
+
+
 def answer(requests: DataFrame, departments: DataFrame, model: RiskModel) -> DataFrame:
     """Each distinct request with its answer, or with the ``reason`` why it isn't ``valid``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.functions.stays import flag
 from wardlens.jobs import modelling
 from wardlens.jobs.workspace import Workspace
-from wardlens.models import evaluation, features, split, tuning
+from wardlens.models import evaluation, features, requests, split, tuning
 from wardlens.models.classifiers import CANDIDATES, FOREST, LOGISTIC, TREE
 from wardlens.models.features import EXAMPLE_KEY, FEATURES
 from wardlens.models.risk_model import high_risk
@@ -98,6 +98,12 @@ def score_admissions_with_saved_model(spark: SparkSession, folder: str, model_na
     return modelling.score_stays(workspace, examples.rows)
 
 
+def request_form_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """What the prediction form's menus offer: every department, with stays or not, and the accepted categories."""
+    hospital = RawHospital.at(spark, folder)
+    return requests.form_choices(hospital.departments, features.category_codes(features.examples(hospital)))
+
+
 def score_risk_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Check every entry of the prediction form, and answer the valid ones with the saved best model."""
     workspace, hospital = Workspace.temporary(spark), RawHospital.at(spark, folder)
