@@ -2,9 +2,12 @@
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests import made_up
+from tests.comparing import assert_matches_sql, rows_of
 from wardlens.cli import Commands, build_parser, main
 from wardlens.jobs.corrections import corrected_admissions
+from wardlens.plans.hospital import Hospital
+from wardlens.plans.reports import age_group_burden, monthly_trend
 
 
 @pytest.fixture
@@ -30,6 +33,7 @@ def test_later_commands_work_on_what_the_load_stored(run, odd_folder):
     assert "Random Forest" not in run("train", "--models", "Decision Tree")
     assert "|Decision Tree|" in run("score-stays")
     assert "|Decision Tree|" in run("score-requests", "--input", odd_folder)
+    assert "|Closed " in run("form")
     assert "headline: 10 rows" in run("dashboard", "--input", odd_folder)
     assert run("unused") == ""
     run("export")
@@ -37,13 +41,46 @@ def test_later_commands_work_on_what_the_load_stored(run, odd_folder):
 
 
 def test_corrections_are_merged_by_the_job_and_the_stream_alike(run, workspace, odd_folder):
-    assert "inserted" in run("correct", "--input", odd_folder, "--compact")
+    assert "inserted" in run("correct", "--input", odd_folder)
     run("stream", "corrected_admissions", "--input", odd_folder, "--files-per-batch", "1")
     stored = corrected_admissions(workspace).read().drop("updated_at", "in_first_load")
     assert_matches_sql(stored, "stream_admission_upserts", odd_folder)
     assert "billed_after" in run("restate", "--input", odd_folder)
 
 
+def test_corrections_and_deliveries_reach_the_reports(run, workspace, tmp_path):
+    folder = made_up.deliver(
+        tmp_path / "input",
+        departments=[],
+        doctors=[],
+        patients=[made_up.person(1)],
+        admissions=[made_up.stay(1), made_up.stay(2)],
+        admission_updates=[made_up.update(1, 0, 2, start=40, end=41, bill="70")],
+    )
+    # Made-up records. Stay 2 is known already, and the second delivery repeats stay 3.
+    records = {"people": "2,Al,70,,,,,", "stays": "3,2,,1,,,2023-03-01,,,5,,,", "more": "2,1,,1,,,2020-01-01,,,9,,,"}
+    records["more"] += "\n3,2,,1,,,2020-01-01,,,9,,,\n4,2,,1,,,2023-03-02,,,6,,,"
+    for name, text in records.items():
+        (tmp_path / name).write_text(text)
+
+    def loaded(*options: str) -> Hospital:
+        run("load", "--input", folder, *options)
+        return Hospital(workspace.warehouse.current())
+
+    assert rows_of(monthly_trend(loaded("--with-intake"))) == [("2023-01", 2, 200)]
+    untouched = workspace.warehouse.current().facts["source"]
+    run("correct", "--input", folder)
+    run("append-patients", str(tmp_path / "people"), "--input", folder)
+    run("append-stays", str(tmp_path / "stays"))
+    run("append-stays", str(tmp_path / "more"))
+    assert rows_of(monthly_trend(loaded())) == [("2023-01", 2, 200)]
+
+    hospital = loaded("--with-intake")
+    assert workspace.warehouse.current().facts["source"] != untouched
+    assert rows_of(monthly_trend(hospital)) == [("2023-01", 1, 100), ("2023-02", 1, 70), ("2023-03", 2, 11)]
+    assert rows_of(age_group_burden(hospital)) == [("Adult", 2, 85), ("Senior", 2, 5.5)]
+
+
 def test_command_that_comes_too_early_says_what_is_missing(run):
     with pytest.raises(SystemExit, match="Nothing has been published in .*warehouse"):
         run("reports")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -97,6 +98,16 @@ def test_labels_may_come_from_the_rule_or_the_history(spark, odd_folder, workspa
     assert rows_of(stored.select("admission_id", load.LABEL)) == rows_of(expected)
 
 
+def test_labels_may_be_drawn_from_a_delivered_probability(spark, odd_folder, workspace, tmp_path):
+    with pytest.raises(MissingColumns, match=load.PROBABILITY):
+        load.load_warehouse(RawTables(spark, odd_folder), workspace, "probability")
+    stays = made_up.as_arrow("admissions", (made_up.stay(at, department_id=at % 4) for at in range(4000)))
+    pq.write_table(stays.append_column(load.PROBABILITY, [[None, 0, 0.3, 1] * 1000]), tmp_path / "admissions.parquet")
+    stored = load.load_warehouse(RawTables(spark, tmp_path), workspace, "probability", ["admissions"])["admissions"]
+    shares = [share for _, share in rows_of(stored.groupBy("department_id").avg(load.LABEL))]
+    assert shares == [0, 0, pytest.approx(0.3, abs=0.05), 1]
+
+
 def test_saved_reports_hold_the_reports(loaded, odd_folder):
     listing = reports.publish_reports(loaded).collect()
     saved = loaded.output(reports.REPORTS).current()
@@ -165,6 +176,13 @@ def test_scripts_are_cut_only_at_semicolons_between_statements():
     assert adhoc.statements(script) == ["-- first; still\nSELECT ';', 'it''s;' AS `a;b`", "SELECT 2"]
 
 
+def test_nested_comments_raw_strings_and_hints_are_read_as_spark_reads_them(loaded):
+    script = r"""SELECT /* a /* b */ ; */ 1; SELECT r'\' AS a; SELECT ';'; SELECT /*+ COALESCE(1) */ lower('\';')"""
+    assert [result.first()[0] for result in adhoc.run_sql(loaded, script)] == [1, "\\", ";", "';"]
+    with pytest.raises(ParseException, match="UNCLOSED_BRACKETED_COMMENT"):
+        adhoc.run_sql(loaded, "SELECT 1; /* a /* b */ SELECT 2")
+
+
 def test_own_sql_sees_the_cleaned_tables(loaded, odd_folder):
     script = """
         SELECT * FROM admissions LIMIT 5;

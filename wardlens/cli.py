@@ -11,9 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.jobs import adhoc, corrections, dashboard, ingest, load, modelling, refresh, reports
+from wardlens.jobs.intake import TablesWithIntake
 from wardlens.jobs.workspace import Workspace
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import examples
+from wardlens.models.requests import form_choices
 from wardlens.models.training import NoExamples
 from wardlens.models.tree_rows import MAX_FIT_ROWS
 from wardlens.plans.dashboard import ALL_DEPARTMENTS, Selection
@@ -37,6 +39,8 @@ class Commands:
         self.spark, self.args = spark, args
         self.raw = RawTables(spark, args.input, args.format, args.single_line_records) if "format" in args else None
         self.workspace = Workspace(spark, args.workspace) if "workspace" in args else None
+        if "with_intake" in args and args.with_intake:
+            self.raw = TablesWithIntake.of(self.raw, self.workspace)
 
     def refresh(self) -> None:
         """Load, explore, train and export, skipping what is already done for this input."""
@@ -76,6 +80,11 @@ class Commands:
         """Replace the risk list with the saved model's scores for the warehouse's stays."""
         self._print(modelling.score_stays(self.workspace, examples(Hospital(self.workspace.warehouse.current()))))
 
+    def form(self) -> None:
+        """List the choices that the prediction form may offer for the saved model."""
+        departments = self.workspace.warehouse.current()["departments"]
+        self._print(form_choices(departments, self.workspace.model.current()["category_codes"]))
+
     def score_requests(self) -> None:
         """Answer the entries of the prediction form with the saved model."""
         self._print(modelling.answer_requests(self.workspace, self.raw["risk_requests"], self.raw["departments"]))
@@ -90,12 +99,14 @@ class Commands:
         lines = read_lines(self.spark, self.args.files)
         self._print(ingest.append_patients(self.workspace, self.raw["patients"], lines).groupBy("source").count())
 
+    def append_stays(self) -> None:
+        """Add the new stays in delivered CSV files to those of earlier deliveries."""
+        self._print(ingest.append_stays(self.workspace, read_lines(self.spark, self.args.files)).groupBy().count())
+
     def correct(self) -> None:
         """Merge corrections and late reports into the stored stays."""
         stays = corrections.apply_updates(self.workspace, self.raw["admissions"], self.raw["admission_updates"])
         self._print(stays.groupBy("origin").count())
-        if self.args.compact:
-            corrections.corrected_admissions(self.workspace).compact()
 
     def restate(self) -> None:
         """Bring the stored monthly figures up to date with the corrections."""
@@ -166,9 +177,10 @@ def build_parser() -> ArgumentParser:
     for method in (Commands.refresh, Commands.load):
         command = add(method, reads_input=True)
         command.add_argument("--labels", choices=load.LABEL_SOURCES, default="recorded", help="source of the label")
-    for method in (Commands.reports, Commands.explore, Commands.export, Commands.score_stays):
+        command.add_argument("--with-intake", action="store_true", help="take in the corrected and appended records")
+    for method in (Commands.reports, Commands.explore, Commands.export, Commands.score_stays, Commands.form):
         add(method)
-    for method in (Commands.score_requests, Commands.dashboard, Commands.restate):
+    for method in (Commands.score_requests, Commands.dashboard, Commands.correct, Commands.restate):
         add(method, reads_input=True)
 
     command = add(Commands.train)
@@ -183,11 +195,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("records", choices=LAYOUTS)
     command.add_argument("files", help="a CSV file, a folder of them or a pattern")
 
-    command = add(Commands.append_patients, reads_input=True)
-    command.add_argument("files", help="a CSV file, a folder of them or a pattern")
-
-    command = add(Commands.correct, reads_input=True)
-    command.add_argument("--compact", action="store_true", help="rewrite the table with all changes folded in")
+    for command in (add(Commands.append_patients, reads_input=True), add(Commands.append_stays)):
+        command.add_argument("files", help="a CSV file, a folder of them or a pattern")
 
     command = add(Commands.stream, reads_input=True)
     command.add_argument("name", choices=STREAMS)

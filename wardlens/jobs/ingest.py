@@ -1,14 +1,16 @@
-"""Take in delivered CSV files, and add the people in them to the register."""
+"""Take in delivered CSV files, and keep the people and stays in them that are new."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.jobs.workspace import Workspace
+from wardlens.operators.dedup import keep_first_whole
 from wardlens.operators.sizing import use_all_cores
 from wardlens.plans.cleaning import IDENTITY, first_per_person_whole
-from wardlens.plans.deliveries import PATIENT_RECORDS, Layout, check_lines
+from wardlens.plans.deliveries import ADMISSION_RECORDS, PATIENT_RECORDS, Layout, check_lines
 from wardlens.sources import schemas
 from wardlens.sources.releases import Release
+from wardlens.sources.tables import StoredTable
 
 REGISTER = schemas.joined(schemas.columns(source=schemas.TEXT, source_seq=schemas.ID), schemas.PERSON)
 
@@ -37,9 +39,26 @@ def line_outcomes(delivery: Release) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def stored_register(workspace: Workspace) -> StoredTable:
+    """One row per person, from the first register and all deliveries since."""
+    return workspace.table("register", REGISTER)
+
+
+def appended_stays(workspace: Workspace) -> StoredTable:
+    """One row per admission_id of all deliveries."""
+    return workspace.table("appended_stays", schemas.STAY)
+
+
+def append_stays(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """Add the first sound record of each stay that no earlier delivery had, and return all appended stays."""
+    stored, delivered = appended_stays(workspace), ingest(workspace, lines, ADMISSION_RECORDS)["accepted"]
+    stored.append_new(keep_first_whole(delivered, ["admission_id"], "line_id"), ["admission_id"])
+    return stored.read()
+
+
 def append_patients(workspace: Workspace, register: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the delivered people whom the stored register lacks, and return it. ``register`` only starts it."""
-    stored = workspace.table("register", REGISTER)
+    stored = stored_register(workspace)
     stored.start_from(_people(register, "register", "row_seq"))
     delivered = ingest(workspace, lines, PATIENT_RECORDS)["accepted"]
     stored.append_new(_people(delivered, "delivery", "line_id"), IDENTITY)

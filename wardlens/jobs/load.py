@@ -13,12 +13,13 @@ from wardlens.plans import cleaning, clinical_rule, history
 from wardlens.plans.hospital import RawHospital
 from wardlens.sources import schemas
 from wardlens.sources.literals import literal_table
-from wardlens.sources.raw import RawTables
+from wardlens.sources.raw import MissingColumns, RawTables
 from wardlens.sources.releases import Release
 from wardlens.sources.schemas import COUNT, FIGURE, WAREHOUSE_TABLES
 
 LABEL = "readmitted_within_30_days"
-LABEL_SOURCES = ("recorded", "drawn", "history")
+LABEL_SOURCES = ("recorded", "drawn", "history", "probability")
+PROBABILITY = "_risk_probability"
 CSV_COPIES = ("patients", "admissions")
 
 SUMMARY = schemas.columns(
@@ -45,23 +46,26 @@ def load_warehouse(
     """Replace the warehouse with the cleaned tables, all at once, and write the cleaned ones as CSV too.
 
     ``labels`` says where every stay's readmission label comes from: the ``recorded`` follow-up or, for
-    a hospital without one, the admission ``history`` or a label ``drawn`` from the clinical rule.
+    a hospital without one, the admission ``history``, a label ``drawn`` from the clinical rule, or one
+    drawn from the ``probability`` that was delivered in the column ``_risk_probability``.
     Bills are stored as decimals, so that any later sum of them is exact. Nothing is written if a
     table lacks a needed column.
     """
     if labels not in LABEL_SOURCES:
         raise ValueError(f"labels must be one of {LABEL_SOURCES}, not {labels!r}")
     checks = {table: partial(raw.require_columns, table) for table in tables}
-    source = side_by_side(raw.spark, checks | {"source": partial(delivery_id, raw, labels, tables)})["source"]
+    found = side_by_side(raw.spark, checks | {"source": partial(delivery_id, raw, labels, tables)})
+    if labels == "probability" and PROBABILITY not in found.get("admissions", [PROBABILITY]):
+        raise MissingColumns(f"{raw.path('admissions')} lacks {PROBABILITY}")
 
-    with workspace.warehouse.publish(source=source) as warehouse:
+    with workspace.warehouse.publish(source=found["source"]) as warehouse:
         delivered = RawHospital(side_by_side(raw.spark, {table: partial(raw.__getitem__, table) for table in tables}))
 
         def load(table: str) -> None:
             if table == "patients":
                 _load_patients(delivered, warehouse)
             elif table == "admissions":
-                _load_admissions(delivered, warehouse, labels)
+                _load_admissions(delivered, warehouse, _labelled(raw, delivered, labels))
             else:
                 warehouse.save(table, delivered.table(table))
             warehouse.facts[f"{table}_loaded"] = warehouse.row_count(table)
@@ -93,9 +97,9 @@ def _load_patients(delivered: RawHospital, warehouse: Release) -> None:
     warehouse.facts.update(changes.get, patients_raw=rows_before, duplicates_removed=removed)
 
 
-def _load_admissions(delivered: RawHospital, warehouse: Release, labels: str) -> None:
+def _load_admissions(delivered: RawHospital, warehouse: Release, labelled: DataFrame) -> None:
     admissions = delivered.table("admissions")
-    stays = cleaning.tidy_stays(use_all_cores(_labelled(delivered, labels), "admission_id", source=admissions))
+    stays = cleaning.tidy_stays(use_all_cores(labelled, "admission_id", source=admissions))
     marked = stays.withColumn("unbilled", F.isnull("billing_amount"))
     changes = Observation()
     observed = cleaning.fill_bills(marked, cleaning.median_bills(admissions)).observe(
@@ -108,7 +112,11 @@ def _load_admissions(delivered: RawHospital, warehouse: Release, labels: str) ->
     warehouse.facts.update(changes.get)
 
 
-def _labelled(delivered: RawHospital, labels: str) -> DataFrame:
+def _labelled(raw: RawTables, delivered: RawHospital, labels: str) -> DataFrame:
+    if labels == "probability":
+        chances = raw.read("admissions", schemas.columns(admission_id=schemas.ID, **{PROBABILITY: schemas.FIGURE}))
+        stays = delivered.table("admissions").join(chances, "admission_id", "left")
+        return stays.withColumn(LABEL, clinical_rule.drawn_label(F.col(PROBABILITY)))
     if labels == "drawn":
         return clinical_rule.with_drawn_label(delivered).withColumn(LABEL, F.col("drawn_label"))
     if labels == "history":

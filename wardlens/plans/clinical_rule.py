@@ -1,6 +1,6 @@
 """The additive clinical rule applied to the stays as delivered, and measured against their labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.bands import equal_width_bin, root_band
@@ -29,8 +29,12 @@ def with_risk(hospital: RawHospital) -> DataFrame:
 
 def with_drawn_label(hospital: RawHospital, seed: int = LABEL_SEED) -> DataFrame:
     """As with_risk, plus a ``drawn_label`` that is 1 with the stay's probability and the same in every run."""
-    draw = uniform(seed, "admission_id")
-    return with_risk(hospital).withColumn("drawn_label", flag(draw < F.col("risk_probability")))
+    return with_risk(hospital).withColumn("drawn_label", drawn_label(F.col("risk_probability"), seed))
+
+
+def drawn_label(probability: Column, seed: int = LABEL_SEED) -> Column:
+    """1 with this probability, by a draw that depends only on the stay's id. Null gives 0."""
+    return flag(uniform(seed, "admission_id") < probability)
 
 
 def confusion(hospital: RawHospital) -> DataFrame:

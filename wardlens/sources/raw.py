@@ -44,9 +44,13 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table with exactly its declared columns and types."""
+        return self.read(name, schemas.TABLES[name])
+
+    def read(self, name: str, columns: StructType) -> DataFrame:
+        """These columns of the table, which needn't be its usual ones."""
         if self.file_format == "csv":
-            return self._read_csv(name)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+            return self._read_csv(name, columns)
+        return self.spark.read.schema(columns).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.{self.file_format}"
@@ -87,9 +91,9 @@ class RawTables:
             return STRICT_READING | {"multiLine": False}
         return STRICT_READING | line_end_option(self.spark, self.path(name))
 
-    def _read_csv(self, name: str) -> DataFrame:
+    def _read_csv(self, name: str, declared: StructType) -> DataFrame:
         """Parse the files once, matching columns by name. A register without ``row_seq`` is numbered in file order."""
-        declared, header = schemas.TABLES[name], self.require_columns(name)
+        header = self.require_columns(name)
         types = {field.name: field.dataType for field in declared}
         layout = StructType([StructField(column, types.get(column, schemas.TEXT)) for column in header])
         rows = self.spark.read.schema(layout).options(**self._csv_options(name)).csv(self.path(name))
