@@ -10,6 +10,7 @@ side by side. Each pool has the corpus's mix of lengths, and wastes about one se
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,9 +25,12 @@ from wardlens.llm import tasks, tokenizing
 from wardlens.operators.skew import HeavyKeys
 from wardlens.sources.scratch import stage
 
-RESIDUAL_NORM, DOT_PRODUCT = "residual norm", "dot product"
+RULES = RESIDUAL_NORM, DOT_PRODUCT = "residual norm", "dot product"
 POOL_PIECES = 8192
 
+# Weights fall steeply with a dimension's slack, so that one with plenty to spare mostly breaks ties.
+_SCARCITY_POWER = 8
+
 # A pool's sequences are numbered from its own number times this.
 _SEQUENCES_PER_POOL = 2**24
 
@@ -65,17 +69,19 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: Capa
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = RESIDUAL_NORM, pool_pieces: int = POOL_PIECES
+    pieces: DataFrame, capacity: Capacity = Capacity(), rules: Sequence[str] = RULES, pool_pieces: int = POOL_PIECES
 ) -> DataFrame:
     """Add the ``sequence_id`` of each row of ``doc_id``, ``piece`` and ``length``, and its ``offset`` there.
 
+    Each pool is packed by whichever of the ``rules`` of ``best_fit`` needs the fewest sequences for it.
+
     Offsets are gapless from 0. Every row is placed, repeated ones too, and a much repeated doc_id is
     spread over the pools. Equally long pieces go in order of id and piece, and of equally good
     sequences the oldest wins, so the result doesn't depend on how distinct documents are partitioned.
     Other columns are kept, but for any with the two new names. No rows give no rows.
     """
-    if rule not in (RESIDUAL_NORM, DOT_PRODUCT):
-        raise ValueError(f"Unknown rule: {rule}")
+    if not rules or set(rules) - set(RULES):
+        raise ValueError(f"The rules must be some of {RULES}")
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     stored = stage(rows.select("row", "row.doc_id", F.monotonically_increasing_id().alias("number")))
     heavy = HeavyKeys(stored, "doc_id", spread_by="number")
@@ -83,7 +89,7 @@ def place_pieces(
     pool = F.pmod(F.xxhash64("doc_id", "row.piece", F.when(heavy.is_heavy(), F.col("number"))), F.lit(pools))
 
     def place(table: pa.Table) -> pa.Table:
-        return _place_pool(table, capacity, rule)
+        return _place_pool(table, capacity, rules)
 
     tasks.supply_library(pieces.sparkSession)
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
@@ -103,16 +109,20 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = RESIDUAL_NORM)
     """The sequence and the offset of each piece, placing them in the given order.
 
     Of the sequences with room, RESIDUAL_NORM takes that whose room would have the smallest weighted
-    norm afterwards. DOT_PRODUCT takes that whose load has the largest weighted dot product with the
-    piece's demand. Each dimension is measured in capacities, and weighs more the scarcer it is.
+    norm afterwards, which suits one scarce capacity. DOT_PRODUCT begins with as many sequences as any
+    packing needs, and takes that whose room has the largest weighted dot product with the piece's demand.
+    That mixes long and short pieces, which suits several scarce capacities. Each dimension is measured
+    in capacities, and weighs more the scarcer it is.
     """
     if not np.all((lengths >= 1) & (lengths <= capacity.longest_piece)):
         raise ValueError(f"Pieces must have from 1 to {capacity.longest_piece} tokens")
     full = capacity.vector.astype(float)
     demands = np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1).astype(float)
-    weights = _scarcity(demands.sum(axis=0) / full) / full**2
+    needed = demands.sum(axis=0) / full
+    weights = (needed / needed.max(initial=1e-9)) ** _SCARCITY_POWER / full**2
 
-    room, opened = np.repeat(full[:, None], len(lengths), axis=1), 0
+    room = np.repeat(full[:, None], len(lengths), axis=1)
+    opened = math.ceil(needed.max()) if rule == DOT_PRODUCT else 0
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
     for piece, demand in enumerate(demands):
         fitting = np.flatnonzero((room[:, :opened] >= demand[:, None]).all(axis=0))
@@ -121,17 +131,12 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = RESIDUAL_NORM)
         elif rule == RESIDUAL_NORM:
             best = fitting[np.argmin(weights @ (room[:, fitting] - demand[:, None]) ** 2)]
         else:
-            best = fitting[np.argmax((weights * demand) @ (full[:, None] - room[:, fitting]))]
+            best = fitting[np.argmax((weights * demand) @ room[:, fitting])]
         sequences[piece], offsets[piece] = best, full[0] - room[0, best]
         room[:, best] -= demand
     return sequences, offsets
 
 
-def _scarcity(sequences_needed: np.ndarray) -> np.ndarray:
-    """Weights that fall steeply with a dimension's slack, so that one with plenty to spare mostly breaks ties."""
-    return (sequences_needed / sequences_needed.max(initial=1e-9)) ** 8
-
-
 def _cut(batch: pa.RecordBatch, tokenizer_path: str, end_id: int, longest: int) -> tasks.Columns:
     ids, offsets = tokenizing.encode(batch["text"], tokenizer_path, end_id)
     counts = -(-np.diff(offsets) // longest)
@@ -141,11 +146,16 @@ def _cut(batch: pa.RecordBatch, tokenizer_path: str, end_id: int, longest: int)
     return batch["doc_id"].take(owner), piece, piece * longest, np.diff(bounds), tokenizing.id_bytes(ids, bounds)
 
 
-def _place_pool(pool: pa.Table, capacity: Capacity, rule: str) -> pa.Table:
+def _place_pool(pool: pa.Table, capacity: Capacity, rules: Sequence[str]) -> pa.Table:
     pieces = pa.Table.from_struct_array(pool["row"])
     keys = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
     order = pc.sort_indices(pieces, keys).to_numpy()
-    sequences, offsets = best_fit(pieces["length"].cast(pa.int64()).to_numpy()[order], capacity, rule)
+    lengths, packings = pieces["length"].cast(pa.int64()).to_numpy()[order], []
+    for rule in rules:
+        packings.append(best_fit(lengths, capacity, rule))
+        if packings[-1][0].max() * capacity.tokens < lengths.sum():
+            break
+    sequences, offsets = min(packings, key=lambda packing: packing[0].max())
     sequences += pool["pool"][0].as_py() * _SEQUENCES_PER_POOL
     back = np.argsort(order)
     return pa.table({"row": pool["row"], "sequence_id": sequences[back], "offset": offsets[back]})
