@@ -1,7 +1,8 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
 See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Features are present or
-absent, so one insult weighs as much in a long text as in a short one.
+absent, so one insult weighs as much in a long text as in a short one. A present feature's value is
+how far it shifts the odds on its own (Wang and Manning, 2012), which lets rare insults be learnt.
 
 Spark draws the sample, counts each feature's examples by label, and admits those that say something
 about the label, which bounds the learner's state. The online updates are sequential by nature, and
@@ -30,7 +31,10 @@ SEED = 42
 # Which words of a run make a feature: a word, two neighbours, and two words around a skipped one.
 PATTERNS = ((0,), (0, 1), (0, 2))
 
-# A feature of several words has this value instead of 1, so it needs more evidence than a word.
+# A word that surely shifts the log-odds by so much has the value 1. With only this G, it has half of that.
+LOG_ODDS_PER_UNIT, HALF_TRUSTED_G = 3.0, 10.0
+
+# A feature of several words has only this part of its value, so it needs more evidence than a word.
 PHRASE_VALUE = 0.4
 
 # A feature is admitted if so many examples have it and the G-test finds it tied to the label at the 5% level.
@@ -45,13 +49,16 @@ class Ftrl:
     """A coordinate learns at the rate ``alpha / (beta + sqrt(its squared gradients so far))``.
 
     ``l1`` and ``l2`` are penalties on the sum of losses over one pass, so they grow with the passes.
+    Each update hides the share ``dropout`` of the example's features. Otherwise, of insults that came
+    together in training, L1 would keep only one.
     """
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 0.25
     l2: float = 0.01
     passes: int = 10
+    dropout: float = 0.4
 
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
         """The weights and the unpenalised bias. An example lists its features, which have their ``values``."""
@@ -68,6 +75,7 @@ class Ftrl:
         turns = np.concatenate([random.permutation(len(examples)) for _ in range(self.passes)])
         for step, turn in enumerate(turns):
             at = examples[turn]
+            at = at[random.random(len(at)) >= self.dropout * penalised[at]]
             current = weights(at, step / len(examples))
             gradient = (_sigmoid(current @ values[at]) - labels[turn]) * values[at]
             grown = np.hypot(root_n[at], gradient)
@@ -142,12 +150,11 @@ def fit_toxicity(
         size, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         if toxic in (0, size):
             return ToxicityModel(Vocabulary(np.empty(0, np.uint64)), np.empty(0), np.inf if toxic else -np.inf)
-        vocabulary = _admitted(examples, toxic / size)
+        vocabulary, values = _admitted(examples, toxic / size)
         numbered = partial(_numbered, vocabulary=docs.sparkSession.sparkContext.broadcast(vocabulary))
         matrix = tasks.map_slices(examples, numbered, "draw long, toxic int, features array<int>").toArrow()
 
     matrix = matrix.sort_by("draw")
-    values = np.where(vocabulary.hashes & 1, PHRASE_VALUE, 1.0)
     weights, bias = learner.fit(matrix["features"].to_numpy(), matrix["toxic"].to_numpy(), values)
     return ToxicityModel(Vocabulary(vocabulary.hashes[weights != 0]), (weights * values)[weights != 0], bias)
 
@@ -161,16 +168,23 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return examples.groupBy("draw", "toxic").agg(F.max("text").alias("text"))
 
 
-def _admitted(examples: DataFrame, toxic_share: float) -> Vocabulary:
+def _admitted(examples: DataFrame, toxic_share: float) -> tuple[Vocabulary, np.ndarray]:
+    """The features that say something about the label, and their values."""
     sightings = tasks.map_slices(examples, _sightings, "feature long, toxic int, clean int")
     counts = sightings.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     seen = F.col("toxic") + F.col("clean")
     shares = {"toxic": toxic_share, "clean": 1 - toxic_share}
     g = 2 * sum(F.col(name) * F.ln(F.greatest(name, F.lit(1)) / (seen * share)) for name, share in shares.items())
-    telling = counts.where((seen >= MIN_EXAMPLES) & (g >= MIN_G)).select("feature", seen.alias("seen"), g.alias("g"))
+    telling = counts.withColumns({"seen": seen, "g": g}).where((seen >= MIN_EXAMPLES) & (g >= MIN_G))
     best = telling.orderBy(F.desc("g"), "feature").limit(MAX_FEATURES).toArrow()
-    fitting = np.cumsum(best["seen"].to_numpy()) <= MAX_ENTRIES
-    return Vocabulary(np.sort(best["feature"].to_numpy()[fitting].view(np.uint64)))
+    best = best.filter(np.cumsum(best["seen"].to_numpy()) <= MAX_ENTRIES)
+
+    hashes = best["feature"].to_numpy().view(np.uint64)
+    toxic, clean = (best[name].to_numpy() / share + 1 for name, share in shares.items())
+    trust = best["g"].to_numpy() / (best["g"].to_numpy() + HALF_TRUSTED_G)
+    values = trust * np.abs(np.log(toxic / clean)) / LOG_ODDS_PER_UNIT * np.where(hashes & 1, PHRASE_VALUE, 1.0)
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order]), values[order]
 
 
 def _features(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
