@@ -7,6 +7,7 @@ in links. The best container is kept, with those of its siblings that look like
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby
 from operator import attrgetter
@@ -36,9 +37,14 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 
 # A class such as "has-sidebar" or "tag-cookies" tells of the element's surroundings or topic, not of its part.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-zA-Z])(?:has|no|with|without)[-_]\S*|(?<!\S)(?:category|tag)-\S*")
+_COMMENT_HEADING = re.compile(
+    r"[\W\d]*+(readers?'? |user )?(comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*+",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+SUBHEADINGS = HEADINGS - {"h1"}
 PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
 PROSE_TAGS = PARAGRAPH_TAGS | frozenset("dl figure ol table ul".split())
 COMMAS = ",，、،"
@@ -92,14 +98,14 @@ class _ScoredPage:
         self.chars = self._totals((paragraph.block, len(paragraph.text)) for paragraph in self.paragraphs)
         links = self._totals((paragraph.block, paragraph.link_chars) for paragraph in self.paragraphs)
         self.link_density = [min(linked / chars, 1) if chars else 1 for linked, chars in zip(links, self.chars)]
-        self.points = self._points()
+        self.points, self.wrapper = self._points(), self._wrappers()
 
     def text(self) -> str:
         best = max(range(len(self.elements)), key=self._score)
         if not self._score(best):
             return ""
         top = self._whole_article(best)
-        chosen = {best, top, *self._siblings(top)}
+        chosen = {best, top, *self._siblings(top, best)}
         kept = [0 in chosen]
         for number, element in enumerate(self.elements[1:], start=1):
             kept.append(number in chosen or (kept[element.parent] and not self._is_link_list(number)))
@@ -126,7 +132,7 @@ class _ScoredPage:
         """
         chars = self._totals((run.element, len(run.text.strip())) for run in tree.runs)
         landmarks = self._totals((n, e.tag == "h1" or self._is_article(n)) for n, e in enumerate(self.elements))
-        furniture, in_article = [False], [False]
+        comments, furniture, in_article = self._unnamed_comments(tree, chars), [False], [False]
         for number, element in enumerate(self.elements[1:], start=1):
             names, inside = self.names[number] | {element.tag}, in_article[element.parent]
             # An article's own header holds its title.
@@ -136,12 +142,30 @@ class _ScoredPage:
             furniture.append(
                 furniture[element.parent]
                 or _is_surely_furniture(element)
+                or number in comments
                 or (bool(names & COMMENT_WORDS) and not is_main_article)
                 or (bool(suspect or element.tag == "form") and not is_frame)
             )
             in_article.append(inside or self._is_article(number))
         return furniture
 
+    def _unnamed_comments(self, tree: Tree, chars: list[int]) -> set[int]:
+        """Containers that open with a heading like "3 comments", and articles inside one with prose of its own."""
+        blocks = ((self.elements[run.element].block, run.text) for run in tree.runs)
+        headings = ((block, text) for block, text in blocks if self.elements[block].tag in SUBHEADINGS)
+        opening = ((block - 1, text) for block, text in headings if 0 < self._container(block) == block - 1)
+        found = {container for container, text in opening if _COMMENT_HEADING.fullmatch(text)}
+
+        outermost, nested = [0], defaultdict(list)
+        for number, element in enumerate(self.elements[1:], start=1):
+            outermost.append(outermost[element.parent] or number * (element.tag == "article"))
+            if element.tag == "article" and outermost[number] != number:
+                nested[outermost[number]].append(number)
+        for outer, inner in nested.items():
+            if chars[outer] - sum(chars[number] for number in inner) >= CHARS_PER_POINT:
+                found.update(inner)
+        return found
+
     def _paragraphs(self, tree: Tree, furniture: list[bool]) -> list[_Paragraph]:
         paragraphs = []
         for _, line in groupby((run for run in tree.runs if not furniture[run.element]), attrgetter("line")):
@@ -154,11 +178,23 @@ class _ScoredPage:
     def _container(self, number: int) -> int:
         return self.elements[self.elements[number].parent].block
 
+    def _holder(self, paragraph: _Paragraph) -> int:
+        """The container that a paragraph lies in. Text may also stand in one without a tag of its own."""
+        is_tagged = self.elements[paragraph.block].tag in PARAGRAPH_TAGS
+        return self._container(paragraph.block) if is_tagged else paragraph.block
+
+    def _wrappers(self) -> list[int]:
+        """For each element, the outermost container that has no more text than it, which may be itself."""
+        wrappers = [0]
+        for number in range(1, len(self.elements)):
+            container = self._container(number)
+            wrappers.append(wrappers[container] if self.chars[container] == self.chars[number] else number)
+        return wrappers
+
     def _points(self) -> list[float]:
         points = [0.0] * len(self.elements)
         for paragraph in self.paragraphs:
-            own, earned = paragraph.block, paragraph.points
-            ancestor = self._container(own) if self.elements[own].tag in PARAGRAPH_TAGS else own
+            ancestor, earned = self._holder(paragraph), paragraph.points
             for share in LEVEL_SHARES:
                 points[ancestor] += earned * share
                 if not ancestor:
@@ -179,20 +215,29 @@ class _ScoredPage:
             ancestor = self._container(ancestor)
         if ancestor:
             return ancestor
-        while best and (self.chars[self._container(best)] == self.chars[best] or self.elements[best].tag in PROSE_TAGS):
+        while self.elements[best].tag in PROSE_TAGS:
             best = self._container(best)
-        return best
+        return self.wrapper[best]
+
+    def _siblings(self, top: int, best: int) -> list[int]:
+        """Siblings that score well too, or that are bare headings and prose. One of the same class needs less.
 
-    def _siblings(self, top: int) -> list[int]:
-        """Siblings that score well too, that are built alike, or that are bare headings and prose."""
+        A sibling's points must be from paragraphs of its own. A list of comments or teasers has them in many boxes.
+        """
+        own_points = defaultdict(float)
+        for paragraph in self.paragraphs:
+            own_points[self.wrapper[self._holder(paragraph)]] += paragraph.points
         own, container = self.elements[top], self._container(top)
-        enough = max(SIBLING_SHARE * self._score(top), min(self.points[top] / 2, 10))
+        enough = max(SIBLING_SHARE * self._score(best), min(self.points[best] / 2, 10))
+        label = own.tag, own.attributes.get("class")
+        is_labelled = own.tag == "section" or bool(own.attributes.get("class"))
 
         def belongs(number: int, sibling: Element) -> bool:
-            alike = sibling.tag == own.tag and bool(self.names[top]) and self.names[number] == self.names[top]
-            fitting = sibling.tag in PROSE_TAGS or self.points[number] >= enough
+            alike = is_labelled and (sibling.tag, sibling.attributes.get("class")) == label
+            needed = SIBLING_SHARE * self.points[best] if alike else enough
+            fitting = sibling.tag in PROSE_TAGS or own_points[number] * (1 - self.link_density[number]) >= needed
             # What stands beside an element that calls itself the article has to be more of the same.
-            return alike or (fitting and (sibling.tag == own.tag or not self._is_article(top)))
+            return fitting and (sibling.tag == own.tag or not self._is_article(top))
 
         return [
             number
