@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +76,11 @@ def type_of(rows: DataFrame, name: str) -> str:
     return rows.select(name).schema[0].dataType.simpleString()
 
 
+def file_system(location: str) -> tuple[FileSystem, str]:
+    """What a task needs to open an absolute path or a URI, which Spark writes without escapes."""
+    return FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it needn't be installed on them."""
     if Path(wardlens.__file__).is_file():

@@ -16,7 +16,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +94,7 @@ class TokenFile:
         self.packed = simple8b.PackedIds(**sections)
 
     def document(self, number: int) -> np.ndarray:
-        """The ids of the file's so-manieth document, from 0."""
+        """The ids of one of the file's documents, which are numbered from 0."""
         return self.packed.decode(*self.document_offsets[number : number + 2])
 
     @staticmethod
@@ -117,7 +116,7 @@ def _write(
         # A copy, as a view of the doc_ids would keep the whole batch's texts in memory.
         return pa.concat_arrays([batch["doc_id"]]), np.diff(offsets), ids
 
-    store, path = FileSystem.from_uri(folder)
+    store, path = tasks.file_system(folder)
     part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
     encoded = map(encode, tasks.slices(batches, min(file_tokens, tokenizing.TEXT_BYTES_PER_CALL)))
     for number, (doc_ids, lengths, ids) in enumerate(_gathered(encoded, file_tokens)):
@@ -145,7 +144,7 @@ def _gathered(encoded: Iterable[Encoded], file_tokens: int) -> Iterator[Encoded]
 
 
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tasks.Columns]:
-    store, path = FileSystem.from_uri(folder)
+    store, path = tasks.file_system(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with store.open_input_file(f"{path}/{entry['name']}") as stream:
             file = TokenFile(stream.read_buffer())

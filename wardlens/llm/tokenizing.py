@@ -24,7 +24,7 @@ MAX_FRAGMENTS = 1_300_000
 MAX_FRAGMENT_BYTES = 24 * 2**20
 
 # One character of each kind that pre-tokenizers tell apart.
-_PROBE_CHARACTERS = "asT7'._ \n\t é漢\N{COMBINING ACUTE ACCENT}"
+_PROBE_CHARACTERS = "asT7'._ \n\t\u00a0é漢\N{COMBINING ACUTE ACCENT}"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +71,7 @@ def _split_head(message: Column) -> tuple[Column, Column]:
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        store, path = FileSystem.from_uri(uri)
+        store, path = tasks.file_system(uri)
         records, size = [], 0
         with io.BufferedReader(store.open_input_stream(path)) as stream:
             for record in _records(stream, uri):
