@@ -5,16 +5,22 @@ The four filters return their input's rows unchanged, whatever other columns the
 operators define what becomes of odd rows. In short: a text that is null or has no letter goes with
 the language stage, of repeated rows one stays, a null ``doc_id``, ``lang`` or ``source`` is no reason
 to go, and an empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.jobs.workspace import Workspace
 from wardlens.llm import decontamination, language_id, packing, simhash, toxicity
 from wardlens.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, table
 from wardlens.llm.tokenizing import tokenizer_file
 from wardlens.operators.sizing import use_all_cores
-from wardlens.sources.scratch import stage
+from wardlens.session import open_session
+from wardlens.sources.raw import RawTables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +59,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage, and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet, and read by the next stage.
+
+    The results lie in scratch space, or stay in the ``output`` folder under the stages' names. A second
+    run with that folder skips the stages that are finished for the same input files.
+    """
+    workspace = Workspace(spark, output) if output else Workspace.temporary(spark)
     docs = table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    source = RawTables(spark, sf_dir).fingerprint("documents", "labels", "benchmark")
+    for name, apply in STAGES:
+        release = workspace.output(name).made_from(source)
+        if release is None:
+            with workspace.output(name).publish(source=source) as release:
+                release.save("rows", apply(spark, docs, sf_dir))
+        docs, source = release["rows"], release.name
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a table of documents.")
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder in which each stage keeps its result")
+    args, spark = parser.parse_args(), open_session("wardlens corpus pipeline")
+    run(spark, args.tables, args.output)
+    for name, _ in STAGES:
+        release = Workspace(spark, args.output).output(name).current()
+        print(f"{name}: {release.row_count('rows')} rows, {release.path('rows')}")
+
+
+if __name__ == "__main__":
+    main()
