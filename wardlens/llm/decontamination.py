@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm import tasks
-from wardlens.llm.documents import document_key, without_keys
+from wardlens.llm.documents import document_key, join_by_key, without_keys
 from wardlens.llm.hashing import HashedWords, HashFilter, run_hashes
 from wardlens.llm.words import bare_words
 from wardlens.operators.skew import HeavyKeys, join_both_skewed
@@ -69,15 +69,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Winnowing =
     doc_id are judged each by its own text. Other columns are ignored. Either table may be empty.
     """
     scanned, hits = _scan(docs, benchmark, rule)
-    joined = scanned.select("key", "n_words").join(hits.drop("n_words"), "key", "left")
+    joined = join_by_key(scanned, hits.drop("n_words"), scanned, "left")
     clean = {"n_hit": F.lit(0), "spans": F.array(), "item_ids": F.array(), "contaminated": F.lit(False)}
     return joined.select("key.doc_id", "n_words", *(F.coalesce(name, none).alias(name) for name, none in clean.items()))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Winnowing = Winnowing()) -> DataFrame:
     """The rows that ``find_contamination`` doesn't call contaminated, unchanged."""
-    _, hits = _scan(docs, benchmark, rule)
-    return without_keys(docs, hits.where("contaminated"))
+    scanned, hits = _scan(docs, benchmark, rule)
+    return without_keys(docs, hits.where("contaminated"), scanned)
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +93,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> tuple[DataF
     schema = f"key {tasks.type_of(texts, 'key')}, n_words long, position long, {context}"
     found = stage(tasks.map_batches(texts, partial(_document_prints, rule=rule, spans=spans, known=known), schema))
     hits = _per_document(_shared_spans(found.where(F.isnotnull("position")), item_prints), rule)
-    return found.where(F.isnull("position")), stage(hits)
+    return found.where(F.isnull("position")).select("key", "n_words"), stage(hits)
 
 
 def _filter(item_prints: DataFrame, size: int) -> HashFilter:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.lookup import as_lookup
+from wardlens.operators.skew import HeavyKeys, join_skewed
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -11,14 +12,23 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")).alias("key")
 
 
-def without_keys(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The documents whose ``key`` isn't listed. No text is shuffled unless the list is too long to broadcast."""
-    return _join_keys(docs, listed, "left_anti")
+def without_keys(docs: DataFrame, listed: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """The documents whose ``key`` isn't listed. No text is shuffled unless the list is too long to broadcast.
 
+    ``all_keys`` has the ``key`` of each of their rows. It shows which are so often repeated that they need salting.
+    """
+    return _join_keys(docs, listed, all_keys, "left_anti")
 
-def with_keys(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is listed."""
-    return _join_keys(docs, listed, "left_semi")
+
+def with_keys(docs: DataFrame, listed: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """The documents that ``without_keys`` leaves out."""
+    return _join_keys(docs, listed, all_keys, "left_semi")
+
+
+def join_by_key(rows: DataFrame, other: DataFrame, all_keys: DataFrame, how: str) -> DataFrame:
+    """Join on ``key``. Copies of a row have nothing to tell them apart by but the partition that they come from."""
+    sourced = rows.withColumn("source", F.spark_partition_id())
+    return join_skewed(sourced, other, HeavyKeys(all_keys, "key", spread_by="source"), how).drop("source")
 
 
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
@@ -26,6 +36,6 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     return rows.withColumns({name: struct[name] for name in names})
 
 
-def _join_keys(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keys = as_lookup(listed.select("key"))
-    return docs.join(keys, document_key(docs) == keys["key"], how)
+def _join_keys(docs: DataFrame, listed: DataFrame, all_keys: DataFrame, how: str) -> DataFrame:
+    keyed = docs.select(document_key(docs), F.struct("*").alias("row"))
+    return join_by_key(keyed, as_lookup(listed.select("key")), all_keys, how).select("row.*")

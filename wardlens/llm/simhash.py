@@ -67,8 +67,8 @@ def drop_near_duplicates(
     """
     members = stage(_members(docs, shingle_words, max_distance).where("component_size > 1").select("key", "first"))
     copies = members.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
-    others = without_keys(docs, copies.where("NOT stays OR count > 1"))
-    repeated = with_keys(docs, copies.where("stays AND count > 1"))
+    others = without_keys(docs, copies.where("NOT stays OR count > 1"), members)
+    repeated = with_keys(docs, copies.where("stays AND count > 1"), members)
     keyed = repeated.select(document_key(docs), F.struct("*").alias("row"))
     once = keyed.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     return others.union(once.select("row.*"))
