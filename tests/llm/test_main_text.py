@@ -35,6 +35,10 @@ LAYOUTS = {
     "lead beside the body": f"<div><p>{ONE}</p><div><p>{TWO}</p><p>{THREE}</p></div></div><div>{LINKS}</div>",
     "more comments than article": f"<div>{PARAGRAPHS}</div><section id=comments>{COMMENTS}</section>",
     "unnamed comments": f"<article>{PARAGRAPHS}<section><h2>Replies</h2>{COMMENTS}</section></article>",
+    "layout called main": f"<main id=content><div>{PARAGRAPHS}</div><div><h3>About</h3><p>{OTHER}</div></main>",
+    "prose in the body": f"<p>{OTHER}</p><div>{PARAGRAPHS}</div><p>All rights reserved.</p>",
+    "several tables": f"<div><table><td>Welcome!</table><table><td>{PARAGRAPHS}</table><table><td>Imprint</table>",
+    "longer unnamed box": f"<div class=story>{PARAGRAPHS}</div><div>" + f"<p>{OTHER}" * 5,
     "nested articles": f"<article>{PARAGRAPHS}{COMMENTS}</article>",
     "meaningless names": f"<div class=c1>{LINKS}</div><div class=c2>{PARAGRAPHS}</div><div class=c3>"
     + f"<div class=c4><a href=/u>Someone</a><p>{OTHER}</p></div>" * 4,

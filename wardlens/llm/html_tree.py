@@ -6,6 +6,7 @@ It takes time in proportion to the page and never recurses, whatever is unclosed
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -87,6 +88,19 @@ class Tree:
                 self._start(tag, attributes)
         self._add_text(page[position:])
 
+    def container(self, number: int) -> int:
+        """The nearest block-level element around this one. A parent's number is lower than its children's."""
+        return self.elements[self.elements[number].parent].block
+
+    def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """Add up pairs of an element and an amount, over each element and all inside it."""
+        totals = [0] * len(self.elements)
+        for number, amount in amounts:
+            totals[number] += amount
+        for number in reversed(range(1, len(totals))):
+            totals[self.elements[number].parent] += totals[number]
+        return totals
+
     def _add_text(self, text: str) -> None:
         if text:
             decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -117,7 +131,7 @@ class Tree:
             self._add_text(" ")
         self._close(depth)
 
-    def _depth(self, tags) -> int:
+    def _depth(self, tags: Iterable[str]) -> int:
         """How deep the innermost open element of these kinds lies; 0 if there is none."""
         return max([self._depths[tag][-1] for tag in tags], default=0)
 

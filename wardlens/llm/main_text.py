@@ -6,8 +6,6 @@ ancestors, less at each level. A container's points are discounted by the share
 in links. The best container is kept, with those of its siblings that look like more of the same.
 """
 
-import re
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby
 from operator import attrgetter
@@ -17,44 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlens.llm import tasks
-from wardlens.llm.html_tree import HEADINGS, Element, Tree
-
-# Tags, ARIA roles and words in a class or id by which pages mark what isn't their article, and what is.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer label menu nav object search select svg template video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
-    cookies copyright disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice overlay pager pagination paywall popup promo recommended related share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-
-# A class such as "has-sidebar" or "tag-cookies" tells of the element's surroundings or topic, not of its part.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-zA-Z])(?:has|no|with|without)[-_]\S*|(?<!\S)(?:category|tag)-\S*")
-_COMMENT_HEADING = re.compile(
-    r"[\W\d]*+(readers?'? |user )?(comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*+",
-    re.IGNORECASE,
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-SUBHEADINGS = HEADINGS - {"h1"}
+from wardlens.llm.furniture import ARTICLE_WORDS, find_furniture, is_marked, name_words
+from wardlens.llm.html_tree import HEADINGS, Tree
+
 PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
 PROSE_TAGS = PARAGRAPH_TAGS | frozenset("dl figure ol table ul".split())
+LIST_TAGS = frozenset("div ol section table ul".split())
 COMMAS = ",，、،"
 
 # The part of a paragraph's points that its container gets, the container's parent, and so on.
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS, CHARS_PER_POINT, MAX_LENGTH_POINTS = 25, 100, 3
+
+# For a container that calls itself the article.
 ARTICLE_BONUS = 25
-SIBLING_SHARE = 0.2
-MAX_LINK_DENSITY = 0.5
+
+# A sibling needs this share of the best container's points. An unlike one also needs half of them, or so many.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
+
+# With more of its text in links, a part of the article is a menu, and a container can't be the article at all.
+MENU_LINK_DENSITY, MAX_LINK_DENSITY = 0.5, 0.9
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -88,17 +68,37 @@ class _Paragraph(NamedTuple):
         return points * min(length / FULL_PARAGRAPH_CHARS, 1) ** 2
 
 
+def _paragraphs(tree: Tree) -> list[_Paragraph]:
+    paragraphs, furniture = [], find_furniture(tree)
+    for _, line in groupby((run for run in tree.runs if not furniture[run.element]), attrgetter("line")):
+        runs = list(line)
+        if text := " ".join("".join(run.text for run in runs).split()):
+            linked = sum(len(" ".join(run.text.split())) for run in runs if tree.elements[run.element].in_link)
+            paragraphs.append(_Paragraph(tree.elements[runs[0].element].block, text, linked))
+    return paragraphs
+
+
 class _ScoredPage:
-    """Elements go by their numbers, and a parent's is lower than its children's."""
+    """The lists have an entry for each element.
+
+    An element's ``wrapper`` is the outermost container that has no more text than it, or itself.
+    A wrapper's ``own_points`` are those that don't come from any smaller box inside it.
+    """
 
     def __init__(self, tree: Tree):
-        self.elements = tree.elements
-        self.names = [_name_words(element) for element in self.elements]
-        self.paragraphs = self._paragraphs(tree, self._furniture(tree))
-        self.chars = self._totals((paragraph.block, len(paragraph.text)) for paragraph in self.paragraphs)
-        links = self._totals((paragraph.block, paragraph.link_chars) for paragraph in self.paragraphs)
-        self.link_density = [min(linked / chars, 1) if chars else 1 for linked, chars in zip(links, self.chars)]
-        self.points, self.wrapper = self._points(), self._wrappers()
+        self.tree, self.elements, self.paragraphs = tree, tree.elements, _paragraphs(tree)
+        chars = tree.totals((paragraph.block, len(paragraph.text)) for paragraph in self.paragraphs)
+        links = tree.totals((paragraph.block, paragraph.link_chars) for paragraph in self.paragraphs)
+        self.link_density = [min(linked / length, 1) if length else 1 for linked, length in zip(links, chars)]
+
+        self.wrapper = [0]
+        for number in range(1, len(chars)):
+            container = tree.container(number)
+            self.wrapper.append(self.wrapper[container] if chars[container] == chars[number] else number)
+
+        self.points, self.own_points = [0.0] * len(chars), [0.0] * len(chars)
+        for paragraph in self.paragraphs:
+            self._pass_up(paragraph)
 
     def text(self) -> str:
         best = max(range(len(self.elements)), key=self._score)
@@ -108,165 +108,63 @@ class _ScoredPage:
         chosen = {best, top, *self._siblings(top, best)}
         kept = [0 in chosen]
         for number, element in enumerate(self.elements[1:], start=1):
-            kept.append(number in chosen or (kept[element.parent] and not self._is_link_list(number)))
+            is_menu = element.tag in LIST_TAGS and self.link_density[number] > MENU_LINK_DENSITY
+            kept.append(number in chosen or (kept[element.parent] and not is_menu))
         return " ".join(paragraph.text for paragraph in self.paragraphs if kept[paragraph.block])
 
-    def _totals(self, amounts) -> list[int]:
-        """Add up pairs of an element and an amount, over each element and all inside it."""
-        totals = [0] * len(self.elements)
-        for number, amount in amounts:
-            totals[number] += amount
-        for number in reversed(range(1, len(totals))):
-            totals[self.elements[number].parent] += totals[number]
-        return totals
-
-    def _is_article(self, number: int) -> bool:
-        element = self.elements[number]
-        return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
-
-    def _furniture(self, tree: Tree) -> list[bool]:
-        """Whether each element is furniture or lies in some.
-
-        Forms and telling names are also used for frames around the whole page. Such a frame holds most
-        of the text, and a main heading or an article.
-        """
-        chars = self._totals((run.element, len(run.text.strip())) for run in tree.runs)
-        landmarks = self._totals((n, e.tag == "h1" or self._is_article(n)) for n, e in enumerate(self.elements))
-        comments, furniture, in_article = self._unnamed_comments(tree, chars), [False], [False]
-        for number, element in enumerate(self.elements[1:], start=1):
-            names, inside = self.names[number] | {element.tag}, in_article[element.parent]
-            # An article's own header holds its title.
-            suspect = names & FURNITURE_WORDS - ({"header"} if inside and landmarks[number] else set())
-            is_frame = landmarks[number] and 2 * chars[number] > chars[0]
-            is_main_article = is_frame and names & ARTICLE_WORDS and self._is_article(number)
-            furniture.append(
-                furniture[element.parent]
-                or _is_surely_furniture(element)
-                or number in comments
-                or (bool(names & COMMENT_WORDS) and not is_main_article)
-                or (bool(suspect or element.tag == "form") and not is_frame)
-            )
-            in_article.append(inside or self._is_article(number))
-        return furniture
-
-    def _unnamed_comments(self, tree: Tree, chars: list[int]) -> set[int]:
-        """Containers that open with a heading like "3 comments", and articles inside one with prose of its own."""
-        blocks = ((self.elements[run.element].block, run.text) for run in tree.runs)
-        headings = ((block, text) for block, text in blocks if self.elements[block].tag in SUBHEADINGS)
-        opening = ((block - 1, text) for block, text in headings if 0 < self._container(block) == block - 1)
-        found = {container for container, text in opening if _COMMENT_HEADING.fullmatch(text)}
-
-        outermost, nested = [0], defaultdict(list)
-        for number, element in enumerate(self.elements[1:], start=1):
-            outermost.append(outermost[element.parent] or number * (element.tag == "article"))
-            if element.tag == "article" and outermost[number] != number:
-                nested[outermost[number]].append(number)
-        for outer, inner in nested.items():
-            if chars[outer] - sum(chars[number] for number in inner) >= CHARS_PER_POINT:
-                found.update(inner)
-        return found
-
-    def _paragraphs(self, tree: Tree, furniture: list[bool]) -> list[_Paragraph]:
-        paragraphs = []
-        for _, line in groupby((run for run in tree.runs if not furniture[run.element]), attrgetter("line")):
-            runs = list(line)
-            if text := " ".join("".join(run.text for run in runs).split()):
-                linked = sum(len(" ".join(run.text.split())) for run in runs if self.elements[run.element].in_link)
-                paragraphs.append(_Paragraph(self.elements[runs[0].element].block, text, linked))
-        return paragraphs
-
-    def _container(self, number: int) -> int:
-        return self.elements[self.elements[number].parent].block
-
-    def _holder(self, paragraph: _Paragraph) -> int:
-        """The container that a paragraph lies in. Text may also stand in one without a tag of its own."""
-        is_tagged = self.elements[paragraph.block].tag in PARAGRAPH_TAGS
-        return self._container(paragraph.block) if is_tagged else paragraph.block
-
-    def _wrappers(self) -> list[int]:
-        """For each element, the outermost container that has no more text than it, which may be itself."""
-        wrappers = [0]
-        for number in range(1, len(self.elements)):
-            container = self._container(number)
-            wrappers.append(wrappers[container] if self.chars[container] == self.chars[number] else number)
-        return wrappers
-
-    def _points(self) -> list[float]:
-        points = [0.0] * len(self.elements)
-        for paragraph in self.paragraphs:
-            ancestor, earned = self._holder(paragraph), paragraph.points
-            for share in LEVEL_SHARES:
-                points[ancestor] += earned * share
-                if not ancestor:
-                    break
-                ancestor = self._container(ancestor)
-        return [earned * (1 - density) for earned, density in zip(points, self.link_density)]
+    def _pass_up(self, paragraph: _Paragraph) -> None:
+        """Text may also stand right in its container, without a tag of its own."""
+        is_tagged, earned = self.elements[paragraph.block].tag in PARAGRAPH_TAGS, paragraph.points
+        ancestor = self.tree.container(paragraph.block) if is_tagged else paragraph.block
+        self.own_points[self.wrapper[ancestor]] += earned * (1 - self.link_density[ancestor])
+        for share in LEVEL_SHARES:
+            self.points[ancestor] += earned * share * (1 - self.link_density[ancestor])
+            if not ancestor:
+                break
+            ancestor = self.tree.container(ancestor)
 
     def _score(self, number: int) -> float:
-        if not self.points[number] or self.link_density[number] > 0.9:
+        """Names like "main" are also given to the whole layout, so they count only as far as the points are its own."""
+        points, density = self.points[number], self.link_density[number]
+        if not points or density > MAX_LINK_DENSITY:
             return 0.0
-        marks = self._is_article(number) + bool(self.names[number] & ARTICLE_WORDS)
-        return self.points[number] + ARTICLE_BONUS * marks * (1 - self.link_density[number])
+        claim = is_marked(self.elements[number], "article")
+        claim += self._is_named(number) * min(self.own_points[self.wrapper[number]] / points, 1)
+        return points + ARTICLE_BONUS * claim * (1 - density)
+
+    def _is_named(self, number: int) -> bool:
+        return is_marked(self.elements[number], "main") or bool(name_words(self.elements[number]) & ARTICLE_WORDS)
 
     def _whole_article(self, best: int) -> int:
         """The article that the best container is a section of. Else the container, with any bare wrappers."""
         ancestor = best
-        while ancestor and not self._is_article(ancestor):
-            ancestor = self._container(ancestor)
-        if ancestor:
-            return ancestor
+        while ancestor and not is_marked(self.elements[ancestor], "article"):
+            ancestor = self.tree.container(ancestor)
         while self.elements[best].tag in PROSE_TAGS:
-            best = self._container(best)
-        return self.wrapper[best]
+            best = self.tree.container(best)
+        return ancestor or self.wrapper[best]
 
     def _siblings(self, top: int, best: int) -> list[int]:
-        """Siblings that score well too, or that are bare headings and prose. One of the same class needs less.
+        """Siblings that score well too, and bare headings and prose beside the container.
 
-        A sibling's points must be from paragraphs of its own. A list of comments or teasers has them in many boxes.
+        A sibling's points must be its own, as a list of comments or teasers has them in many boxes.
+        Beside a container that calls itself the article, a box has to be of the same kind. Prose
+        right in the body belongs to the page, unless it stands between the main heading and the article.
         """
-        own_points = defaultdict(float)
-        for paragraph in self.paragraphs:
-            own_points[self.wrapper[self._holder(paragraph)]] += paragraph.points
-        own, container = self.elements[top], self._container(top)
-        enough = max(SIBLING_SHARE * self._score(best), min(self.points[best] / 2, 10))
-        label = own.tag, own.attributes.get("class")
-        is_labelled = own.tag == "section" or bool(own.attributes.get("class"))
-
-        def belongs(number: int, sibling: Element) -> bool:
-            alike = is_labelled and (sibling.tag, sibling.attributes.get("class")) == label
-            needed = SIBLING_SHARE * self.points[best] if alike else enough
-            fitting = sibling.tag in PROSE_TAGS or own_points[number] * (1 - self.link_density[number]) >= needed
-            # What stands beside an element that calls itself the article has to be more of the same.
-            return fitting and (sibling.tag == own.tag or not self._is_article(top))
-
-        return [
-            number
-            for number, sibling in enumerate(self.elements)
-            if number and self._container(number) == container
-            if self.link_density[number] < MAX_LINK_DENSITY and belongs(number, sibling)
-        ]
-
-    def _is_link_list(self, number: int) -> bool:
-        is_list = self.elements[number].tag in ("div", "ol", "section", "table", "ul")
-        return is_list and self.link_density[number] > MAX_LINK_DENSITY
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = _DESCRIPTIVE_CLASS.sub("", f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}")
-    # A heading's id is usually made of its own words.
-    return set() if element.tag in HEADINGS else {word.lower() for word in _NAME_WORD.findall(names)}
-
-
-def _is_surely_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    return element.tag in FURNITURE_TAGS or bool(
-        attributes
-        and (
-            "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or attributes.get("role") in FURNITURE_ROLES
-            or _HIDING_STYLE.search(attributes.get("style", ""))
-        )
-    )
+        own, container = self.elements[top], self.tree.container(top)
+        siblings = [number for number in range(1, len(self.elements)) if self.tree.container(number) == container]
+        title = max((number for number in siblings if number < top and self.elements[number].tag == "h1"), default=top)
+        is_article, kind = is_marked(own, "article"), (own.tag, own.attributes.get("class"))
+
+        def belongs(number: int) -> bool:
+            sibling, points = self.elements[number], self.own_points[number]
+            if sibling.tag in PROSE_TAGS - {own.tag}:
+                return not is_article and (container > 0 or title <= number < top)
+            if sibling.tag == own.tag == "section":
+                return points > 0
+            alike = (is_article or kind[1]) and (sibling.tag, sibling.attributes.get("class")) == kind
+            excluded = is_article or self._is_named(best) > self._is_named(number)
+            strong = not excluded and points >= min(self.points[best] / 2, SIBLING_POINTS)
+            return bool(alike or strong) and points >= SIBLING_SHARE * self.points[best]
+
+        return [number for number in siblings if self.link_density[number] < MENU_LINK_DENSITY and belongs(number)]
