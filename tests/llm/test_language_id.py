@@ -42,10 +42,12 @@ def identifier(spread_spark):
     return fit_languages(with_clashing_columns(documents(spread_spark, rows, LABELLED)))
 
 
-def test_cross_entropies_are_those_of_the_recursive_definition(spark):
+@pytest.mark.parametrize("step", [kneser_ney.CHARACTERS_PER_STEP, 7])
+def test_cross_entropies_are_those_of_the_recursive_definition(spark, monkeypatch, step):
+    monkeypatch.setattr(kneser_ney, "CHARACTERS_PER_STEP", step)
     texts = [prose(3, 8, "zu"), prose(4, 8, "or"), "x", "𐌰𐌱 zuq"]
     bits = [[-np.log2(textbook_probability(f"  {text}"[at : at + 3])) for at in range(len(text))] for text in texts]
-    found = trigram_model(spark, 10**6).cross_entropies(Grams(texts, 3))
+    found = kneser_ney.cross_entropies([trigram_model(spark, 10**6)], texts, 3)[0]
     np.testing.assert_allclose(found, list(map(np.mean, bits)), rtol=1e-12)
 
 
@@ -55,7 +57,7 @@ def test_distributions_sum_to_one_however_few_grams_are_stored(spark, max_grams)
     assert len(model.shares.hashes) <= max_grams and (np.diff(model.shares.hashes.astype(object)) > 0).all()
     for context in ("zu", " b", "qq", "qé"):
         grams = Grams([context + last for last in (*seen, "?")], 3)
-        *known, unknown = model.probabilities(grams)[grams.which[2::3]]
+        *known, unknown = model.probabilities(grams)[grams.which]
         assert sum(known) + unknown * (kneser_ney.ALPHABET_SIZE - len(seen)) == pytest.approx(1)
 
 

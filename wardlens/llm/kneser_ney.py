@@ -7,7 +7,7 @@ Spark derives all counts and totals. Only the finished terms leave it, and their
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,27 +32,38 @@ USUAL_DISCOUNT = 0.75
 # Counts are tallied in levels, so many to each doubling. The counts 1 and 2 have a level each.
 _LEVELS_PER_DOUBLING = 4
 
+# Of a longer text, so many characters are worked on at a time.
+CHARACTERS_PER_STEP = 2**20
+
 Distinct = tuple[np.ndarray, np.ndarray]
 
 
 class Grams:
-    """Every character of several texts, with those before it. Spaces stand before a text's start.
+    """Every character of several stretches of text, with those before it.
 
     ``distinct`` has a row of code points for each different n-gram, ``which`` gives each
-    character's row there, and ``lengths`` says how many characters each text has.
+    character's row there, and ``lengths`` says how many characters each stretch has.
     """
 
-    def __init__(self, texts: Sequence[str], order: int):
-        self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        padding = " " * (order - 1)
-        codes = code_points(f"{padding}{padding.join(texts)} ")
-        starts = np.arange(self.lengths.sum()) + np.repeat(np.arange(len(texts)) * len(padding), self.lengths)
+    def __init__(self, stretches: Sequence[str], order: int):
+        """Each stretch comes after its first character's context."""
+        self.lengths = np.fromiter(map(len, stretches), np.int64, len(stretches)) - (order - 1)
+        codes = code_points("".join(stretches))
+        starts = np.arange(self.lengths.sum()) + np.repeat(np.arange(len(stretches)) * (order - 1), self.lengths)
         coded = pa.array(run_hashes(codes, order)[starts]).dictionary_encode()
         self.which = coded.indices.to_numpy().astype(np.intp)
         example = np.empty(len(coded.dictionary), np.intp)
         example[self.which] = starts
         self.distinct = sliding_window_view(codes, order)[example]
 
+    @classmethod
+    def in_steps(cls, texts: Sequence[str], order: int) -> Iterator[tuple[list[int], "Grams"]]:
+        """All characters of the texts, with the number of each stretch's text. Spaces stand before a text's start."""
+        padded = [" " * (order - 1) + text for text in texts]
+        for start in range(0, max(map(len, texts), default=0), CHARACTERS_PER_STEP):
+            owners = [number for number, text in enumerate(texts) if len(text) > start]
+            yield owners, cls([padded[at][start : start + CHARACTERS_PER_STEP + order - 1] for at in owners], order)
+
     def spellings(self) -> pa.Array:
         return pa.array(self.distinct.view(f"<U{self.distinct.shape[1]}").ravel(), pa.string())
 
@@ -97,10 +108,15 @@ class CharacterModel:
             probability = self.shares.get(endings) + (1 - self.spent.get(contexts)) * probability
         return probability
 
-    def cross_entropies(self, grams: Grams) -> np.ndarray:
-        """The bits per character of each text. None may be empty."""
-        bits = -np.log2(self.probabilities(grams))
-        return np.add.reduceat(bits.take(grams.which), np.cumsum(grams.lengths) - grams.lengths) / grams.lengths
+
+def cross_entropies(models: Sequence[CharacterModel], texts: Sequence[str], order: int) -> np.ndarray:
+    """A row for each model, of its bits per character of each text. No text may be empty."""
+    bits = np.zeros((len(models), len(texts)))
+    for owners, grams in Grams.in_steps(texts, order):
+        starts = np.cumsum(grams.lengths) - grams.lengths
+        for row, model in zip(bits, models):
+            row[owners] -= np.add.reduceat(np.log2(model.probabilities(grams)).take(grams.which), starts)
+    return bits / [len(text) for text in texts]
 
 
 def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[int, CharacterModel]:

@@ -6,7 +6,7 @@ limits are calibrated on a tenth of the training texts, under models that were c
 The final models count all texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import kneser_ney, tasks
+from wardlens.llm import tasks
 from wardlens.llm.documents import with_fields
-from wardlens.llm.kneser_ney import CharacterModel, Grams
+from wardlens.llm.kneser_ney import CharacterModel, Grams, cross_entropies, estimate
 from wardlens.llm.words import unicode_words
 from wardlens.sources.literals import literal_value
 from wardlens.sources.scratch import scratch_scope, stage
@@ -70,9 +70,8 @@ class LanguageIdentifier:
         """The columns of ``identify``, and the ``allowance`` in bits that each text gets for its shortness."""
         spelt = [_letters(text) for text in texts]
         has_letter = np.array([any(map(str.isalpha, text)) for text in spelt], bool)
-        grams = Grams(spelt, self.order)
-        entropies = np.array([model.cross_entropies(grams) for model in self.models] or [np.zeros(len(texts))])
-        best, lowest, root = entropies.argmin(axis=0), entropies.min(axis=0), np.sqrt(grams.lengths)
+        entropies = cross_entropies(self.models, spelt, self.order) if self.models else np.zeros((1, len(texts)))
+        best, lowest, root = entropies.argmin(axis=0), entropies.min(axis=0), np.sqrt([len(text) for text in spelt])
         limit = np.append(self.limits, np.inf)[best] + SCATTER / root
         # Characters depend on each other, so evidence is taken to grow with the root of their number.
         score = np.exp2(-np.logaddexp2.reduce((lowest - np.vstack([entropies, limit])) * root))
@@ -107,7 +106,7 @@ def fit_languages(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     with scratch_scope():
         counts = _count(labelled, languages, calibrates, order)
-        models = kneser_ney.estimate(counts, order, max_grams // max(len(languages), 1))
+        models = estimate(counts, order, max_grams // max(len(languages), 1))
 
     def uncalibrated(first: int) -> LanguageIdentifier:
         own = {name: models[number] for number, name in enumerate(languages, first) if number in models}
@@ -122,7 +121,7 @@ def _count(labelled: DataFrame, languages: list[str], calibrates: Column, order:
     """The n-gram counts of each language's final model, and after those of its trial model, from one pass."""
     number = F.array_position(literal_value(languages, "array<string>"), F.col("lang")) - 1
     texts = labelled.select((number * 2 + calibrates.cast("int")).alias("group"), "text")
-    partial_counts = tasks.map_slices(texts, partial(_count_slice, order=order), "group int, gram string, count long")
+    partial_counts = tasks.map_batches(texts, partial(_count_grams, order=order), "group int, gram string, count long")
     counts = partial_counts.groupBy(F.shiftright("group", 1).alias("model"), "gram").agg(
         F.sum("count").alias("count"), F.sum(F.when(F.col("group") % 2 == 0, F.col("count"))).alias("trial_count")
     )
@@ -131,12 +130,13 @@ def _count(labelled: DataFrame, languages: list[str], calibrates: Column, order:
     return stored.drop("trial_count").union(trial)
 
 
-def _count_slice(batch: pa.RecordBatch, order: int) -> tasks.Columns:
-    grams = Grams([_letters(text).lstrip() for text in tasks.utf8(batch["text"])], order)
-    size = max(len(grams.distinct), 1)
-    cells = pa.array(np.repeat(batch["group"].to_numpy() * size, grams.lengths) + grams.which).value_counts()
-    groups, numbers = np.divmod(cells.field("values").to_numpy(), size)
-    return groups, grams.spellings().take(numbers), cells.field("counts")
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tasks.Columns]:
+    for batch in tasks.slices(batches):
+        for owners, grams in Grams.in_steps([_letters(text).lstrip() for text in tasks.utf8(batch["text"])], order):
+            first_cells = batch["group"].to_numpy()[owners] * len(grams.distinct)
+            cells = pa.array(np.repeat(first_cells, grams.lengths) + grams.which).value_counts()
+            groups, numbers = np.divmod(cells.field("values").to_numpy(), len(grams.distinct))
+            yield groups, grams.spellings().take(numbers), cells.field("counts")
 
 
 def _limits(trial: LanguageIdentifier, unseen: DataFrame, false_rejection_rate: float) -> dict[str, float]:
