@@ -5,11 +5,13 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cache
 
+import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardlens.llm import queries
 from wardlens.llm.tokenizing import tokenizer_file
 from wardlens.sources.literals import literal_table
 
@@ -61,6 +63,13 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     return {node: min(members) for node, members in group.items()}
 
 
+def rows_by_sql(name: str, folder: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return sorted(database.sql(queries.statement(name)).fetchall())
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpus import bag, documents, prose, with_clashing_columns
+from tests.llm.corpus import bag, documents, prose, rows_by_sql, with_clashing_columns
 from wardlens.llm import queries
 from wardlens.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from wardlens.llm.hashing import HashedWords
@@ -97,3 +97,8 @@ def test_sample_documents_match_a_search_for_every_window(spark, medium_folder):
         expected.append((doc_id, words, len(hit), len(item_ids), digest, bool(hit) and 20 * len(hit) >= words))
     assert sorted(queries.benchmark_contamination(spark, medium_folder).collect()) == sorted(expected)
     assert any(contaminated for *_, contaminated in expected)
+
+
+def test_sample_documents_match_the_sql(spark, small_folder):
+    found = queries.benchmark_contamination(spark, small_folder)
+    assert sorted(found.collect()) == rows_by_sql("benchmark_contamination", small_folder)

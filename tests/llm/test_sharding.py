@@ -1,13 +1,11 @@
 """Shards from the parts' totals equal those from one running sum."""
 
 import zlib
-from importlib.resources import files
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, documents, plan_of, with_clashing_columns
+from tests.llm.corpus import bag, documents, plan_of, rows_by_sql, with_clashing_columns
 from wardlens.llm import queries
 from wardlens.llm.sharding import assign_shards, text_size, write_shards
 
@@ -56,12 +54,11 @@ def test_no_rows_give_no_rows_and_no_shards_are_refused(spark):
 
 
 def test_sample_documents_match_one_running_sum_without_python(spread_spark, medium_folder):
-    placed, database = queries.balanced_shards(spread_spark, medium_folder), duckdb.connect()
-    database.read_parquet(f"{medium_folder}/documents.parquet").create_view("documents")
-    expected = database.sql((files("wardlens.llm") / "sql/balanced_shards.sql").read_text()).fetchall()
-    assert sorted(placed.select("doc_id", "size", "shard", "slot").collect()) == sorted(expected)
+    placed = queries.balanced_shards(spread_spark, medium_folder)
+    expected = rows_by_sql("balanced_shards", medium_folder)
+    assert sorted(placed.select("doc_id", "size", "shard", "slot").collect()) == expected
 
-    texts = database.sql("SELECT doc_id, text FROM documents").fetchall()
+    texts = queries.table(spread_spark, medium_folder, "documents").select("doc_id", "text").collect()
     checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in texts}
     assert dict(placed.select("doc_id", "text_crc32").collect()) == checksums
     assert set(bag(placed.select("law", "grown_shard"))) == {("bytes", None)}

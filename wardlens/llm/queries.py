@@ -4,6 +4,8 @@ The functions take a session and a folder with ``documents``, ``labels``, ``benc
 ``embeddings`` as Parquet. Where an operator's output is bulky, they give a checksum in its place.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The function of this name restated in DuckDB's SQL, to test it against. Not all have one."""
+    return files("wardlens.llm").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the twenty others with the largest inner products, out of all."""
     vectors = table(spark, folder, "embeddings")
