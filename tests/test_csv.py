@@ -41,11 +41,12 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert found == [(number, *line) for number, line in enumerate(expected, start=1)]
 
 
-def test_register_of_single_lines_is_split_and_still_numbered_in_order(spark, tmp_path):
+@pytest.mark.parametrize("promised", [True, False])
+def test_register_of_single_lines_is_split_and_still_numbered_in_order(spark, tmp_path, promised):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
     (tmp_path / "patients.csv").write_text("\n".join([HEADER, *(f"{at},Person {at},,,,,," for at in range(1, 201))]))
-    register = RawTables(session, str(tmp_path), "csv", single_line_records=True)["patients"]
+    register = RawTables(session, str(tmp_path), "csv", single_line_records=promised)["patients"]
     assert len(register.inputFiles()) > 1
     assert rows_of(register.select("row_seq", "patient_id")) == [(at, at) for at in range(1, 201)]
 

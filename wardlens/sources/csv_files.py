@@ -44,6 +44,13 @@ def line_end_option(spark: SparkSession, path: str) -> dict[str, str]:
     return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
 
 
+def records_are_single_lines(spark: SparkSession, path: str) -> bool:
+    """Whether no value holds a line break, which would leave a line with an open quote. Many tasks share this scan."""
+    lines = spark.read.text(path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files strictly. As values may span lines, each file is read by one task."""
     return spark.read.schema(schema).options(**STRICT_READING).csv(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wardlens.sources import schemas
+from wardlens.sources import csv_files, schemas
 from wardlens.sources.csv_files import STRICT_READING, csv_header, line_end_option, number_in_file_order
 from wardlens.sources.filesystem import Location
 from wardlens.sources.scratch import stage
@@ -28,8 +28,9 @@ class MissingColumns(ValueError):
 class RawTables:
     """The tables ``<folder>/<name>.<file_format>``, each a file or a folder of files.
 
-    A CSV file whose values may hold line breaks has to be read by one task; promising
-    ``single_line_records`` lets many tasks share it. A stream takes at most ``files_per_batch`` at a time.
+    Many tasks share a CSV file if a first scan finds no value with a line break in the table; else each
+    file is one task's. Promising ``single_line_records`` saves that scan, and lets streams, which can't
+    look ahead, split their files too. A stream takes at most ``files_per_batch`` at a time.
     """
 
     spark: SparkSession
@@ -64,7 +65,7 @@ class RawTables:
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
         if self.file_format == "csv":
-            return reader.options(**self._csv_options(name)).csv(path)
+            return reader.options(**self._csv_options(name, self.single_line_records)).csv(path)
         return reader.parquet(path)
 
     def fingerprint(self, *names: str) -> str:
@@ -86,8 +87,8 @@ class RawTables:
             raise MissingColumns(f"{self.path(name)} lacks {', '.join(missing)}")
         return delivered
 
-    def _csv_options(self, name: str) -> dict:
-        if self.single_line_records:
+    def _csv_options(self, name: str, single_lines: bool) -> dict:
+        if single_lines:
             return STRICT_READING | {"multiLine": False}
         return STRICT_READING | line_end_option(self.spark, self.path(name))
 
@@ -96,7 +97,8 @@ class RawTables:
         header = self.require_columns(name)
         types = {field.name: field.dataType for field in declared}
         layout = StructType([StructField(column, types.get(column, schemas.TEXT)) for column in header])
-        rows = self.spark.read.schema(layout).options(**self._csv_options(name)).csv(self.path(name))
+        single_lines = self.single_line_records or csv_files.records_are_single_lines(self.spark, self.path(name))
+        rows = self.spark.read.schema(layout).options(**self._csv_options(name, single_lines)).csv(self.path(name))
         unnumbered = "row_seq" in types and "row_seq" not in header
         rows = number_in_file_order(rows, "row_seq") if unnumbered else stage(rows)
         absent = {column: F.lit(None).cast(types[column]) for column in types if column not in rows.columns}
