@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +14,17 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a session on one machine may go without one. It gets a folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
+    context.setCheckpointDir(TemporaryFolder(Location(spark, Path(tempfile.gettempdir()).as_uri()), "wardlens").uri)
     return context.getCheckpointDir()
 
 
