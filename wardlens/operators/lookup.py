@@ -50,7 +50,7 @@ def _computed(rows: DataFrame) -> tuple[DataFrame, bool]:
 def _as_local(rows: DataFrame) -> DataFrame | None:
     """A row that is wider than its share of the bytes is never fetched: it comes as null."""
     spark = rows.sparkSession
-    limit, row = settings.lookup_rows(spark), F.struct("*")
+    limit, row = settings.lookup_rows(spark), F.struct("*").cast(rows.schema.toNullable())
     narrow = F.when(F.octet_length(row.cast("string")) <= MAX_LOOKUP_BYTES // (limit + 1), row)
     (head,) = rows.select(narrow).limit(limit + 1).toArrow().columns
     if len(head) > limit or head.null_count:
