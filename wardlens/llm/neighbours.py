@@ -32,8 +32,8 @@ MIN_BITS = 256
 CONFIDENCE = 2.5
 
 # A block has so many rows, or so many components if that is less. Estimates are made for some queries at a time.
-BLOCK_ROWS, BLOCK_COMPONENTS = 16_384, 2**22
-QUERIES_PER_STEP = 128
+BLOCK_ROWS, BLOCK_COMPONENTS = 2**16, 2**22
+QUERIES_PER_STEP = 64
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,10 @@ class BitIndex:
         """
         wanted = stage(_usable(queries))
         block_rows = max(1, min(block_rows, BLOCK_COMPONENTS // len(self.quantizer.centroid)))
-        across, down = (max(1, math.ceil(size / block_rows)) for size in (self.size, wanted.count()))
+        across, asked = max(1, math.ceil(self.size / block_rows)), wanted.count()
+        # Smaller blocks of queries change no result, so they may be used to give every core a pair of blocks.
+        busy = min(queries.sparkSession.sparkContext.defaultParallelism / across, asked / QUERIES_PER_STEP)
+        down = max(1, math.ceil(asked / block_rows), math.ceil(busy))
         quantizer = self.quantizer
 
         def search_blocks(query_block: pa.Table, index_block: pa.Table) -> pa.Table:
