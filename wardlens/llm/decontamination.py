@@ -89,7 +89,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> tuple[DataF
     size, spans = item_prints.agg(F.count("*"), F.collect_set("span")).first()
     known = docs.sparkSession.sparkContext.broadcast(_filter(item_prints, size))
 
-    texts = docs.select(document_key(docs), "text")
+    texts = docs.select(document_key(), "text")
     schema = f"key {tasks.type_of(texts, 'key')}, n_words long, position long, {context}"
     found = stage(tasks.map_batches(texts, partial(_document_prints, rule=rule, spans=spans, known=known), schema))
     hits = _per_document(_shared_spans(found.where(F.isnotnull("position")), item_prints), rule)

@@ -7,9 +7,9 @@ from wardlens.operators.lookup import as_lookup
 from wardlens.operators.skew import HeavyKeys, join_skewed
 
 
-def document_key(docs: DataFrame) -> Column:
+def document_key() -> Column:
     """Tells documents apart without their texts. Rows share it if they agree in both id and text."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def without_keys(docs: DataFrame, listed: DataFrame, all_keys: DataFrame) -> DataFrame:
@@ -31,11 +31,6 @@ def join_by_key(rows: DataFrame, other: DataFrame, all_keys: DataFrame, how: str
     return join_skewed(sourced, other, HeavyKeys(all_keys, "key", spread_by="source"), how).drop("source")
 
 
-def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
-    """Add fields of a struct as columns, in the place of any that have their names."""
-    return rows.withColumns({name: struct[name] for name in names})
-
-
 def _join_keys(docs: DataFrame, listed: DataFrame, all_keys: DataFrame, how: str) -> DataFrame:
-    keyed = docs.select(document_key(docs), F.struct("*").alias("row"))
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
     return join_by_key(keyed, as_lookup(listed.select("key")), all_keys, how).select("row.*")

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import tasks
-from wardlens.llm.documents import with_fields
 from wardlens.llm.kneser_ney import CharacterModel, Grams, cross_entropies, estimate
 from wardlens.llm.words import unicode_words
 from wardlens.sources.literals import literal_value
@@ -60,7 +59,8 @@ class LanguageIdentifier:
         was learnt, other texts are ``und`` too, but not rejected. Every row stays, with its other
         columns, but for any with those four names.
         """
-        return with_fields(docs, self._verdict(docs.sparkSession), *_VERDICT)
+        verdict = self._verdict(docs.sparkSession)
+        return docs.withColumns({name: verdict[name] for name in _VERDICT})
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows that aren't rejected, unchanged."""

@@ -69,7 +69,7 @@ def drop_near_duplicates(
     copies = members.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     others = without_keys(docs, copies.where("NOT stays OR count > 1"), members)
     repeated = with_keys(docs, copies.where("stays AND count > 1"), members)
-    keyed = repeated.select(document_key(docs), F.struct("*").alias("row"))
+    keyed = repeated.select(document_key(), F.struct("*").alias("row"))
     once = keyed.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     return others.union(once.select("row.*"))
 
@@ -119,7 +119,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's ``key`` and ``fingerprint``, with the ``first`` key and the size of its component."""
     fingerprint = tasks.text_function(docs.sparkSession, partial(fingerprints, shingle_words=shingle_words), "long")
     number = F.monotonically_increasing_id().alias("number")
-    rows = stage(docs.select(document_key(docs), fingerprint("text").alias("fingerprint"), number))
+    rows = stage(docs.select(document_key(), fingerprint("text").alias("fingerprint"), number))
 
     def first_of(key: str) -> Column:
         return F.min_by(key, F.struct(F.isnull(f"{key}.doc_id"), key)).alias("first")
