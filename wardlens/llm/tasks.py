@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from urllib.parse import quote
 
 import numpy as np
@@ -28,6 +29,8 @@ ROW_BYTES = 128
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+_sending = Lock()
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
@@ -84,7 +87,8 @@ def file_system(location: str) -> tuple[FileSystem, str]:
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it needn't be installed on them."""
     if Path(wardlens.__file__).is_file():
-        _send_sources(spark.sparkContext)
+        with _sending:
+            _send_sources(spark.sparkContext)
 
 
 @cache
