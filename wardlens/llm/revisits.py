@@ -6,7 +6,7 @@ stored ones, updated with the 304's as a cache would do it (RFC 9111, sections 3
 
 The as-of join sorts the records by URL and time into even parts, without their payloads. Each part
 is handed the last response before it, so one URL may fill any number of parts. Only then are the
-payloads fetched, by a join that is salted for a response that very many revisits stand for.
+payloads fetched, by a join that is salted for content that very many revisits stand for.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.ranges import earlier_parts, sorted_parts
 from wardlens.llm.urls import canonical_url
 from wardlens.llm.warc import LINE_END, header
+from wardlens.operators.lookup import as_lookup
 from wardlens.operators.skew import HeavyKeys, join_skewed
 from wardlens.sources.scratch import stage
 
@@ -55,32 +56,34 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = (F.col("record_type") == "revisit") & not_modified
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & ~F.col("truncated").eqNullSafe(True)
     capture = F.struct("date", "record_id", "payload_digest", "headers")
-    kinds = {
-        "url": canonical_url(F.col("target_uri")),
-        "revisit": F.when(is_revisit, capture),
-        "response": F.when(is_full, capture),
-        "payload": F.when(is_full, F.coalesce("payload", F.lit(b""))),
-    }
-    described = records.select(*(column.alias(name) for name, column in kinds.items()), "date")
-    # Stored, the records are parsed once, and keep the number by which a payload is found again.
-    numbers = {"number": F.monotonically_increasing_id(), "checksum": F.xxhash64("payload")}
-    stored = stage(described.withColumns(numbers))
-
-    matches = stage(_judged(_latest_earlier(stored)))
-    resolved = matches.where(F.col("outcome") == RESOLVED)
-    payloads = stored.where(F.isnotnull("payload")).select(F.col("number").alias("source"), "payload")
-    filled = join_skewed(resolved, payloads, HeavyKeys(resolved, "source", spread_by="number"))
-    unresolved = matches.where(F.col("outcome") != RESOLVED)
-    return filled.unionByName(unresolved, allowMissingColumns=True).drop("source", "number")
-
-
-def _latest_earlier(stored: DataFrame) -> DataFrame:
+    payload = F.when(is_full, F.coalesce("payload", F.lit(b"")))
+    kinds = F.when(is_revisit, capture).alias("revisit"), F.when(is_full, capture).alias("response")
+    url = canonical_url(F.col("target_uri")).alias("url")
+    captures = stage(records.select(url, "date", *kinds, _content(payload)))
+
+    matches = stage(_judged(_latest_earlier(captures)))
+    resolved, unresolved = matches.where(F.col("outcome") == RESOLVED), matches.where(F.col("outcome") != RESOLVED)
+    # Unlike a filter, a generator isn't copied into the steps below it, which would parse each record again.
+    offered = records.select(F.explode(F.array_compact(F.array(payload))).alias("payload"))
+    contents = offered.select(F.inline(F.array(F.struct(_content(F.col("payload")), "payload"))))
+    wanted = as_lookup(resolved.select("content").distinct())
+    payloads = contents.dropDuplicates(["content"]).join(wanted, "content", "left_semi")
+    filled = join_skewed(resolved, payloads, HeavyKeys(resolved, "content", spread_by="place"))
+    return filled.unionByName(unresolved, allowMissingColumns=True).drop("content", "place")
+
+
+def _content(payload: Column) -> Column:
+    """The name by which a payload is found again. Record ids may be missing or repeated."""
+    return F.unhex(F.sha2(payload, 256)).alias("content")
+
+
+def _latest_earlier(captures: DataFrame) -> DataFrame:
     """Each revisit's row, with the ``response`` that came last before it for its URL, if any did."""
     is_response = F.isnotnull("response") & F.isnotnull("url") & F.isnotnull("date")
-    captures = stored.where(is_response | F.isnotnull("revisit")).drop("payload")
     # Nulls sort first, so a revisit comes before the responses of its own instant.
-    timeline = sorted_parts(captures, ["url", "date", "response", "checksum"])
-    timeline = timeline.withColumn("offer", F.when(is_response, F.struct("response.*", "url", "number")))
+    order = ["url", "date", "response", "content"]
+    timeline = sorted_parts(captures.where(is_response | F.isnotnull("revisit")), order)
+    timeline = timeline.withColumn("offer", F.when(is_response, F.struct("response.*", "url", "content")))
 
     last_offers = timeline.where(is_response).groupBy("part").agg(F.max_by("offer", "position").alias("offer"))
     parts = timeline.select("part").distinct().join(last_offers, "part", "left")
@@ -104,8 +107,8 @@ def _judged(pairs: DataFrame) -> DataFrame:
         F.col("response.record_id").alias("source_id"),
         F.col("response.date").alias("source_date"),
         F.when(F.col("outcome") == RESOLVED, merged).alias("headers"),
-        F.col("response.number").alias("source"),
-        "number",
+        "response.content",
+        F.struct("part", "position").alias("place"),
     )
 
 
