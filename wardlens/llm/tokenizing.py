@@ -10,7 +10,7 @@ import os
 import string
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain, product, repeat
+from itertools import chain, islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,9 @@ from tokenizers import Tokenizer
 # Longer slices repeat more of their words, which leaves fewer to look up.
 TEXT_BYTES_PER_CALL = 2 * 2**20
 
-# What a worker remembers before it starts afresh: about 150 MB.
-MAX_FRAGMENTS = 1_300_000
-MAX_FRAGMENT_BYTES = 24 * 2**20
+# What a worker remembers at most: about 100 MB.
+MAX_FRAGMENTS = 640_000
+MAX_FRAGMENT_BYTES = 12 * 2**20
 
 # One character of each kind that pre-tokenizers tell apart.
 _PROBE_CHARACTERS = "asT7'._ \n\t\u00a0é漢\N{COMBINING ACUTE ACCENT}"
@@ -54,7 +54,9 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._cuts_agree = self._agrees_with_cuts()
         self._plain_spelling = self._spelling_of_plain_words()
-        self._forget()
+        self._known: dict[bytes, int] = {}
+        self._known_bytes = 0
+        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         fragments, firsts = _cut(texts) if self._cuts_agree else (texts, np.arange(len(texts) + 1))
@@ -63,15 +65,17 @@ class _Encoder:
         found = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(entries).take(coded.indices)
         return found.values.to_numpy(), found.offsets.to_numpy()[firsts]
 
-    def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._known_bytes = 0
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    def _forget_newer_half(self) -> None:
+        """Frequent words are met early, so the older half has most of them."""
+        self._known = dict(islice(self._known.items(), len(self._known) // 2))
+        self._known_bytes = sum(map(len, self._known))
+        self._offsets = self._offsets[: len(self._known) + 1]
+        self._ids = self._ids[: self._offsets[-1]]
 
     def _entries(self, fragments: np.ndarray) -> np.ndarray:
         """The number under which the ids of each of these distinct fragments are now kept."""
-        if len(self._known) > MAX_FRAGMENTS or self._known_bytes > MAX_FRAGMENT_BYTES:
-            self._forget()
+        while len(self._known) > MAX_FRAGMENTS or self._known_bytes > MAX_FRAGMENT_BYTES:
+            self._forget_newer_half()
         entries = np.fromiter(map(self._known.get, fragments, repeat(-1)), np.int64, len(fragments))
         is_new = entries < 0
         new = fragments[is_new].tolist()
