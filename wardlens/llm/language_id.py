@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,12 +132,10 @@ def _count(labelled: DataFrame, languages: list[str], calibrates: Column, order:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tasks.Columns]:
-    for batch in tasks.slices(batches):
-        for owners, grams in Grams.in_steps([_letters(text).lstrip() for text in tasks.utf8(batch["text"])], order):
-            first_cells = batch["group"].to_numpy()[owners] * len(grams.distinct)
-            cells = pa.array(np.repeat(first_cells, grams.lengths) + grams.which).value_counts()
-            groups, numbers = np.divmod(cells.field("values").to_numpy(), len(grams.distinct))
-            yield groups, grams.spellings().take(numbers), cells.field("counts")
+    grouped = (rows.filter(pc.field("group") == group) for rows in batches for group in rows["group"].unique())
+    for batch in tasks.slices(grouped):
+        for _, grams in Grams.in_steps([_letters(text).lstrip() for text in tasks.utf8(batch["text"])], order):
+            yield pa.repeat(batch["group"][0], len(grams.distinct)), grams.spellings(), np.bincount(grams.which)
 
 
 def _limits(trial: LanguageIdentifier, unseen: DataFrame, false_rejection_rate: float) -> dict[str, float]:
