@@ -24,7 +24,7 @@ SYLLABLES = {
 
 # Names that the operators use inside, and some that need quoting.
 CLASHING = (
-    "key row first count size part position number pool stays fingerprint root toxic draw group model verdict "
+    "key row first count size part position number pool stays fingerprint root toxic draw group model finding "
     "n_words item_id before source text_hash vector ids length piece start"
 ).split() + ["a.b", "a b"]
 

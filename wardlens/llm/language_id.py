@@ -39,7 +39,7 @@ MIN_MARGIN = 1.5
 # The mean over n characters scatters, so their limit is higher by so many bits over the root of n.
 SCATTER = 10.0
 
-_VERDICT = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "rejected": "boolean"}
+_FINDING = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "rejected": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -60,14 +60,14 @@ class LanguageIdentifier:
         was learnt, other texts are ``und`` too, but not rejected. Every row stays, with its other
         columns, but for any with those four names.
         """
-        verdict = self._verdict(docs.sparkSession)
-        return docs.withColumns({name: verdict[name] for name in _VERDICT})
+        finding = self._finding(docs.sparkSession)
+        return docs.withColumns({name: finding[name] for name in _FINDING})
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows that aren't rejected, unchanged."""
-        return docs.where(~self._verdict(docs.sparkSession)["rejected"])
+        return docs.where(~self._finding(docs.sparkSession)["rejected"])
 
-    def judge(self, texts: Sequence[bytes]) -> pa.StructArray:
+    def classify(self, texts: Sequence[bytes]) -> pa.StructArray:
         """The columns of ``identify``, and the ``allowance`` in bits that each text gets for its shortness."""
         spelt = [_letters(text) for text in texts]
         has_letter = np.array([any(map(str.isalpha, text)) for text in spelt], bool)
@@ -81,12 +81,12 @@ class LanguageIdentifier:
         language = pa.array([*self.languages, UNDETERMINED]).take(np.where(known, best, len(self.languages)))
         rejected = ~has_letter | (lowest > limit)
         fields = [language, score * known, pa.array(lowest, mask=~known), rejected, SCATTER / root]
-        return pa.StructArray.from_arrays(fields, [*_VERDICT, "allowance"])
+        return pa.StructArray.from_arrays(fields, [*_FINDING, "allowance"])
 
-    def _verdict(self, spark: SparkSession) -> Column:
+    def _finding(self, spark: SparkSession) -> Column:
         identifier = spark.sparkContext.broadcast(self)
-        fields = ", ".join(f"{name} {kind}" for name, kind in (_VERDICT | {"allowance": "double"}).items())
-        return tasks.text_function(spark, lambda texts: identifier.value.judge(texts), f"struct<{fields}>")("text")
+        fields = ", ".join(f"{name} {kind}" for name, kind in (_FINDING | {"allowance": "double"}).items())
+        return tasks.text_function(spark, lambda texts: identifier.value.classify(texts), f"struct<{fields}>")("text")
 
 
 def fit_languages(
@@ -140,8 +140,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[task
 
 def _limits(trial: LanguageIdentifier, unseen: DataFrame, false_rejection_rate: float) -> dict[str, float]:
     """Texts count for the language that they are taken for, so wrong labels do no harm. Copies count once."""
-    verdicts = unseen.select(trial._verdict(unseen.sparkSession).alias("verdict")).select("verdict.*")
-    distinct = verdicts.select("lang_pred", "cross_entropy", "allowance").distinct()
+    findings = unseen.select(trial._finding(unseen.sparkSession).alias("finding")).select("finding.*")
+    distinct = findings.select("lang_pred", "cross_entropy", "allowance").distinct()
     high = F.percentile_approx(F.col("cross_entropy") - F.col("allowance"), 1 - false_rejection_rate)
     limit = F.greatest(high, F.percentile_approx("cross_entropy", 0.5) + MIN_MARGIN)
     limits = distinct.groupBy("lang_pred").agg(F.when(F.count("cross_entropy") >= MIN_CALIBRATION_TEXTS, limit))
