@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlens.sources import csv_files, schemas
-from wardlens.sources.csv_files import STRICT_READING, csv_header, line_end_option, number_in_file_order
 from wardlens.sources.filesystem import Location
 from wardlens.sources.scratch import stage
 
@@ -79,7 +78,7 @@ class RawTables:
         """The table's columns as delivered. Raises MissingColumns, naming them all, if needed ones are absent."""
         optional = OPTIONAL_COLUMNS.get(name, set())
         if self.file_format == "csv":
-            delivered, optional = csv_header(self.spark, self.path(name)), optional | {"row_seq"}
+            delivered, optional = csv_files.csv_header(self.spark, self.path(name)), optional | {"row_seq"}
         else:
             delivered = self.spark.read.parquet(self.path(name)).columns
         missing = [column for column in schemas.TABLES[name].names if column not in {*delivered, *optional}]
@@ -89,8 +88,8 @@ class RawTables:
 
     def _csv_options(self, name: str, single_lines: bool) -> dict:
         if single_lines:
-            return STRICT_READING | {"multiLine": False}
-        return STRICT_READING | line_end_option(self.spark, self.path(name))
+            return csv_files.STRICT_READING | {"multiLine": False}
+        return csv_files.STRICT_READING | csv_files.line_end_option(self.spark, self.path(name))
 
     def _read_csv(self, name: str, declared: StructType) -> DataFrame:
         """Parse the files once, matching columns by name. A register without ``row_seq`` is numbered in file order."""
@@ -100,6 +99,6 @@ class RawTables:
         single_lines = self.single_line_records or csv_files.records_are_single_lines(self.spark, self.path(name))
         rows = self.spark.read.schema(layout).options(**self._csv_options(name, single_lines)).csv(self.path(name))
         unnumbered = "row_seq" in types and "row_seq" not in header
-        rows = number_in_file_order(rows, "row_seq") if unnumbered else stage(rows)
+        rows = csv_files.number_in_file_order(rows, "row_seq") if unnumbered else stage(rows)
         absent = {column: F.lit(None).cast(types[column]) for column in types if column not in rows.columns}
         return rows.withColumns(absent).select(declared.names)
