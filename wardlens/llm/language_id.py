@@ -96,6 +96,7 @@ def fit_languages(
 
     Of unseen texts in a learnt language, about ``false_rejection_rate`` or fewer will be rejected. A language
     with too few different texts to calibrate rejects none. Without any such row, no language is learnt.
+    More than MAX_LANGUAGES values of ``lang`` are taken for a wrong column, and are an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     names = docs.select(F.col("lang").cast("string")).dropna().distinct().orderBy("lang").limit(MAX_LANGUAGES + 1)

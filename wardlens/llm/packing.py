@@ -26,7 +26,9 @@ from wardlens.operators.skew import HeavyKeys
 from wardlens.sources.scratch import stage
 
 RULES = RESIDUAL_NORM, DOT_PRODUCT = "residual norm", "dot product"
-POOL_PIECES = 8192
+
+# A pool has about so many pieces, or fewer if they would have more than so many tokens.
+POOL_PIECES, POOL_TOKENS = 8192, 2**25
 
 # Weights fall steeply with a dimension's slack, so that one with plenty to spare mostly breaks ties.
 _SCARCITY_POWER = 8
@@ -85,7 +87,8 @@ def place_pieces(
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     stored = stage(rows.select("row", "row.doc_id", F.monotonically_increasing_id().alias("number")))
     heavy = HeavyKeys(stored, "doc_id", spread_by="number")
-    pools = max(1, math.ceil(stored.count() / pool_pieces))
+    count, tokens = stored.agg(F.count("*"), F.sum("row.length")).first()
+    pools = math.ceil(max(1, count / pool_pieces, (tokens or 0) / POOL_TOKENS))
     pool = F.pmod(F.xxhash64("doc_id", "row.piece", F.when(heavy.is_heavy(), F.col("number"))), F.lit(pools))
 
     def place(table: pa.Table) -> pa.Table:
@@ -153,6 +156,7 @@ def _place_pool(pool: pa.Table, capacity: Capacity, rules: Sequence[str]) -> pa.
     lengths, packings = pieces["length"].cast(pa.int64()).to_numpy()[order], []
     for rule in rules:
         packings.append(best_fit(lengths, capacity, rule))
+        # If one sequence fewer couldn't hold the tokens, no rule can do better.
         if packings[-1][0].max() * capacity.tokens < lengths.sum():
             break
     sequences, offsets = min(packings, key=lambda packing: packing[0].max())
