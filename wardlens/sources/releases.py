@@ -43,7 +43,7 @@ class Release:
         path, schema = self.path(table), self.schema(table)
         if table.endswith(".csv"):
             return read_csv(self.spark, path, schema)
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+        return self.spark.read.schema(schema).parquet(path).select([_quoted(name) for name in schema.names])
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{self._entry(table)['folder']}"
@@ -132,3 +132,7 @@ class Output:
             yield release
         self._versions.add({release.name: release.tables}, release.facts, after=previous)
         log.info("Published %s: %s", release.folder, release.facts)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
