@@ -31,8 +31,11 @@ SEED = 42
 # Which words of a run make a feature: a word, two neighbours, and two words around a skipped one.
 PATTERNS = ((0,), (0, 1), (0, 2))
 
-# A word that surely shifts the log-odds by so much has the value 1. With only this G, it has half of that.
-LOG_ODDS_PER_UNIT, HALF_TRUSTED_G = 3.0, 10.0
+# A word that surely shifts the log-odds by so much has the value 1. Below that, values fall with the cube.
+LOG_ODDS_PER_UNIT = 3.0
+
+# The more examples, the more features look telling by chance. A value is halved if G is this times their number's root.
+DOUBT = 0.15
 
 # A feature of several words has only this part of its value, so it needs more evidence than a word.
 PHRASE_VALUE = 0.4
@@ -53,17 +56,16 @@ class Ftrl:
     together in training, L1 would keep only one.
     """
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 0.25
+    l1: float = 0.2
     l2: float = 0.01
     passes: int = 10
     dropout: float = 0.4
 
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
         """The weights and the unpenalised bias. An example lists its features, which have their ``values``."""
-        penalised = np.append(np.ones(len(values)), 0.0)
-        examples, values = [np.append(example, len(values)) for example in examples], np.append(values, 1.0)
+        bias, penalised, values = len(values), np.append(np.ones(len(values)), 0.0), np.append(values, 1.0)
         z, root_n = np.zeros((2, len(values)))
 
         def weights(at: np.ndarray | slice, passes: float) -> np.ndarray:
@@ -74,15 +76,20 @@ class Ftrl:
         random = np.random.default_rng(SEED)
         turns = np.concatenate([random.permutation(len(examples)) for _ in range(self.passes)])
         for step, turn in enumerate(turns):
-            at = examples[turn]
-            at = at[random.random(len(at)) >= self.dropout * penalised[at]]
+            at = np.append(self._shown(examples[turn], values, random), bias)
             current = weights(at, step / len(examples))
             gradient = (_sigmoid(current @ values[at]) - labels[turn]) * values[at]
             grown = np.hypot(root_n[at], gradient)
             z[at] += gradient - (grown - root_n[at]) / self.alpha * current
             root_n[at] = grown
         final = weights(slice(None), self.passes)
-        return final[:-1], float(final[-1])
+        return final[:bias], float(final[bias])
+
+    def _shown(self, features: np.ndarray, values: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """One of the most telling features always stays, or harmless ones would have to explain the label."""
+        draws, own = random.random(len(features)), values[features]
+        luckiest = draws[own >= own.max(initial=0) / 2].max(initial=0)
+        return features[(draws >= self.dropout) | (draws == luckiest)]
 
 
 @dataclass(frozen=True)
@@ -150,7 +157,7 @@ def fit_toxicity(
         size, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         if toxic in (0, size):
             return ToxicityModel(Vocabulary(np.empty(0, np.uint64)), np.empty(0), np.inf if toxic else -np.inf)
-        vocabulary, values = _admitted(examples, toxic / size)
+        vocabulary, values = _admitted(examples, size, toxic / size)
         numbered = partial(_numbered, vocabulary=docs.sparkSession.sparkContext.broadcast(vocabulary))
         matrix = tasks.map_slices(examples, numbered, "draw long, toxic int, features array<int>").toArrow()
 
@@ -168,7 +175,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return examples.groupBy("draw", "toxic").agg(F.max("text").alias("text"))
 
 
-def _admitted(examples: DataFrame, toxic_share: float) -> tuple[Vocabulary, np.ndarray]:
+def _admitted(examples: DataFrame, size: int, toxic_share: float) -> tuple[Vocabulary, np.ndarray]:
     """The features that say something about the label, and their values."""
     sightings = tasks.map_slices(examples, _sightings, "feature long, toxic int, clean int")
     counts = sightings.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -181,8 +188,9 @@ def _admitted(examples: DataFrame, toxic_share: float) -> tuple[Vocabulary, np.n
 
     hashes = best["feature"].to_numpy().view(np.uint64)
     toxic, clean = (best[name].to_numpy() / share + 1 for name, share in shares.items())
-    trust = best["g"].to_numpy() / (best["g"].to_numpy() + HALF_TRUSTED_G)
-    values = trust * np.abs(np.log(toxic / clean)) / LOG_ODDS_PER_UNIT * np.where(hashes & 1, PHRASE_VALUE, 1.0)
+    trust = best["g"].to_numpy() / (best["g"].to_numpy() + DOUBT * size**0.5)
+    shift = np.abs(np.log(toxic / clean)) / LOG_ODDS_PER_UNIT
+    values = trust * np.minimum(shift, shift**3) * np.where(hashes & 1, PHRASE_VALUE, 1.0)
     order = np.argsort(hashes)
     return Vocabulary(hashes[order]), values[order]
 
