@@ -1,6 +1,10 @@
 """Running NumPy code inside Spark tasks, on slices of rows whose size is bounded."""
 
+import ctypes
+import gc
 import io
+import sys
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -24,11 +28,14 @@ from wardlens.sources.filesystem import Location, TemporaryFolder
 from wardlens.sources.scratch import shared_folder
 
 # The work arrays of a slice take some dozens of times its bytes. Even an empty row costs something.
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
 ROW_BYTES = 128
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+# What a worker keeps between the tasks of one step. Spark reuses workers, so it is dropped when another step begins.
+step_memory: dict = {}
+
 _sending = Lock()
 
 
@@ -37,9 +44,10 @@ def map_batches(
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields just the columns of each batch, in the schema's order."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(schema)
+    fields, step = to_arrow_schema(schema), uuid.uuid4()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin(step)
         return (pa.record_batch(list(columns), schema=fields) for columns in function(batches))
 
     supply_library(rows.sparkSession)
@@ -57,8 +65,10 @@ def text_function(
     spark: SparkSession, function: Callable[[list[bytes]], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function out of one that gives a value for each of several UTF-8 texts. Null is the empty text."""
+    step = uuid.uuid4()
 
     def run(texts: pa.Array) -> pa.Array:
+        _begin(step)
         return pa.concat_arrays([function(utf8(texts[start:stop])) for start, stop in _bounds(texts, SLICE_BYTES)])
 
     supply_library(spark)
@@ -103,6 +113,17 @@ def _send_sources(context: SparkContext) -> None:
     context.addPyFile(target.uri)
 
 
+def _begin(step: uuid.UUID) -> None:
+    if step_memory.get("step") != step:
+        step_memory.clear()
+        step_memory["step"] = step
+        gc.collect()
+    # Neither Arrow nor the GNU C library hands freed memory back unasked.
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)
     return pairwise([0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)])

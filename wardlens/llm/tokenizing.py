@@ -9,13 +9,14 @@ token inside a text is ordinary text, so that no document can forge an end mark.
 import os
 import string
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain, islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from wardlens.llm.tasks import step_memory
+
 # Longer slices repeat more of their words, which leaves fewer to look up.
 TEXT_BYTES_PER_CALL = 2 * 2**20
 
@@ -123,11 +124,12 @@ class _Encoder:
         return spelling if holds else {}
 
 
-@lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(path)
+    if path not in step_memory:
+        step_memory[path] = _Encoder(path)
+    return step_memory[path]
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
