@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wardlens.llm.ranges import earlier_parts, sorted_parts
 from wardlens.llm.urls import canonical_url
 from wardlens.llm.warc import LINE_END, header
-from wardlens.operators.lookup import as_lookup
 from wardlens.operators.skew import HeavyKeys, join_skewed
 from wardlens.sources.scratch import stage
 
@@ -66,7 +65,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     # Unlike a filter, a generator isn't copied into the steps below it, which would parse each record again.
     offered = records.select(F.explode(F.array_compact(F.array(payload))).alias("payload"))
     contents = offered.select(F.inline(F.array(F.struct(_content(F.col("payload")), "payload"))))
-    wanted = as_lookup(resolved.select("content").distinct())
+    wanted = resolved.select("content").distinct()
     payloads = contents.dropDuplicates(["content"]).join(wanted, "content", "left_semi")
     filled = join_skewed(resolved, payloads, HeavyKeys(resolved, "content", spread_by="place"))
     return filled.unionByName(unresolved, allowMissingColumns=True).drop("content", "place")
