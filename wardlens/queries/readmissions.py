@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import clinical_rule, history
+from wardlens.plans import clinical_rule, earlier_stays, history
 from wardlens.plans.hospital import RawHospital
 from wardlens.sources.raw import RawTables
 
@@ -61,3 +61,9 @@ def label_history_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each chain of a stay and its 30-day returns as one episode, with its span, stays and bills."""
     return history.episodes(RawTables(spark, folder)["admissions"])
+
+
+def patient_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stay, the patient's earlier stays as known on its day of admission, so that no future leaks in."""
+    described = earlier_stays.with_history(RawTables(spark, folder)["admissions"])
+    return described.select("admission_id", "patient_id", *earlier_stays.FIGURES)
