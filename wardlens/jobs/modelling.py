@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.jobs.workspace import Workspace
 from wardlens.models import features, requests
+from wardlens.models.backtest import Backtest
 from wardlens.models.classifiers import CANDIDATES, FOREST
 from wardlens.models.evaluation import Comparison, feature_importance
 from wardlens.models.risk_model import RiskModel, high_risk
@@ -15,7 +16,7 @@ from wardlens.models.tree_rows import MAX_FIT_ROWS
 from wardlens.plans.hospital import Hospital
 from wardlens.sources.releases import Release
 
-STAY_SCORES, REQUEST_ANSWERS = "stay_scores", "request_answers"
+STAY_SCORES, REQUEST_ANSWERS, BACKTEST = "stay_scores", "request_answers", "backtest"
 
 
 def train_and_publish(
@@ -53,6 +54,15 @@ def training_id(warehouse: Release, candidates: Collection[str], max_fit_rows: i
     return f"{warehouse.name}: {', '.join(sorted(candidates))}; trees from {max_fit_rows} rows at most"
 
 
+def publish_backtest(workspace: Workspace) -> Release:
+    """Save the yearly ``scores`` with and without patient history, and their ``comparison``. The saved model stays."""
+    warehouse = workspace.warehouse.current()
+    with workspace.output(BACKTEST).publish(source=warehouse.name) as release:
+        backtest = Backtest(Hospital(warehouse))
+        release.save("comparison", backtest.comparison(release.save("scores", backtest.scores())))
+    return release
+
+
 def publish_model(workspace: Workspace, model: RiskModel) -> Release:
     """Make a model that was fitted or chosen by hand the one that the scoring jobs use."""
     with workspace.model.publish() as release:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.stays import is_emergency
 from wardlens.operators.distributions import with_group_figure
 from wardlens.operators.lookup import as_lookup
-from wardlens.operators.running import totals_from_top
+from wardlens.operators.running import with_position
 from wardlens.plans.hospital import Hospital
 
 CATEGORIES = ("gender", "insurance_type", "discharge_status")
@@ -40,9 +40,8 @@ def category_codes(rows: DataFrame) -> DataFrame:
     """
     texts = rows.unpivot("patient_row_seq", list(CATEGORIES), "feature", "category")
     counts = texts.groupBy("feature", "category").agg(F.count("patient_row_seq").alias("row_count"))
-    band = F.left("category", F.lit(3))
-    ranked = totals_from_top(counts.withColumn("texts", F.lit(1)), ["feature"], "category", band, {"rest": "texts"})
-    return ranked.selectExpr("feature", "category", "int(all_texts - rest) AS code", "row_count")
+    ranked = with_position(counts, ["feature"], "category", F.left("category", F.lit(3)))
+    return ranked.selectExpr("feature", "category", "int(position) AS code", "row_count")
 
 
 def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:

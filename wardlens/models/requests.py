@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.stays import EMERGENCY, is_emergency
+from wardlens.functions.stays import EMERGENCY, flag, is_emergency
 from wardlens.models.features import FEATURES
 from wardlens.models.risk_model import RiskModel, high_risk
 from wardlens.operators.lookup import as_lookup
+from wardlens.operators.running import with_position
 from wardlens.sources.literals import literal_table
 
 # What the form lets a user enter.
 FORM_RANGES = {"age": (0, 100), "length_of_stay": (1, 30), "admission_month": (1, 12)}
 FORM_ADMISSION_TYPES = (EMERGENCY, "Elective/Referral")
 
+# The form's fixed menus, each in the order in which it is shown.
+FORM_MENUS = {
+    "admission_type": FORM_ADMISSION_TYPES,
+    "gender": ("Male", "Female", "Other"),
+    "insurance_type": ("Government", "Private", "Corporate", "None"),
+    "discharge_status": ("Discharged", "Transferred", "Deceased", "Left Against Advice"),
+}
+
 
 def department_ids(departments: DataFrame) -> DataFrame:
     """A lookup from each department name to the lowest id that bears it."""
@@ -27,6 +36,33 @@ def form_choices(departments: DataFrame, codes: DataFrame) -> DataFrame:
     return fixed.union(names).union(codes.select("feature", "category")).orderBy("field", "choice")
 
 
+def form_options(departments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each ``field``'s options, numbered from 1, with the ``model_value`` that the model gets for each.
+
+    The fixed menus and all department names are ``on_form``. After a menu come the other categories
+    that have one of the ``codes``; these and the departments are in code point order. A request may
+    hold exactly the options that have a model_value: a menu entry that no example had has none.
+    """
+    key = ["field", "option_name"]
+    entries = [(field, name, number) for field, menu in FORM_MENUS.items() for number, name in enumerate(menu, 1)]
+    menus = literal_table(departments.sparkSession, entries, "field string, option_name string, option_no int")
+    coded = codes.selectExpr("feature AS field", "category AS option_name", "bigint(code) AS model_value")
+    urgency = F.when(F.col("field") == "admission_type", flag(F.col("option_name") == EMERGENCY))
+    fixed = menus.join(coded, key, "left").withColumns(
+        {"model_value": F.coalesce("model_value", urgency), "on_form": F.lit(True)}
+    )
+
+    names = departments.groupBy(F.lit("department_name"), "department_name").agg(F.min("department_id"))
+    others = coded.join(menus, key, "left_anti").union(names)
+    menu_sizes = F.create_map(*(F.lit(part) for field, menu in FORM_MENUS.items() for part in (field, len(menu))))
+    number = F.coalesce(menu_sizes[F.col("field")], F.lit(0)) + F.col("position") + 1
+    listed = with_position(others, ["field"], "option_name", F.left("option_name", F.lit(3))).withColumns(
+        {"option_no": number.cast("int"), "on_form": F.col("field") == "department_name"}
+    )
+    options = fixed.unionByName(listed.drop("position")).orderBy("field", "option_no")
+    return options.select("field", "option_no", "option_name", "on_form", "model_value")
+
+
 def answer(requests: DataFrame, departments: DataFrame, model: RiskModel) -> DataFrame:
     """Each distinct request with its answer, or with the ``reason`` why it isn't ``valid``.
 

@@ -1,5 +1,6 @@
 """Standardizing features. MLlib's scaler uses the sample deviation; this one uses the population's."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,13 @@ class Scaling:
         return list(self.moments)
 
     @classmethod
-    def fit(cls, encoded: DataFrame) -> "Scaling":
+    def fit(cls, encoded: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
         """A constant feature is recognised by its range, as rounding can leave it a tiny deviation."""
-        figures = encoded.agg(*(F.array(F.avg(x), F.stddev_pop(x), F.min(x), F.max(x)) for x in FEATURES)).first()
+        figures = encoded.agg(*(F.array(F.avg(x), F.stddev_pop(x), F.min(x), F.max(x)) for x in features)).first()
         return cls(
             {
                 feature: (lowest or 0.0, 1.0) if lowest == highest else (mean, deviation)
-                for feature, (mean, deviation, lowest, highest) in zip(FEATURES, figures)
+                for feature, (mean, deviation, lowest, highest) in zip(features, figures)
             }
         )
 

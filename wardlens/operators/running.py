@@ -31,3 +31,9 @@ def totals_from_top(
     within = Window.partitionBy("_band").orderBy(F.desc(order)).rowsBetween(*to_here)
     running = {total: F.sum(name).over(within) + F.col(f"_above_{name}") for total, name in totals.items()}
     return banded.join(offsets, "_band").withColumns(running).drop("_band", *(f"_above_{name}" for name in counted))
+
+
+def with_position(rows: DataFrame, by: Sequence[str], order: str, band: Column) -> DataFrame:
+    """Add each row's ``position`` in its group by rising ``order``, from 0. The rest is as in totals_from_top."""
+    counted = totals_from_top(rows.withColumn("rows", F.lit(1)), by, order, band, {"_rest": "rows"})
+    return counted.select(*rows.columns, (F.col("all_rows") - F.col("_rest")).alias("position"))

@@ -11,6 +11,7 @@ from wardlens.models.features import EXAMPLE_KEY, FEATURES
 from wardlens.models.risk_model import high_risk
 from wardlens.models.scaling import Scaling
 from wardlens.models.training import Examples
+from wardlens.operators.lookup import settle
 from wardlens.plans.hospital import RawHospital
 from wardlens.queries.staging import loaded_workspace
 from wardlens.sources.scratch import stage
@@ -91,6 +92,11 @@ def best_model_class_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.Comparison(examples.fit(examples.train, CANDIDATES), examples.test).best_class_report()
 
 
+def backtest_history_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's stays, scored with and without patient history by models that learnt only from earlier years."""
+    return modelling.publish_backtest(loaded_workspace(spark, folder, ["patients", "admissions"]))["scores"]
+
+
 def score_admissions_with_saved_model(spark: SparkSession, folder: str, model_name: str = LOGISTIC) -> DataFrame:
     """Save a trained model, load it again and store its risk for every stay, as a list for care teams."""
     workspace, examples = Workspace.temporary(spark), Examples(RawHospital.at(spark, folder))
@@ -104,6 +110,12 @@ def request_form_choices(spark: SparkSession, folder: str) -> DataFrame:
     return requests.form_choices(hospital.departments, features.category_codes(features.examples(hospital)))
 
 
+def prediction_form_options(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction form's menus in order, then the other accepted categories, each with its number for the model."""
+    hospital = RawHospital.at(spark, folder)
+    return requests.form_options(hospital.departments, settle(features.category_codes(features.examples(hospital))))
+
+
 def score_risk_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Check every entry of the prediction form, and answer the valid ones with the saved best model."""
     workspace, hospital = Workspace.temporary(spark), RawHospital.at(spark, folder)
