@@ -98,9 +98,25 @@ def test_labels_may_come_from_the_rule_or_the_history(spark, odd_folder, workspa
     assert rows_of(stored.select("admission_id", load.LABEL)) == rows_of(expected)
 
 
-def test_labels_may_be_drawn_from_a_delivered_probability(spark, odd_folder, workspace, tmp_path):
-    with pytest.raises(MissingColumns, match=load.PROBABILITY):
-        load.load_warehouse(RawTables(spark, odd_folder), workspace, "probability")
+def test_every_label_is_zero_if_no_probability_was_delivered(spark, odd_folder, workspace, caplog):
+    warehouse = load.load_warehouse(RawTables(spark, odd_folder), workspace, "probability", ["admissions"])
+    assert rows_of(warehouse["admissions"].groupBy(load.LABEL).count()) == [(0, 900)]
+    assert warehouse.facts["readmission_rate"] == 0 and f"lacks {load.PROBABILITY}" in caplog.text
+
+
+@pytest.mark.parametrize("file_format, kind", [("csv", "double"), ("parquet", "float"), ("parquet", "decimal(3,1)")])
+def test_probabilities_may_come_in_any_format_and_are_never_stored(spark, workspace, tmp_path, file_format, kind):
+    chance = F.get(F.lit([None, "NaN", "-0.5", "1", "1.5"]), F.col("admission_id").cast("int")).try_cast(kind)
+    stays = made_up.as_frame(spark, "admissions", map(made_up.stay, range(5))).withColumn(load.PROBABILITY, chance)
+    stays.write.save(str(tmp_path / f"admissions.{file_format}"), file_format, header=True)
+    warehouse = load.load_warehouse(RawTables(spark, tmp_path, file_format), workspace, "probability", ["admissions"])
+    for table in ("admissions", "admissions.csv"):
+        assert load.PROBABILITY not in warehouse[table].columns
+        assert rows_of(warehouse[table].select("admission_id", load.LABEL)) == list(enumerate([0, 0, 0, 1, 1]))
+    assert warehouse.facts["readmission_rate"] == 0.4
+
+
+def test_labels_may_be_drawn_from_a_delivered_probability(spark, workspace, tmp_path):
     stays = made_up.as_arrow("admissions", (made_up.stay(at, department_id=at % 4) for at in range(4000)))
     pq.write_table(stays.append_column(load.PROBABILITY, [[None, 0, 0.3, 1] * 1000]), tmp_path / "admissions.parquet")
     stored = load.load_warehouse(RawTables(spark, tmp_path), workspace, "probability", ["admissions"])["admissions"]

@@ -1,5 +1,6 @@
 """Clean the delivered tables and publish them as the warehouse."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,10 +14,12 @@ from wardlens.plans import cleaning, clinical_rule, history
 from wardlens.plans.hospital import RawHospital
 from wardlens.sources import schemas
 from wardlens.sources.literals import literal_table
-from wardlens.sources.raw import MissingColumns, RawTables
+from wardlens.sources.raw import RawTables
 from wardlens.sources.releases import Release
 from wardlens.sources.schemas import COUNT, FIGURE, WAREHOUSE_TABLES
 
+log = logging.getLogger(__name__)
+
 LABEL = "readmitted_within_30_days"
 LABEL_SOURCES = ("recorded", "drawn", "history", "probability")
 PROBABILITY = "_risk_probability"
@@ -47,7 +50,8 @@ def load_warehouse(
 
     ``labels`` says where every stay's readmission label comes from: the ``recorded`` follow-up or, for
     a hospital without one, the admission ``history``, a label ``drawn`` from the clinical rule, or one
-    drawn from the ``probability`` that was delivered in the column ``_risk_probability``.
+    drawn from the ``probability`` that was delivered in the column ``_risk_probability``. That column may
+    hold numbers of any type and is never stored; where it is null, not a number or absent, the label is 0.
     Bills are stored as decimals, so that any later sum of them is exact. Nothing is written if a
     table lacks a needed column.
     """
@@ -56,16 +60,19 @@ def load_warehouse(
     checks = {table: partial(raw.require_columns, table) for table in tables}
     found = side_by_side(raw.spark, checks | {"source": partial(delivery_id, raw, labels, tables)})
     if labels == "probability" and PROBABILITY not in found.get("admissions", [PROBABILITY]):
-        raise MissingColumns(f"{raw.path('admissions')} lacks {PROBABILITY}")
+        log.warning("%s lacks %s, so every label will be 0", raw.path("admissions"), PROBABILITY)
+
+    def read(table: str) -> DataFrame:
+        return raw.with_column(table, PROBABILITY) if (table, labels) == ("admissions", "probability") else raw[table]
 
     with workspace.warehouse.publish(source=found["source"]) as warehouse:
-        delivered = RawHospital(side_by_side(raw.spark, {table: partial(raw.__getitem__, table) for table in tables}))
+        delivered = RawHospital(side_by_side(raw.spark, {table: partial(read, table) for table in tables}))
 
         def load(table: str) -> None:
             if table == "patients":
                 _load_patients(delivered, warehouse)
             elif table == "admissions":
-                _load_admissions(delivered, warehouse, _labelled(raw, delivered, labels))
+                _load_admissions(delivered, warehouse, _labelled(delivered, labels))
             else:
                 warehouse.save(table, delivered.table(table))
             warehouse.facts[f"{table}_loaded"] = warehouse.row_count(table)
@@ -112,11 +119,10 @@ def _load_admissions(delivered: RawHospital, warehouse: Release, labelled: DataF
     warehouse.facts.update(changes.get)
 
 
-def _labelled(raw: RawTables, delivered: RawHospital, labels: str) -> DataFrame:
+def _labelled(delivered: RawHospital, labels: str) -> DataFrame:
     if labels == "probability":
-        chances = raw.read("admissions", schemas.columns(admission_id=schemas.ID, **{PROBABILITY: schemas.FIGURE}))
-        stays = delivered.table("admissions").join(chances, "admission_id", "left")
-        return stays.withColumn(LABEL, clinical_rule.drawn_label(F.col(PROBABILITY)))
+        chance = F.nanvl(F.col(PROBABILITY).try_cast("double"), F.lit(0.0))
+        return delivered.table("admissions").withColumn(LABEL, clinical_rule.drawn_label(chance))
     if labels == "drawn":
         return clinical_rule.with_drawn_label(delivered).withColumn(LABEL, F.col("drawn_label"))
     if labels == "history":

@@ -1,5 +1,7 @@
 """The input tables as the hospital delivers them: one Parquet or CSV table per name."""
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,18 @@ class RawTables:
             return self._read_csv(name, columns)
         return self.spark.read.schema(columns).parquet(self.path(name))
 
+    def with_column(self, name: str, column: str) -> DataFrame:
+        """The table and, from the same scan, one undeclared column in its delivered type; null if it is absent."""
+        found = {field.name: field.dataType for field in self.delivered_schema(name)}
+        extra = schemas.columns(**{column: found.get(column, schemas.TEXT)})
+        return self.read(name, schemas.joined(schemas.TABLES[name], extra))
+
+    def delivered_schema(self, name: str) -> StructType:
+        """The columns that the table really has. Those of CSV files are text."""
+        if self.file_format == "csv":
+            return schemas.columns(**dict.fromkeys(csv_files.csv_header(self.spark, self.path(name)), schemas.TEXT))
+        return self.spark.read.parquet(self.path(name)).schema
+
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.{self.file_format}"
 
@@ -76,11 +90,9 @@ class RawTables:
 
     def require_columns(self, name: str) -> list[str]:
         """The table's columns as delivered. Raises MissingColumns, naming them all, if needed ones are absent."""
-        optional = OPTIONAL_COLUMNS.get(name, set())
+        delivered, optional = self.delivered_schema(name).names, OPTIONAL_COLUMNS.get(name, set())
         if self.file_format == "csv":
-            delivered, optional = csv_files.csv_header(self.spark, self.path(name)), optional | {"row_seq"}
-        else:
-            delivered = self.spark.read.parquet(self.path(name)).columns
+            optional = optional | {"row_seq"}
         missing = [column for column in schemas.TABLES[name].names if column not in {*delivered, *optional}]
         if missing:
             raise MissingColumns(f"{self.path(name)} lacks {', '.join(missing)}")
@@ -100,5 +112,26 @@ class RawTables:
         rows = self.spark.read.schema(layout).options(**self._csv_options(name, single_lines)).csv(self.path(name))
         unnumbered = "row_seq" in types and "row_seq" not in header
         rows = csv_files.number_in_file_order(rows, "row_seq") if unnumbered else stage(rows)
-        absent = {column: F.lit(None).cast(types[column]) for column in types if column not in rows.columns}
-        return rows.withColumns(absent).select(declared.names)
+        return _as_declared(rows, declared)
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class TablesWithFrames(RawTables):
+    """Delivered tables of which some, the ``frames``, come from an earlier step of the application, not from files."""
+
+    frames: Mapping[str, DataFrame]
+
+    def read(self, name: str, columns: StructType) -> DataFrame:
+        return _as_declared(self.frames[name], columns) if name in self.frames else super().read(name, columns)
+
+    def delivered_schema(self, name: str) -> StructType:
+        return self.frames[name].schema if name in self.frames else super().delivered_schema(name)
+
+    def fingerprint(self, *names: str) -> str:
+        """Nothing tells whether a frame has changed, so it always counts as new."""
+        return f"frames {uuid.uuid4().hex}" if self.frames.keys() & names else super().fingerprint(*names)
+
+
+def _as_declared(rows: DataFrame, declared: StructType) -> DataFrame:
+    values = (F.col(name) if name in rows.columns else F.lit(None) for name in declared.names)
+    return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, declared)])
