@@ -15,7 +15,7 @@ from wardlens.jobs.intake import TablesWithIntake
 from wardlens.jobs.workspace import Workspace
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.features import examples
-from wardlens.models.requests import form_choices
+from wardlens.models.requests import form_options
 from wardlens.models.training import NoExamples
 from wardlens.models.tree_rows import MAX_FIT_ROWS
 from wardlens.plans.dashboard import ALL_DEPARTMENTS, Selection
@@ -50,6 +50,12 @@ class Commands:
         """Clean the four delivered tables and replace the warehouse with them."""
         self._print(load.load_summary(load.load_warehouse(self.raw, self.workspace, self.args.labels)))
 
+    def take_in(self) -> None:
+        """Carry delivered CSV files and the corrections into the warehouse, and save the reports anew."""
+        lines = (read_lines(self.spark, files) for files in (self.args.patient_files, self.args.stay_files))
+        stays = refresh.take_in(self.raw, self.workspace, *lines, self.raw["admission_updates"])
+        self._print(stays.groupBy("origin").count())
+
     def reports(self) -> None:
         """Save the ten business reports."""
         self._print(reports.publish_reports(self.workspace))
@@ -63,6 +69,10 @@ class Commands:
         release = modelling.train_and_publish(self.workspace, self.args.models, self.args.max_fit_rows)
         self._print_release(release, "comparison")
 
+    def backtest(self) -> None:
+        """Test year by year whether patient history improves the prediction of readmissions."""
+        self._print_release(modelling.publish_backtest(self.workspace), "comparison")
+
     def export(self) -> None:
         """Write the flat CSV table for BI tools."""
         self._print_release(reports.publish_export(self.workspace))
@@ -83,7 +93,7 @@ class Commands:
     def form(self) -> None:
         """List the choices that the prediction form may offer for the saved model."""
         departments = self.workspace.warehouse.current()["departments"]
-        self._print(form_choices(departments, self.workspace.model.current()["category_codes"]))
+        self._print(form_options(departments, self.workspace.model.current()["category_codes"]))
 
     def score_requests(self) -> None:
         """Answer the entries of the prediction form with the saved model."""
@@ -183,6 +193,11 @@ def build_parser() -> ArgumentParser:
     for method in (Commands.score_requests, Commands.dashboard, Commands.correct, Commands.restate):
         add(method, reads_input=True)
 
+    command = add(Commands.take_in, reads_input=True)
+    for files in ("--patient-files", "--stay-files"):
+        command.add_argument(files, required=True, help="a CSV file, a folder of them or a pattern")
+
+    add(Commands.backtest)
     command = add(Commands.train)
     command.add_argument("--models", nargs="+", choices=CANDIDATES, default=list(CANDIDATES), help="the candidates")
 

@@ -13,6 +13,7 @@ from wardlens.sources.releases import Release
 from wardlens.sources.tables import StoredTable
 
 REGISTER = schemas.joined(schemas.columns(source=schemas.TEXT, source_seq=schemas.ID), schemas.PERSON)
+REJECTED = schemas.joined(schemas.LINES, schemas.columns(reason=schemas.TEXT))
 
 
 def ingest(workspace: Workspace, lines: DataFrame, layout: Layout) -> Release:
@@ -49,9 +50,14 @@ def appended_stays(workspace: Workspace) -> StoredTable:
     return workspace.table("appended_stays", schemas.STAY)
 
 
+def rejected_lines(workspace: Workspace, layout: Layout) -> StoredTable:
+    """The quarantine of all appended deliveries of one kind. A file that comes again adds none of its lines again."""
+    return workspace.table(f"rejected_{layout.name}", REJECTED)
+
+
 def append_stays(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Add the first sound record of each stay that no earlier delivery had, and return all appended stays."""
-    stored, delivered = appended_stays(workspace), ingest(workspace, lines, ADMISSION_RECORDS)["accepted"]
+    stored, delivered = appended_stays(workspace), _sound_records(workspace, lines, ADMISSION_RECORDS)
     stored.append_new(keep_first_whole(delivered, ["admission_id"], "line_id"), ["admission_id"])
     return stored.read()
 
@@ -60,11 +66,17 @@ def append_patients(workspace: Workspace, register: DataFrame, lines: DataFrame)
     """Add the delivered people whom the stored register lacks, and return it. ``register`` only starts it."""
     stored = stored_register(workspace)
     stored.start_from(_people(register, "register", "row_seq"))
-    delivered = ingest(workspace, lines, PATIENT_RECORDS)["accepted"]
+    delivered = _sound_records(workspace, lines, PATIENT_RECORDS)
     stored.append_new(_people(delivered, "delivery", "line_id"), IDENTITY)
     return stored.read()
 
 
+def _sound_records(workspace: Workspace, lines: DataFrame, layout: Layout) -> DataFrame:
+    delivery = ingest(workspace, lines, layout)
+    rejected_lines(workspace, layout).append_new(delivery["quarantine"], ["file_name", "line_text"])
+    return delivery["accepted"]
+
+
 def _people(rows: DataFrame, source: str, order: str) -> DataFrame:
     origin = (F.lit(source).alias("source"), F.col(order).alias("source_seq"))
     return first_per_person_whole(rows, order).select(*origin, *schemas.PERSON.names)

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from wardlens.jobs.corrections import corrected_admissions
 from wardlens.jobs.ingest import appended_stays, stored_register
 from wardlens.jobs.workspace import Workspace
+from wardlens.operators.running import with_position
+from wardlens.plans.cleaning import IDENTITY
 from wardlens.sources import schemas
 from wardlens.sources.raw import RawTables
 from wardlens.sources.scratch import stage
 
+# So many consecutive lines of a delivery are numbered by one task.
+LINES_PER_BAND = 2**16
+
 
 @dataclass(frozen=True, kw_only=True)
 class TablesWithIntake(RawTables):
@@ -34,20 +39,41 @@ class TablesWithIntake(RawTables):
             return self._register()
         return super().__getitem__(name)
 
+    def with_column(self, name: str, column: str) -> DataFrame:
+        """Corrected and appended records have only the declared columns, so it comes from the raw row of their key."""
+        key = schemas.TABLES[name].names[0]
+        return self[name].join(super().with_column(name, column).select(key, column), key, "left")
+
+    def with_origin(self, stays: DataFrame) -> DataFrame:
+        """Add the ``origin`` of each stay's present version: an ``update``, a ``delivery``, or as first ``stored``."""
+        updated = corrected_admissions(self.workspace).read().where(F.isnotnull("update_id"))
+        origins = updated.select("admission_id", F.lit("update").alias("origin"))
+        origins = origins.union(self._new_stays(self._known_stays()).select("admission_id", F.lit("delivery")))
+        return stays.join(origins, "admission_id", "left").fillna({"origin": "stored"})
+
     def fingerprint(self, *names: str) -> str:
         stored = (table(self.workspace) for table in (corrected_admissions, appended_stays, stored_register))
         return f"{super().fingerprint(*names)}, intake at versions {[table.version for table in stored]}"
 
-    def _stays(self) -> DataFrame:
+    def _known_stays(self) -> DataFrame:
         corrected = corrected_admissions(self.workspace)
-        known = corrected.read() if corrected.version else super().__getitem__("admissions")
-        new = appended_stays(self.workspace).read().join(known, "admission_id", "left_anti")
+        return corrected.read() if corrected.version else super().__getitem__("admissions")
+
+    def _new_stays(self, known: DataFrame) -> DataFrame:
+        return appended_stays(self.workspace).read().join(known, "admission_id", "left_anti")
+
+    def _stays(self) -> DataFrame:
+        """The new stays are stored once, as cleaning passes over all stays several times."""
+        known = self._known_stays()
+        new = stage(self._new_stays(known))
         return known.select(new.columns).union(new).withColumn("received_at", F.lit(None).cast(schemas.MOMENT))
 
     def _register(self) -> DataFrame:
         people, is_original = stored_register(self.workspace).read(), F.col("source") == "register"
         original = people.where(is_original).withColumnRenamed("source_seq", "row_seq")
         first_free = (original.agg(F.max("row_seq")).first()[0] or 0) + 1
-        appended = people.where(~is_original).withColumn("row_seq", F.monotonically_increasing_id() + first_free)
+        delivered = people.where(~is_original).withColumn("line", F.struct("source_seq", *IDENTITY))
+        in_order = with_position(delivered, [], "line", F.floor(F.col("source_seq") / LINES_PER_BAND))
+        appended = in_order.withColumn("row_seq", F.col("position") + first_free)
         names = schemas.TABLES["patients"].names
         return original.select(names).unionByName(stage(appended.select(names)))

@@ -1,13 +1,17 @@
-"""The whole chain from delivered tables to charts, model and export, resumable after a stop."""
+"""The whole chains from delivered tables to reports, charts, model and export, resumable after a stop."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlens.jobs import load, modelling, reports
+from wardlens.jobs import corrections, ingest, load, modelling, reports
+from wardlens.jobs.intake import TablesWithIntake
 from wardlens.jobs.workspace import Workspace
 from wardlens.models.classifiers import CANDIDATES
 from wardlens.models.tree_rows import MAX_FIT_ROWS
+from wardlens.parallel import side_by_side
+from wardlens.plans.hospital import Hospital
 from wardlens.sources.literals import literal_table
 from wardlens.sources.raw import RawTables
 
@@ -32,3 +36,35 @@ def full_refresh(
         releases[stage] = output.made_from(source) or publish(workspace)
     listing = [(number, stage, releases[stage].facts["rows"]) for number, stage in enumerate(releases, start=1)]
     return literal_table(raw.spark, listing, "stage_no int, stage string, row_count bigint")
+
+
+def take_in(
+    raw: RawTables, workspace: Workspace, patient_lines: DataFrame, stay_lines: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Carry delivered patients, delivered stays and corrections into the warehouse and its ten reports.
+
+    They join those of earlier runs; the raw patients and stays are only what the first run starts
+    from. Of a stay's versions the latest update wins, else the stored one, else the first delivered.
+    All winners are cleaned together from their given values, so a filled bill follows its department's
+    present median. Rejected lines are kept in ingest.rejected_lines.
+
+    The four tables are replaced in one step, and then the reports in another. A run after a stop does
+    what is left, and one that brings nothing new leaves both alone. Returns the stored stays, each with
+    its ``origin`` and the number of ``patient_rows`` that bear its patient_id.
+    """
+    intake = {
+        "patients": lambda: ingest.append_patients(workspace, raw["patients"], patient_lines),
+        "stays": lambda: ingest.append_stays(workspace, stay_lines),
+        "corrections": lambda: corrections.apply_updates(workspace, raw["admissions"], updates),
+    }
+    side_by_side(raw.spark, intake)
+    tables = TablesWithIntake.of(raw, workspace)
+    loaded = workspace.warehouse.made_from(load.delivery_id(tables, "recorded"))
+    warehouse = loaded or load.load_warehouse(tables, workspace)
+    if not workspace.output(reports.REPORTS).made_from(warehouse.name):
+        reports.publish_reports(workspace)
+
+    hospital = Hospital(warehouse)
+    stays = tables.with_origin(hospital.admissions)
+    counted = hospital.join_stays(stays, hospital.patient_rows(), "patient_id", "left")
+    return counted.select(*stays.columns, F.coalesce("patient_rows", F.lit(0)).alias("patient_rows"))

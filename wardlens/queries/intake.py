@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.jobs import corrections, ingest
+from wardlens.jobs import corrections, ingest, refresh
 from wardlens.jobs.workspace import Workspace
-from wardlens.plans import identity, quality
+from wardlens.plans import cleaning, identity, quality
 from wardlens.plans.deliveries import ADMISSION_RECORDS, PATIENT_RECORDS
 from wardlens.plans.hospital import RawHospital
 from wardlens.sources.raw import RawTables
@@ -34,6 +34,13 @@ def upsert_admission_updates(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.apply_updates(Workspace.temporary(spark), raw["admissions"], raw["admission_updates"])
 
 
+def refresh_warehouse_from_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse's stays after deliveries and corrections have been taken in, cleaned and reported on."""
+    raw, workspace = RawTables(spark, folder), Workspace.temporary(spark)
+    stays = refresh.take_in(raw, workspace, raw["patient_lines"], raw["admission_lines"], raw["admission_updates"])
+    return cleaning.bills_as_doubles(stays)
+
+
 def restate_monthly_billing(spark: SparkSession, folder: str) -> DataFrame:
     """Store the corrected monthly figures, and show each affected month before and after."""
     raw = RawTables(spark, folder)
