@@ -34,6 +34,9 @@ def test_later_commands_work_on_what_the_load_stored(run, odd_folder):
     assert "|Decision Tree|" in run("score-stays")
     assert "|Decision Tree|" in run("score-requests", "--input", odd_folder)
     assert "|Closed " in run("form")
+    saved_model = run("show", "model")
+    assert "|snapshot|" in run("backtest")
+    assert run("show", "model") == saved_model
     assert "headline: 10 rows" in run("dashboard", "--input", odd_folder)
     assert run("unused") == ""
     run("export")
@@ -80,6 +83,10 @@ def test_corrections_and_deliveries_reach_the_reports(run, workspace, tmp_path):
     assert rows_of(monthly_trend(hospital)) == [("2023-01", 1, 100), ("2023-02", 1, 70), ("2023-03", 2, 11)]
     assert rows_of(age_group_burden(hospital)) == [("Adult", 2, 85), ("Senior", 2, 5.5)]
 
+    files = ("--patient-files", str(tmp_path / "people"), "--stay-files", str(tmp_path / "stays"))
+    assert "|delivery|" in run("take-in", "--input", folder, *files)
+    assert rows_of(workspace.output("reports").current()["monthly_trend"]) == rows_of(monthly_trend(hospital))
+
 
 def test_command_that_comes_too_early_says_what_is_missing(run):
     with pytest.raises(SystemExit, match="Nothing has been published in .*warehouse"):
