@@ -80,6 +80,28 @@ def test_the_sample_is_bounded_and_ignores_layout_repeats_and_nulls(spark, label
     assert len(fit_toxicity(docs, labels, max_examples=2).weights) == 0
 
 
+def test_equal_texts_are_one_example_with_the_label_of_most(spark, labelled):
+    docs, labels = labelled
+    harmless = docs.where("doc_id = 7").first().text
+    copies = documents(spark, [(at, harmless) for at in range(1000, 1400)])
+    verdicts = documents(spark, [(at, int(at == 1000)) for at in range(1000, 1400)], LABELS)
+    plain, crowded = fit_toxicity(docs, labels, 800), fit_toxicity(docs.union(copies), labels.union(verdicts), 800)
+    assert (crowded.weights.tolist(), crowded.bias) == (plain.weights.tolist(), plain.bias)
+
+
+@pytest.mark.parametrize("size, words, near", [(5000, 1500, False), (5000, 1500, True), (200, 32_000, True)])
+def test_insults_are_learnt_although_a_third_of_the_rows_copy_one_text(spark, size, words, near):
+    def case(at: int) -> tuple[int, str, int]:
+        return (at, prose(at, 20), 0) if at % 4 else (at, f"{prose(at, 20)} blärg{at % 40}", 1)
+
+    text = F.concat_ws(" ", F.lit(prose(0, words, "or")), F.col("id") if near else F.lit(""))
+    copies = spark.range(2 * size, 3 * size).select("id", text, F.lit(0))
+    rows = documents(spark, map(case, range(2 * size)), "doc_id long, text string, toxic int").union(copies)
+    _, held_out, toxic = zip(*map(case, range(3 * size, 3 * size + 400)))
+    scores = fit_toxicity(rows, rows).probabilities([text.encode() for text in held_out])
+    assert (scores >= 0.3).tolist() == list(map(bool, toxic))
+
+
 @pytest.mark.parametrize("label, score", [(None, 0.0), (0, 0.0), (1, 1.0)])
 def test_without_both_labels_every_text_gets_the_toxic_share(spark, label, score):
     docs = documents(spark, [(1, "ka"), (2, "ko")])

@@ -4,9 +4,9 @@ See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Feat
 absent, so one insult weighs as much in a long text as in a short one. A present feature's value is
 how far it shifts the odds on its own (Wang and Manning, 2012), which lets rare insults be learnt.
 
-Spark draws the sample, counts each feature's examples by label, and admits those that say something
-about the label, which bounds the learner's state. The online updates are sequential by nature, and
-run on the small matrix that is left. L1 then zeroes most weights, and the rest are broadcast.
+Spark draws a sample of different texts, counts each feature's examples by label, and admits all that say
+something about the label. The online updates are sequential by nature, and run on the matrix that is
+left, whose size only the sample bounds. L1 then zeroes most weights, and the rest are broadcast.
 """
 
 from collections.abc import Iterator, Sequence
@@ -43,9 +43,6 @@ PHRASE_VALUE = 0.4
 # A feature is admitted if so many examples have it and the G-test finds it tied to the label at the 5% level.
 MIN_EXAMPLES, MIN_G = 2, 3.84
 
-# The most telling features come first, until the matrix has so many columns or so many entries.
-MAX_FEATURES, MAX_ENTRIES = 2**16, 2**24
-
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -114,7 +111,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What each feature adds to the log-odds. There are MAX_FEATURES at most, which is a megabyte."""
+    """What each feature adds to the log-odds. Only those with a weight are held, at 16 bytes each."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -148,9 +145,12 @@ def fit_toxicity(
     """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` marks ``toxic`` 0 or 1.
 
     The sample goes by a hash of the ``doc_id``, so it doesn't depend on the rows' layout. Rows without
-    an id, a text or such a label teach nothing. An id is one example, with its greatest text, and is
-    toxic if any label says so. Without both kinds of example, every text gets the share of toxic ones,
-    which is 0 if there are none at all.
+    an id, a text or such a label teach nothing. An id stands for its text with the greatest hash, and is
+    toxic if any label says so. Ids with equal texts are merged before the draw into one example, which is
+    toxic if half of them or more are. Without both kinds of example, every text gets the share of toxic
+    ones, which is 0 if there are none at all.
+
+    The matrix takes up to 12 bytes for each word of the sample, so ``max_examples`` sets the memory needed.
     """
     with scratch_scope():
         examples = stage(_sample(docs, labels, max_examples))
@@ -167,11 +167,14 @@ def fit_toxicity(
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").dropna().withColumn("text_hash", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    per_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = per_id.withColumn("draw", F.xxhash64("doc_id", F.lit(SEED))).orderBy("draw").limit(max_examples)
-    examples = texts.dropna().join(F.broadcast(drawn), "doc_id")
+    hashes = texts.groupBy("doc_id").agg(F.max("text_hash").alias("text_hash"))
+    per_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(hashes, "doc_id")
+    verdict = (F.avg("toxic") >= 0.5).cast("int")
+    per_text = per_id.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), verdict.alias("toxic"))
+    drawn = per_text.withColumn("draw", F.xxhash64("doc_id", F.lit(SEED))).orderBy("draw").limit(max_examples)
+    examples = texts.join(F.broadcast(drawn), ["doc_id", "text_hash"])
     return examples.groupBy("draw", "toxic").agg(F.max("text").alias("text"))
 
 
@@ -182,13 +185,11 @@ def _admitted(examples: DataFrame, size: int, toxic_share: float) -> tuple[Vocab
     seen = F.col("toxic") + F.col("clean")
     shares = {"toxic": toxic_share, "clean": 1 - toxic_share}
     g = 2 * sum(F.col(name) * F.ln(F.greatest(name, F.lit(1)) / (seen * share)) for name, share in shares.items())
-    telling = counts.withColumns({"seen": seen, "g": g}).where((seen >= MIN_EXAMPLES) & (g >= MIN_G))
-    best = telling.orderBy(F.desc("g"), "feature").limit(MAX_FEATURES).toArrow()
-    best = best.filter(np.cumsum(best["seen"].to_numpy()) <= MAX_ENTRIES)
+    telling = counts.withColumn("g", g).where((seen >= MIN_EXAMPLES) & (g >= MIN_G)).toArrow()
 
-    hashes = best["feature"].to_numpy().view(np.uint64)
-    toxic, clean = (best[name].to_numpy() / share + 1 for name, share in shares.items())
-    trust = best["g"].to_numpy() / (best["g"].to_numpy() + DOUBT * size**0.5)
+    hashes = telling["feature"].to_numpy().view(np.uint64)
+    toxic, clean = (telling[name].to_numpy() / share + 1 for name, share in shares.items())
+    trust = telling["g"].to_numpy() / (telling["g"].to_numpy() + DOUBT * size**0.5)
     shift = np.abs(np.log(toxic / clean)) / LOG_ODDS_PER_UNIT
     values = trust * np.minimum(shift, shift**3) * np.where(hashes & 1, PHRASE_VALUE, 1.0)
     order = np.argsort(hashes)
