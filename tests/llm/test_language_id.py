@@ -61,6 +61,30 @@ def test_distributions_sum_to_one_however_few_grams_are_stored(spark, max_grams)
         assert sum(known) + unknown * (kneser_ney.ALPHABET_SIZE - len(seen)) == pytest.approx(1)
 
 
+def test_stray_languages_take_nothing_from_a_large_one(spark):
+    # Random letters, made up to hold many different n-grams.
+    large = [(0, "".join(random.Random(1).choices(string.ascii_lowercase, k=20_000)), "large")]
+    strays = [(at, "x", f"stray {at}") for at in range(1, 400)]
+    alone, crowded = (fit_languages(documents(spark, rows, LABELLED)).models[0] for rows in (large, large + strays))
+    np.testing.assert_array_equal(crowded.shares.hashes, alone.shares.hashes)
+    np.testing.assert_allclose(crowded.shares.values, alone.shares.values)
+
+
+def test_large_languages_get_the_budget_that_small_ones_leave(spark):
+    rows = [(at, prose(at, 40, lang), lang) for lang in SYLLABLES for at in range(50)]
+    docs = documents(spark, rows + [(at, "x", f"stray {at}") for at in range(20)], LABELLED)
+
+    def sizes(max_grams: int | None) -> Counter:
+        fitted = fit_languages(docs, max_grams=max_grams)
+        return Counter({name: len(model.shares.hashes) for name, model in zip(fitted.languages, fitted.models)})
+
+    whole = sizes(10**9)
+    assert sizes(whole.total()) == whole == sizes(None)
+    budget = whole.total() // 2
+    pruned = sizes(budget)
+    assert 0.8 * budget < pruned.total() <= budget and set(whole - pruned) <= set(SYLLABLES)
+
+
 def test_unseen_texts_get_their_language_and_stay(spark, identifier):
     rows = [(at, prose(at, 3 + at % 200, lang).title(), lang) for lang in SYLLABLES for at in range(1000, 1300)]
     found = identifier.identify(documents(spark, rows, LABELLED)).toPandas()

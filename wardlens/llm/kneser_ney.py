@@ -3,7 +3,7 @@
     P(c | context) = (count(context c) - discount) / count(context) + left_over(context) * P(c | shorter context)
 
 Below the highest order, an n-gram's count is the number of different characters seen before it.
-Spark derives all counts and totals. Only the finished terms leave it, and their number is bounded.
+Spark derives all counts and totals. Only the finished terms leave it, one for each different n-gram.
 """
 
 from collections import Counter, defaultdict
@@ -119,11 +119,12 @@ def cross_entropies(models: Sequence[CharacterModel], texts: Sequence[str], orde
     return bits / [len(text) for text in texts]
 
 
-def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[int, CharacterModel]:
+def estimate(counts: DataFrame, order: int, max_grams: int | None, sharing: int = 1) -> dict[int, CharacterModel]:
     """A model for each number in ``model``, from the ``count`` of each of its ``gram``s of the highest order.
 
-    A model stores its ``max_grams`` most frequent n-grams at most. Rarer ones still count in every
-    total, and their probability passes to the shorter context, so each distribution sums to 1.
+    Without ``max_grams``, every n-gram is stored. With it, each run of ``sharing`` models, counted from 0,
+    stores so many together at most. If they have more, the largest models leave out their rarest. These still
+    count in every total, and their probability passes to the shorter context, so each distribution sums to 1.
     """
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1))).cast("array<string>")
     seen = counts.select("model", F.explode(endings).alias("gram")).distinct()
@@ -136,7 +137,7 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[int, Charact
     }
     grams = stage(counts.unionByName(continuations).withColumns(figures))
 
-    decided = _rules(grams.groupBy("model", "order", "level").count().collect(), max_grams)
+    decided = _rules(grams.groupBy("model", "order", "level").count().collect(), max_grams, sharing)
     rules = literal_table(grams.sparkSession, decided, "model int, order int, discount double, cut int")
     kept = grams.join(F.broadcast(rules), ["model", "order"]).where(F.col("level") > F.col("cut"))
     shares = kept.selectExpr("model", "order", "gram", "(count - discount) / total AS share")
@@ -151,7 +152,7 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[int, Charact
     }
 
 
-def _rules(tally: Sequence[Row], max_grams: int) -> list[tuple[int, int, float, int]]:
+def _rules(tally: Sequence[Row], max_grams: int | None, sharing: int) -> list[tuple[int, int, float, int]]:
     """Per model and order, the discount and the highest level of counts that isn't stored."""
     per_order, per_model = defaultdict(Counter), defaultdict(Counter)
     for model, order, level, grams in tally:
@@ -162,15 +163,24 @@ def _rules(tally: Sequence[Row], max_grams: int) -> list[tuple[int, int, float,
         once, twice = levels[0], levels[_LEVELS_PER_DOUBLING]
         return once / (once + 2 * twice) if once and twice else USUAL_DISCOUNT
 
-    def cut(levels: Counter) -> int:
-        stored = 0
-        for level in sorted(levels, reverse=True):
-            stored += levels[level]
-            if stored > max_grams:
-                return level
-        return -1
-
-    return [(model, order, discount(levels), cut(per_model[model])) for (model, order), levels in per_order.items()]
+    cuts = {} if max_grams is None else _cuts(per_model, max_grams, sharing)
+    return [(model, order, discount(levels), cuts.get(model, -1)) for (model, order), levels in per_order.items()]
+
+
+def _cuts(per_model: dict[int, Counter], max_grams: int, sharing: int) -> dict[int, int]:
+    """The cut of each model that doesn't fit. From the smallest up, each may take an even part of what is left."""
+    waiting = Counter(model // sharing for model in per_model)
+    left, cuts = dict.fromkeys(waiting, max_grams), {}
+    for model in sorted(per_model, key=lambda model: (per_model[model].total(), model)):
+        run, stored = model // sharing, 0
+        for level, grams in sorted(per_model[model].items(), reverse=True):
+            if stored + grams > left[run] // waiting[run]:
+                cuts[model] = level
+                break
+            stored += grams
+        left[run] -= stored
+        waiting[run] -= 1
+    return cuts
 
 
 def _hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,8 +26,6 @@ UNDETERMINED = "und"
 ORDER = 4
 FALSE_REJECTION_RATE = 0.001
 
-# All languages' models together store so many n-grams at most, which is under 64 MB.
-MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 500
 
 CALIBRATION_FOLDS = 10
@@ -90,13 +88,19 @@ class LanguageIdentifier:
 
 
 def fit_languages(
-    docs: DataFrame, order: int = ORDER, false_rejection_rate: float = FALSE_REJECTION_RATE, max_grams: int = MAX_GRAMS
+    docs: DataFrame,
+    order: int = ORDER,
+    false_rejection_rate: float = FALSE_REJECTION_RATE,
+    max_grams: int | None = None,
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
 
     Of unseen texts in a learnt language, about ``false_rejection_rate`` or fewer will be rejected. A language
     with too few different texts to calibrate rejects none. Without any such row, no language is learnt.
     More than MAX_LANGUAGES values of ``lang`` are taken for a wrong column, and are an error.
+
+    The models store every n-gram, at up to 32 bytes each. Where memory is short, ``max_grams`` prunes them
+    to so many in all. What small languages don't use of it goes to the large ones.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     names = docs.select(F.col("lang").cast("string")).dropna().distinct().orderBy("lang").limit(MAX_LANGUAGES + 1)
@@ -108,7 +112,7 @@ def fit_languages(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     with scratch_scope():
         counts = _count(labelled, languages, calibrates, order)
-        models = estimate(counts, order, max_grams // max(len(languages), 1))
+        models = estimate(counts, order, max_grams, sharing=len(languages))
 
     def uncalibrated(first: int) -> LanguageIdentifier:
         own = {name: models[number] for number, name in enumerate(languages, first) if number in models}
