@@ -14,6 +14,7 @@ from wardlens.functions.money import half_even, or_zero
 from wardlens.functions.stays import month_start, month_text
 from wardlens.operators.distributions import histogram, top_per_group
 from wardlens.operators.lookup import as_lookup, settle
+from wardlens.operators.sizing import tasks_for_swelling
 from wardlens.plans.charts import AGE_BINS
 from wardlens.plans.hospital import Hospital
 from wardlens.plans.reports import TOP_DIAGNOSES, TOP_PATIENTS
@@ -144,12 +145,17 @@ def high_risk_patients(selected: DataFrame, filters: DataFrame, patients: DataFr
 def department_month_totals(hospital: Hospital) -> DataFrame:
     """The star's figures per department and month, with subtotals and a grand total marked by nulls.
 
-    ``cube`` would shuffle every stay four times to count distinct patients. Here a patient shrinks
-    to one row per department and month, and gets their subtotals in the task that joins them.
+    ``cube`` would shuffle every stay four times to count distinct patients. Here a patient gets their
+    subtotals in the task that joins them, and the number of tasks follows the size of the stays.
+    A patient with very many stays first shrinks to one row per department and month.
     """
-    stays = tally(hospital.with_doctor(hospital.admissions))
-    visits = add_up(stays, "patient_id", "department_id", month_start()).repartition("patient_id")
-    counted = hospital.with_department(weigh(visits.join(hospital.patient_rows(), "patient_id"), "patient_rows"))
+    stays = tally(hospital.with_doctor(hospital.admissions)).withColumn("month", month_start())
+    frequent = hospital.busiest("patient_id").is_heavy()
+    shrunk = add_up(stays.where(frequent), "patient_id", "department_id", "month")
+    visits = stays.where(~frequent).select(shrunk.columns).union(shrunk)
+    tasks = tasks_for_swelling(hospital.table("admissions"))
+    visits, people = (side.repartition(tasks, "patient_id") for side in (visits, hospital.patient_rows()))
+    counted = hospital.with_department(weigh(visits.join(people, "patient_id"), "patient_rows"))
     for dimension in ("department_name", "month"):
         counted = counted.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
     per_patient = add_up(counted, "patient_id", "department_name", "month")
