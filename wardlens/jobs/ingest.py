@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.jobs.workspace import Workspace
 from wardlens.operators.dedup import keep_first_whole
 from wardlens.operators.sizing import use_all_cores
-from wardlens.plans.cleaning import IDENTITY, first_per_person_whole
+from wardlens.plans.cleaning import IDENTITY, first_per_person_whole, without_repeated_people
 from wardlens.plans.deliveries import ADMISSION_RECORDS, PATIENT_RECORDS, Layout, check_lines
 from wardlens.sources import schemas
 from wardlens.sources.releases import Release
@@ -65,9 +65,10 @@ def append_stays(workspace: Workspace, lines: DataFrame) -> DataFrame:
 def append_patients(workspace: Workspace, register: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the delivered people whom the stored register lacks, and return it. ``register`` only starts it."""
     stored = stored_register(workspace)
-    stored.start_from(_people(register, "register", "row_seq"))
+    if not stored.version:
+        stored.start_from(_entries(without_repeated_people(register), "register", "row_seq"))
     delivered = _sound_records(workspace, lines, PATIENT_RECORDS)
-    stored.append_new(_people(delivered, "delivery", "line_id"), IDENTITY)
+    stored.append_new(_entries(first_per_person_whole(delivered, "line_id"), "delivery", "line_id"), IDENTITY)
     return stored.read()
 
 
@@ -77,6 +78,6 @@ def _sound_records(workspace: Workspace, lines: DataFrame, layout: Layout) -> Da
     return delivery["accepted"]
 
 
-def _people(rows: DataFrame, source: str, order: str) -> DataFrame:
+def _entries(people: DataFrame, source: str, order: str) -> DataFrame:
     origin = (F.lit(source).alias("source"), F.col(order).alias("source_seq"))
-    return first_per_person_whole(rows, order).select(*origin, *schemas.PERSON.names)
+    return people.select(*origin, *schemas.PERSON.names)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.jobs.corrections import corrected_admissions
 from wardlens.jobs.ingest import appended_stays, stored_register
+from wardlens.jobs.load import ORIGIN
 from wardlens.jobs.workspace import Workspace
 from wardlens.operators.running import with_position
 from wardlens.plans.cleaning import IDENTITY
@@ -24,6 +25,7 @@ class TablesWithIntake(RawTables):
 
     Stays are the corrected ones, with the appended ones that these lack. Patients are the stored
     register, in which appended people come last. What no job has stored yet comes from the raw tables.
+    Each stay also has the ``origin`` of its present version: an ``update``, a ``delivery``, or as first ``stored``.
     """
 
     workspace: Workspace
@@ -44,20 +46,15 @@ class TablesWithIntake(RawTables):
         key = schemas.TABLES[name].names[0]
         return self[name].join(super().with_column(name, column).select(key, column), key, "left")
 
-    def with_origin(self, stays: DataFrame) -> DataFrame:
-        """Add the ``origin`` of each stay's present version: an ``update``, a ``delivery``, or as first ``stored``."""
-        updated = corrected_admissions(self.workspace).read().where(F.isnotnull("update_id"))
-        origins = updated.select("admission_id", F.lit("update").alias("origin"))
-        origins = origins.union(self._new_stays(self._known_stays()).select("admission_id", F.lit("delivery")))
-        return stays.join(origins, "admission_id", "left").fillna({"origin": "stored"})
-
     def fingerprint(self, *names: str) -> str:
         stored = (table(self.workspace) for table in (corrected_admissions, appended_stays, stored_register))
-        return f"{super().fingerprint(*names)}, intake at versions {[table.version for table in stored]}"
+        return f"{super().fingerprint(*names)}, traced intake at versions {[table.version for table in stored]}"
 
     def _known_stays(self) -> DataFrame:
         corrected = corrected_admissions(self.workspace)
-        return corrected.read() if corrected.version else super().__getitem__("admissions")
+        if not corrected.version:
+            return super().__getitem__("admissions").withColumn(ORIGIN, F.lit("stored"))
+        return corrected.read().withColumn(ORIGIN, F.when(F.isnull("update_id"), "stored").otherwise("update"))
 
     def _new_stays(self, known: DataFrame) -> DataFrame:
         return appended_stays(self.workspace).read().join(known, "admission_id", "left_anti")
@@ -65,7 +62,7 @@ class TablesWithIntake(RawTables):
     def _stays(self) -> DataFrame:
         """The new stays are stored once, as cleaning passes over all stays several times."""
         known = self._known_stays()
-        new = stage(self._new_stays(known))
+        new = stage(self._new_stays(known)).withColumn(ORIGIN, F.lit("delivery"))
         return known.select(new.columns).union(new).withColumn("received_at", F.lit(None).cast(schemas.MOMENT))
 
     def _register(self) -> DataFrame:
