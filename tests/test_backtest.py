@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from tests import made_up
-from tests.comparing import rows_of, run_in_duckdb
+from tests.comparing import assert_same, rows_of, run_in_duckdb
 from tests.made_up import stay
+from tests.shuffles import shuffled_columns
 from wardlens.jobs import load, modelling
 from wardlens.jobs.workspace import Workspace
 from wardlens.models.backtest import SCORES
@@ -114,3 +115,17 @@ def test_a_stay_is_learnt_from_only_once_its_return_window_has_closed(spark, wor
 def test_backtest_of_no_stays_is_empty(spark, empty_folder):
     scores = backtest_history_model(spark, empty_folder)
     assert scores.isEmpty() and ", ".join(map(" ".join, scores.dtypes)) == SCORES
+
+
+def test_history_of_ordinary_patients_takes_one_shuffle(spark, small_folder):
+    assert len(shuffled_columns(with_history(RawTables(spark, small_folder)["admissions"]))) == 1
+
+
+def test_frequent_patients_get_the_same_history_day_by_day(spark, large_spark):
+    def some_stay(at: int) -> dict:
+        start, patient = at * 37 % 90 * 9, [1, None, at % 50][at % 3]
+        end = None if at % 11 == 0 else start + at % 13 - 3
+        return stay(at, start, end, patient_id=patient, diagnosis=["Flu", "Gout", None, "Cold"][at % 4])
+
+    stays = [some_stay(at % 290) for at in range(300)]
+    assert_same(*(with_history(made_up.as_frame(session, "admissions", stays)) for session in (spark, large_spark)))

@@ -89,12 +89,15 @@ class Backtest:
 def _dated_examples(hospital: Hospital) -> DataFrame:
     """The features of both models, the year of admission, and the ``settled_year`` in which the label became final."""
     admitted, window_closed = F.year("admission_date"), F.year(F.date_add("discharge_date", RETURN_WINDOW_DAYS))
-    histories = earlier_stays.with_history(hospital.stays).select(
+    histories = earlier_stays.with_history(hospital.stays.select(*earlier_stays.INPUTS)).select(
         "admission_id",
         admitted.alias("test_year"),
         F.greatest(admitted, window_closed).alias("settled_year"),
-        *(F.log1p(name).alias(name) for name in earlier_stays.COUNTS),
-        F.coalesce(1 / (1.0 + F.col("days_since_discharge")), F.lit(0.0)).alias("recency"),
+        *earlier_stays.FIGURES,
     )
     examples = Examples(hospital)
-    return examples.encoded(examples.rows).drop("patient_id").join(histories, "admission_id")
+    joined = examples.encoded(examples.rows).drop("patient_id").join(histories, "admission_id")
+    # Small whole numbers take less room in the join's shuffle than the fractions made from them.
+    damped = {name: F.log1p(name) for name in earlier_stays.COUNTS}
+    recency = F.coalesce(1 / (1.0 + F.col("days_since_discharge")), F.lit(0.0))
+    return joined.withColumns(damped | {"recency": recency}).drop("days_since_discharge")

@@ -4,17 +4,19 @@ A stay is in the history from the first day on which it has both begun on an ear
 so an open stay never is. Dates count as they were delivered, even when they are reversed.
 
 Stays are never paired. Each one changes its patient's figures on two days: when it enters the
-history, and when it ceases to be recent. These changes are added up per day before any window runs,
-so a window holds one row per calendar day at most, however many stays a patient has.
+history, and when it ceases to be recent. For a patient with very many stays, these changes are added
+up per day before any window runs, so that it holds one row per calendar day at most.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.stays import flag, is_emergency, stay_length
+from wardlens.operators.sizing import tasks_for_swelling
 from wardlens.operators.skew import HeavyKeys, join_skewed
 
 RECENT_DAYS = 365
+INPUTS = ("admission_id", "patient_id", "admission_date", "discharge_date", "admission_type", "diagnosis")
 COUNTS = ("prior_stays", "recent_stays", "recent_emergencies", "recent_bed_days", "recent_diagnoses")
 FIGURES = (COUNTS[0], "days_since_discharge", *COUNTS[1:])
 
@@ -25,41 +27,73 @@ def with_history(stays: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     The recent stays were discharged at most ``recent_days`` before it. Their bed days count in full
     even where they overlap, and their distinct diagnoses are counted exactly as spelt. Without a
     history, ``days_since_discharge`` is null and the counts are 0.
+
+    Only the INPUTS are needed. Any other columns are carried through the shuffle, so drop those not wanted.
     """
-    admitted = _day("admission_date").alias("day")
-    changes = _with_diagnosis_changes(_changes(stays, recent_days))
-    days = changes.unionByName(stays.select("patient_id", admitted, F.lit(True).alias("asked")), True)
-    daily = days.groupBy("patient_id", "day").agg(
-        F.bool_or("asked").alias("asked"),
-        F.max("discharged").alias("discharged"),
-        *(F.sum(name).alias(name) for name in COUNTS),
-    )
-    so_far = _up_to_the_day("patient_id")
-    figures = daily.select(
-        F.struct("patient_id", "day").alias("_visit"),
-        "asked",
-        (F.col("day") - F.max("discharged").over(so_far)).cast("int").alias("days_since_discharge"),
-        *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in COUNTS),
+    frequent = HeavyKeys(stays, "patient_id", spread_by="admission_id")
+    if not frequent.sizes:
+        return _stay_by_stay(stays, recent_days)
+    ordinary = _stay_by_stay(stays.where(~frequent.is_heavy()), recent_days)
+    return ordinary.union(_day_by_day(stays.where(frequent.is_heavy()), recent_days))
+
+
+def _stay_by_stay(stays: DataFrame, recent_days: int) -> DataFrame:
+    """One shuffle by patient. Each stay goes through the windows itself, after the changes of its day."""
+    together = stays.repartition(tasks_for_swelling(stays), "patient_id")
+    asked = F.col("step") == 0
+    events = _events(together, recent_days).select(
+        "patient_id",
+        F.when(~asked, F.col("diagnosis")).alias("diagnosis"),
+        "day",
+        asked.alias("asked"),
+        F.when(asked, F.struct(*stays.columns)).alias("stay"),
+        *_changes(),
     )
-    visits = stays.withColumn("_visit", F.struct("patient_id", admitted))
-    described = join_skewed(visits, figures.where("asked"), HeavyKeys(visits, "_visit", spread_by="admission_id"))
+    figures = _figures(_up_to_the_day("patient_id").orderBy("day", "asked"))
+    return _with_diagnosis_changes(events).select("stay", "asked", *figures).where("asked").select("stay.*", *FIGURES)
+
+
+def _day_by_day(stays: DataFrame, recent_days: int) -> DataFrame:
+    """The changes are added up per day before any window runs, and the stays look up their day's figures."""
+    events = _events(stays, recent_days).select("patient_id", "diagnosis", "day", *_changes())
+
+    def added_up(changes: DataFrame, *by: str) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in COUNTS if name in changes.columns)
+        return changes.groupBy("patient_id", *by, "day").agg(F.max("discharged").alias("discharged"), *sums)
+
+    daily = added_up(_with_diagnosis_changes(added_up(events, "diagnosis")))
+    figures = daily.select(F.struct("patient_id", "day").alias("_visit"), *_figures(_up_to_the_day("patient_id")))
+    visits = stays.withColumn("_visit", F.struct("patient_id", _day("admission_date").alias("day")))
+    described = join_skewed(visits, figures, HeavyKeys(visits, "_visit", spread_by="admission_id"))
     return described.select(*stays.columns, *FIGURES)
 
 
-def _changes(stays: DataFrame, recent_days: int) -> DataFrame:
-    """Per patient, diagnosis and ``day``: by how much the sums change, and the latest discharge that becomes known."""
-    discharged = _day("discharge_date")
-    enters = F.greatest(_day("admission_date") + 1, discharged)
-    ages_out = F.greatest(discharged + recent_days + 1, enters)
-    steps = (F.struct(day.alias("day"), F.lit(step).alias("step")) for day, step in ((enters, 1), (ages_out, -1)))
-    events, step = stays.where(F.isnotnull("discharge_date")).select("*", F.inline(F.array(*steps))), F.col("step")
-    return events.groupBy("patient_id", "diagnosis", "day").agg(
-        F.max(F.when(step == 1, discharged)).alias("discharged"),
-        F.count_if(step == 1).alias("prior_stays"),
-        F.sum(step).alias("recent_stays"),
-        F.sum(step * is_emergency()).alias("recent_emergencies"),
-        F.sum(step * stay_length()).alias("recent_bed_days"),
-    )
+def _events(stays: DataFrame, recent_days: int) -> DataFrame:
+    """Each stay on the ``day`` when it begins (``step`` 0) and, if it is closed, enters (1) and ages out (-1)."""
+    admitted, discharged = _day("admission_date"), _day("discharge_date")
+    enters = F.greatest(admitted + 1, discharged)
+    days = {0: admitted, 1: enters, -1: F.greatest(discharged + recent_days + 1, enters)}
+    steps = (F.struct(day.alias("day"), F.lit(step).alias("step")) for step, day in days.items())
+    return stays.select("*", F.inline(F.array(*steps))).where((F.col("step") == 0) | F.isnotnull("discharge_date"))
+
+
+def _changes() -> list[Column]:
+    """By how much an event changes the sums, and the discharge that becomes known with it."""
+    step = F.col("step")
+    return [
+        F.when(step == 1, _day("discharge_date")).alias("discharged"),
+        flag(step == 1).alias("prior_stays"),
+        step.alias("recent_stays"),
+        (step * is_emergency()).alias("recent_emergencies"),
+        (step * stay_length()).alias("recent_bed_days"),
+    ]
+
+
+def _figures(so_far: WindowSpec) -> list[Column]:
+    return [
+        (F.col("day") - F.max("discharged").over(so_far)).cast("int").alias("days_since_discharge"),
+        *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in COUNTS),
+    ]
 
 
 def _with_diagnosis_changes(changes: DataFrame) -> DataFrame:

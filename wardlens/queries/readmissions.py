@@ -65,5 +65,5 @@ def readmission_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_history_features(spark: SparkSession, folder: str) -> DataFrame:
     """For every stay, the patient's earlier stays as known on its day of admission, so that no future leaks in."""
-    described = earlier_stays.with_history(RawTables(spark, folder)["admissions"])
+    described = earlier_stays.with_history(RawTables(spark, folder)["admissions"].select(*earlier_stays.INPUTS))
     return described.select("admission_id", "patient_id", *earlier_stays.FIGURES)
