@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.stays import RETURN_WINDOW_DAYS
-from wardlens.models.evaluation import TO_CONVERGENCE
+from wardlens.models.evaluation import SCORE_BANDS, TO_CONVERGENCE
 from wardlens.models.features import EXAMPLE_KEY, FEATURES
 from wardlens.models.scaling import Scaling
 from wardlens.models.training import Examples, balanced
@@ -30,9 +30,6 @@ SCORES = (
     "snapshot_probability double, history_probability double"
 )
 
-# Among how many tasks at most one model's scores of one year are ranked.
-SCORE_BANDS = 4096
-
 
 class Backtest:
     """The examples with their history, and the ``years`` that can be tested, each with its train rows per label.
