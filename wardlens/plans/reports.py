@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.money import half_up
-from wardlens.functions.stays import month_start, month_text
+from wardlens.functions.stays import month_text
 from wardlens.operators.skew import join_skewed
 from wardlens.plans.hospital import Hospital
-from wardlens.plans.tallies import add_up, billed, mean_bill, mean_stay, readmitted_pct, tally, weigh
+from wardlens.plans.tallies import add_up, billed, mean_bill, mean_stay, readmitted_pct, weigh
 
 TOP_DOCTORS = 10
 TOP_DIAGNOSES = 10
@@ -20,8 +20,8 @@ TOP_PATIENTS = 15
 
 def overview_kpis(hospital: Hospital) -> DataFrame:
     """One row over all stays, also those whose patient, doctor or department is unknown."""
-    patients = hospital.table("admissions").agg(F.count_distinct("patient_id")).scalar()
-    return add_up(tally(hospital.admissions)).select(
+    patients = hospital.totals("patient_id", bills=False).agg(F.count("patient_id")).scalar()
+    return hospital.totals().select(
         patients.alias("total_patients"),
         F.coalesce("stays", F.lit(0)).alias("total_admissions"),
         half_up(billed()).alias("total_revenue"),
@@ -32,7 +32,7 @@ def overview_kpis(hospital: Hospital) -> DataFrame:
 
 def department_performance(hospital: Hospital) -> DataFrame:
     """By the department where the stay took place. Departments of one name are one row."""
-    per_id = add_up(tally(hospital.admissions), "department_id")
+    per_id = hospital.totals("department_id")
     report = add_up(per_id.join(hospital.departments, "department_id"), "department_name").select(
         "department_name",
         F.col("stays").alias("total_admissions"),
@@ -45,7 +45,7 @@ def department_performance(hospital: Hospital) -> DataFrame:
 
 def top_doctors(hospital: Hospital) -> DataFrame:
     """By the doctor's own department, wherever the stay took place. Namesakes there are one row."""
-    per_id = add_up(tally(hospital.admissions), "doctor_id")
+    per_id = hospital.totals("doctor_id")
     named = hospital.with_department(per_id.join(hospital.doctors, "doctor_id"))
     report = add_up(named, "doctor_name", "department_name").select(
         "doctor_name",
@@ -58,7 +58,7 @@ def top_doctors(hospital: Hospital) -> DataFrame:
 
 def top_diagnoses(hospital: Hospital) -> DataFrame:
     """Diagnoses count as they were typed, and a missing one is a diagnosis of its own."""
-    report = add_up(tally(hospital.admissions), "diagnosis").select(
+    report = hospital.totals("diagnosis").select(
         "diagnosis",
         F.col("stays").alias("occurrence_count"),
         half_up(mean_bill()).alias("avg_bill"),
@@ -69,13 +69,13 @@ def top_diagnoses(hospital: Hospital) -> DataFrame:
 
 def monthly_trend(hospital: Hospital) -> DataFrame:
     """By month of admission. A month without stays has no row."""
-    months = add_up(tally(hospital.admissions), month_start()).orderBy("month")
+    months = hospital.totals("month").orderBy("month")
     return months.select(month_text(), F.col("stays").alias("admissions_count"), half_up(billed()).alias("revenue"))
 
 
 def age_group_burden(hospital: Hospital) -> DataFrame:
     """A stay counts once for each patient row with its id. Patients without an age group form one."""
-    per_id = add_up(tally(hospital.admissions), "patient_id")
+    per_id = hospital.totals("patient_id")
     counted = weigh(per_id.join(hospital.patient_rows("age_group"), "patient_id"), "patient_rows")
     report = add_up(counted, "age_group").select(
         "age_group", F.col("stays").alias("total_admissions"), half_up(mean_bill()).alias("avg_bill")
@@ -85,7 +85,7 @@ def age_group_burden(hospital: Hospital) -> DataFrame:
 
 def insurance_billing(hospital: Hospital) -> DataFrame:
     """The uninsured are the row whose insurance_type is null."""
-    report = add_up(tally(hospital.admissions), "insurance_type").select(
+    report = hospital.totals("insurance_type").select(
         "insurance_type",
         F.col("stays").alias("admissions_count"),
         half_up(mean_bill()).alias("avg_bill"),
@@ -96,7 +96,7 @@ def insurance_billing(hospital: Hospital) -> DataFrame:
 
 def high_risk_patients(hospital: Hospital) -> DataFrame:
     """Among patients with more than one stay: most readmissions first, then most stays."""
-    per_id = add_up(tally(hospital.stays), "patient_id")
+    per_id = hospital.totals("patient_id", bills=False)
     people = join_skewed(hospital.patient_rows("name", "age"), per_id, hospital.shared_ids())
     returning = weigh(people, "patient_rows").where(F.col("stays") > 1)
     top = returning.orderBy(F.desc("readmissions"), F.desc("stays"), "patient_id", "name", "age").limit(TOP_PATIENTS)
@@ -106,7 +106,7 @@ def high_risk_patients(hospital: Hospital) -> DataFrame:
 
 def discharge_breakdown(hospital: Hospital) -> DataFrame:
     """Stays without a status, mostly open ones, have a row of their own."""
-    per_id = add_up(tally(hospital.stays), "department_id", "discharge_status")
+    per_id = hospital.totals("department_id", "discharge_status", bills=False)
     report = add_up(per_id.join(hospital.departments, "department_id"), "department_name", "discharge_status")
     ordered = report.orderBy("department_name", F.desc("stays"), "discharge_status")
     return ordered.select("department_name", "discharge_status", F.col("stays").alias("count_cases"))
@@ -114,7 +114,7 @@ def discharge_breakdown(hospital: Hospital) -> DataFrame:
 
 def doctors_with_workload(hospital: Hospital) -> DataFrame:
     """Every doctor with their number of stays in any department as ``workload``."""
-    per_id = add_up(tally(hospital.stays), "doctor_id").select("doctor_id", F.col("stays").alias("workload"))
+    per_id = hospital.totals("doctor_id", bills=False).select("doctor_id", F.col("stays").alias("workload"))
     return hospital.doctors.join(per_id, "doctor_id", "left").fillna({"workload": 0})
 
 
