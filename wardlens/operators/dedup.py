dedup_patients_by_id: shuffle the register once

Symptom: Reducing an 18 MB register to one row per patient id shuffled 106 MB.
Evidence: First rows and counts were built apart and then joined. The first rows shuffled 72 MB, as each column carried its own copy of the row number; the variants took 30 MB and their counts 4 MB.
Fix: The rows are shuffled once by id, and variants, counts and the first row follow in the same task, without a join or a broadcast. An id with too many rows for one task is still reduced where it is read and spread by its variants.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 327 -> 284 s, shuffle 1.08 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.22 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 117 MB; at 6 GB of input CPU 975 -> 742 s, shuffle 6.50 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.30 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 342 -> 267 s, shuffle 1.08 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.22 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 117 MB.

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from wardlens.operators.lookup import as_lookup
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str, **instead: Column) -> DataFrame:
     """Per key, the row with the lowest value of ``order``, in which only identical rows may tie.
 
     Columns are picked one by one, which lets the optimizer drop those that nobody reads.
+    A column that is named in ``instead`` takes that aggregate of all the key's rows.
     """
-    picked = [F.min_by(name, order).alias(name) for name in rows.columns if name not in (*keys, order)]
+    others = [name for name in rows.columns if name not in (*keys, order)]
+    picked = [instead.get(name, F.min_by(name, order)).alias(name) for name in others]
     return rows.groupBy(*keys).agg(F.min(order).alias(order), *picked).select(rows.columns)
 
 

@@ -35,9 +35,9 @@ def without_repeated_people(register: DataFrame) -> DataFrame:
     return drop_repeats(register, IDENTITY, "row_seq")
 
 
-def first_per_id(register: DataFrame) -> DataFrame:
-    """Each patient_id's earliest row."""
-    return keep_first(register, ["patient_id"], "row_seq")
+def first_per_id(register: DataFrame, **instead: Column) -> DataFrame:
+    """Each patient_id's earliest row. A column that is named in ``instead`` takes that aggregate of the id's rows."""
+    return keep_first(register, ["patient_id"], "row_seq", **instead)
 
 
 def median_age(register: DataFrame, counted_by: Sequence[str] = ("row_seq",)) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.components import smallest_connected
+from wardlens.operators.dedup import keep_first
 from wardlens.operators.skew import HeavyKeys, join_skewed
 from wardlens.plans.cleaning import IDENTITY, first_per_id
 from wardlens.sources import schemas
@@ -11,10 +12,15 @@ from wardlens.sources.scratch import stage
 
 
 def one_row_per_id(register: DataFrame) -> DataFrame:
-    """Each id's first row as delivered, with its number of rows and of differing identities."""
-    variants = register.groupBy("patient_id", *IDENTITY).count()
-    counts = variants.groupBy("patient_id").agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
-    return first_per_id(register).select(*schemas.PERSON.names, "row_seq").join(counts, "patient_id")
+    """Each id's first row as delivered, with its number of rows and of differing identities.
+
+    One shuffle by id serves both the variants and the first row. An id with too many rows for one task
+    skips it: its copies shrink where they are read, and its variants are spread. Rows without an id are left out.
+    """
+    rows = register.where(F.isnotnull("patient_id")).select(*schemas.PERSON.names, "row_seq")
+    crowded = HeavyKeys(rows, "patient_id", spread_by="row_seq")
+    ordinary = _first_with_counts(rows.where(~crowded.is_heavy()).repartition("patient_id"))
+    return ordinary.union(_first_with_counts(rows.where(crowded.is_heavy()))) if crowded.sizes else ordinary
 
 
 def id_links(register: DataFrame) -> DataFrame:
@@ -45,3 +51,9 @@ def persons(register: DataFrame, admissions: DataFrame) -> DataFrame:
     grouped = join_skewed(linked, totals, HeavyKeys(linked, "person_id", spread_by="patient_id"))
     alone = single.select("patient_id", "patient_id", F.lit(1), "stays")
     return grouped.select("patient_id", *totals.columns).union(alone)
+
+
+def _first_with_counts(register: DataFrame) -> DataFrame:
+    counted = register.withColumns({"row_count": F.lit(1), "variant_count": F.lit(1)})
+    variants = keep_first(counted, ["patient_id", *IDENTITY], "row_seq", row_count=F.count("*"))
+    return first_per_id(variants, row_count=F.sum("row_count"), variant_count=F.count("*"))
